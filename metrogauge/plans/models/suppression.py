@@ -27,7 +27,7 @@ from metrogauge.operators.staging import checkpoint, staged
 from metrogauge.plans.workforce.cells import CELL, current_cells
 from metrogauge.sources.tables import read_table
 
-_FEATURES = ("to_table", "age_move", "age_effect", "education_effect")
+_FEATURES = ("habit", "lately", "education_effect", "lone_education_effect")
 _PENALTY = 1.0
 
 # Each dimension of a cell that has a total, and the label of that total.
@@ -39,69 +39,65 @@ def _known_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     return staged(current_cells(panel).drop("released_at"))
 
 
-def _mean_of_others(value: str, window: WindowSpec) -> Column:
-    """The mean over a window, leaving out the row itself."""
-    others = F.count(value).over(window) - F.isnotnull(value).cast("int")
-    return F.try_divide(F.sum(value).over(window) - or_zero(value), others)
+def _mean_of_others(value: str, *group: str) -> Column:
+    """The mean over the other cells of a series that share ``group``, weighted by ``weight``."""
+    window = f"over (partition by {', '.join(('series', *group))})"
+    own, own_weight = f"coalesce(weight * {value}, 0)", f"if({value} is null, 0, weight)"
+    return F.expr(
+        f"try_divide(sum({own}) {window} - {own}, sum({own_weight}) {window} - {own_weight})"
+    )
 
 
-def _with_evidence(cells: DataFrame, visible: Column) -> DataFrame:
+def _with_evidence(cells: DataFrame, hidden: Column) -> DataFrame:
     """Describe every cell by the visible figures around it, never by its own.
 
     Figures become a ``level``: their logarithm less what is ``usual`` for their pair of labels.
-    There are two independent guesses at a cell's level. One is its level in the nearest quarters,
-    moved as the rest of its age band has moved since. The other is read off its quarter's table
-    of ages by educations. ``guess`` is the first where it exists; the features let a model blend.
+    The first ``guess`` at a cell is the level of the rest of its age band in its quarter. The
+    features say how far the cell has stood from that guess in all other quarters (``habit``) and
+    in the nearest ones (``lately``), and how far its education stands out in the other age bands.
     """
-    logged = cells.withColumns({"slot": slot(), "log_emp": F.when(visible, F.log1p("emp"))})
+    wanted = hidden | F.isnull("emp")
+    log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
+    logged = cells.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
     usual = dict(logged.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
     # One shuffle by series serves all windows; a series has at most 20 cells per quarter.
     levels = logged.selectExpr(
         "row_id",
         "emp",
+        "wanted",
         "xxhash64(geography, industry) as series",
         "shiftleft(bigint(year), 32) + quarter as period",
         f"int(slot / {len(EDUCATIONS)}) as age",
         f"slot % {len(EDUCATIONS)} as education",
         f"array({typical})[slot] as usual",
+        "ceil(least(exp(usual), 1e9)) as weight",
         "log_emp - usual as level",
     ).repartition("series")
 
-    own = Window.partitionBy("series", "age", "education").orderBy("period")
-    sides = [F.expr(f"{side}(level) ignore nulls").over(own) for side in ("lag", "lead")]
-    nearby = (F.coalesce(*sides) + F.coalesce(*reversed(sides))) / 2
-    moved = levels.withColumn("nearby", nearby).withColumn("move", F.expr("level - nearby"))
-    same_age = Window.partitionBy("series", "period", "age")
-    same_education = Window.partitionBy("series", "period", "education")
-    table = F.coalesce(
-        _mean_of_others("level", Window.partitionBy("series", "period")),
-        _mean_of_others("level", Window.partitionBy("series")),
-        F.lit(0.0),
-    )
-    means = moved.withColumns(
+    table = _mean_of_others("level", "period")
+    around = [_mean_of_others("level", "period", "age"), table, _mean_of_others("level")]
+    guessed = levels.withColumns(
         {
-            "age_move": or_zero(_mean_of_others("move", same_age)),
-            "age_mean": _mean_of_others("level", same_age),
-            "education_mean": _mean_of_others("level", same_education),
-            "table_mean": table,
+            "guess": F.coalesce(*around, F.lit(0.0)),
+            "education_effect": or_zero(_mean_of_others("level", "period", "education") - table),
         }
-    ).selectExpr(
-        "*",
-        "coalesce(age_mean - table_mean, 0) as age_gap",
-        "coalesce(education_mean - table_mean, 0) as education_gap",
-        "table_mean + age_gap + education_gap as from_table",
-        "coalesce(nearby + age_move, from_table) as guess",
-    )
-    return means.selectExpr(
+    ).withColumn("miss", F.expr("level - guess"))
+
+    own = Window.partitionBy("series", "age", "education").orderBy("period")
+    sides = [F.expr(f"{side}(miss) ignore nulls").over(own) for side in ("lag", "lead")]
+    nearest = (F.coalesce(*sides) + F.coalesce(*reversed(sides))) / 2
+    habits = {"habit": _mean_of_others("miss", "age", "education"), "lately": or_zero(nearest)}
+    return guessed.withColumns(habits).selectExpr(
         "row_id",
         "emp",
-        "level - guess as miss",
+        "wanted",
+        "miss",
         "usual + guess as guess",
-        "from_table - guess as to_table",
-        "if(nearby is null, 0, age_move) as age_move",
-        "if(nearby is null, age_gap, 0) as age_effect",
-        "if(nearby is null, education_gap, 0) as education_effect",
+        "coalesce(habit, 0) as habit",
+        "lately",
+        "education_effect",
+        "if(habit is null, education_effect, 0) as lone_education_effect",
     )
 
 
@@ -112,12 +108,10 @@ def estimate_hidden(cells: DataFrame, hidden: Column) -> DataFrame:
         cells: One row per cell with known labels; read twice.
         hidden: Cells to treat as suppressed although they have a figure.
     """
-    evidence = staged(_with_evidence(cells, ~hidden & (F.col("emp") >= 0)))
+    evidence = staged(_with_evidence(cells, hidden))
     correction = linear(cross_products(evidence, _FEATURES, "miss").ridge(_PENALTY))
     estimate = F.round(F.greatest(F.expm1(F.col("guess") + correction), F.lit(0.0)), 2)
-    wanted = cells.where(hidden | F.isnull("emp")).select("row_id")
-    unseen = evidence.where("miss is null").join(wanted, "row_id", "left_semi")
-    return unseen.select("row_id", "emp", estimate.alias("estimate"))
+    return evidence.where("wanted").select("row_id", "emp", estimate.alias("estimate"))
 
 
 @job

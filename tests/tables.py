@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from metrogauge.sources.tables import TABLES
 
@@ -68,4 +69,4 @@ def frame_of(spark, schema: str, rows: list[tuple]) -> DataFrame:
     if not rows:
         return spark.read.schema(schema).parquet()
     columns = [pa.array(column) for column in zip(*rows)]
-    return spark.createDataFrame(pa.table(columns, [str(n) for n in range(len(columns))]), schema)
+    return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)
