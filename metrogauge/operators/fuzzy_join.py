@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions.names import comparable_words
@@ -37,19 +37,32 @@ def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
                     {rate.numerator}L as rate_edits, {rate.denominator}L as rate_length)"""
             )
             views.append(limits.withField("form", comparison.form(F.col("text"))))
-    return texts.select("*", F.inline(F.array(*views))).withColumn("length", F.length("form"))
+    letters = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter)))"
+    described = texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
+    return described.select("*", F.inline(F.array(*views)))
+
+
+def _run_keys(runs: Column, for_candidates: str) -> Column:
+    """One row per distinct run, hashed with its comparison and the side that is to scan for it."""
+    side = F.expr(for_candidates)
+    keys = F.transform(runs, lambda run: F.xxhash64("comparison", side, run))
+    return F.explode(F.array_distinct(keys)).alias("run")
 
 
 def _pieces(views: DataFrame) -> DataFrame:
-    """Cut each text into one piece more than it may have edits."""
-    cut = views.withColumn("edits", F.expr("int(length * rate_edits div rate_length)"))
-    cut = cut.withColumn("stride", F.expr("int(length div (edits + 1))"))
-    cut = cut.withColumn("size", round_down_to_run_length(F.col("stride")))
-    return cut.selectExpr("*", "explode(sequence(1, edits * stride + 1, stride)) as at").selectExpr(
-        "block",
-        "xxhash64(comparison, match is null, substring(form, at, size)) as run",
-        "struct(text, match, length, at, edits, partial, min_ratio) as cut",
+    """Cut each text, as evenly as possible, into one piece more than it may have edits."""
+    cut = views.withColumn("edits", F.expr("length * rate_edits div rate_length"))
+    spans = F.expr(
+        """transform(sequence(0, edits), piece -> struct(
+            int(piece * length div (edits + 1)) + 1 as start,
+            (piece + 1) * length div (edits + 1) - piece * length div (edits + 1) as size
+        ))"""
     )
+    pieces = F.transform(
+        spans, lambda span: F.substring("form", span.start, round_down_to_run_length(span.size))
+    )
+    whole = F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut")
+    return cut.select("block", whole, _run_keys(pieces, "match is null"))
 
 
 def _runs(views: DataFrame) -> DataFrame:
@@ -57,16 +70,11 @@ def _runs(views: DataFrame) -> DataFrame:
     smallest = F.expr(
         "if(partial, 1, greatest(1, length * rate_length div (length * rate_edits + rate_length)))"
     )
-    largest = F.expr("least(rate_length div rate_edits, if(partial, length / min_ratio, length))")
+    largest = F.expr("least(ceil(rate_length / rate_edits), if(partial, length / min_ratio, length))")
     sizes = run_lengths(round_down_to_run_length(smallest), largest)
-    sized = views.withColumn("size", F.explode(sizes))
-    return sized.selectExpr("*", "explode(sequence(1, length - size + 1)) as at").selectExpr(
-        "block",
-        "xxhash64(comparison, match is not null, substring(form, at, size)) as run",
-        "text",
-        "match",
-        "length",
-        "at",
+    runs = F.expr("transform(sequence(1, length - size + 1), at -> substring(form, at, size))")
+    return views.withColumn("size", F.explode(sizes)).select(
+        "block", "text", "match", "length", "letters", _run_keys(runs, "match is not null")
     )
 
 
@@ -75,24 +83,24 @@ def _best_reaching(
 ) -> DataFrame:
     """The best candidate of each wanted text that has one at ``threshold`` or above.
 
-    Either side may be the one to cut, so both go through both steps. Only candidates have a
-    ``match``; hashing that into the run key makes each side meet the other and not itself.
+    Either side may be the one to cut, so both go through both steps; only candidates have a
+    ``match``. Pairs are reduced to the best in the task that forms them and are never shuffled.
     """
     views = _views(spread(union_by_name([wanted, candidates]), "text"), scorer, threshold)
     met = skew_safe_join(_runs(views), _pieces(views), ["block", "run"], many_to_many=True)
+    # Every letter that the other text lacks altogether costs an edit.
     plausible = met.where(
         """(match is null) != (cut.match is null)
         and if(cut.partial, length >= cut.length * cut.min_ratio,
                length between cut.length - cut.edits and cut.length)
-        and at >= cut.at - cut.edits
-        and length - at >= cut.length - cut.at - cut.edits"""
+        and bit_count(cut.letters & ~letters) <= cut.edits"""
     )
     pairs = plausible.selectExpr(
         "block",
         "if(match is null, text, cut.text) as text",
         "if(match is null, cut.text, text) as candidate",
         "coalesce(match, cut.match) as match",
-    ).distinct()
+    )
     shortfall = 100 - similarity(F.col("text"), F.col("candidate"), scorer)
     best = pairs.groupBy("block", "text").agg(
         F.min(F.struct(shortfall.alias("shortfall"), "match")).alias("best")

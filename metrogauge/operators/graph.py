@@ -1,15 +1,15 @@
-"""Following links to any depth. Every pass is written to shared storage, so none is redone."""
+"""Following links to any depth. Progress is written to shared storage as it is made."""
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.operators.skew import skew_safe_join
+from metrogauge.operators.skew import HotKeys, skew_safe_join
 from metrogauge.operators.staging import checkpoint, staged
 
+_STEPS_PER_WRITE = 6
+
 
 def _downward(edges: DataFrame) -> DataFrame:
     """Each edge once, from its higher ``node`` to its lower ``neighbour``."""
@@ -44,27 +44,79 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def best_offers(links: DataFrame, holders: DataFrame) -> DataFrame:
     """For each ``node`` and ``field``, the ``value`` of its linked holder of highest priority.
 
+    The value is null where no donor holds one.
+
     Args:
         links: ``node``, ``field`` and a ``donor`` from which it may take that field.
         holders: ``node``, ``field``, ``value`` and ``priority`` of the values on offer.
     """
     offers = holders.selectExpr("node as donor", "field", "value", "priority as donor_priority")
     receivers = [column for column in links.columns if column != "donor"]
-    offered = skew_safe_join(links, offers, ["donor", "field"])
+    offered = skew_safe_join(links, offers, ["donor", "field"], "left")
     return offered.groupBy(*receivers).agg(F.max_by("value", "donor_priority").alias("value"))
 
 
+def _hand_on(gaps: DataFrame, step: int, hubs: HotKeys) -> DataFrame:
+    """Let the gaps filled in the step before offer their values to their receivers.
+
+    A gap that is still open has no older holder among its donors, so no other offer can matter.
+    """
+    addressed = gaps.selectExpr(
+        "*", f"explode(array_append(if(step = {step - 1}, receivers, array()), null)) as target"
+    ).selectExpr(
+        "coalesce(target, node) as node",
+        "field",
+        "piece",
+        "if(target is null, struct(priority, receivers, value, step), null) as own",
+        "if(target is null, null, struct(priority, value)) as offer",
+    )
+    pieces = F.expr("explode(if(offer is null, array(piece), sequence(0L, _pieces - 1)))")
+    delivered = (
+        hubs.with_pieces(addressed)
+        .withColumn("piece", pieces)
+        .groupBy("node", "field", "piece")
+        .agg(F.max("own").alias("own"), F.max("offer").alias("offer"))
+    )
+    return delivered.selectExpr(
+        "node",
+        "field",
+        "piece",
+        "own.priority",
+        "own.receivers",
+        "coalesce(own.value, offer.value) as value",
+        f"coalesce(own.step, if(offer is null, null, {step})) as step",
+    )
+
+
 def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
     """Repeat :func:`best_offers`, received values going on offer too, until nothing is filled.
 
     ``links`` also gives the ``priority`` that a node has once filled. The result has one row per
-    filled node and field, with the ``step``, from 1, that filled it. A gap that survived a step has
-    no older holder among its donors, so each step looks only at the values of the step before.
+    filled node and field, with the ``step``, from 1, that filled it.
+
+    Each gap carries the list of its receivers, cut into pieces if it has very many, so that a step
+    is one shuffle and needs no join.
     """
-    filled = staged(best_offers(links, holders).withColumn("step", F.lit(1)))
-    for step in count(2):
-        newest = filled.where(F.col("step") == step - 1)
-        if newest.isEmpty():
-            return filled
-        received = best_offers(links, newest).join(filled, ["node", "field"], "left_anti")
-        filled = staged(filled.unionByName(received.withColumn("step", F.lit(step))))
+    gap = ["node", "field"]
+    outgoing = links.where("node != donor").selectExpr("donor as node", "field", "node as receiver")
+    hubs = HotKeys(outgoing, gap)
+    lists = (
+        hubs.scatter(outgoing, ["receiver"], "piece")
+        .groupBy(*gap, "piece")
+        .agg(F.collect_list("receiver").alias("receivers"))
+    )
+    gaps = hubs.replicate(best_offers(links, holders), "piece").join(lists, [*gap, "piece"], "left")
+    gaps = gaps.withColumns(
+        {
+            "receivers": F.expr("coalesce(receivers, array())"),
+            "step": F.expr("if(value is null, null, 1)"),
+        }
+    )
+    step = 1
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            step += 1
+            gaps = _hand_on(gaps, step, hubs)
+        gaps = staged(gaps)
+        if gaps.where(f"step = {step}").isEmpty():
+            return gaps.where("piece = 0 and step is not null").select(*gap, "value", "step")

@@ -10,7 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,16 +63,19 @@ class HotKeys:
         min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
         self._bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
 
-        counts = frame.groupBy(self._bucket.alias("_bucket")).count()
-        all_rows = counts.select(F.sum("count")).scalar()
-        piece_rows = F.greatest(all_rows / (2 * partitions), F.lit(min_rows))
-        pieces = counts.select("_bucket", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
+        counts = frame.groupBy(self._bucket.alias("_bucket")).count().toArrow()
+        rows = counts["count"].to_numpy()
+        piece_rows = max(rows.sum() // (2 * partitions) + 1, min_rows)
+        pieces = (rows + piece_rows - 1) // piece_rows
         # Fewer than 2 × partitions buckets can exceed piece_rows, so this is safe to broadcast.
-        self._hot = checkpoint(pieces.where("_pieces > 1"))
-        self.found = not self._hot.isEmpty()
+        hot = pa.table({"_bucket": counts["_bucket"], "_pieces": pieces}).filter(pieces > 1)
+        self.found = hot.num_rows > 0
+        self._hot = frame.sparkSession.createDataFrame(hot) if self.found else None
 
     def with_pieces(self, frame: DataFrame) -> DataFrame:
         """Add ``_pieces`` to a frame that has the key columns: 1 unless the row's key is hot."""
+        if not self.found:
+            return frame.withColumn("_pieces", F.lit(1))
         bucketed = frame.withColumn("_bucket", self._bucket)
         marked = bucketed.join(F.broadcast(self._hot), "_bucket", "left")
         return marked.withColumn("_pieces", F.expr("coalesce(_pieces, 1)")).drop("_bucket")

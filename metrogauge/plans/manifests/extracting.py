@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
-from metrogauge.functions.labels import has_known_labels, slot
+from metrogauge.functions.labels import slot
 from metrogauge.functions.periods import quarter_label
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side
@@ -24,7 +24,7 @@ from metrogauge.sources.manifests import (
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 
-_REQUEST_KEY = ("geography", "industry", "quarter_label")
+_REQUEST_KEY = ("geography", "industry", "year", "quarter")
 
 
 def _requests(manifests: DataFrame) -> DataFrame:
@@ -39,12 +39,20 @@ def _requests(manifests: DataFrame) -> DataFrame:
         f" {1 << place}, 0)"
         for place, (age, education) in enumerate(product(FIRM_AGE_CODES, EDUCATION_CODES))
     )
-    masked = manifests.selectExpr("geo_ids", "industries", "quarters", f"{slots} as slots")
+    dates = """transform(quarters, label -> struct(
+        label,
+        try_cast(split_part(label, '.', 1) as int) as year,
+        try_cast(split_part(label, '.', 2) as int) as quarter
+    ))"""
+    periods = F.filter(F.expr(dates), lambda d: d.label == quarter_label(d.year, d.quarter))
+    masked = manifests.select(
+        "geo_ids", "industries", periods.alias("periods"), F.expr(f"{slots} as slots")
+    )
     # The distinct also deals the places of one long manifest out over many tasks.
     places = masked.withColumn("geography", F.explode("geo_ids")).drop("geo_ids").distinct()
     return (
         places.withColumn("industry", F.explode("industries"))
-        .withColumn("quarter_label", F.explode("quarters"))
+        .select("*", F.inline("periods"))
         .groupBy(*_REQUEST_KEY)
         .agg(F.bit_or("slots").alias("slots"))
     )
@@ -52,8 +60,7 @@ def _requests(manifests: DataFrame) -> DataFrame:
 
 def requested_rows(panel: DataFrame, manifests: DataFrame) -> DataFrame:
     """The panel rows that at least one of the parsed manifests lists in full, each once."""
-    rows = panel.where(has_known_labels()).withColumn("quarter_label", quarter_label())
-    matched = skew_safe_join(rows, checkpoint(_requests(manifests)), _REQUEST_KEY)
+    matched = skew_safe_join(panel, checkpoint(_requests(manifests)), _REQUEST_KEY)
     return matched.where(F.bit_get("slots", slot()) == 1).select(panel.columns)
 
 

@@ -21,22 +21,22 @@ from metrogauge.functions.labels import (
 )
 from metrogauge.functions.numbers import or_zero
 from metrogauge.operators.balancing import balance
+from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.regression import cross_products, linear
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, staged
-from metrogauge.plans.workforce.cells import CELL, current_cells
+from metrogauge.operators.staging import checkpoint, side_by_side, staged
+from metrogauge.plans.workforce.cells import CELL, RELEASE_ORDER, current_cells
 from metrogauge.sources.tables import read_table
 
-_FEATURES = ("habit", "lately", "education_effect", "lone_education_effect")
+_FEATURES = ("habit", "lately", "to_table")
 _PENALTY = 1.0
 
 # Each dimension of a cell that has a total, and the label of that total.
 _TOTALS = {"education_label": ALL_EDUCATION, "firmage_label": ALL_AGES, "industry": ALL_INDUSTRIES}
 
 
-def _known_cells(spark: SparkSession, input_dir: str) -> DataFrame:
-    panel = read_table(spark, input_dir, "workforce_panel").where(has_known_labels())
-    return staged(current_cells(panel).drop("released_at"))
+def _known_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "workforce_panel").where(has_known_labels())
 
 
 def _mean_of_others(value: str, *group: str) -> Column:
@@ -48,67 +48,68 @@ def _mean_of_others(value: str, *group: str) -> Column:
     )
 
 
-def _with_evidence(cells: DataFrame, hidden: Column) -> DataFrame:
-    """Describe every cell by the visible figures around it, never by its own.
-
-    Figures become a ``level``: their logarithm less what is ``usual`` for their pair of labels.
-    The first ``guess`` at a cell is the level of the rest of its age band in its quarter. The
-    features say how far the cell has stood from that guess in all other quarters (``habit``) and
-    in the nearest ones (``lately``), and how far its education stands out in the other age bands.
-    """
+def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
+    """Each cell's current figure as a ``level``: its logarithm less the ``usual`` for its labels."""
     wanted = hidden | F.isnull("emp")
     log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
-    logged = cells.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
+    logged = rows.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
     usual = dict(logged.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
-    # One shuffle by series serves all windows; a series has at most 20 cells per quarter.
-    levels = logged.selectExpr(
+
+    cell = ["geography", "industry", "year", "quarter", "slot"]
+    return last_per_key(logged, cell, RELEASE_ORDER, ["emp", "wanted", "log_emp"]).selectExpr(
         "row_id",
         "emp",
         "wanted",
+        "slot",
         "xxhash64(geography, industry) as series",
         "shiftleft(bigint(year), 32) + quarter as period",
         f"int(slot / {len(EDUCATIONS)}) as age",
-        f"slot % {len(EDUCATIONS)} as education",
         f"array({typical})[slot] as usual",
         "ceil(least(exp(usual), 1e9)) as weight",
         "log_emp - usual as level",
-    ).repartition("series")
+    )
 
+
+def _with_evidence(levels: DataFrame) -> DataFrame:
+    """Describe every cell by the visible figures around it, never by its own.
+
+    The first ``guess`` at a cell is the level of the rest of its age band in its quarter. The
+    features say how far the cell has stood from that guess in all other quarters (``habit``) and
+    in the nearest ones (``lately``), and where the rest of its quarter stands (``to_table``).
+    """
     table = _mean_of_others("level", "period")
     around = [_mean_of_others("level", "period", "age"), table, _mean_of_others("level")]
-    guessed = levels.withColumns(
-        {
-            "guess": F.coalesce(*around, F.lit(0.0)),
-            "education_effect": or_zero(_mean_of_others("level", "period", "education") - table),
-        }
-    ).withColumn("miss", F.expr("level - guess"))
-
-    own = Window.partitionBy("series", "age", "education").orderBy("period")
+    # One shuffle by series serves all windows; a series has at most 20 cells per quarter.
+    guessed = (
+        levels.repartition("series")
+        .withColumns({"guess": F.coalesce(*around, F.lit(0.0)), "table_level": table})
+        .withColumn("miss", F.expr("level - guess"))
+    )
+    own = Window.partitionBy("series", "slot").orderBy("period")
     sides = [F.expr(f"{side}(miss) ignore nulls").over(own) for side in ("lag", "lead")]
     nearest = (F.coalesce(*sides) + F.coalesce(*reversed(sides))) / 2
-    habits = {"habit": _mean_of_others("miss", "age", "education"), "lately": or_zero(nearest)}
+    habits = {"lately": or_zero(nearest), "habit": or_zero(_mean_of_others("miss", "slot"))}
     return guessed.withColumns(habits).selectExpr(
         "row_id",
         "emp",
         "wanted",
         "miss",
         "usual + guess as guess",
-        "coalesce(habit, 0) as habit",
+        "habit",
         "lately",
-        "education_effect",
-        "if(habit is null, education_effect, 0) as lone_education_effect",
+        "coalesce(table_level - guess, 0) as to_table",
     )
 
 
-def estimate_hidden(cells: DataFrame, hidden: Column) -> DataFrame:
+def estimate_hidden(rows: DataFrame, hidden: Column) -> DataFrame:
     """Learn from the published cells and return ``row_id``, ``emp`` and ``estimate`` of the rest.
 
     Args:
-        cells: One row per cell with known labels; read twice.
+        rows: Panel rows with known labels.
         hidden: Cells to treat as suppressed although they have a figure.
     """
-    evidence = staged(_with_evidence(cells, hidden))
+    evidence = checkpoint(_with_evidence(_levels(rows, hidden)))
     correction = linear(cross_products(evidence, _FEATURES, "miss").ridge(_PENALTY))
     estimate = F.round(F.greatest(F.expm1(F.col("guess") + correction), F.lit(0.0)), 2)
     return evidence.where("wanted").select("row_id", "emp", estimate.alias("estimate"))
@@ -122,7 +123,7 @@ def suppressed_emp_estimates(spark: SparkSession, input_dir: str) -> DataFrame:
     years, graduates) is hidden from the model too, and returned with its ``actual`` figure.
     """
     held_out = (F.col("quarter") == 2) & firm_age_is(YOUNG_AGES[1]) & education_is(BACHELORS)
-    estimates = estimate_hidden(_known_cells(spark, input_dir), held_out)
+    estimates = estimate_hidden(_known_rows(spark, input_dir), held_out)
     return estimates.withColumnRenamed("emp", "actual")
 
 
@@ -133,7 +134,29 @@ def _roles(cells: DataFrame) -> DataFrame:
         total = ", ".join(f"'' as {name}" if name == dimension else name for name in CELL)
         margin = F.expr(f"struct({number} as dimension, {total}) as margin")
         roles.append(F.struct(margin, (F.col(dimension) == label).alias("is_total")))
-    return cells.select("row_id", "emp", F.inline(F.array(*roles)))
+    return cells.select("*", F.inline(F.array(*roles)))
+
+
+def _suppressed_with_roles(rows: DataFrame) -> DataFrame:
+    """Each suppressed cell with its three ``roles`` and what is published in those margins."""
+    cells = staged(current_cells(rows).drop("released_at"))
+    open_roles = checkpoint(_roles(cells.where("emp is null")))
+    open_margins = checkpoint(open_roles.select("margin").distinct())
+    published = _roles(cells.where("emp >= 0")).drop(*CELL)
+    known = (
+        skew_safe_join(published, open_margins, "margin", "left_semi")
+        .groupBy("margin")
+        .agg(
+            F.expr("max(if(is_total, emp, null)) as known_total"),
+            F.expr("sum(if(is_total, 0, emp)) as known_parts"),
+        )
+    )
+    role = "struct(margin, is_total, known_total, coalesce(known_parts, 0) as known_parts)"
+    return checkpoint(
+        skew_safe_join(open_roles, checkpoint(known), "margin", "left")
+        .groupBy("row_id", *CELL)
+        .agg(F.expr(f"collect_list({role}) as roles"))
+    )
 
 
 @job
@@ -146,22 +169,11 @@ def balance_suppressed_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     ``emp``. ``lower_bound`` is the least that the figures beneath it allow. ``consistent`` is
     false where published figures already exceed a total that the cell belongs to.
     """
-    cells = _known_cells(spark, input_dir)
-    suppressed = checkpoint(cells.where("emp is null"))
-    open_roles = _roles(suppressed)
-    open_margins = checkpoint(open_roles.select("margin").distinct())
-    published = skew_safe_join(_roles(cells.where("emp >= 0")), open_margins, "margin", "left_semi")
-    known = published.groupBy("margin").agg(
-        F.expr("max(if(is_total, emp, null)) as known_total"),
-        F.expr("sum(if(is_total, 0, emp)) as known_parts"),
-    )
-    role = "struct(margin, is_total, known_total, coalesce(known_parts, 0) as known_parts)"
-    roles = (
-        skew_safe_join(open_roles, checkpoint(known), "margin", "left")
-        .groupBy("row_id")
-        .agg(F.expr(f"collect_list({role}) as roles"))
+    rows = _known_rows(spark, input_dir)
+    suppressed, estimates = side_by_side(
+        spark, lambda: _suppressed_with_roles(rows), lambda: estimate_hidden(rows, F.lit(False))
     )
-    unknowns = roles.join(estimate_hidden(cells, F.lit(False)), "row_id").selectExpr(
+    unknowns = suppressed.join(estimates, "row_id").selectExpr(
         "row_id as cell", "bigint(round(least(estimate, 1e15))) as estimate", "roles"
     )
     balanced = balance(unknowns).withColumnRenamed("cell", "row_id")
