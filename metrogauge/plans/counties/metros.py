@@ -15,10 +15,9 @@ from metrogauge.operators.timeseries import with_year_before
 from metrogauge.plans.areas.population import area_counties, metro_populations
 from metrogauge.plans.counties.observations import (
     CLOSED_YEARS,
-    annual_figure,
+    annual_figures,
     first_values,
     monthly_jobs,
-    series_requests,
 )
 from metrogauge.sources.responses import read_series, series_rows
 from metrogauge.sources.tables import read_table
@@ -53,10 +52,9 @@ def employment_growth(values: DataFrame, population: DataFrame) -> DataFrame:
 
 def average_pay(values: DataFrame, counties: DataFrame, population: DataFrame) -> DataFrame:
     """Pay per job per metro and closed year from ``first_values``, and its yearly growth."""
-    annual = _closed(values).groupBy("series_id", "year").agg(annual_figure())
-    requested = annual.join(series_requests(counties), "series_id")
+    annual = annual_figures(_closed(values), counties)
     columns = {"jobs": "employment", "pay": "wages"}
-    paired = pivot_strict(requested, ["county", "year"], "measure", columns, "annual")
+    paired = pivot_strict(annual, ["county", "year"], "measure", columns, "annual")
     metros = _by_metro(
         paired.where("jobs > 0 and pay > 0"),
         population,

@@ -9,7 +9,8 @@ from metrogauge.catalog import job
 from metrogauge.functions.codes import EMPLOYMENT, WAGES, county_code, measures, series_id
 from metrogauge.functions.numbers import growth, percent, sum_unless_missing, to_number
 from metrogauge.functions.periods import ANNUAL, MONTHS, month_start
-from metrogauge.operators.ordering import first_per_key
+from metrogauge.operators.ordering import first_per_key, with_position
+from metrogauge.operators.staging import checkpoint
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.responses import read_series, series_rows
 from metrogauge.sources.tables import read_table
@@ -18,6 +19,9 @@ from metrogauge.sources.tables import read_table
 CLOSED_YEARS = range(2017, 2023)
 OPEN_YEAR = 2023
 
+# The service answers for at most this many series at a time.
+SERIES_PER_REQUEST = 50
+
 PERIOD = ("series_id", "year", "period_name")
 STORAGE_ORDER = ("response_id", "series_no", "item_no")
 
@@ -65,6 +69,12 @@ def annual_figure() -> Column:
     return (sum_unless_missing("value") / periods).alias("annual")
 
 
+def annual_figures(values: DataFrame, counties: DataFrame) -> DataFrame:
+    """The :func:`annual_figure` of every requested series and year among :func:`first_values`."""
+    annual = values.groupBy("series_id", "year").agg(annual_figure())
+    return series_requests(counties).join(annual, "series_id")
+
+
 @job
 def requested_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """The employment and wage series to fetch for the county list."""
@@ -83,6 +93,14 @@ def series_observations(
     return observations.drop("fetched_at", "problem")
 
 
+@job
+def county_annual_figures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The annual columns of both county reports as one long table, ready to be joined."""
+    rows = series_rows(read_series(spark, input_dir))
+    values = first_values(rows.where(F.col("year").between(CLOSED_YEARS[0], OPEN_YEAR)))
+    return annual_figures(values, read_table(spark, input_dir, "county_list"))
+
+
 @job
 def missing_series(spark: SparkSession, input_dir: str) -> DataFrame:
     """The requested series to fetch again: ``absent``, ``empty``, or with ``gaps`` in closed years."""
@@ -105,6 +123,27 @@ def missing_series(spark: SparkSession, input_dir: str) -> DataFrame:
     ).where("missing_periods > 0")
 
 
+@job
+def series_refetch_plan(
+    spark: SparkSession, input_dir: str, *, batch_size: int = SERIES_PER_REQUEST
+) -> DataFrame:
+    """Pack the missing series into as few service requests as possible, each with its JSON body.
+
+    Whoever sends the requests adds their own registration key.
+    """
+    missing = checkpoint(missing_series(spark, input_dir).select("series_id"))
+    number = F.expr(f"(position - 1) div {int(batch_size)} + 1 as request_no")
+    requests = (
+        with_position(missing, ["series_id"])
+        .groupBy(number)
+        .agg(F.sort_array(F.collect_list("series_id")).alias("series_ids"))
+    )
+    body = f"""to_json(named_struct(
+        'seriesid', series_ids, 'startyear', '{CLOSED_YEARS[0]}', 'endyear', '{OPEN_YEAR}'
+    ))"""
+    return requests.withColumn("body", F.expr(body))
+
+
 @job
 def series_revisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """The county figures whose latest fetch differs from their first, and by how much."""
