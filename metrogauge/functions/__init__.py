@@ -25,3 +25,8 @@ def evaluated_once(value: ColumnOrName) -> Column:
     output of a generator alone.
     """
     return F.explode(F.array(value))
+
+
+def each_evaluated_once(*columns: ColumnOrName) -> Column:
+    """:func:`evaluated_once` for several named columns, which come out side by side."""
+    return F.inline(F.array(F.struct(*columns)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from metrogauge.functions import ColumnOrName, as_column
 
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 
+# Every character whose lower case is an ASCII letter. Translating these spares each executor the
+# seconds that Spark's lower() takes to load its Unicode tables.
+_CAPITALS = ascii_uppercase + "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+_SMALL = ascii_lowercase + "ik"
+
 
 def clean_name(text: ColumnOrName) -> Column:
     """Remove the line feeds, spaces and hyphens that page layout puts in at random."""
@@ -28,12 +35,12 @@ def city_part(name: ColumnOrName) -> Column:
 
 def comparable_words(name: ColumnOrName) -> Column:
     """Lower-case ASCII letters and digits, with one space for each run of anything else."""
-    return F.trim(F.regexp_replace(F.lower(name), "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(F.translate(name, _CAPITALS, _SMALL), "[^a-z0-9]+", " "))
 
 
 def letters_and_digits(name: ColumnOrName) -> Column:
     """Only the lower-cased ASCII letters and digits."""
-    return F.regexp_replace(F.lower(name), "[^a-z0-9]+", "")
+    return F.replace(comparable_words(name), F.lit(" "))
 
 
 def sorted_words(text: ColumnOrName) -> Column:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.names import sorted_words
 
+# What levenshtein() gives for texts further apart than its limit.
+_TOO_FAR = -1
+
 
 def whole_quotient(dividend: Column, divisor: Column) -> Column:
     """Integer division, which keeps scores free of floating-point rounding."""
@@ -43,27 +46,26 @@ class Comparison:
         """The text as this comparison sees it."""
         return sorted_words(text) if self.sort_words else text
 
-    def score(self, shorter: Column, longer: Column) -> Column:
-        """The score of two non-empty texts."""
-        short_length, long_length = F.length(shorter), F.length(longer)
-        shorter, longer = self.form(shorter), self.form(longer)
-        if self.partial:
-            length = short_length
-            edits = F.array_min(
-                F.transform(
-                    F.sequence(F.lit(1), long_length - length + 1),
-                    lambda at: F.levenshtein(shorter, F.substring(longer, at, length)),
-                )
-            )
-        else:
-            length, edits = long_length, F.levenshtein(shorter, longer)
-        rounded = whole_quotient((length - edits) * (2 * self.weight) + length, length * 2)
-        return F.when(long_length >= short_length * self.min_length_ratio, rounded).otherwise(0)
-
     def edit_rate(self, threshold: int) -> Fraction:
         """The most edits per character that still round to ``threshold``."""
         return Fraction(2 * (self.weight - threshold) + 1, 2 * self.weight)
 
+    def score(self, shorter: Column, longer: Column, threshold: int) -> Column:
+        """The score of two non-empty texts, or null as soon as it cannot reach ``threshold``."""
+        short_length, long_length = F.length(shorter), F.length(longer)
+        length = short_length if self.partial else long_length
+        rate = self.edit_rate(threshold)
+        allowed = whole_quotient(length * rate.numerator, F.lit(rate.denominator))
+
+        shorter, longer = self.form(shorter), self.form(longer)
+        distances = F.transform(
+            F.sequence(F.lit(1), long_length - length + 1),
+            lambda at: F.call_function("levenshtein", shorter, longer.substr(at, length), allowed),
+        )
+        edits = F.array_min(F.array_remove(distances, _TOO_FAR))
+        rounded = whole_quotient((length - edits) * (2 * self.weight) + length, length * 2)
+        return F.when(long_length >= short_length * self.min_length_ratio, rounded)
+
 
 Scorer = tuple[Comparison, ...]
 
@@ -88,13 +90,22 @@ def as_scorer(scorer: Scorer | str) -> Scorer:
     return SCORERS[scorer]
 
 
+def by_length(first: Column, second: Column) -> tuple[Column, Column]:
+    """The shorter and the longer of two texts."""
+    in_order = F.length(first) <= F.length(second)
+    return F.when(in_order, first).otherwise(second), F.when(in_order, second).otherwise(first)
+
+
+def best_score(shorter: Column, longer: Column, scorer: Scorer, threshold: int = 1) -> Column:
+    """The highest score of two non-empty texts in any comparison; 0 if below ``threshold``."""
+    reaching = [comparison for comparison in scorer if comparison.weight >= threshold]
+    return F.greatest(F.lit(0), *(each.score(shorter, longer, threshold) for each in reaching))
+
+
 def similarity(first: Column, second: Column, scorer: Scorer | str = "weighted") -> Column:
     """Score two texts prepared with ``comparable_words``. Null and empty texts score 0."""
-    in_order = F.length(first) <= F.length(second)
-    shorter = F.when(in_order, first).otherwise(second)
-    longer = F.when(in_order, second).otherwise(first)
-    scores = [comparison.score(shorter, longer) for comparison in as_scorer(scorer)]
-    return F.when((first != "") & (second != ""), F.greatest(F.lit(0), *scores)).otherwise(0)
+    score = best_score(*by_length(first, second), as_scorer(scorer))
+    return F.when((first != "") & (second != ""), score).otherwise(0)
 
 
 def jaccard(first: Column, second: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.operators.ordering import last_per_key, with_position
 from metrogauge.operators.skew import per_key, skew_safe_join
+from metrogauge.operators.staging import checkpoint
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -92,7 +93,7 @@ def with_repeat_flag(frame: DataFrame, keys: Sequence[str], order: str, name: st
 
     def by_lookup(rows: DataFrame) -> DataFrame:
         firsts = rows.groupBy(*keys).agg(F.min(order).alias(order))
-        flagged = rows.join(firsts.select(order, F.lit(False).alias(name)), order, "left")
-        return flagged.fillna({name: True})
+        originals = checkpoint(firsts.select(order, F.lit(False).alias(name)))
+        return skew_safe_join(rows, originals, order, "left").fillna({name: True})
 
     return per_key(frame, keys, windowed, by_lookup)

@@ -15,14 +15,18 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.runs import round_down_to_run_length, run_lengths
-from metrogauge.functions.similarity import Scorer, as_scorer, similarity
+from metrogauge.functions.similarity import Scorer, as_scorer, best_score, by_length
 from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, spread
 
-# The filter loosens as the threshold falls, so a low threshold is approached through these. A name
-# that finds a match at one of them has found its best and takes no part in the looser searches.
-_STRICTER_FIRST = (90, 72, 50)
+# The filter loosens as the threshold falls, so a low threshold is approached through stricter
+# floors: a name that has a match at a floor has its best, and leaves the search. Each floor is
+# listed with roughly how many scorings it costs per possible pair of place names.
+_FLOORS = {90: 0.001, 80: 0.01, 72: 0.1, 64: 0.3, 56: 1.0, 48: 2.0, 1: 6.0}
+
+# Floors are skipped while the work stays below about what starting another search would cost.
+_SCORINGS_PER_CORE = 30_000
 
 
 def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
@@ -95,13 +99,15 @@ def _best_reaching(
                length between cut.length - cut.edits and cut.length)
         and bit_count(cut.letters & ~letters) <= cut.edits"""
     )
-    pairs = plausible.selectExpr(
+    shorter, longer = by_length(F.col("text"), F.col("cut.text"))
+    pairs = plausible.select(
         "block",
-        "if(match is null, text, cut.text) as text",
-        "if(match is null, cut.text, text) as candidate",
-        "coalesce(match, cut.match) as match",
+        F.expr("if(match is null, text, cut.text) as text"),
+        F.expr("coalesce(match, cut.match) as match"),
+        shorter.alias("shorter"),
+        longer.alias("longer"),
     )
-    shortfall = 100 - similarity(F.col("text"), F.col("candidate"), scorer)
+    shortfall = 100 - best_score(F.col("shorter"), F.col("longer"), scorer, threshold)
     best = pairs.groupBy("block", "text").agg(
         F.min(F.struct(shortfall.alias("shortfall"), "match")).alias("best")
     )
@@ -109,6 +115,30 @@ def _best_reaching(
     return scored.where(f"score >= {threshold}")
 
 
+def _best_matches(
+    wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
+) -> DataFrame:
+    """The result of :func:`_best_reaching`, found by way of the stricter floors that pay off."""
+    top_score = max(comparison.weight for comparison in scorer)
+    floors = [floor for floor in _FLOORS if threshold < floor <= top_score] + [threshold]
+    budget = _SCORINGS_PER_CORE * wanted.sparkSession.sparkContext.defaultParallelism
+    found = []
+    while floors:
+        if found:
+            wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
+        possible_pairs = wanted.count() * candidates.count() if floors[1:] else None
+        if found and possible_pairs == 0:
+            break
+        while floors[1:] and possible_pairs * _scorings_per_pair(floors[1]) <= budget:
+            floors.pop(0)
+        found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floors.pop(0))))
+    return union_by_name(found)
+
+
+def _scorings_per_pair(threshold: int) -> float:
+    return min(cost for floor, cost in _FLOORS.items() if floor <= threshold)
+
+
 def fuzzy_left_join(
     left: DataFrame,
     right: DataFrame,
@@ -143,14 +173,5 @@ def fuzzy_left_join(
     candidates = checkpoint(offered.groupBy("block", "text").agg(F.min("match").alias("match")))
     wanted = checkpoint(comparable(keyed_left).distinct())
 
-    found = []
-    for floor in [*(f for f in _STRICTER_FIRST if threshold < f <= top_score), threshold]:
-        found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floor)))
-        if floor == threshold:
-            break
-        wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
-        if wanted.isEmpty():
-            break
-    matches = union_by_name(found).toDF(*keys, "match", "score")
-    joined = skew_safe_join(keyed_left, matches, list(keys), "left")
-    return joined.drop(*keys)
+    matches = _best_matches(wanted, candidates, scorer, threshold).toDF(*keys, "match", "score")
+    return skew_safe_join(keyed_left, matches, list(keys), "left").drop(*keys)

@@ -11,7 +11,7 @@ from metrogauge.catalog import job
 from metrogauge.functions import quoted
 from metrogauge.functions.codes import EMPLOYMENT, WAGES, measures
 from metrogauge.functions.numbers import to_number
-from metrogauge.functions.periods import ANNUAL, MONTHS, period_label, report_periods
+from metrogauge.functions.periods import ANNUAL, MONTHS, month_number, report_periods
 from metrogauge.operators.reshape import columns_containing
 from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.plans.counties.observations import (
@@ -35,26 +35,27 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
 
     Months hold the published text and annual columns a number. What is absent reads 0.
     """
-    years = values.where(F.col("year").isin(*{year for year, _ in periods}))
-    is_month = F.col("period_name").isin(*MONTHS)
-    month = F.when(is_month, F.struct(period_label("year", "period_name"), "value_text"))
-    # Each period occurs once by now, so the lists hold at most the report's months and years.
-    series = (
-        years.groupBy("series_id", "year")
-        .agg(annual_figure(), F.collect_list(month).alias("months"))
-        .groupBy("series_id")
-        .agg(
-            F.expr("map_from_entries(flatten(collect_list(months))) as months"),
-            F.expr("map_from_entries(collect_list(struct(year, struct(annual)))) as years"),
-        )
+    years = sorted({year for year, _ in periods})
+    month = month_number("period_name")
+    # Each period occurs once by now, so the lists hold at most twelve months and the given years.
+    yearly = (
+        values.where(F.col("year").isin(years))
+        .withColumn("entry", F.when(month.isNotNull(), F.struct(month, "value_text")))
+        .groupBy("series_id", "year")
+        .agg(annual_figure(), F.expr("map_from_entries(collect_list(entry)) as texts"))
+        .withColumn("months", F.expr("transform(sequence(1, 12), month -> texts[month])"))
+    )
+    series = yearly.groupBy("series_id").agg(
+        F.expr("map_from_entries(collect_list(struct(year, struct(annual, months)))) as years")
     )
     cells = (
-        f"if(years[{year}] is null, 0, years[{year}].annual) as `{year}-{period}`"
+        f"if(of_{year} is null, 0, of_{year}.annual) as `{year}-{period}`"
         if period == ANNUAL
-        else f"coalesce(months['{year}-{period}'], '0') as `{year}-{period}`"
+        else f"coalesce(get(of_{year}.months, {MONTHS.index(period)}), '0') as `{year}-{period}`"
         for year, period in periods
     )
-    return series.selectExpr("series_id", *cells)
+    by_year = series.selectExpr("series_id", *(f"years[{year}] as of_{year}" for year in years))
+    return by_year.selectExpr("series_id", *cells)
 
 
 def _write_report(

@@ -77,7 +77,7 @@ def manifest_extract(
     manifests = parse_manifests(read_manifests(spark, input_dir).where(in_use))
     unreadable = manifests.where("not readable").selectExpr("file_name", "'unreadable' as problem")
     panel = read_table(spark, input_dir, "workforce_panel", ["row_id", *EXTRACT_COLUMNS])
-    rows = requested_rows(panel, manifests)
+    rows = checkpoint(requested_rows(panel, manifests))
     side_by_side(
         spark,
         lambda: write_yearly_extracts(output, "manifest_extract", rows),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge import filesystem
-from metrogauge.functions import evaluated_once
+from metrogauge.functions import each_evaluated_once, evaluated_once
 from metrogauge.functions.codes import ALL_INDUSTRIES, is_extract_file
 from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
 from metrogauge.functions.numbers import cast_if, to_year
@@ -74,16 +74,13 @@ def csv_lines(files: DataFrame, headings: Mapping[str, str], encoding: str) -> D
     fielded = spread(lines, "file_id", "place").withColumn(
         "fields", evaluated_once(csv_fields("line"))
     )
+    values = F.transform("layout.places", lambda place: csv_value(F.get("fields", place)))
     reason = F.when(has_unclosed_quote("line"), "unclosed_quote").when(
         F.expr("size(fields) != layout.width"), "wrong_field_count"
     )
-    values = [
-        csv_value(F.expr(f"get(fields, layout.places[{index}])")).alias(name)
-        for index, name in enumerate(headings.values())
-    ]
-    return fielded.select(
-        *_FILE, F.expr("place + 1 as line_no"), *values, reason.alias("reason"), "line"
-    )
+    picked = fielded.select("*", each_evaluated_once(values.alias("picked"), reason.alias("reason")))
+    named = (f"picked[{index}] as {name}" for index, name in enumerate(headings.values()))
+    return picked.selectExpr(*_FILE, "place + 1 as line_no", *named, "reason", "line")
 
 
 def _with_rejected_text(lines: DataFrame) -> DataFrame:
@@ -92,21 +89,25 @@ def _with_rejected_text(lines: DataFrame) -> DataFrame:
 
 def extract_lines(files: DataFrame) -> DataFrame:
     """The typed lines of workforce extracts. Rejected ones carry a ``reason`` and their text."""
-    typed = csv_lines(files.where(is_extract_file()), EXTRACT_HEADINGS, UTF_8).withColumns(
-        {
-            "industry": F.coalesce("industry", F.lit(ALL_INDUSTRIES)),
-            "year": to_year("year"),
-            "quarter": cast_if("quarter", "[1-4]", "int"),
-            "emp": cast_if("emp", "-?[0-9]{1,18}", "bigint"),
-        }
+    lines = csv_lines(files.where(is_extract_file()), EXTRACT_HEADINGS, UTF_8)
+    period = each_evaluated_once(
+        to_year("year").alias("year"), cast_if("quarter", "[1-4]", "int").alias("quarter")
     )
+    dated = lines.select(*lines.drop("year", "quarter").columns, period)
     reason = F.expr(
         """case when reason is not null then reason
                 when geography is null then 'no_geography'
                 when year is null then 'bad_year'
                 when quarter is null then 'bad_quarter' end"""
     )
-    return _with_rejected_text(typed.withColumn("reason", reason))
+    checked = dated.withColumns(
+        {
+            "industry": F.coalesce("industry", F.lit(ALL_INDUSTRIES)),
+            "emp": cast_if("emp", "-?[0-9]{1,18}", "bigint"),
+            "reason": reason,
+        }
+    )
+    return _with_rejected_text(checked.select(lines.columns))
 
 
 def population_lines(files: DataFrame) -> DataFrame:
