@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if configured:
+        if not in_use or urlparse(configured).path.strip("./") + "/" not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="metrogauge-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="metrogauge-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,12 +9,7 @@ from metrogauge.catalog import job
 from metrogauge.functions.codes import size_class
 from metrogauge.functions.names import clean_name
 from metrogauge.operators.ordering import last_per_key
-from metrogauge.sources.deliveries import (
-    DELIVERY_ORDER,
-    POPULATION,
-    population_lines,
-    read_delivery,
-)
+from metrogauge.sources.deliveries import DELIVERY_ORDER, read_population_lines
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 
@@ -76,7 +71,7 @@ def population_file_load(
 
     Counties, divisions and footnotes are passed over; malformed lines go to a quarantine.
     """
-    lines = population_lines(read_delivery(spark, input_dir, POPULATION))
+    lines = read_population_lines(spark, input_dir)
     rejected = F.isnotnull("reason")
     is_area = F.col("lsad").isin(METRO, MICRO) & F.isnotnull("cbsa")
     kept = lines.where(rejected | is_area).select(
@@ -103,7 +98,7 @@ def population_upsert(
     stored = population_dimension(spark, input_dir).selectExpr(
         "cbsa_code", "population as stored", "metro_size as previous_size"
     )
-    lines = population_lines(read_delivery(spark, input_dir, POPULATION)).where("reason is null")
+    lines = read_population_lines(spark, input_dir).where("reason is null")
     estimates = rows_of_kind(lines, METRO, MICRO).where("population is not null")
     delivery = last_per_key(estimates, ["cbsa_code"], DELIVERY_ORDER, ["population"])
     people = F.coalesce("population", "stored")

@@ -24,8 +24,9 @@ from metrogauge.plans.counties.observations import (
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.responses import problems, read_series, series_rows
 
-EMPLOYMENT_REPORT = "county_employment_report"
-WAGE_REPORT = "county_wage_report"
+REPORT_YEARS = range(CLOSED_YEARS[0], OPEN_YEAR + 1)
+
+_REPORT_NAMES = {EMPLOYMENT: "county_employment_report", WAGES: "county_wage_report"}
 
 Periods = Sequence[tuple[int, str]]
 
@@ -43,41 +44,55 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
         .withColumn("entry", F.when(month.isNotNull(), F.struct(month, "value_text")))
         .groupBy("series_id", "year")
         .agg(annual_figure(), F.expr("map_from_entries(collect_list(entry)) as texts"))
-        .withColumn("months", F.expr("transform(sequence(1, 12), month -> texts[month])"))
+        .withColumn("months", F.expr("transform(sequence(1, 12), m -> coalesce(texts[m], '0'))"))
     )
     series = yearly.groupBy("series_id").agg(
         F.expr("map_from_entries(collect_list(struct(year, struct(annual, months)))) as years")
     )
-    cells = (
-        f"if(of_{year} is null, 0, of_{year}.annual) as `{year}-{period}`"
-        if period == ANNUAL
-        else f"coalesce(get(of_{year}.months, {MONTHS.index(period)}), '0') as `{year}-{period}`"
-        for year, period in periods
+    absent = "struct(0D as annual, array_repeat('0', 12) as months)"
+    by_year = series.selectExpr(
+        "series_id", *(f"coalesce(years[{year}], {absent}) as of_{year}" for year in years)
     )
-    by_year = series.selectExpr("series_id", *(f"years[{year}] as of_{year}" for year in years))
+    parts = {ANNUAL: "annual"} | {name: f"months[{place}]" for place, name in enumerate(MONTHS)}
+    cells = (f"of_{year}.{parts[period]} as `{year}-{period}`" for year, period in periods)
     return by_year.selectExpr("series_id", *cells)
 
 
+def _read_measure(spark: SparkSession, input_dir: str, measure: str) -> DataFrame:
+    """The responses, parsed once, with only the series of one measure."""
+    wanted = F.filter("series", lambda entry: measures(entry["seriesID"], measure))
+    return checkpoint(read_series(spark, input_dir).withColumn("series", wanted))
+
+
 def _write_report(
-    spark: SparkSession,
-    input_dir: str,
-    output: OutputFolder,
-    name: str,
-    measure: str,
-    periods: Periods,
+    parsed: DataFrame, input_dir: str, output: OutputFolder, measure: str, periods: Periods
 ) -> DataFrame:
-    wanted = F.filter("series", lambda entry: measures(entry["seriesID"], measure))
-    parsed = checkpoint(read_series(spark, input_dir).withColumn("series", wanted))
+    spark, name = output.spark, _REPORT_NAMES[measure]
 
     def write() -> DataFrame:
-        wide = wide_report(first_values(series_rows(parsed)), periods)
-        report = checkpoint(wide.join(requested_series(spark, input_dir), "series_id", "left_semi"))
+        values = first_values(series_rows(parsed).where(measures("series_id", measure)))
+        requested = requested_series(spark, input_dir)
+        report = checkpoint(wide_report(values, periods).join(requested, "series_id", "left_semi"))
         output.write_csv(name, report.orderBy("series_id"))
-        return report
+        return report.toDF(*map(_column_name, report.columns))
 
     return side_by_side(spark, write, lambda: output.report_problems(name, problems(parsed)))[0]
 
 
+def write_employment_report(
+    parsed: DataFrame, input_dir: str, output: OutputFolder, years: range = REPORT_YEARS
+) -> DataFrame:
+    """Write the employment report from parsed responses; the last of ``years`` is still open."""
+    return _write_report(parsed, input_dir, output, EMPLOYMENT, report_periods(years, years[-1]))
+
+
+def write_wage_report(
+    parsed: DataFrame, input_dir: str, output: OutputFolder, years: range = REPORT_YEARS
+) -> DataFrame:
+    """Write the wage report from parsed responses."""
+    return _write_report(parsed, input_dir, output, WAGES, [(year, ANNUAL) for year in years])
+
+
 def _column_name(heading: str) -> str:
     """``2021-March`` as ``march_2021``."""
     return "_".join(reversed(heading.lower().split("-")))
@@ -96,10 +111,8 @@ def county_employment_report(
 
     Failed and unreadable responses are listed and passed over.
     """
-    periods = report_periods(range(first_year, open_year + 1), open_year)
-    output = OutputFolder(spark, output_dir)
-    report = _write_report(spark, input_dir, output, EMPLOYMENT_REPORT, EMPLOYMENT, periods)
-    return report.toDF(*map(_column_name, report.columns))
+    parsed, output = _read_measure(spark, input_dir, EMPLOYMENT), OutputFolder(spark, output_dir)
+    return write_employment_report(parsed, input_dir, output, range(first_year, open_year + 1))
 
 
 @job
@@ -115,10 +128,8 @@ def county_wage_report(
 
     Failed and unreadable responses are listed and passed over.
     """
-    periods = [(year, ANNUAL) for year in range(first_year, open_year + 1)]
-    output = OutputFolder(spark, output_dir)
-    report = _write_report(spark, input_dir, output, WAGE_REPORT, WAGES, periods)
-    return report.toDF(*map(_column_name, report.columns))
+    parsed, output = _read_measure(spark, input_dir, WAGES), OutputFolder(spark, output_dir)
+    return write_wage_report(parsed, input_dir, output, range(first_year, open_year + 1))
 
 
 def annual_and_latest(report: DataFrame) -> DataFrame:
@@ -154,4 +165,4 @@ def employment_annual_and_latest(
     output = OutputFolder(spark, output_dir)
     if rebuild:
         county_employment_report(spark, input_dir, output.path)
-    return annual_and_latest(output.read_csv(EMPLOYMENT_REPORT))
+    return annual_and_latest(output.read_csv(_REPORT_NAMES[EMPLOYMENT]))

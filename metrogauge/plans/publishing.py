@@ -4,28 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge.catalog import job
-from metrogauge.operators.staging import side_by_side
+from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.plans.areas.gdp import metro_gdp_report
-from metrogauge.plans.counties.reports import county_employment_report, county_wage_report
-from metrogauge.plans.workforce.indicators import knowledge_intensity_index, young_firm_share_index
+from metrogauge.plans.counties.reports import write_employment_report, write_wage_report
+from metrogauge.plans.workforce.indicators import INTENSITY, SHARE, area_indicators, read_extracts
 from metrogauge.sources.outputs import OutputFolder
+from metrogauge.sources.responses import read_series
 
 log = logging.getLogger(__name__)
 
-REPORTS = (
-    metro_gdp_report,
-    county_employment_report,
-    county_wage_report,
-    young_firm_share_index,
-    knowledge_intensity_index,
-)
-
 
 @job
 def run_all_reports(
@@ -33,21 +26,41 @@ def run_all_reports(
 ) -> DataFrame:
     """Write the GDP, employment, wage and both workforce reports, and say how each went.
 
-    They run side by side and independently: one that fails is logged and marked, and the others
-    finish. Row counts are taken from the written files.
+    The three sources are worked on side by side, and each is read once. A report that fails is
+    logged and marked while the others finish. Row counts are taken from the written files.
     """
     output = OutputFolder(spark, output_dir)
+    responses = cache(lambda: checkpoint(read_series(spark, input_dir)))
+    areas = cache(lambda: checkpoint(area_indicators(read_extracts(spark, input_dir))))
+    reports_by_source = [
+        {"metro_gdp_report": lambda: metro_gdp_report(spark, input_dir, output.path)},
+        {
+            "county_employment_report": lambda: write_employment_report(
+                responses(), input_dir, output
+            ),
+            "county_wage_report": lambda: write_wage_report(responses(), input_dir, output),
+        },
+        {
+            SHARE.report: lambda: SHARE.publish(areas(), input_dir, output),
+            INTENSITY.report: lambda: INTENSITY.publish(
+                areas().where("has_levels"), input_dir, output
+            ),
+        },
+    ]
 
-    def attempt(position: int, report: Callable[..., DataFrame]) -> dict:
-        name = report.__name__
+    def attempt(name: str, write: Callable[[], object]) -> dict:
         try:
-            report(spark, input_dir, output.path)
-            status, rows = "ok", output.read_csv(name).count()
+            write()
+            return {"report": name, "status": "ok", "row_count": output.read_csv(name).count()}
         except Exception:
             log.exception("%s failed", name)
-            status, rows = "failed", None
-        return {"report": name, "position": position, "status": status, "row_count": rows}
+            return {"report": name, "status": "failed", "row_count": None}
+
+    def attempt_each(reports: dict[str, Callable[[], object]]) -> list[dict]:
+        return [attempt(*report) for report in reports.items()]
 
-    outcomes = side_by_side(spark, *(partial(attempt, *entry) for entry in enumerate(REPORTS, 1)))
+    outcomes = side_by_side(spark, *(partial(attempt_each, each) for each in reports_by_source))
+    summary = pa.Table.from_pylist([outcome for source in outcomes for outcome in source])
+    numbered = summary.add_column(1, "position", pa.array(range(1, len(summary) + 1)))
     schema = "report string, position int, status string, row_count bigint"
-    return spark.createDataFrame(pa.Table.from_pylist(outcomes), schema)
+    return spark.createDataFrame(numbered, schema)

@@ -6,6 +6,9 @@ metro costs no more than the smallest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,11 +36,12 @@ from metrogauge.sources.tables import read_table
 
 INDEX_KEY = ("cbsa_code", "vintage", "metro_size")
 
-# Each indicator's report and the heading of its value there.
-REPORTS = {
-    "yf_emp_share": ("young_firm_share_index", "YF_Emp_Share"),
-    "yf_k_int": ("knowledge_intensity_index", "YF_K_INT"),
-}
+
+def read_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What the indicators need of the panel, without the rows of working copies and backups."""
+    needed = ["geography", "year", "quarter", "firmage_label", "education_label", "emp"]
+    panel = read_table(spark, input_dir, "workforce_panel", ["file_name", *needed])
+    return panel.where(is_extract_file())
 
 
 def _area_and_vintage() -> list[Column]:
@@ -50,21 +54,23 @@ def area_shares(panel: DataFrame) -> DataFrame:
     return with_young_share(areas.agg(*employment_by_age()))
 
 
-def area_indicators(rows: DataFrame) -> DataFrame:
-    """Per area and year, both indicators from one pass over rows with known labels.
+def area_indicators(panel: DataFrame) -> DataFrame:
+    """Per area and year, both indicators from one pass, and whether it ``has_levels``.
 
-    The graduate share ``yf_k_int`` is a mean of quarterly ratios that pools the firm ages given.
+    The graduate share ``yf_k_int`` is a mean of quarterly ratios that pools all known firm ages.
     """
-    quarters = rows.groupBy(*_area_and_vintage(), "quarter").agg(
-        *employment_by_age(),
-        F.try_divide(
-            total("emp", education_is(BACHELORS)), total("emp", education_is(*EDUCATION_LEVELS))
-        ).alias("graduates"),
+    is_level = education_is(*EDUCATION_LEVELS)
+    graduates = F.try_divide(total("emp", education_is(BACHELORS)), total("emp", is_level))
+    quarters = (
+        panel.where(firm_age_is(*FIRM_AGES))
+        .groupBy(*_area_and_vintage(), "quarter")
+        .agg(*employment_by_age(), graduates.alias("graduates"), F.bool_or(is_level).alias("levels"))
     )
     years = quarters.groupBy("cbsa_code", "vintage").agg(
         F.sum("young_emp").alias("young_emp"),
         F.sum("all_emp").alias("all_emp"),
         (steady_mean("graduates") * 100).alias("yf_k_int"),
+        F.bool_or("levels").alias("has_levels"),
     )
     return with_young_share(years)
 
@@ -75,8 +81,9 @@ def area_intensities(panel: DataFrame, young_only: bool = False) -> DataFrame:
     The established index adds the all-ages rows to the young bands, so it describes all firms
     with the young ones counted twice. ``young_only`` measures young firms alone.
     """
-    ages = YOUNG_AGES if young_only else FIRM_AGES
-    rows = panel.where(firm_age_is(*ages) & education_is(*EDUCATION_LEVELS))
+    rows = panel.where(education_is(*EDUCATION_LEVELS))
+    if young_only:
+        rows = rows.where(firm_age_is(*YOUNG_AGES))
     return area_indicators(rows).select("cbsa_code", "vintage", "yf_k_int")
 
 
@@ -85,42 +92,56 @@ def of_metros(areas: DataFrame, population: DataFrame, *values: str) -> DataFram
     return areas.join(metro_sizes(population), "cbsa_code").select(*INDEX_KEY, *values)
 
 
-def carry_index(metros: DataFrame, trend: DataFrame, value: str) -> DataFrame:
-    """Carry forward as the established index does.
+@dataclass(frozen=True)
+class Index:
+    """How an indicator becomes a published index.
 
-    Small metros are left alone. The others grow from their own year on, that year included, and
-    are then truncated to whole percent.
+    Attributes:
+        value: Its column.
+        report: The name of its CSV report, where the column is headed ``heading``.
+        trend_of: Derives the trend that carries it forward from the national panel.
     """
-    small = F.col("metro_size") == "SMALL"
-    return carry_forward(metros, trend, value, "vintage", exempt=small).drop("carried_to")
 
+    value: str
+    report: str
+    heading: str
+    trend_of: Callable[[DataFrame], DataFrame]
 
-def share_index(panel: DataFrame, population: DataFrame, trend: DataFrame) -> DataFrame:
-    """Each metro's young-firm share, carried forward with ``trend``, and its z-score."""
-    metros = of_metros(area_shares(panel), population, "yf_emp_share")
-    return with_zscores(carry_index(metros, trend, "yf_emp_share"), {"zscore": "yf_emp_share"})
+    def carry(self, metros: DataFrame, trend: DataFrame) -> DataFrame:
+        """Carry the value forward in the established way.
 
+        Small metros are left alone. The others grow from their own year on, that year included,
+        and are then truncated to whole percent.
+        """
+        small = F.col("metro_size") == "SMALL"
+        return carry_forward(metros, trend, self.value, "vintage", exempt=small).drop("carried_to")
 
-def intensity_index(
-    panel: DataFrame, population: DataFrame, trend: DataFrame, young_only: bool = False
-) -> DataFrame:
-    """Each metro's graduate share, carried forward with ``trend``, and its z-score."""
-    metros = of_metros(area_intensities(panel, young_only), population, "yf_k_int")
-    return with_zscores(carry_index(metros, trend, "yf_k_int"), {"zscore": "yf_k_int"})
+    def score(self, areas: DataFrame, population: DataFrame, trend: DataFrame) -> DataFrame:
+        """The metros among ``areas`` with their carried value and its ``zscore``."""
+        metros = of_metros(areas, population, self.value)
+        return with_zscores(self.carry(metros, trend), {"zscore": self.value})
 
+    def score_with_inputs(self, areas: DataFrame, input_dir: str) -> DataFrame:
+        """:meth:`score` with the population and national tables of an input folder."""
+        spark = areas.sparkSession
+        trend = self.trend_of(read_table(spark, input_dir, "national_panel"))
+        return self.score(areas, read_table(spark, input_dir, "area_population"), trend)
 
-def write_index(output: OutputFolder, index: DataFrame, value: str, zscore: str = "zscore") -> None:
-    """Write an indicator's report, ordered by area and vintage."""
-    name, heading = REPORTS[value]
-    columns = {"cbsa_code": "CBSACode", "metro_size": "MetroSize", value: heading, zscore: "zscore"}
-    output.write_csv(name, project(index.orderBy(*INDEX_KEY), columns))
+    def write(self, output: OutputFolder, scored: DataFrame, zscore: str = "zscore") -> None:
+        """Write the report, ordered by area and vintage."""
+        places = {"cbsa_code": "CBSACode", "metro_size": "MetroSize"}
+        columns = {**places, self.value: self.heading, zscore: "zscore"}
+        output.write_csv(self.report, project(scored.orderBy(*INDEX_KEY), columns))
 
+    def publish(self, areas: DataFrame, input_dir: str, output: OutputFolder) -> DataFrame:
+        """Score ``areas``, write the report and return the scores."""
+        scored = self.score_with_inputs(areas, input_dir)
+        self.write(output, scored)
+        return scored
 
-def _inputs(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The panel without working copies and backups, and the population table."""
-    needed = ["file_name", "geography", "year", "quarter", "firmage_label", "education_label", "emp"]
-    panel = read_table(spark, input_dir, "workforce_panel", needed).where(is_extract_file())
-    return panel, read_table(spark, input_dir, "area_population")
+
+SHARE = Index("yf_emp_share", "young_firm_share_index", "YF_Emp_Share", share_trend)
+INTENSITY = Index("yf_k_int", "knowledge_intensity_index", "YF_K_INT", intensity_trend)
 
 
 @job
@@ -132,10 +153,8 @@ def young_firm_share_index(
     States publish with different delays, so older shares are first brought up to date with the
     national trend.
     """
-    trend = share_trend(read_table(spark, input_dir, "national_panel"))
-    index = share_index(*_inputs(spark, input_dir), trend)
-    write_index(OutputFolder(spark, output_dir), index, "yf_emp_share")
-    return index
+    areas = area_shares(read_extracts(spark, input_dir))
+    return SHARE.publish(areas, input_dir, OutputFolder(spark, output_dir))
 
 
 @job
@@ -143,31 +162,29 @@ def knowledge_intensity_index(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score every metro by its share of jobs held by graduates, and write the report."""
-    trend = intensity_trend(read_table(spark, input_dir, "national_panel"))
-    index = intensity_index(*_inputs(spark, input_dir), trend)
-    write_index(OutputFolder(spark, output_dir), index, "yf_k_int")
-    return index
+    areas = area_intensities(read_extracts(spark, input_dir))
+    return INTENSITY.publish(areas, input_dir, OutputFolder(spark, output_dir))
 
 
 @job
 def young_only_knowledge_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the graduate share of young firms alone, undiluted by the all-ages rows."""
-    trend = intensity_trend(read_table(spark, input_dir, "national_panel"))
-    return intensity_index(*_inputs(spark, input_dir), trend, young_only=True)
+    areas = area_intensities(read_extracts(spark, input_dir), young_only=True)
+    return INTENSITY.score_with_inputs(areas, input_dir)
 
 
 @job
 def young_firm_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every metro's young-firm share as observed in each year, before any adjustment."""
-    panel, population = _inputs(spark, input_dir)
-    return of_metros(area_shares(panel), population, "yf_emp_share")
+    areas = area_shares(read_extracts(spark, input_dir))
+    return of_metros(areas, read_table(spark, input_dir, "area_population"), SHARE.value)
 
 
 @job
 def knowledge_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every metro's graduate share as observed in each year, before any adjustment."""
-    panel, population = _inputs(spark, input_dir)
-    return of_metros(area_intensities(panel), population, "yf_k_int")
+    areas = area_intensities(read_extracts(spark, input_dir))
+    return of_metros(areas, read_table(spark, input_dir, "area_population"), INTENSITY.value)
 
 
 @job

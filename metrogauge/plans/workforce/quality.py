@@ -28,7 +28,7 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most 1 / _QUANTILE_ACCURACY of its group.
 _QUANTILE_ACCURACY = 1000
 
-# Sketches of 2 ** 14 entries: exact up to that many values, 0.8 percent standard error beyond.
+# Sketches of 2 ** 14 registers take 16 kB at most and have a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
@@ -107,8 +107,8 @@ def approx_employment_quantiles(spark: SparkSession, input_dir: str) -> DataFram
 def approx_panel_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate the distinct geographies, series and cells per state and year, with totals.
 
-    The panel is read once into theta sketches, which are merged for the totals (null ``year``,
-    and null ``state`` too). They depend only on the set of values, not on order or repeats.
+    The panel is read once into HyperLogLog sketches, which are merged for the totals (null
+    ``year``, and null ``state`` too). Estimates do not depend on the order or repetition of rows.
     """
     identities = {
         "geographies": F.xxhash64("geography"),
@@ -119,12 +119,12 @@ def approx_panel_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     panel = read_table(spark, input_dir, "workforce_panel").where(has_state())
     sketches = panel.groupBy(state_code().alias("state"), "year").agg(
         F.count("*").alias("row_count"),
-        *(F.theta_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in identities.items()),
+        *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in identities.items()),
     )
-    return sketches.rollup("state", "year").agg(
+    merged = sketches.rollup("state", "year").agg(
         F.sum("row_count").alias("row_count"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
-            for name in identities
-        ),
+        *(F.hll_union_agg(name).alias(name) for name in identities),
     )
+    # A sketch that was never merged estimates from its update history; a union discards that.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in identities}
+    return merged.withColumns(estimates)

@@ -15,12 +15,11 @@ from metrogauge.plans.manifests.building import vintage_manifests
 from metrogauge.plans.workforce.cells import EXTRACT_COLUMNS, current_cells, write_yearly_extracts
 from metrogauge.plans.workforce.indicators import (
     INDEX_KEY,
+    INTENSITY,
+    SHARE,
     area_indicators,
-    carry_index,
     of_metros,
-    write_index,
 )
-from metrogauge.plans.workforce.national import intensity_trend, share_trend
 from metrogauge.plans.workforce.vintages import latest_complete_years, reporting_calendar
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
@@ -28,18 +27,24 @@ from metrogauge.sources.tables import read_table
 
 def vintage_extract(panel: DataFrame, vintages: DataFrame) -> DataFrame:
     """The current all-industry figures of each state's vintage, totals included."""
-    rows = panel.where(has_state() & has_known_labels() & (F.col("industry") == ALL_INDUSTRIES))
     wanted = vintages.withColumnRenamed("vintage", "year")
-    rows = rows.withColumn("state", state_code())
+    # Naming the few years lets the scan skip the files of all others.
+    years = wanted.select(F.collect_set("year")).first()[0]
+    rows = (
+        panel.where(F.col("year").isin(years) & (F.col("industry") == ALL_INDUSTRIES))
+        .where(has_state() & has_known_labels())
+        .withColumn("state", state_code())
+    )
     in_vintage = skew_safe_join(rows, wanted, ["state", "year"], "left_semi")
     return current_cells(in_vintage, ["geography_label", "emp"]).select(*EXTRACT_COLUMNS)
 
 
 def carried_indicators(extract: DataFrame, population: DataFrame, national: DataFrame) -> DataFrame:
     """Both indicators of every metro in an extract, each carried forward with its own trend."""
-    metros = of_metros(area_indicators(extract), population, "yf_emp_share", "yf_k_int")
-    metros = carry_index(metros, share_trend(national), "yf_emp_share")
-    return carry_index(metros, intensity_trend(national), "yf_k_int")
+    metros = of_metros(area_indicators(extract), population, SHARE.value, INTENSITY.value)
+    for index in (SHARE, INTENSITY):
+        metros = index.carry(metros, index.trend_of(national))
+    return metros
 
 
 @job
@@ -63,8 +68,8 @@ def workforce_refresh(
             read_table(spark, input_dir, "national_panel"),
         )
         scored = with_zscores(indicators, {"share_z": "yf_emp_share", "intensity_z": "yf_k_int"})
-        write_index(output, scored, "yf_emp_share", "share_z")
-        write_index(output, scored, "yf_k_int", "intensity_z")
+        SHARE.write(output, scored, "share_z")
+        INTENSITY.write(output, scored, "intensity_z")
         return scored.select(*INDEX_KEY, "yf_emp_share", "share_z", "yf_k_int", "intensity_z")
 
     return side_by_side(

@@ -23,7 +23,7 @@ from metrogauge.plans.workforce.cells import (
     employment_by_age,
     with_young_share,
 )
-from metrogauge.sources.deliveries import DELIVERY_ORDER, EXTRACTS, extract_lines, read_delivery
+from metrogauge.sources.deliveries import DELIVERY_ORDER, read_extract_lines
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 from metrogauge.sources.versioned import VersionedTable
@@ -54,7 +54,7 @@ def extract_folder_load(
     Files may order their columns as they like. Working copies and backups are skipped, and bad
     lines go to a quarantine with their file, line number and reason.
     """
-    lines = extract_lines(read_delivery(spark, input_dir, EXTRACTS))
+    lines = read_extract_lines(spark, input_dir)
     output = OutputFolder(spark, output_dir)
     accepted, _ = output.write_screened("extract_rows", lines, F.isnotnull("reason"))
     return accepted.select("file_id", "line_no", *EXTRACT_COLUMNS)
@@ -76,7 +76,7 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
         return table.read()
 
     def delivered_cells() -> DataFrame:
-        lines = extract_lines(read_delivery(spark, input_dir, EXTRACTS)).where("reason is null")
+        lines = read_extract_lines(spark, input_dir).where("reason is null")
         return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"]).select(*CELL, "emp"))
 
     stored, delivery = side_by_side(spark, stored_cells, delivered_cells)

@@ -1,21 +1,19 @@
-"""Delivered CSV files, parsed line by line so that every bad line can be named and set aside."""
+"""Delivered workforce extracts and population files as typed lines.
 
-from __future__ import annotations
+A rejected line stays in the result, with a ``reason`` and its text in ``line``.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge import filesystem
-from metrogauge.functions import each_evaluated_once, evaluated_once
+from metrogauge.functions import each_evaluated_once
 from metrogauge.functions.codes import ALL_INDUSTRIES, is_extract_file
-from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
 from metrogauge.functions.numbers import cast_if, to_year
-from metrogauge.operators.ordering import with_position
-from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import spread
-from metrogauge.sources.csv_files import LATIN_1, UTF_8
+from metrogauge.sources.csv_files import LATIN_1
+from metrogauge.sources.csv_lines import LineReader
 from metrogauge.sources.tables import EXTRACT_HEADINGS, POPULATION_HEADINGS, read_table
 
 EXTRACTS = "extracts"
@@ -24,72 +22,22 @@ POPULATION = "population"
 # Later files and lines replace earlier ones in this order.
 DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
 
-_FILE = ("file_id", "file_name", "landed_at")
+_READERS = {
+    EXTRACTS: LineReader(EXTRACT_HEADINGS),
+    POPULATION: LineReader(POPULATION_HEADINGS, LATIN_1),
+}
+_REJECTED_TEXT = "if(reason is null, null, line)"
 
 
-def read_delivery(spark: SparkSession, input_dir: str, folder: str) -> DataFrame:
-    """The files of one folder: from the table ``landed_files``, or else from a real subfolder."""
+def _read_lines(spark: SparkSession, input_dir: str, folder: str, wanted: Column) -> DataFrame:
+    """One folder's lines: from the table ``landed_files``, or else from a real subfolder."""
     if filesystem.exists(spark, filesystem.join(input_dir, "landed_files.parquet")):
-        return read_table(spark, input_dir, "landed_files").where(F.col("folder") == folder)
-    return read_files(spark, filesystem.join(input_dir, folder))
-
-
-def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """A real folder in the shape of ``landed_files``, its files numbered in path order."""
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    numbers = with_position(files.select("path"), ["path"], "file_id")
-    named = files.selectExpr(
-        "path",
-        "substring_index(path, '/', -1) as file_name",
-        "modificationTime as landed_at",
-        "content",
-    )
-    return skew_safe_join(named, numbers, "path").select(*_FILE, "content")
-
-
-def _decoded(encoding: str) -> Column:
-    if encoding != UTF_8:
-        return F.decode("content", encoding)
-    # A file cut in the middle of a character must cost one line, not the job.
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return F.ltrim(text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
-
+        files = read_table(spark, input_dir, "landed_files")
+        return _READERS[folder].from_table(files.where((F.col("folder") == folder) & wanted))
+    return _READERS[folder].from_folder(spark, filesystem.join(input_dir, folder), wanted)
 
-def csv_lines(files: DataFrame, headings: Mapping[str, str], encoding: str) -> DataFrame:
-    """One row per non-empty line below a header, with the text under each wanted heading.
-
-    Every file is read by its own header. ``reason`` is set where a line does not fit it.
-    """
-    split = files.select(*_FILE, evaluated_once(F.split(_decoded(encoding), "\r?\n")).alias("all"))
-    header = F.transform(csv_fields(F.get("all", 0)), csv_value)
-    places = F.transform(
-        F.lit(list(headings)), lambda heading: (F.array_position(header, heading) - 1).cast("int")
-    )
-    layout = F.struct(F.size(header).alias("width"), places.alias("places"))
-    lines = (
-        split.withColumn("layout", evaluated_once(layout))
-        .selectExpr(*_FILE, "layout", "posexplode(`all`) as (place, line)")
-        .where("place > 0 and line != ''")
-    )
-    fielded = spread(lines, "file_id", "place").withColumn(
-        "fields", evaluated_once(csv_fields("line"))
-    )
-    values = F.transform("layout.places", lambda place: csv_value(F.get("fields", place)))
-    reason = F.when(has_unclosed_quote("line"), "unclosed_quote").when(
-        F.expr("size(fields) != layout.width"), "wrong_field_count"
-    )
-    picked = fielded.select("*", each_evaluated_once(values.alias("picked"), reason.alias("reason")))
-    named = (f"picked[{index}] as {name}" for index, name in enumerate(headings.values()))
-    return picked.selectExpr(*_FILE, "place + 1 as line_no", *named, "reason", "line")
 
-
-def _with_rejected_text(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line", F.expr("if(reason is null, null, line)"))
-
-
-def extract_lines(files: DataFrame) -> DataFrame:
-    """The typed lines of workforce extracts. Rejected ones carry a ``reason`` and their text."""
-    lines = csv_lines(files.where(is_extract_file()), EXTRACT_HEADINGS, UTF_8)
+def _typed_extracts(lines: DataFrame) -> DataFrame:
     period = each_evaluated_once(
         to_year("year").alias("year"), cast_if("quarter", "[1-4]", "int").alias("quarter")
     )
@@ -107,11 +55,24 @@ def extract_lines(files: DataFrame) -> DataFrame:
             "reason": reason,
         }
     )
-    return _with_rejected_text(checked.select(lines.columns))
+    return checked.withColumn("line", F.expr(_REJECTED_TEXT)).select(lines.columns)
+
+
+def read_extract_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The lines of the delivered extracts, working copies and backups left out."""
+    return _typed_extracts(_read_lines(spark, input_dir, EXTRACTS, is_extract_file()))
 
 
-def population_lines(files: DataFrame) -> DataFrame:
-    """The typed lines of population files. Rejected ones carry a ``reason`` and their text."""
-    lines = csv_lines(files, POPULATION_HEADINGS, LATIN_1)
-    people = cast_if("popestimate2022", "[0-9]{1,18}", "bigint")
-    return _with_rejected_text(lines.withColumn("popestimate2022", people))
+def extract_lines_of(files: DataFrame) -> DataFrame:
+    """:func:`read_extract_lines` for given rows of ``landed_files``."""
+    return _typed_extracts(_READERS[EXTRACTS].from_table(files.where(is_extract_file())))
+
+
+def read_population_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The lines of the delivered population files."""
+    return _read_lines(spark, input_dir, POPULATION, F.lit(True)).withColumns(
+        {
+            "popestimate2022": cast_if("popestimate2022", "[0-9]{1,18}", "bigint"),
+            "line": F.expr(_REJECTED_TEXT),
+        }
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
 from metrogauge.functions.codes import is_extract_file
-from metrogauge.sources.deliveries import EXTRACTS, extract_lines
+from metrogauge.sources.deliveries import EXTRACTS, extract_lines_of
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import stream_table
 from metrogauge.sources.versioned import VersionedTable
@@ -38,7 +38,7 @@ def stream_extract_ingest(
 
     def store(files: DataFrame, number: int) -> None:
         accepted, rejected = output.write_screened(
-            f"ingested_rows/batch={number}", extract_lines(files), F.isnotnull("reason")
+            f"ingested_rows/batch={number}", extract_lines_of(files), F.isnotnull("reason")
         )
         tallies = (
             accepted.unionByName(rejected)
@@ -46,12 +46,14 @@ def stream_extract_ingest(
             .agg(
                 F.expr("count_if(reason is null) as accepted_lines"),
                 F.expr("count(reason) as rejected_lines"),
-                F.expr("sum(if(reason is null, emp, 0)) as total_emp"),
+                # A total too large to hold is null: one absurd file must not block the stream.
+                F.expr("try_sum(if(reason is null, coalesce(emp, 0), 0)) as total_emp"),
             )
         )
         status = F.when(is_extract_file(), "loaded").otherwise("skipped").alias("status")
         entries = files.select("file_id", "file_name", status).join(tallies, "file_id", "left")
-        ledger.commit(number, entries.fillna(0))
+        entries = entries.withColumn("total_emp", F.expr("nvl2(accepted_lines, total_emp, 0)"))
+        ledger.commit(number, entries.fillna(0, ["accepted_lines", "rejected_lines"]))
 
     landed = stream_table(spark, input_dir, "landed_files", files_per_batch)
     catch_up(landed.where(F.col("folder") == EXTRACTS), output, ledger.name, store)

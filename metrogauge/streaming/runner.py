@@ -4,13 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 1000
 
+# Enough for state that grows only with the calendar.
+FEW_PARTITIONS = 4
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def session_for_state(spark: SparkSession, partitions: int, on_disk: bool = False) -> SparkSession:
+    """A copy of the session whose streams keep their state in this many partitions.
+
+    Spark would use the session's shuffle partitions, never coalesce them and pay for each in
+    every batch. With ``on_disk`` the state lives in RocksDB instead of the executors' heaps, unless
+    the session names a state store itself. A stream keeps the choices of its first run.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    settings = {_STATE_STORE: _ROCKS_DB} if on_disk else {}
+    settings |= spark.conf.getAll
+    settings["spark.sql.shuffle.partitions"] = str(partitions)
+    for key, value in settings.items() - inherited.items():
+        session.conf.set(key, value)
+    return session
+
 
 def catch_up(
     stream: DataFrame,

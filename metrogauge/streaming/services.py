@@ -21,7 +21,13 @@ from metrogauge.sources.responses import (
 )
 from metrogauge.sources.tables import stream_table
 from metrogauge.sources.versioned import VersionedTable
-from metrogauge.streaming.runner import FILES_PER_BATCH, catch_up, keep_current
+from metrogauge.streaming.runner import (
+    FEW_PARTITIONS,
+    FILES_PER_BATCH,
+    catch_up,
+    keep_current,
+    session_for_state,
+)
 
 # The newest fetch wins and, within one response, the first entry: hence the negated positions.
 _NEWEST = ("fetched_at", "response_id", "series_rank", "item_rank")
@@ -93,8 +99,9 @@ def stream_fetch_health(
         "source string, hour_start timestamp, succeeded bigint, failed bigint, unreadable bigint",
         ("source", "hour_start"),
     )
+    session = session_for_state(spark, FEW_PARTITIONS)
     series, regional = (
-        parse(stream_table(spark, input_dir, f"{source}_responses", files_per_batch)).select(
+        parse(stream_table(session, input_dir, f"{source}_responses", files_per_batch)).select(
             F.lit(source).alias("source"), utc_hour("fetched_at").alias("hour_start"), "problem"
         )
         for source, parse in (("series", parse_series), ("regional", parse_regional))

@@ -21,7 +21,12 @@ from metrogauge.plans.workforce.cells import (
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table, stream_table
 from metrogauge.sources.versioned import VersionedTable
-from metrogauge.streaming.runner import FILES_PER_BATCH, keep_current
+from metrogauge.streaming.runner import (
+    FEW_PARTITIONS,
+    FILES_PER_BATCH,
+    keep_current,
+    session_for_state,
+)
 
 
 def _latest_with_count(rows: DataFrame) -> DataFrame:
@@ -65,10 +70,14 @@ def stream_young_firm_share(
     output_dir: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep each metro's yearly young-firm share current as extract rows stream in.
 
     The state is two sums per area and year, and a batch rewrites only those that it touches.
+
+    Args:
+        state_partitions: Fixed by the first run; by default one per core.
     """
     table = VersionedTable(
         OutputFolder(spark, output_dir),
@@ -78,8 +87,10 @@ def stream_young_firm_share(
         ("cbsa_code", "year", "metro_size"),
     )
     sizes = metro_sizes(read_table(spark, input_dir, "area_population"))
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    session = session_for_state(spark, partitions, on_disk=True)
     sums = (
-        stream_table(spark, input_dir, "workforce_panel", files_per_batch)
+        stream_table(session, input_dir, "workforce_panel", files_per_batch)
         .where(is_extract_file() & firm_age_is(*FIRM_AGES))
         .groupBy(area_code().alias("cbsa_code"), "year")
         .agg(*employment_by_age())
@@ -124,8 +135,9 @@ def stream_year_completion(
         ("state", "year"),
     )
     firsts = ", ".join(f"min(if(quarter = {number}, released_at, null))" for number in QUARTERS)
+    session = session_for_state(spark, FEW_PARTITIONS)
     first_releases = (
-        stream_table(spark, input_dir, "workforce_panel", files_per_batch)
+        stream_table(session, input_dir, "workforce_panel", files_per_batch)
         .where(has_state() & F.col("quarter").isin(*QUARTERS))
         .groupBy(state_code().alias("state"), "year")
         .agg(F.expr(f"array({firsts}) as releases"))

@@ -107,6 +107,7 @@ def test_index_from_csv_files_to_csv_report(spark, csv_dir, small_dir, tmp_path,
 
 
 def test_national_file_without_a_year_is_refused(spark, tmp_path):
+    write_tables(tmp_path, workforce_panel=[], area_population=[])
     (tmp_path / "national_panel.csv").write_text("quarter,firmage_label.value,Emp\n1,0-1 Years,5\n")
     with pytest.raises(ValueError, match="no column for year"):
         indicators.young_firm_share_index(spark, str(tmp_path))

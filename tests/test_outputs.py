@@ -14,7 +14,7 @@ from metrogauge.plans.counties.observations import series_observations
 from metrogauge.plans.counties.reports import county_employment_report, employment_annual_and_latest
 from metrogauge.plans.manifests.building import build_manifests
 from metrogauge.plans.manifests.extracting import manifest_extract
-from metrogauge.plans.publishing import REPORTS, run_all_reports
+from metrogauge.plans.publishing import run_all_reports
 from metrogauge.plans.rankings.editions import edition_ranks, rank_history
 from metrogauge.plans.workforce.panel import sorted_panel_export
 from metrogauge.sources.manifests import read_manifest_files
@@ -48,7 +48,7 @@ def test_output_name_cannot_leave_the_folder(spark, tmp_path, name):
 def test_all_reports_are_identical_after_an_interrupted_run(spark, awkward_dir, tmp_path):
     def run():
         outcomes = rows_of(run_all_reports(spark, awkward_dir, tmp_path))
-        return outcomes, {job.__name__: read_report(tmp_path / job.__name__) for job in REPORTS}
+        return outcomes, {name: read_report(tmp_path / name) for name, *_ in outcomes}
 
     outcomes, files = run()
     assert all(len(files[name][1]) == rows for name, _, _, rows in outcomes)

@@ -82,6 +82,17 @@ def test_extracts_load_from_a_real_folder_with_a_quarantine(
     ]
 
 
+def test_lines_of_a_real_file_are_numbered_across_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    (tmp_path / "extracts").mkdir()
+    for name, lines in [("a.csv", 300), ("b.csv", 90)]:
+        body = "".join(f"{number},2020,1,0110100\r\n" for number in range(2, lines + 1))
+        (tmp_path / "extracts" / name).write_text(f"Emp,year,quarter,geography\r\n{body}")
+    loaded = extract_folder_load(session, str(tmp_path)).select("file_id", "line_no", "emp")
+    assert rows_of(loaded) == [(1, n, n) for n in range(2, 301)] + [(2, n, n) for n in range(2, 91)]
+
+
 def test_population_loads_from_a_real_folder(spark, real_folders, awkward_dir):
     assert_matches_sql(population_upsert(spark, real_folders), "population_upsert", awkward_dir)
 
