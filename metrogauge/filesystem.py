@@ -33,6 +33,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ()) > 0
+
+
 def lift_only_file(spark: SparkSession, folder: str, target: str) -> None:
     """Turn a folder that this run has just written, holding one part, into the file ``target``."""
     (part,) = glob(spark, join(folder, "part-*"))

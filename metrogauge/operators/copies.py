@@ -28,7 +28,7 @@ def collapse_copies(
 def expand_pairs(
     pairs: DataFrame, members: DataFrame, row_id: str, first: str, second: str
 ) -> DataFrame:
-    """Turn pairs of value ids, in the columns ``first`` and ``second``, into pairs of their rows."""
+    """Turn pairs of value ids, in the columns ``first`` and ``second``, into pairs of rows."""
     members = checkpoint(members.where("id is not null").select("id", row_id))
     # Starting from the rows spreads the output of one much-copied pair over all tasks.
     firsts = spread(members, row_id).toDF("_first", first)

@@ -41,7 +41,7 @@ def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
                     {rate.numerator}L as rate_edits, {rate.denominator}L as rate_length)"""
             )
             views.append(limits.withField("form", comparison.form(F.col("text"))))
-    letters = "aggregate(split(text, ''), 0L, (bits, letter) -> bits | shiftleft(1L, ascii(letter)))"
+    letters = "aggregate(split(text, ''), 0L, (bits, each) -> bits | shiftleft(1L, ascii(each)))"
     described = texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
     return described.select("*", F.inline(F.array(*views)))
 
@@ -74,7 +74,7 @@ def _runs(views: DataFrame) -> DataFrame:
     smallest = F.expr(
         "if(partial, 1, greatest(1, length * rate_length div (length * rate_edits + rate_length)))"
     )
-    largest = F.expr("least(ceil(rate_length / rate_edits), if(partial, length / min_ratio, length))")
+    largest = F.expr("least(ceil(rate_length / rate_edits), length / if(partial, min_ratio, 1))")
     sizes = run_lengths(round_down_to_run_length(smallest), largest)
     runs = F.expr("transform(sequence(1, length - size + 1), at -> substring(form, at, size))")
     return views.withColumn("size", F.explode(sizes)).select(
@@ -115,28 +115,36 @@ def _best_reaching(
     return scored.where(f"score >= {threshold}")
 
 
+def _next_floor(floors: Sequence[int], possible_pairs: int, budget: int) -> int:
+    """The lowest of the floors whose search is cheap, or else the highest."""
+
+    def scorings(floor: int) -> float:
+        return possible_pairs * min(cost for listed, cost in _FLOORS.items() if listed <= floor)
+
+    return min((floor for floor in floors if scorings(floor) <= budget), default=max(floors))
+
+
 def _best_matches(
     wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
 ) -> DataFrame:
     """The result of :func:`_best_reaching`, found by way of the stricter floors that pay off."""
     top_score = max(comparison.weight for comparison in scorer)
-    floors = [floor for floor in _FLOORS if threshold < floor <= top_score] + [threshold]
+    stricter = [floor for floor in _FLOORS if threshold < floor <= top_score]
     budget = _SCORINGS_PER_CORE * wanted.sparkSession.sparkContext.defaultParallelism
+    offered = candidates.count() if stricter else 0
     found = []
-    while floors:
-        if found:
-            wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
-        possible_pairs = wanted.count() * candidates.count() if floors[1:] else None
-        if found and possible_pairs == 0:
+    while stricter:
+        possible_pairs = wanted.count() * offered
+        if found and not possible_pairs:
+            return union_by_name(found)
+        floor = _next_floor([*stricter, threshold], possible_pairs, budget)
+        if floor == threshold:
             break
-        while floors[1:] and possible_pairs * _scorings_per_pair(floors[1]) <= budget:
-            floors.pop(0)
-        found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floors.pop(0))))
-    return union_by_name(found)
-
-
-def _scorings_per_pair(threshold: int) -> float:
-    return min(cost for floor, cost in _FLOORS.items() if floor <= threshold)
+        found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floor)))
+        wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
+        stricter = [lower for lower in stricter if lower < floor]
+    last = checkpoint(_best_reaching(wanted, candidates, scorer, threshold))
+    return union_by_name([*found, last])
 
 
 def fuzzy_left_join(

@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         around = links.union(links.select("neighbour", "node")).groupBy("node")
         lowest = checkpoint(
-            around.agg(F.expr("least(node, min(neighbour)) as lowest"), F.expr("count(*) as degree"))
+            around.agg(F.expr("least(node, min(neighbour)) lowest"), F.expr("count(*) degree"))
         )
         if lowest.where("lowest < node and degree > 1").isEmpty():
             return lowest.selectExpr("node", "lowest as component")
@@ -101,7 +101,7 @@ def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
     outgoing = links.where("node != donor").selectExpr("donor as node", "field", "node as receiver")
     hubs = HotKeys(outgoing, gap)
     lists = (
-        hubs.scatter(outgoing, ["receiver"], "piece")
+        hubs.scatter(outgoing, "piece")
         .groupBy(*gap, "piece")
         .agg(F.collect_list("receiver").alias("receivers"))
     )

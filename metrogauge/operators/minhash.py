@@ -11,14 +11,17 @@ from metrogauge.functions.similarity import jaccard
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, spread
 
-_HASHES_PER_BAND = 4
 
+def banding(sets: int, threshold: float, recall: float) -> tuple[int, int]:
+    """The bands, and hashes per band, that find a pair at ``threshold`` with chance ``recall``.
 
-def bands_for(threshold: float, recall: float) -> int:
-    """The fewest bands with which a pair exactly at ``threshold`` is found with this chance."""
+    Unrelated sets agree on about one hash in ten, so a hash more for every tenfold of sets keeps
+    the chance meetings per set level instead of letting them grow with the table.
+    """
+    hashes = max(4, len(str(sets)))
     if threshold >= 1:
-        return 1
-    return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**_HASHES_PER_BAND)))
+        return 1, hashes
+    return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes))), hashes
 
 
 def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
@@ -27,8 +30,9 @@ def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.995) -> Da
     ``sets`` holds an ``id`` and distinct, non-empty arrays ``elements``. Every returned pair is
     verified. A pair at the threshold is found with chance ``recall``, a closer one more surely.
     """
-    band_keys = f"""transform(sequence(1, {bands_for(threshold, recall)}), band -> xxhash64(
-        transform(sequence(1, {_HASHES_PER_BAND}), seed ->
+    bands, hashes = banding(sets.count(), threshold, recall)
+    band_keys = f"""transform(sequence(1, {bands}), band -> xxhash64(
+        transform(sequence(1, {hashes}), seed ->
             array_min(transform(elements, element -> xxhash64(band, seed, element))))
     ))"""
     keys = checkpoint(spread(sets, "id").selectExpr("id", f"explode({band_keys}) as key"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrogauge.functions import quoted
-from metrogauge.operators.staging import checkpoint
 
 MIN_HOT_ROWS_SETTING = "spark.metrogauge.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
@@ -42,6 +41,9 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         element = _bytes_of("element", data_type.elementType)
         return f"16L + coalesce(aggregate({value}, 0L, (held, element) -> held + {element}), 0)"
+    if isinstance(data_type, T.MapType):
+        keys = _bytes_of(f"map_keys({value})", T.ArrayType(data_type.keyType))
+        return f"{keys} + {_bytes_of(f'map_values({value})', T.ArrayType(data_type.valueType))}"
     return "8L"
 
 
@@ -61,7 +63,9 @@ class HotKeys:
         settings = frame.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+        # Equal values of different types hash differently, so other frames' keys are cast.
+        typed_keys = (F.col(key).try_cast(kind) for key, kind in frame.select(*keys).dtypes)
+        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
 
         counts = frame.groupBy(self._bucket.alias("_bucket")).count().toArrow()
         rows = counts["count"].to_numpy()
@@ -80,9 +84,10 @@ class HotKeys:
         marked = bucketed.join(F.broadcast(self._hot), "_bucket", "left")
         return marked.withColumn("_pieces", F.expr("coalesce(_pieces, 1)")).drop("_bucket")
 
-    def scatter(self, frame: DataFrame, by: Sequence[str], salt: str) -> DataFrame:
-        """Send each row to one piece of its key, the same one if its task is retried."""
-        piece = F.pmod(F.xxhash64(*map(quoted, by)), "_pieces")
+    def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
+        """Send each row to one piece of its key: by its content, so that a retry does the same."""
+        hashable = (name for name, kind in frame.dtypes if not re.search("map<|variant", kind))
+        piece = F.pmod(F.xxhash64(*map(quoted, hashable)), "_pieces")
         return self.with_pieces(frame).withColumn(salt, piece).drop("_pieces")
 
     def replicate(self, frame: DataFrame, salt: str) -> DataFrame:
@@ -115,12 +120,12 @@ def skew_safe_join(
     salted_left, salted_right = left, right
     if (hot := HotKeys(left, keys)).found:
         salts.append("_left_salt")
-        salted_left = hot.scatter(salted_left, left.columns, "_left_salt")
+        salted_left = hot.scatter(salted_left, "_left_salt")
         salted_right = hot.replicate(salted_right, "_left_salt")
     if many_to_many and (hot := HotKeys(right, keys)).found:
         salts.append("_right_salt")
         salted_left = hot.replicate(salted_left, "_right_salt")
-        salted_right = hot.scatter(salted_right, right.columns, "_right_salt")
+        salted_right = hot.scatter(salted_right, "_right_salt")
     # Spark underestimates exploded frames; the hint keeps it from broadcasting one after all.
     return salted_left.join(salted_right.hint("merge"), keys + salts, how).drop(*salts)
 

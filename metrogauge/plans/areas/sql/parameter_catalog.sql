@@ -1,6 +1,7 @@
 WITH responses AS (
     SELECT response_id, target_parameter,
-           json_extract(if(json_valid(body), body, NULL), '$.BEAAPI.Results.ParamValue[*]') AS entries
+           json_extract(if(json_valid(body), body, NULL), '$.BEAAPI.Results.ParamValue[*]')
+               AS entries
     FROM regional_responses
     WHERE http_status = 200
 ), listed AS (

@@ -103,10 +103,11 @@ def county_annual_figures(spark: SparkSession, input_dir: str) -> DataFrame:
 
 @job
 def missing_series(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The requested series to fetch again: ``absent``, ``empty``, or with ``gaps`` in closed years."""
+    """The series to fetch again: ``absent``, ``empty``, or with ``gaps`` in closed years."""
     rows = series_rows(read_series(spark, input_dir)).where("series_id is not null")
     period = F.col("period_name")
-    expected = F.when(measures("series_id", WAGES), period == ANNUAL).otherwise(period.isin(*MONTHS))
+    is_wages = measures("series_id", WAGES)
+    expected = F.when(is_wages, period == ANNUAL).otherwise(period.isin(*MONTHS))
     filled = expected & F.col("year").isin(*CLOSED_YEARS) & F.isnotnull("value")
     received = rows.groupBy("series_id").agg(
         F.count("item_no").alias("observations"),

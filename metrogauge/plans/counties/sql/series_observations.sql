@@ -10,9 +10,11 @@ WITH items AS (
 SELECT response_id, series_no, item_no, series_id,
        if(regexp_full_match(year_text, '[0-9]{4}'), year_text, NULL)::INT AS year,
        period_name, year_text || '-' || period_name AS period_label,
-       make_date(year, list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July',
-                                      'August', 'September', 'October', 'November', 'December'],
+       make_date(year, list_position(['January', 'February', 'March', 'April',
+                                      'May', 'June', 'July', 'August',
+                                      'September', 'October', 'November', 'December'],
                                      period_name), 1) AS month_start,
        value_text,
-       if(regexp_full_match(value_text, ' *-?[0-9]+(\.[0-9]+)? *'), value_text, NULL)::DOUBLE AS value
+       if(regexp_full_match(value_text, ' *-?[0-9]+(\.[0-9]+)? *'), value_text, NULL)::DOUBLE
+           AS value
 FROM texts

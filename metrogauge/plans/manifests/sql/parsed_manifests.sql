@@ -1,6 +1,7 @@
 -- Every manifest with its document, if that is a JSON object, and the sets that it selects.
 WITH documents AS (
-    SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
+    SELECT *,
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
     FROM extract_manifests
 )
 SELECT *,

@@ -36,7 +36,7 @@ def _median(values: str) -> Column:
 
 
 def _origins(months: DataFrame) -> DataFrame:
-    """Each month as a starting point: what was known at its year's end, and the next year's jobs."""
+    """Each month as a starting point: what was known at its year's end, and what came next."""
     # One shuffle by series serves all windows; a series has one row per calendar month.
     levels = months.repartition("series_id").selectExpr(
         "*", "month(month_start) as month", "log1p(greatest(jobs, 0)) as level"

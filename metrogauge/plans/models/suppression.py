@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
@@ -49,7 +49,7 @@ def _mean_of_others(value: str, *group: str) -> Column:
 
 
 def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
-    """Each cell's current figure as a ``level``: its logarithm less the ``usual`` for its labels."""
+    """Each current figure as a ``level``: its logarithm less the ``usual`` for its labels."""
     wanted = hidden | F.isnull("emp")
     log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
     logged = rows.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})

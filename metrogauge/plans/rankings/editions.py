@@ -138,7 +138,7 @@ def rank_movers(spark: SparkSession, input_dir: str, *, places: int = 25) -> Dat
 
 @job
 def edition_rank_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How stable the ranking is: overlap, mean move and Spearman's correlation per pair of editions."""
+    """How stable the ranking is: overlap, mean move and rank correlation between editions."""
     pairs, keys = list(combinations(EDITIONS, 2)), ["edition_a", "edition_b"]
     names = checkpoint(_paired(_best_ranks(read_entries(spark, input_dir)), pairs))
     overlap = names.groupBy(*keys).agg(

@@ -22,31 +22,35 @@ from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.rank_sheet import rank_columns, read_rank_sheet, sheet_headings
 
 
+def _summary_of(rank: str) -> Column:
+    """Aggregate over a spelling's rows: the last with this rank, its value, the last without."""
+    return F.expr(
+        f"""struct(
+            '{rank}' as field,
+            max(row_id) filter (where {rank} is not null) as last_with,
+            max_by({rank}, row_id) filter (where {rank} is not null) as value,
+            max(row_id) filter (where {rank} is null) as last_without
+        )"""
+    )
+
+
 class SheetMatches:
     """A sheet's spellings and the matches between them.
 
+    To the graph operators a spelling is a ``node`` and a rank column a ``field``.
+
     Attributes:
-        ranks: The names of the rank columns.
         rows: The sheet with the ``id`` of each row's spelling; null if it is too short to match.
         links: The matching spellings, as structs ``receiver`` and ``donor``.
     """
 
     def __init__(self, sheet: DataFrame, city_only: bool = False):
         """With ``city_only`` the state suffix does not count toward the shared run."""
-        self.ranks = rank_columns(sheet)
         text = city_part("metro_name") if city_only else F.col("metro_name")
         spelling = F.struct(state_suffix("metro_name").alias("block"), text.alias("text"))
         spelt = sheet.withColumn("spelling", F.when(F.length(text) >= MIN_SHARED_RUN, spelling))
-        fields = ", ".join(
-            f"""struct('{rank}' as field,
-                max_by({rank}, if({rank} is null, null, row_id)) as value,
-                max(if({rank} is null, null, row_id)) as last_with,
-                max(if({rank} is null, row_id, null)) as last_without)"""
-            for rank in self.ranks
-        )
-        spellings, rows = collapse_copies(
-            spelt, "spelling", "row_id", F.expr(f"array({fields}) as fields")
-        )
+        summaries = F.array(*map(_summary_of, rank_columns(sheet))).alias("fields")
+        spellings, rows = collapse_copies(spelt, "spelling", "row_id", summaries)
         self.rows = rows.drop("spelling")
         self.links = checkpoint(substring_links(spellings.select("id", "spelling.*")))
         self._fields = spellings.selectExpr("id as node", "inline(fields)")
@@ -63,20 +67,17 @@ class SheetMatches:
         links = self.links.selectExpr("receiver.id as node", "donor.id as donor")
         return checkpoint(skew_safe_join(links, gaps, "node"))
 
-    def beside_rows(self, rows: DataFrame, per_field: DataFrame, name: str, value: str) -> DataFrame:
-        """Attach rows of ``node`` and ``field`` as a map ``name`` from rank column to ``value``."""
-        entries = F.expr(f"map_from_entries(collect_list(struct(field, {value})))").alias(name)
-        spellings = per_field.groupBy(F.col("node").alias("id")).agg(entries)
-        return skew_safe_join(rows, checkpoint(spellings), "id", "left")
 
-    def filled(self, received: str) -> list[str]:
-        """SQL for the sheet's columns, each null rank taking ``received`` for that rank."""
-        ranks = (f"coalesce({rank}, {received.format(rank)}) as {rank}" for rank in self.ranks)
-        return ["row_id", "metro_name", *ranks]
+def _beside_rows(rows: DataFrame, findings: DataFrame, finding: Column, name: str) -> DataFrame:
+    """Give rows what was found for their spelling, as a map from rank column to ``finding``."""
+    by_rank = F.map_from_entries(F.collect_list(F.struct("field", finding)))
+    spellings = findings.groupBy(F.col("node").alias("id")).agg(by_rank.alias(name))
+    return skew_safe_join(rows, checkpoint(spellings), "id", "left")
+
 
-    def across_ranks(self, function: str, term: str) -> Column:
-        """Apply an array function to one SQL ``term`` per rank column, which stands in ``{0}``."""
-        return F.expr(f"{function}(array({', '.join(term.format(rank) for rank in self.ranks)}))")
+def _taken(rank: str) -> Column:
+    """The entry of the map ``offers`` for a rank that the row lacks."""
+    return F.when(F.isnull(rank), F.col("offers")[rank])
 
 
 def fill_ranks(sheet: DataFrame, city_only: bool = False, drop_donors: bool = True) -> DataFrame:
@@ -87,25 +88,32 @@ def fill_ranks(sheet: DataFrame, city_only: bool = False, drop_donors: bool = Tr
         drop_donors: Remove every row that has a rank that a row it matches lacks. Two rows that
             complete each other are then both removed.
     """
-    matches = SheetMatches(sheet, city_only)
+    ranks, matches = rank_columns(sheet), SheetMatches(sheet, city_only)
     needs, rows = matches.needs(), matches.rows
     if drop_donors:
         asked = needs.selectExpr("donor as node", "field").distinct()
-        gives = matches.across_ranks("array_max", "{0} is not null and asked['{0}'] is not null")
-        rows = matches.beside_rows(rows, asked, "asked", "true").where(~gives).drop("asked")
-    offered = matches.beside_rows(rows, best_offers(needs, matches.holders()), "offers", "value")
-    taken = matches.across_ranks("array_compact", "if({0} is null, offers['{0}'], null)")
-    counted = offered.withColumn("filled", F.size(taken))
-    return counted.selectExpr(*matches.filled("offers['{}']"), "filled")
+        rows = _beside_rows(rows, asked, F.lit(True), "asked")
+        for rank in ranks:
+            rows = rows.where(F.isnull(rank) | F.col("asked")[rank].isNull())
+
+    rows = _beside_rows(rows, best_offers(needs, matches.holders()), F.col("value"), "offers")
+    return rows.select(
+        "row_id",
+        "metro_name",
+        *(F.coalesce(rank, _taken(rank)).alias(rank) for rank in ranks),
+        F.size(F.array_compact(F.array(*map(_taken, ranks)))).alias("filled"),
+    )
 
 
 @job
 def substring_match_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ordered pairs of sheet rows that match, with their longest shared run, for review."""
     matches = SheetMatches(read_rank_sheet(spark, input_dir))
-    shared = longest_shared_run(F.col("receiver.text"), F.col("donor.text"))
-    pairs = matches.links.withColumn("shared_length", shared).selectExpr(
-        "receiver.id as receiver_id", "donor.id as donor_id", "donor.block as state", "shared_length"
+    pairs = matches.links.select(
+        F.col("receiver.id").alias("receiver_id"),
+        F.col("donor.id").alias("donor_id"),
+        F.col("donor.block").alias("state"),
+        longest_shared_run(F.col("receiver.text"), F.col("donor.text")).alias("shared_length"),
     )
     row_pairs = expand_pairs(pairs, matches.rows, "row_id", "receiver_id", "donor_id")
     return row_pairs.select(pairs.columns)
@@ -116,7 +124,7 @@ def reconcile_ranks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill the sheet's missing ranks from matching rows, drop those rows, and write the result."""
-    reconciled = fill_ranks(read_rank_sheet(spark, input_dir)).drop("filled")
+    reconciled = checkpoint(fill_ranks(read_rank_sheet(spark, input_dir)).drop("filled"))
     report = project(reconciled.orderBy("row_id"), sheet_headings(reconciled))
     OutputFolder(spark, output_dir).write_csv("reconcile_ranks", report)
     return reconciled
@@ -134,14 +142,15 @@ def reconcile_ranks_until_stable(spark: SparkSession, input_dir: str) -> DataFra
 
     ``last_round`` says over how many links a row's most distant rank came; 0 if it received none.
     """
-    matches = SheetMatches(read_rank_sheet(spark, input_dir))
+    sheet = read_rank_sheet(spark, input_dir)
+    ranks, matches = rank_columns(sheet), SheetMatches(sheet)
     received = fill_until_stable(matches.needs(), matches.holders())
-    rows = matches.beside_rows(matches.rows, received, "received", "struct(value, step)")
-    last_step = matches.across_ranks(
-        "array_max", "if({0} is null, coalesce(received['{0}'].step, 0), 0)"
+    return _beside_rows(matches.rows, received, F.struct("value", "step"), "offers").select(
+        "row_id",
+        "metro_name",
+        *(F.coalesce(rank, _taken(rank)["value"]).alias(rank) for rank in ranks),
+        F.greatest(F.lit(0), *(_taken(rank)["step"] for rank in ranks)).alias("last_round"),
     )
-    counted = rows.withColumn("last_round", last_step)
-    return counted.selectExpr(*matches.filled("received['{}'].value"), "last_round")
 
 
 @job
@@ -150,14 +159,17 @@ def metro_name_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A cluster is named after its first row in the sheet.
     """
-    matches = SheetMatches(read_rank_sheet(spark, input_dir), city_only=True)
+    sheet = read_rank_sheet(spark, input_dir)
+    matches = SheetMatches(sheet, city_only=True)
     components = connected_components(matches.links.select("receiver.id", "donor.id"))
     placed = skew_safe_join(matches.rows, components.toDF("id", "component"), "id", "left")
     rows = checkpoint(placed.withColumn("cluster_id", F.coalesce("component", "id", "row_id")))
-    clusters = rows.groupBy("cluster_id").agg(
-        F.min_by("metro_name", "row_id").alias("cluster_name"),
-        F.count("*").alias("cluster_size"),
-        *(F.min(rank).alias(rank) for rank in matches.ranks),
+    clusters = checkpoint(
+        rows.groupBy("cluster_id").agg(
+            F.min_by("metro_name", "row_id").alias("cluster_name"),
+            F.count("*").alias("cluster_size"),
+            *(F.min(rank).alias(rank) for rank in rank_columns(sheet)),
+        )
     )
-    members = skew_safe_join(rows.select("row_id", "cluster_id"), checkpoint(clusters), "cluster_id")
+    members = skew_safe_join(rows.select("row_id", "cluster_id"), clusters, "cluster_id")
     return members.select("row_id", *clusters.columns)

@@ -9,7 +9,8 @@ WITH entries AS (
     SELECT name_a, edition, name_b AS metro_name, score
     FROM {{weighted_scores}}
     WHERE score >= 90
-    QUALIFY row_number() OVER (PARTITION BY name_a, edition ORDER BY score DESC, grid_id, row_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY name_a, edition ORDER BY score DESC, grid_id, row_no) = 1
 ), linked AS (
     SELECT * FROM best JOIN entries USING (edition, metro_name)
 )

@@ -3,7 +3,8 @@ WITH sheet AS (
     SELECT * FROM {{split_sheet_names}}
 ), runs AS (
     SELECT row_id, state, size,
-           substr(metro_name, unnest(generate_series(1, length(metro_name) - size + 1)), size) AS run
+           substr(metro_name, unnest(generate_series(1, length(metro_name) - size + 1)), size)
+               AS run
     FROM (SELECT *, unnest(generate_series(5, length(metro_name))) AS size FROM sheet)
     WHERE 2 * size > length(metro_name)
 )

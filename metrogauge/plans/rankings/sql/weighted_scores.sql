@@ -13,7 +13,8 @@ WITH prepared AS (
            levenshtein(array_to_string(list_sort(string_split(s, ' ')), ' '),
                        array_to_string(list_sort(string_split(t, ' ')), ' ')) AS reordered,
            if(2 * n >= 3 * m,
-              list_min([levenshtein(s, substr(t, i, m)) FOR i IN range(1, n - m + 2)]), m) AS stretch
+              list_min([levenshtein(s, substr(t, i, m)) FOR i IN range(1, n - m + 2)]),
+              m) AS stretch
     FROM ordered
 )
 SELECT *, greatest((200 * (n - plain) + n) // (2 * n), (190 * (n - reordered) + n) // (2 * n),

@@ -127,7 +127,8 @@ def carry_forward_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     years = geography_year_indicators(spark, input_dir)
     complete = years.where("quarters = 4 and young_share is not null")
     # One row per geography and year, so the list of later years is bounded by the calendar.
-    later = Window.partitionBy("geography").orderBy("year").rowsBetween(1, Window.unboundedFollowing)
+    in_order = Window.partitionBy("geography").orderBy("year")
+    later = in_order.rowsBetween(1, Window.unboundedFollowing)
     spans = complete.withColumn(
         "targets", F.collect_list(F.struct("year", "young_share")).over(later)
     ).selectExpr(

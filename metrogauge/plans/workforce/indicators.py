@@ -64,7 +64,9 @@ def area_indicators(panel: DataFrame) -> DataFrame:
     quarters = (
         panel.where(firm_age_is(*FIRM_AGES))
         .groupBy(*_area_and_vintage(), "quarter")
-        .agg(*employment_by_age(), graduates.alias("graduates"), F.bool_or(is_level).alias("levels"))
+        .agg(
+            *employment_by_age(), graduates.alias("graduates"), F.bool_or(is_level).alias("levels")
+        )
     )
     years = quarters.groupBy("cbsa_code", "vintage").agg(
         F.sum("young_emp").alias("young_emp"),

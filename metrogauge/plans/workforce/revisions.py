@@ -62,7 +62,7 @@ def extract_folder_load(
 
 @job
 def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge a delivery of extracts into the stored workforce table, and say what it did to each cell.
+    """Merge delivered extracts into the stored workforce table, and say what became of each cell.
 
     The first run fills the store from the panel. A merge writes only the cells that it changes,
     so a stop loses nothing and merging a delivery again changes nothing.

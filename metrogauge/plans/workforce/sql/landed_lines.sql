@@ -4,7 +4,8 @@ WITH texts AS (
            CASE folder
                WHEN 'extracts' THEN ltrim(decode(content), chr(65279))
                WHEN 'population' THEN array_to_string(
-                   [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')], '')
+                   [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(content), '..')],
+                   '')
            END AS text
     FROM landed_files
 ), lines AS (

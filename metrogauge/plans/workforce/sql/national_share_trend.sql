@@ -9,7 +9,8 @@ WITH firsts AS (
     FROM firsts
     GROUP BY year, quarter
 ), years AS (
-    SELECT year, avg(ratio) AS yf_emp_share, lag(avg(ratio)) OVER (ORDER BY year) AS lagged_emp_share
+    SELECT year, avg(ratio) AS yf_emp_share,
+           lag(avg(ratio)) OVER (ORDER BY year) AS lagged_emp_share
     FROM quarters
     GROUP BY year
 )

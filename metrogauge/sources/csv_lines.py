@@ -27,7 +27,7 @@ class LineReader:
     """Reads one kind of file into a row per non-empty line below the header.
 
     A row holds ``file_id``, ``file_name``, ``landed_at``, ``line_no``, the text under each of the
-    ``headings`` by its new name, the ``line`` itself, and a ``reason`` if it does not fit the header.
+    ``headings`` by its new name, the ``line`` itself, and a ``reason`` if it is malformed.
     """
 
     headings: Mapping[str, str]
@@ -95,7 +95,8 @@ class LineReader:
         unmarked = F.ltrim(header_line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
         header = F.transform(csv_fields(unmarked), csv_value)
         places = F.transform(
-            F.lit(list(self.headings)), lambda name: (F.array_position(header, name) - 1).cast("int")
+            F.lit(list(self.headings)),
+            lambda heading: (F.array_position(header, heading) - 1).cast("int"),
         )
         return F.struct(F.size(header).alias("width"), places.alias("places"))
 

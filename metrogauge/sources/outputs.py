@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,8 +44,17 @@ class OutputFolder:
             raise ValueError(f"{name!r} is not a valid output name")
         return filesystem.join(self.path, name)
 
+    def _is_replaceable(self, path: str) -> bool:
+        """Whether an existing path is an empty folder or one that Spark wrote, or began to."""
+        holds = partial(filesystem.matches_any, self.spark)
+        return holds(f"{path}/{{_SUCCESS,_temporary,part-*,*=*}}") or not (
+            holds(f"{path}/*") or filesystem.is_file(self.spark, path)
+        )
+
     def _save(self, name: str, writer: DataFrameWriter, file_format: str) -> str:
         path = self.path_of(name)
+        if filesystem.exists(self.spark, path) and not self._is_replaceable(path):
+            raise FileExistsError(f"{path} is in the way and is not an earlier output")
         settings = {
             "partitionOverwriteMode": "static",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

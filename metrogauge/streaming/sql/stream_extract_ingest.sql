@@ -1,5 +1,6 @@
 SELECT file_id, file_name,
-       if(file_name LIKE '%.csv' AND NOT regexp_matches(file_name, 'YF|^(QWI_USA|QWI_AllStates|USA)'),
+       if(file_name LIKE '%.csv'
+              AND NOT regexp_matches(file_name, 'YF|^(QWI_USA|QWI_AllStates|USA)'),
           'loaded', 'skipped') AS status,
        count(*) FILTER (accepted) AS accepted_lines,
        count(*) FILTER (NOT accepted) AS rejected_lines,

@@ -3,7 +3,8 @@ WITH responses AS (
     UNION ALL
     SELECT 'regional', fetched_at, http_status, body FROM regional_responses
 ), documents AS (
-    SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
+    SELECT *,
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
     FROM responses
 ), judged AS (
     SELECT source, date_trunc('hour', make_timestamp(epoch_us(fetched_at))) AS hour_start,
@@ -16,6 +17,7 @@ WITH responses AS (
     FROM documents
 )
 SELECT source, hour_start, count(*) FILTER (good) AS succeeded,
-       count(*) FILTER (readable AND NOT good) AS failed, count(*) FILTER (NOT readable) AS unreadable
+       count(*) FILTER (readable AND NOT good) AS failed,
+       count(*) FILTER (NOT readable) AS unreadable
 FROM judged
 GROUP BY ALL

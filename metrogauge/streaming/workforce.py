@@ -60,7 +60,8 @@ def stream_panel_upsert(
         combine=_latest_with_count,
     )
     rows = stream_table(spark, input_dir, "workforce_panel", files_per_batch)
-    return keep_current(rows.withColumn("deliveries", F.lit(1)), table, "append", _latest_with_count)
+    counted = rows.withColumn("deliveries", F.lit(1))
+    return keep_current(counted, table, "append", _latest_with_count)
 
 
 @job
@@ -111,7 +112,8 @@ def _completion(first_releases: DataFrame) -> DataFrame:
         "size(array_compact(releases)) as quarters",
         f"if(quarters = {len(QUARTERS)}, array_max(releases), null) as completed_at",
     )
-    vintage = F.max(F.expr("if(completed_at is null, null, year)")).over(Window.partitionBy("state"))
+    complete_year = F.expr("if(completed_at is null, null, year)")
+    vintage = F.max(complete_year).over(Window.partitionBy("state"))
     return years.withColumn("is_vintage", F.equal_null("year", vintage))
 
 

@@ -31,7 +31,9 @@ _PLACES = [
     ("0110100\n", "Line feed, AA", ["00"], [2022], 1),
 ]
 _FILES = ["QWI_1.csv"] * 30 + ["QWI_YF.csv", "USA.csv", "QWI_USA.csv", "usa_yf.csv", "QWI.CSV"]
-_HEADER = "geography,geography_label.value,year,quarter,firmage_label.value,education_label.value,Emp"
+_HEADER = (
+    "geography,geography_label.value,year,quarter,firmage_label.value,education_label.value,Emp"
+)
 
 
 def moment(year: int, hours: float = 0) -> datetime:
@@ -186,7 +188,7 @@ def _regional_responses(random: Random) -> list[tuple]:
     return _numbered([(moment(2024, random.uniform(0, 6)), *row) for row in rows], random)
 
 
-def manifest(geo_ids, quarters, ages=("0", "1"), educations=("EO", "E4"), industries=("00",)) -> dict:
+def manifest(geo_ids, quarters, ages=("0", "1"), educations=("EO", "E4"), industries=("00",)):
     return {
         "selected_areas": {"geo_ids": geo_ids},
         "firm_attributes": {"selected_naics": industries, "firm_age": ages},
@@ -238,7 +240,9 @@ def landed_files() -> list[tuple]:
         f'0110100,"{"é, " * 20_000}",2024,2,,,-7',
         "   ",
     ]
-    reordered = '"Emp",quarter,year,industry,geography\r\n5,1,2024,11,0110100\r\n6,2,2024,,0110100\r\n'
+    reordered = (
+        '"Emp",quarter,year,industry,geography\r\n5,1,2024,11,0110100\r\n6,2,2024,,0110100\r\n'
+    )
     people = [
         "NAME,CBSA,LSAD,POPESTIMATE2022",
         f'"Cédar, BB",10300,{METRO},600000',
@@ -314,7 +318,9 @@ def _rank_sheet(random: Random) -> list[tuple]:
         *(f"{letters[30:]},EE", f"{letters[30:100]},EE", f"x{letters[50:130]},EE"),
         *["HotSpring,CC"] * 16,
     ]
-    ranked = [(name, *(random.choice([None, n]) for n in random.sample(range(99), 3))) for name in names]
+    ranked = [
+        (name, *(random.choice([None, n]) for n in random.sample(range(99), 3))) for name in names
+    ]
     return _numbered(chain + ranked, random)
 
 
@@ -332,7 +338,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "area_population": _area_population(),
         "county_list": [
             (code, "County", "AA")
-            for code in ("1001", "01001", "0001002", "1003", "1004", "1006", "123456", "NA", "", None)
+            for code in (*"1001 01001 0001002 1003 1004 1006 123456 NA".split(), "", None)
         ],
         "series_responses": _series_responses(random),
         "regional_responses": _regional_responses(random),

@@ -38,7 +38,8 @@ def _ratio(a: str, b: str) -> Fraction:
 
 
 def score(a: str | None, b: str | None, scorer: str) -> int:
-    short, long = sorted((re.sub("[^a-z0-9]+", " ", (x or "").lower()).strip() for x in (a, b)), key=len)
+    words = (re.sub("[^a-z0-9]+", " ", (name or "").lower()).strip() for name in (a, b))
+    short, long = sorted(words, key=len)
     if not short:
         return 0
     stretches = (long[at : at + len(short)] for at in range(len(long) - len(short) + 1))

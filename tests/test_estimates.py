@@ -33,7 +33,8 @@ def test_quantiles_stand_close_to_their_exact_positions(spark, input_dir):
     groups = query(
         input_dir,
         f"""SELECT year, firmage_label, education_label, list(emp ORDER BY emp)
-            FROM ({sql_for("labelled_panel")}) WHERE age + education + emp IS NOT NULL GROUP BY ALL""",
+            FROM ({sql_for("labelled_panel")})
+            WHERE age + education + emp IS NOT NULL GROUP BY ALL""",
     ).to_pandas()
     exact = {tuple(row[:3]): row[3] for row in groups.itertuples(index=False)}
     profile = rows_of(approx_employment_quantiles(spark, input_dir))
@@ -59,7 +60,8 @@ def test_coverage_is_close_and_blind_to_repeats(spark, input_dir, tmp_path):
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05)
 
     doubled = query(input_dir, "FROM workforce_panel UNION ALL FROM workforce_panel ORDER BY emp")
-    repeated = rows_of(approx_panel_coverage(spark, write_tables(tmp_path, workforce_panel=doubled)))
+    doubled_dir = write_tables(tmp_path, workforce_panel=doubled)
+    repeated = rows_of(approx_panel_coverage(spark, doubled_dir))
     assert [row[3:] for row in repeated] == [row[3:] for row in coverage]
 
 
@@ -98,7 +100,8 @@ def test_nowcast_beats_no_change_without_seeing_the_year(spark, input_dir, tmp_p
     rows = nowcast.toPandas()
     assert rows.predicted.between(0, 100).all()
     if len(rows) >= 100:
-        assert (rows.predicted - rows.actual).abs().sum() < (rows.previous - rows.actual).abs().sum()
+        errors = rows[["predicted", "previous"]].sub(rows.actual, axis=0).abs().sum()
+        assert errors.predicted < errors.previous
 
     altered = """SELECT * REPLACE (if(year > 2021, emp * (1 + row_id % 3), emp) AS emp)
                  FROM workforce_panel"""
@@ -116,7 +119,8 @@ def test_forecast_beats_last_year_without_seeing_the_year(spark, input_dir, tmp_
     forecast = county_employment_forecast(spark, input_dir)
     expected = f"""
         WITH months AS ({sql_for("county_monthly_jobs")}), bases AS (
-            SELECT series_id, (month_start + INTERVAL 1 YEAR)::DATE AS month_start, jobs AS year_before
+            SELECT series_id, (month_start + INTERVAL 1 YEAR)::DATE AS month_start,
+                   jobs AS year_before
             FROM months WHERE year = 2021 QUALIFY count(*) OVER (PARTITION BY series_id) = 12)
         SELECT bases.*, jobs AS actual FROM bases LEFT JOIN months USING (series_id, month_start)"""
     assert_same_rows(forecast.drop("predicted").toArrow(), query(input_dir, expected))
@@ -155,7 +159,8 @@ def test_hidden_cells_are_estimated_closely_without_being_seen(spark, input_dir,
 )
 def test_balanced_cells_fit_under_all_three_kinds_of_total(request, session, folder):
     spark, input_dir = request.getfixturevalue(session), request.getfixturevalue(folder)
-    cells = query(input_dir, f"SELECT row_id, {', '.join(CELL)}, emp FROM {KNOWN_CELLS}").to_pandas()
+    known = f"SELECT row_id, {', '.join(CELL)}, emp FROM {KNOWN_CELLS}"
+    cells = query(input_dir, known).to_pandas()
     filled = balance_suppressed_cells(spark, input_dir).toPandas()
     assert sorted(filled.row_id) == sorted(cells.row_id[cells.emp.isna()])
     assert ((filled.emp >= filled.lower_bound) & (filled.lower_bound >= 0)).all()

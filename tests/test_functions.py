@@ -98,7 +98,8 @@ CASES = {
         "x string",
         lambda x: F.to_json(documents.json_object(x)),
         {' {"b": 1, "a": [2]}\n': '{"a":[2],"b":1}'}
-        | dict.fromkeys([None, "", "[]", "1", '{"a":', "{'a':1}", "{}x", "{}{}", "{}}", '{"a":NaN}']),
+        | dict.fromkeys([None, "", "[]", "1", '{"a":', "{'a':1}", '{"a":NaN}'])
+        | dict.fromkeys(["{}x", "{}{}", "{}}"]),
     ),
     "csv_fields": (
         "x string",

@@ -18,7 +18,7 @@ from metrogauge.plans.workforce.revisions import (
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
 from tests.comparing import assert_matches_sql
-from tests.tables import frame_of, read_input, rows_of
+from tests.tables import frame_of, read_input, rows_of, write_tables
 
 STREAM_INPUTS = {
     "stream_panel_upsert": ["workforce_panel"],
@@ -104,7 +104,7 @@ def test_stream_is_unaffected_by_order_batching_and_restarts(spark, awkward_dir,
 
     deliver(0)
     deliver(1)
-    pq.write_table(read_input(awkward_dir, "area_population"), input_dir / "area_population.parquet")
+    write_tables(input_dir, area_population=read_input(awkward_dir, "area_population"))
     with stopping_after(1):
         run()
     deliver(2)

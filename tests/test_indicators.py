@@ -102,7 +102,7 @@ def test_index_from_csv_files_to_csv_report(spark, csv_dir, small_dir, tmp_path,
 
     header, lines = read_report(tmp_path / job.__name__)
     assert header == ["CBSACode", "MetroSize", heading, "zscore"]
-    written = [(code, size, *(float(x) if x else None for x in rest)) for code, size, *rest in lines]
+    written = [(*line[:2], *(float(x) if x else None for x in line[2:])) for line in lines]
     assert written == [(code, *rest) for code, _, *rest in rows_of(index)]
 
 
@@ -118,7 +118,7 @@ def test_refresh_writes_every_stage_and_repeats_itself(spark, awkward_dir, tmp_p
         workforce_refresh(spark, awkward_dir, tmp_path)
         extracts = (tmp_path / "vintage_extracts").glob("extract_year=*")
         return {
-            **{path.name: json.loads(path.read_text()) for path in tmp_path.glob("manifests/*.qwi")},
+            **{path.name: json.loads(path.read_text()) for path in tmp_path.glob("*/*.qwi")},
             **{path.name: sorted(read_report(path)[1]) for path in extracts},
             **{path.name: read_report(path) for path in tmp_path.glob("*_index")},
         }

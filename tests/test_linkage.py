@@ -33,10 +33,19 @@ def test_substring_links_match_brute_force(spark, minimum):
 
 
 @pytest.mark.parametrize(
-    ("scorer", "threshold"),
-    [("weighted", 90), ("weighted", 65), ("partial", 1), ("ratio", 30), ("sorted_words", 100)],
+    ("scorer", "threshold", "every_floor"),
+    [
+        ("weighted", 90, False),
+        ("weighted", 65, False),
+        ("partial", 1, False),
+        ("partial", 1, True),
+        ("ratio", 30, False),
+        ("sorted_words", 100, False),
+    ],
 )
-def test_fuzzy_join_matches_brute_force(spark, scorer, threshold):
+def test_fuzzy_join_matches_brute_force(spark, monkeypatch, scorer, threshold, every_floor):
+    if every_floor:
+        monkeypatch.setattr("metrogauge.operators.fuzzy_join._SCORINGS_PER_CORE", 0)
     names = [*brute_force.related_names(Random(threshold), 130), "zzzzzzzzzzzza", "z", "", None]
     candidates, wanted = list(enumerate(names[:30])), list(enumerate(names[30:]))
     expected = []

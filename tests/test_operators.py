@@ -24,7 +24,7 @@ def skewed(spark, rows: int = 3000):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(strained_spark, how):
     left = skewed(strained_spark)
-    right = strained_spark.range(600).selectExpr("id % 300 as key", "id as other")
+    right = strained_spark.range(600).selectExpr("int(id % 300) as key", "id as other")
     assert rows_of(skew.skew_safe_join(left, right, "key", how)) == rows_of(
         left.join(right, "key", how)
     )
@@ -38,7 +38,8 @@ def test_join_salted_on_both_sides_equals_plain_join(strained_spark):
 
 def test_hot_key_is_cut_into_task_sized_pieces(strained_spark):
     rows = skewed(strained_spark)
-    pieces = skew.HotKeys(rows, ["key"]).scatter(rows, ["id"], "salt").groupBy("key", "salt").count()
+    salted = skew.HotKeys(rows, ["key"]).scatter(rows, "salt")
+    pieces = salted.groupBy("key", "salt").count()
     assert pieces.agg(F.max("count")).first()[0] < 3000 / 4
 
 
@@ -67,7 +68,9 @@ def test_positions_run_on_across_partitions(spark):
     assert rows == sorted(rows, key=lambda row: (-row.key, row.id))
 
 
-@pytest.mark.parametrize(("ties", "expected"), [("first", [1, 2, 2, 4]), ("mean", [1, 2.5, 2.5, 4])])
+@pytest.mark.parametrize(
+    ("ties", "expected"), [("first", [1, 2, 2, 4]), ("mean", [1, 2.5, 2.5, 4])]
+)
 def test_equal_values_share_a_rank(spark, ties, expected):
     values = frame_of(spark, "x int", [(9,), (7,), (None,), (7,), (1,)])
     ranked = rows_of(ordering.with_ranks(values, F.col("x"), "rank", ties))
@@ -96,14 +99,16 @@ class TestPivots:
         assert rows_of(wide) == [("k", None, None)]
 
     def test_strict_refuses_a_repeated_cell(self, long):
-        wide = reshape.pivot_strict(long.where("place = 2"), ["key"], "label", self.COLUMNS, "value")
+        single = long.where("place = 2")
+        wide = reshape.pivot_strict(single, ["key"], "label", self.COLUMNS, "value")
         assert rows_of(wide) == [("k", 2, None)]
         with pytest.raises(SparkRuntimeException, match="repeated cell"):
             reshape.pivot_strict(long, ["key"], "label", self.COLUMNS, "value").collect()
 
 
 def test_frames_are_stacked_by_name_and_given_defaults(spark):
-    upper, lower = frame_of(spark, "a int, `b.c` int", [(1, 2)]), frame_of(spark, "`b.c` int", [(3,)])
+    upper = frame_of(spark, "a int, `b.c` int", [(1, 2)])
+    lower = frame_of(spark, "`b.c` int", [(3,)])
     filled = reshape.with_defaults(
         reshape.union_by_name([upper, lower]), {"a": F.lit(0), "new": F.lit(0)}
     )
@@ -178,5 +183,6 @@ def test_regression_recovers_slopes_despite_group_offsets(spark):
 @pytest.mark.parametrize("distinct", [1, 3, 5])
 def test_every_distinct_point_gets_a_cluster_while_they_last(spark, distinct):
     points = spark.range(40).selectExpr("id", f"pow(10, least(id, {distinct - 1})) as x")
-    clusters = rows_of(with_clusters(points, "id", ["x"], 5).select("cluster", "distance").distinct())
+    clustered = with_clusters(points, "id", ["x"], 5)
+    clusters = rows_of(clustered.select("cluster", "distance").distinct())
     assert clusters == [(number, 0.0) for number in range(distinct)]

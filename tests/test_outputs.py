@@ -39,6 +39,14 @@ def test_csv_keeps_text_intact_and_replaces_only_itself(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_folder_of_other_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "report").mkdir()
+    (tmp_path / "report" / "draft.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        OutputFolder(spark, tmp_path).write_csv("report", spark.range(5))
+    assert (tmp_path / "report" / "draft.txt").exists()
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a"])
 def test_output_name_cannot_leave_the_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not a valid output name"):
@@ -54,7 +62,8 @@ def test_all_reports_are_identical_after_an_interrupted_run(spark, awkward_dir,
     assert all(len(files[name][1]) == rows for name, _, _, rows in outcomes)
     assert files["metro_gdp_report"][0] == ["GeoFips", "GeoName", *map(str, range(2017, 2023))]
     assert files["county_wage_report"][0][1:] == [f"{year}-Annual" for year in range(2017, 2024)]
-    assert problem_counts(tmp_path / "county_wage_report_problems") == {"unreadable": 8, "failed": 2}
+    passed_over = problem_counts(tmp_path / "county_wage_report_problems")
+    assert passed_over == {"unreadable": 8, "failed": 2}
 
     (tmp_path / "county_wage_report" / "_SUCCESS").unlink()
     (tmp_path / "county_wage_report" / "part-99999.csv").write_text("half a li")
@@ -152,7 +161,8 @@ def test_oversized_vintage_is_split_without_loss(spark, awkward_dir, tmp_path):
 
 
 def test_requested_rows_are_written_by_year(spark, awkward_dir, tmp_path):
-    per_year = dict(manifest_extract(spark, awkward_dir, tmp_path).groupBy("year").count().collect())
+    extract = manifest_extract(spark, awkward_dir, tmp_path)
+    per_year = dict(extract.groupBy("year").count().collect())
     assert set(per_year) == {2021, 2022}
     for year, rows in per_year.items():
         header, lines = read_report(tmp_path / "manifest_extract" / f"extract_year={year}")
@@ -165,7 +175,8 @@ def test_rankings_follow_the_given_pages(spark, awkward_dir, tmp_path):
     edition_ranks(spark, awkward_dir, tmp_path, pages=pages)
     rank_history(spark, awkward_dir, tmp_path, pages=pages)
     name = "Metropolitan Statistical Area"
-    assert read_report(tmp_path / "edition_ranks_2019") == ([name, "2019Rank"], [["Pasttheend", "1"]])
+    first_edition = read_report(tmp_path / "edition_ranks_2019")
+    assert first_edition == ([name, "2019Rank"], [["Pasttheend", "1"]])
     header, lines = read_report(tmp_path / "rank_history")
     assert header == [name, "2019Rank", "2020Rank"]
     assert sorted(lines) == [["Pasttheend", "1", ""], ["Wrongedition", "", "1"]]
