@@ -39,6 +39,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return len(system.globStatus(location) or ()) > 0
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def lift_only_file(spark: SparkSession, folder: str, target: str) -> None:
     """Turn a folder that this run has just written, holding one part, into the file ``target``."""
     (part,) = glob(spark, join(folder, "part-*"))

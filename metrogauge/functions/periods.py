@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -82,6 +83,11 @@ def utc_year(moment: ColumnOrName) -> Column:
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")))
 
 
+def after_utc_year(moment: ColumnOrName, year: int) -> Column:
+    """Whether :func:`utc_year` exceeds ``year``, in a form that reaches the Parquet scan."""
+    return as_column(moment) >= datetime(year + 1, 1, 1, tzinfo=timezone.utc)
+
+
 def utc_hour(moment: ColumnOrName) -> Column:
     """The start of a timestamp's UTC clock hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / 3600) * 3600)

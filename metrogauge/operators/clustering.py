@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from metrogauge.operators.staging import checkpoint
 
 _POINTS_PER_TASK = 250_000
+_MIN_TASKS = 8
 _ATTEMPTS = 5
 
 
@@ -27,7 +27,7 @@ def with_clusters(points: DataFrame, key: str, features: Sequence[str], groups:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     # The seeding samples by partition and position, so both are fixed by the key.
-    laid_out = points.repartition(math.ceil(distinct / _POINTS_PER_TASK), key)
+    laid_out = points.repartition(max(_MIN_TASKS, distinct // _POINTS_PER_TASK), key)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_point")
     vectors = checkpoint(assembler.transform(laid_out.sortWithinPartitions(key)))
     k_means = KMeans(featuresCol="_point", predictionCol="_found", k=groups, maxIter=60, tol=2e-3)

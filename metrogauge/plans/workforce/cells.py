@@ -28,6 +28,11 @@ def current_cells(panel: DataFrame, values: Sequence[str] = ("emp",)) -> DataFra
     return last_per_key(panel, CELL, RELEASE_ORDER, values)
 
 
+def within_years_of(panel: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the years in ``wanted``. Naming those few lets the scan skip all other files."""
+    return panel.where(F.col("year").isin(wanted.select(F.collect_set("year")).first()[0]))
+
+
 def employment_by_age(value: str = "emp") -> list[Column]:
     """Aggregates: ``young_emp`` and ``all_emp``, suppressed figures counting as 0."""
     return [

@@ -32,7 +32,7 @@ from metrogauge.plans.areas.population import metro_sizes
 from metrogauge.plans.workforce.cells import employment_by_age, with_young_share
 from metrogauge.plans.workforce.national import intensity_trend, share_trend
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import read_table
+from metrogauge.sources.tables import read_table, read_trend
 
 INDEX_KEY = ("cbsa_code", "vintage", "metro_size")
 
@@ -123,10 +123,15 @@ class Index:
         metros = of_metros(areas, population, self.value)
         return with_zscores(self.carry(metros, trend), {"zscore": self.value})
 
-    def score_with_inputs(self, areas: DataFrame, input_dir: str) -> DataFrame:
-        """:meth:`score` with the population and national tables of an input folder."""
+    def score_with_inputs(
+        self, areas: DataFrame, input_dir: str, trend_file: str | None = None
+    ) -> DataFrame:
+        """:meth:`score` with an input folder's population, and its national or a given trend."""
         spark = areas.sparkSession
-        trend = self.trend_of(read_table(spark, input_dir, "national_panel"))
+        if trend_file:
+            trend = read_trend(spark, trend_file)
+        else:
+            trend = self.trend_of(read_table(spark, input_dir, "national_panel"))
         return self.score(areas, read_table(spark, input_dir, "area_population"), trend)
 
     def write(self, output: OutputFolder, scored: DataFrame, zscore: str = "zscore") -> None:
@@ -135,9 +140,11 @@ class Index:
         columns = {**places, self.value: self.heading, zscore: "zscore"}
         output.write_csv(self.report, project(scored.orderBy(*INDEX_KEY), columns))
 
-    def publish(self, areas: DataFrame, input_dir: str, output: OutputFolder) -> DataFrame:
+    def publish(
+        self, areas: DataFrame, input_dir: str, output: OutputFolder, trend_file: str | None = None
+    ) -> DataFrame:
         """Score ``areas``, write the report and return the scores."""
-        scored = self.score_with_inputs(areas, input_dir)
+        scored = self.score_with_inputs(areas, input_dir, trend_file)
         self.write(output, scored)
         return scored
 
@@ -148,24 +155,35 @@ INTENSITY = Index("yf_k_int", "knowledge_intensity_index", "YF_K_INT", intensity
 
 @job
 def young_firm_share_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    trend_file: str | None = None,
 ) -> DataFrame:
     """Score every metro by its share of jobs in firms up to five years old, and write the report.
 
     States publish with different delays, so older shares are first brought up to date with the
-    national trend.
+    national trend, or with the ``year`` and ``trend`` columns of the CSV ``trend_file``.
     """
     areas = area_shares(read_extracts(spark, input_dir))
-    return SHARE.publish(areas, input_dir, OutputFolder(spark, output_dir))
+    return SHARE.publish(areas, input_dir, OutputFolder(spark, output_dir), trend_file)
 
 
 @job
 def knowledge_intensity_index(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    trend_file: str | None = None,
 ) -> DataFrame:
-    """Score every metro by its share of jobs held by graduates, and write the report."""
+    """Score every metro by its share of jobs held by graduates, and write the report.
+
+    Older shares are brought up to date as in :func:`young_firm_share_index`.
+    """
     areas = area_intensities(read_extracts(spark, input_dir))
-    return INTENSITY.publish(areas, input_dir, OutputFolder(spark, output_dir))
+    return INTENSITY.publish(areas, input_dir, OutputFolder(spark, output_dir), trend_file)
 
 
 @job

@@ -12,7 +12,12 @@ from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.operators.standardize import with_zscores
 from metrogauge.plans.manifests.building import vintage_manifests
-from metrogauge.plans.workforce.cells import EXTRACT_COLUMNS, current_cells, write_yearly_extracts
+from metrogauge.plans.workforce.cells import (
+    EXTRACT_COLUMNS,
+    current_cells,
+    within_years_of,
+    write_yearly_extracts,
+)
 from metrogauge.plans.workforce.indicators import (
     INDEX_KEY,
     INTENSITY,
@@ -28,11 +33,9 @@ from metrogauge.sources.tables import read_table
 def vintage_extract(panel: DataFrame, vintages: DataFrame) -> DataFrame:
     """The current all-industry figures of each state's vintage, totals included."""
     wanted = vintages.withColumnRenamed("vintage", "year")
-    # Naming the few years lets the scan skip the files of all others.
-    years = wanted.select(F.collect_set("year")).first()[0]
     rows = (
-        panel.where(F.col("year").isin(years) & (F.col("industry") == ALL_INDUSTRIES))
-        .where(has_state() & has_known_labels())
+        within_years_of(panel, wanted)
+        .where(has_state() & has_known_labels() & (F.col("industry") == ALL_INDUSTRIES))
         .withColumn("state", state_code())
     )
     in_vintage = skew_safe_join(rows, wanted, ["state", "year"], "left_semi")

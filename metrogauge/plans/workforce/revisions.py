@@ -9,7 +9,7 @@ from metrogauge.catalog import job
 from metrogauge.functions.codes import area_code
 from metrogauge.functions.labels import FIRM_AGES, firm_age_is
 from metrogauge.functions.numbers import or_zero
-from metrogauge.functions.periods import utc_year
+from metrogauge.functions.periods import after_utc_year, utc_year
 from metrogauge.operators.changes import changed_rows, upsert, version_history
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.skew import per_key, skew_safe_join
@@ -22,6 +22,7 @@ from metrogauge.plans.workforce.cells import (
     current_cells,
     employment_by_age,
     with_young_share,
+    within_years_of,
 )
 from metrogauge.sources.deliveries import DELIVERY_ORDER, read_extract_lines
 from metrogauge.sources.outputs import OutputFolder
@@ -142,15 +143,17 @@ def share_incremental_refresh(
     panel = read_table(spark, input_dir, "workforce_panel").where(firm_age_is(*FIRM_AGES))
     rows = panel.withColumns({"run_year": utc_year("released_at"), "cbsa_code": area_code()})
     if through_year is not None:
-        rows = rows.where(F.col("run_year") <= through_year)
+        rows = rows.where(~after_utc_year("released_at", through_year))
 
     finished = table.last_version()
-    pending = F.lit(True) if finished is None else F.col("run_year") > finished
-    if finished is not None:
-        touched = checkpoint(rows.where(pending).select(*_AREA_YEAR).distinct())
-        rows = skew_safe_join(rows, touched, _AREA_YEAR, "left_semi")
+    if finished is None:
+        shares = checkpoint(shares_by_run(rows))
+    else:
+        news = rows.where(after_utc_year("released_at", finished))
+        touched = checkpoint(news.select(*_AREA_YEAR).distinct())
+        rows = skew_safe_join(within_years_of(rows, touched), touched, _AREA_YEAR, "left_semi")
+        shares = checkpoint(shares_by_run(rows).where(f"run_year > {finished}"))
 
-    shares = checkpoint(shares_by_run(rows).where(pending))
     for (run_year,) in sorted(shares.select("run_year").distinct().collect()):
         table.commit(run_year, shares.where(f"run_year = {run_year}"))
     return table.history().drop("version")

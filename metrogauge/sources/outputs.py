@@ -99,5 +99,11 @@ class OutputFolder:
             filesystem.lift_only_file(self.spark, folder, self.path_of(f"{name}/{file_name}"))
 
     def report_problems(self, name: str, problems: DataFrame) -> None:
-        """List the inputs that the job ``name`` passed over, as the CSV ``<name>_problems``."""
-        self.write_csv(f"{name}_problems", problems.hint("rebalance"))
+        """List the inputs that a job passed over in ``<name>_problems``, and warn of their number.
+
+        The column ``problem`` says what was wrong with each.
+        """
+        listing = f"{name}_problems"
+        self.write_csv(listing, problems.hint("rebalance"))
+        for problem, count in sorted(self.read_csv(listing).groupBy("problem").count().collect()):
+            log.warning("%s passed over %d inputs (%s); see %s", name, count, problem, listing)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,7 +144,7 @@ def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataF
         text = with_position(text, ["_source.reading_order"], "row_id")
         present.add("row_id")
 
-    def typed(wanted: T.StructField):
+    def typed(wanted: T.StructField) -> Column:
         value = F.col(wanted.name) if wanted.name in present else F.lit(None)
         if isinstance(wanted.dataType, T.IntegralType):
             # Spreadsheets and data-frame tools write whole numbers as 12.0 once a column has gaps.
@@ -161,6 +161,12 @@ def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataF
     return with_defaults(rows, wanted_defaults).drop("_source")
 
 
+def read_trend(spark: SparkSession, path: str) -> DataFrame:
+    """A trend file: headed CSV with a ``year`` and its growth, as a fraction, in ``trend``."""
+    layout = Table("year int, trend double", required=("year", "trend"))
+    return conform(read_csv(spark, path), layout)
+
+
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read ``<name>.parquet`` as a stream of the files that appear there."""
     path = filesystem.join(input_dir, f"{name}.parquet")

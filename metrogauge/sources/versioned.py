@@ -19,9 +19,12 @@ class VersionedTable:
     """Each upsert is a new folder ``changes-<version>``, which counts once it is fully written.
 
     An upsert therefore costs what it changes, a stop at any point leaves the earlier versions
-    whole, and writing a version again replaces it instead of doubling it. Every
-    ``snapshot_every`` versions the table is folded into ``snapshot-<version>``; readers ignore
-    everything older, which can then be expired. There must be one writer at a time.
+    whole, and writing a version again replaces it instead of doubling it. There must be one writer
+    at a time.
+
+    Every ``snapshot_every`` versions, if the changes have come to outweigh what they sit on, the
+    table is folded into ``snapshot-<version>``. Rewriting thus costs at most twice what was
+    upserted. Readers ignore everything older than a snapshot, which can then be expired.
 
     Attributes:
         combine: Reduces a key's rows from several versions to one. By default the newest wins.
@@ -45,14 +48,24 @@ class VersionedTable:
         changes = [v for v in self._finished("changes") if not snapshots or v > snapshots[0]]
         return [f"snapshot-{v}" for v in snapshots] + [f"changes-{v}" for v in changes]
 
+    def _path(self, part: str) -> str:
+        return self.folder.path_of(f"{self.name}/{part}")
+
     def _scan(self, parts: Sequence[str]) -> DataFrame:
-        paths = [self.folder.path_of(f"{self.name}/{part}") for part in parts]
-        return self.folder.spark.read.schema(f"version bigint, {self.schema}").parquet(*paths)
+        reader = self.folder.spark.read.schema(f"version bigint, {self.schema}")
+        return reader.parquet(*map(self._path, parts))
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> DataFrame:
         stamped = rows.withColumn("version", F.lit(version).cast("bigint"))
         return self.folder.write_table(f"{self.name}/{kind}-{version}", stamped).drop("version")
 
+    def _snapshot_is_due(self) -> bool:
+        parts = self._live_parts()
+        if len(parts) == 1 or (len(parts) - 1) % self.snapshot_every:
+            return False
+        base, *changes = (filesystem.size_of(self.folder.spark, self._path(part)) for part in parts)
+        return sum(changes) >= base
+
     def last_version(self) -> int | None:
         """The newest finished version; None for a table that was never written."""
         return max(self._finished("changes") + self._finished("snapshot"), default=None)
@@ -60,7 +73,7 @@ class VersionedTable:
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
         """Upsert ``rows``, one per key, and return them as written. Versions must not decrease."""
         written = self._write("changes", version, rows)
-        if len(self._live_parts()) > self.snapshot_every:
+        if self._snapshot_is_due():
             self._write("snapshot", version, self.read())
         return written
 

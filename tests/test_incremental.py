@@ -29,6 +29,12 @@ STREAM_INPUTS = {
     "stream_fetch_health": ["series_responses", "regional_responses"],
 }
 
+# Tables that a stream only appends to, where a replayed batch would show as extra rows.
+APPENDED_ROWS = {
+    "stream_extract_ingest": ("ingested_rows", 14),
+    "stream_county_annual_employment": ("annual_employment_quarantine", 10),
+}
+
 
 @contextmanager
 def stopping_after(version: int):
@@ -109,3 +115,6 @@ def test_stream_is_unaffected_by_order_batching_and_restarts(spark, awkward_dir,
         run()
     deliver(2)
     assert_matches_sql(run(), name, awkward_dir)
+    if name in APPENDED_ROWS:
+        table_name, rows = APPENDED_ROWS[name]
+        assert spark.read.parquet(str(output_dir / table_name)).count() == rows

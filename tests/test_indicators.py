@@ -113,6 +113,19 @@ def test_national_file_without_a_year_is_refused(spark, tmp_path):
         indicators.young_firm_share_index(spark, str(tmp_path))
 
 
+def test_index_can_follow_a_trend_file_if_it_has_years(spark, awkward_dir, tmp_path):
+    def index(trend: str):
+        path = tmp_path / "trend.csv"
+        path.write_text(trend)
+        return rows_of(indicators.young_firm_share_index(spark, awkward_dir, trend_file=str(path)))
+
+    observed = rows_of(indicators.young_firm_share(spark, awkward_dir))
+    doubled = [x if x is None or size == "SMALL" else int(2 * x) for _, _, size, x in observed]
+    assert [row[3] for row in index("trend,year\n,2029\n1.0,2030\n")] == doubled
+    with pytest.raises(ValueError, match="no column for year"):
+        index("trend\n1.0\n")
+
+
 def test_refresh_writes_every_stage_and_repeats_itself(spark, awkward_dir, tmp_path):
     def run() -> dict:
         workforce_refresh(spark, awkward_dir, tmp_path)

@@ -10,16 +10,19 @@ import pytest
 from metrogauge.catalog import jobs, sql_for
 from metrogauge.cli import build_parser, main
 from metrogauge.plans.areas.gdp import gdp_observations, metro_gdp_report, parameter_catalog
+from metrogauge.plans.areas.scorecard import metro_scorecard
 from metrogauge.plans.counties.observations import series_observations
 from metrogauge.plans.counties.reports import county_employment_report, employment_annual_and_latest
 from metrogauge.plans.manifests.building import build_manifests
 from metrogauge.plans.manifests.extracting import manifest_extract
 from metrogauge.plans.publishing import run_all_reports
 from metrogauge.plans.rankings.editions import edition_ranks, rank_history
+from metrogauge.plans.workforce.national import national_employment_trend
 from metrogauge.plans.workforce.panel import sorted_panel_export
+from metrogauge.plans.workforce.quality import panel_validation
 from metrogauge.sources.manifests import read_manifest_files
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import EXTRACT_HEADINGS
+from metrogauge.sources.tables import EXTRACT_HEADINGS, read_table, read_trend
 from tests import awkward
 from tests.comparing import query
 from tests.tables import frame_of, read_report, rows_of, write_tables
@@ -111,7 +114,7 @@ def test_condensed_report_follows_the_files_own_header(spark, awkward_dir, tmp_p
     assert rows_of(condensed.select("latest_period").distinct()) == [("2018-December",)]
 
 
-def test_regional_jobs_list_the_responses_that_they_pass_over(spark, awkward_dir, tmp_path):
+def test_regional_jobs_list_the_responses_that_they_pass_over(spark, awkward_dir, tmp_path, caplog):
     metro_gdp_report(spark, awkward_dir, tmp_path)
     parameter_catalog(spark, awkward_dir, tmp_path)
     assert problem_counts(tmp_path / "metro_gdp_report_problems") == {
@@ -121,6 +124,7 @@ def test_regional_jobs_list_the_responses_that_they_pass_over(spark, awkward_dir
         "duplicate_entry": 1,
     }
     assert problem_counts(tmp_path / "parameter_catalog_problems") == {"failed": 1, "no_results": 1}
+    assert "metro_gdp_report passed over 8 inputs (unreadable)" in caplog.text
 
 
 @pytest.mark.parametrize(("job", "bad"), [(series_observations, 10), (gdp_observations, 13)])
@@ -141,6 +145,29 @@ def test_export_parts_in_name_order_hold_the_rows_in_order(spark, awkward_dir, t
     )
 
 
+def test_every_panel_row_is_either_clean_or_quarantined_whole(spark, awkward_dir, tmp_path):
+    faulty = panel_validation(spark, awkward_dir, tmp_path)
+    written = spark.read.parquet(str(tmp_path / "validated_panel"))
+    panel = read_table(spark, awkward_dir, "workforce_panel")
+    assert rows_of(written.select(panel.columns)) == rows_of(panel)
+    quarantine = written.where("outcome = 'quarantined'")
+    assert rows_of(quarantine.select(faulty.columns)) == rows_of(faulty)
+
+
+def test_scorecard_is_written_best_first(spark, small_dir, tmp_path):
+    scorecard = metro_scorecard(spark, small_dir, tmp_path)
+    header, lines = read_report(tmp_path / "metro_scorecard")
+    assert header == scorecard.columns
+    ranks = [int(line[-1]) if line[-1] else None for line in lines]
+    assert ranks == [rank for (rank,) in rows_of(scorecard.select("overall_rank"))]
+
+
+def test_employment_trend_reads_back_as_a_trend_file(spark, small_dir, tmp_path):
+    trend = national_employment_trend(spark, small_dir, tmp_path)
+    read_back = read_trend(spark, str(tmp_path / "national_employment_trend"))
+    assert rows_of(read_back) == rows_of(trend.select("year", "trend"))
+
+
 def test_manifests_read_back_unchanged(spark, awkward_dir, tmp_path):
     manifests = build_manifests(spark, awkward_dir, tmp_path)
     read_back = read_manifest_files(spark, str(tmp_path / "manifests"))
