@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,23 +12,51 @@ from metrogauge.functions import ColumnOrName, as_column
 # A field and its closing comma. Possessive repeats keep very long lines off the regex stack.
 _CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
-def json_object(body: ColumnOrName) -> Column:
-    """The text as a variant if all of it is one JSON object, otherwise null.
 
-    Spark's parser stops after the first value, so the text is parsed inside an envelope whose end
-    is reached only if nothing trails the object.
+def _enveloped(body: ColumnOrName) -> Column:
+    """The text inside an object whose ``end`` is reached only if nothing trails the first value.
+
+    Spark's JSON parsers would otherwise stop after that value and accept any remainder.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
-    opened = F.transform(
-        F.array(envelope),
+    return F.concat(F.lit('{"body":'), body, F.lit(',"end":true}'))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def json_object(body: ColumnOrName) -> Column:
+    """The text as a variant if all of it is one JSON object, otherwise null."""
+    opened = _let(
+        F.try_parse_json(_enveloped(body)),
         lambda parsed: F.when(
             F.try_variant_get(parsed, "$.end", "boolean"),
             F.try_variant_get(parsed, "$.body", "variant"),
         ),
     )
-    is_object = F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("{"))
-    return F.when(is_object, F.get(opened, 0))
+    return F.when(F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("{")), opened)
+
+
+def json_struct(body: ColumnOrName, struct_type: str) -> Column:
+    """:func:`json_object` as a struct. A part that is absent or has another shape is null.
+
+    ``from_json`` is several times faster than a variant but cannot tell broken text from an
+    unexpected shape, so only the texts that it rejects are parsed the slow way.
+    """
+    schema = f"body {struct_type}, end boolean, misfit string"
+    return _let(
+        F.from_json(_enveloped(body), schema, _STRICT_JSON),
+        lambda parsed: F.when(parsed["end"] & parsed["misfit"].isNull(), parsed["body"]).otherwise(
+            F.try_variant_get(json_object(body), "$", struct_type)
+        ),
+    )
 
 
 def has_unclosed_quote(line: ColumnOrName) -> Column:

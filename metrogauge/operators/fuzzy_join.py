@@ -23,10 +23,10 @@ from metrogauge.operators.staging import checkpoint, spread
 # The filter loosens as the threshold falls, so a low threshold is approached through stricter
 # floors: a name that has a match at a floor has its best, and leaves the search. Each floor is
 # listed with roughly how many scorings it costs per possible pair of place names.
-_FLOORS = {90: 0.001, 80: 0.01, 72: 0.1, 64: 0.3, 56: 1.0, 48: 2.0, 1: 6.0}
+_FLOORS = {90: 0.001, 80: 0.01, 72: 0.08, 64: 0.4, 56: 1.2, 48: 2.5, 1: 20.0}
 
 # Floors are skipped while the work stays below about what starting another search would cost.
-_SCORINGS_PER_CORE = 30_000
+_SCORINGS_PER_CORE = 16_000
 
 
 def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:

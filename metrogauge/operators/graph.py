@@ -56,19 +56,19 @@ def best_offers(links: DataFrame, holders: DataFrame) -> DataFrame:
     return offered.groupBy(*receivers).agg(F.max_by("value", "donor_priority").alias("value"))
 
 
-def _hand_on(gaps: DataFrame, step: int, hubs: HotKeys) -> DataFrame:
-    """Let the gaps filled in the step before offer their values to their receivers.
+def _hand_on(gaps: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Let the ``fresh`` gaps, filled in the step before, offer their values to their receivers.
 
     A gap that is still open has no older holder among its donors, so no other offer can matter.
     """
     addressed = gaps.selectExpr(
-        "*", f"explode(array_append(if(step = {step - 1}, receivers, array()), null)) as target"
+        "*", "explode(array_append(if(fresh, receivers, array()), null)) as target"
     ).selectExpr(
         "coalesce(target, node) as node",
         "field",
         "piece",
         "if(target is null, struct(priority, receivers, value, step), null) as own",
-        "if(target is null, null, struct(priority, value)) as offer",
+        "if(target is null, null, struct(priority, value, step)) as offer",
     )
     pieces = F.expr("explode(if(offer is null, array(piece), sequence(0L, _pieces - 1)))")
     delivered = (
@@ -84,7 +84,8 @@ def _hand_on(gaps: DataFrame, step: int, hubs: HotKeys) -> DataFrame:
         "own.priority",
         "own.receivers",
         "coalesce(own.value, offer.value) as value",
-        f"coalesce(own.step, if(offer is null, null, {step})) as step",
+        "coalesce(own.step, offer.step + 1) as step",
+        "own.step is null and offer is not null as fresh",
     )
 
 
@@ -110,13 +111,12 @@ def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
         {
             "receivers": F.expr("coalesce(receivers, array())"),
             "step": F.expr("if(value is null, null, 1)"),
+            "fresh": F.isnotnull("value"),
         }
     )
-    step = 1
     while True:
         for _ in range(_STEPS_PER_WRITE):
-            step += 1
-            gaps = _hand_on(gaps, step, hubs)
+            gaps = _hand_on(gaps, hubs)
         gaps = staged(gaps)
-        if gaps.where(f"step = {step}").isEmpty():
+        if gaps.where("fresh").isEmpty():
             return gaps.where("piece = 0 and step is not null").select(*gap, "value", "step")

@@ -6,11 +6,11 @@ Each body is parsed once, in the JVM. A response that cannot be used is kept as
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions import evaluated_once
-from metrogauge.functions.documents import json_object
+from metrogauge.functions.documents import json_struct
 from metrogauge.functions.numbers import to_number, to_year
 from metrogauge.functions.periods import month_start, period_label
 from metrogauge.operators.staging import spread
@@ -22,47 +22,45 @@ UNREADABLE = "unreadable"
 FAILED = "failed"
 NO_RESULTS = "no_results"
 
-_SERIES = (
-    "array<struct<seriesID: string,"
-    " data: array<struct<year: string, periodName: string, value: string>>>>"
-)
-_FIGURES = "array<struct<GeoFips: string, GeoName: string, TimePeriod: string, DataValue: string>>"
-_PARAMETER_VALUES = "array<struct<Key: string, `Desc`: string>>"
+_SERIES_DOCUMENT = """struct<status: string, Results: struct<series: array<struct<
+    seriesID: string,
+    data: array<struct<year: string, periodName: string, value: string>>
+>>>>"""
 
+_REGIONAL_DOCUMENT = """struct<BEAAPI: struct<Results: struct<
+    Data: array<struct<GeoFips: string, GeoName: string, TimePeriod: string, DataValue: string>>,
+    ParamValue: array<struct<Key: string, `Desc`: string>>
+>>>"""
 
-def _with_document(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("document", evaluated_once(json_object("body"))).drop("body")
 
-
-def _part(path: str, data_type: str) -> Column:
-    return F.try_variant_get("document", path, data_type)
+def _with_document(responses: DataFrame, struct_type: str) -> DataFrame:
+    document = evaluated_once(json_struct("body", struct_type))
+    return responses.withColumn("document", document).drop("body")
 
 
 def parse_series(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``problem`` and, where there is none, the array ``series``."""
-    succeeded = F.equal_null(_part("$.status", "string"), F.lit(SUCCEEDED))
+    succeeded = F.expr(f"document.status <=> '{SUCCEEDED}'")
     parsed = {
         "problem": F.when(F.isnull("document"), UNREADABLE).when(~succeeded, FAILED),
-        "series": F.when(succeeded, _part("$.Results.series", _SERIES)),
+        "series": F.when(succeeded, F.col("document.Results.series")),
     }
-    return _with_document(responses).withColumns(parsed).drop("document")
+    return _with_document(responses, _SERIES_DOCUMENT).withColumns(parsed).drop("document")
 
 
 def parse_regional(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``problem`` and the arrays ``figures`` and ``parameter_values``."""
     succeeded = F.expr("http_status <=> 200")
     results = {
-        "figures": F.when(succeeded, _part("$.BEAAPI.Results.Data", _FIGURES)),
-        "parameter_values": F.when(
-            succeeded, _part("$.BEAAPI.Results.ParamValue", _PARAMETER_VALUES)
-        ),
+        "figures": F.when(succeeded, F.col("document.BEAAPI.Results.Data")),
+        "parameter_values": F.when(succeeded, F.col("document.BEAAPI.Results.ParamValue")),
     }
     problem = (
         F.when(F.isnull("document"), UNREADABLE)
         .when(~succeeded, FAILED)
         .when(F.expr("figures is null and parameter_values is null"), NO_RESULTS)
     )
-    parsed = _with_document(responses).withColumns(results)
+    parsed = _with_document(responses, _REGIONAL_DOCUMENT).withColumns(results)
     return parsed.withColumn("problem", problem).drop("document")
 
 

@@ -31,11 +31,13 @@ def as_table(name: str, rows: list[tuple]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[tuple] | pa.Table) -> str:
-    """Write input tables and return their folder."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """Write input tables, each as three files so that several tasks read it."""
     for name, rows in tables.items():
         table = rows if isinstance(rows, pa.Table) else as_table(name, rows)
-        pq.write_table(table, folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        size = table.num_rows // 3 + 1
+        for part in range(3):
+            pq.write_table(table[part * size :][:size], folder / f"{name}.parquet/{part}.parquet")
     return str(folder)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from random import Random
 
@@ -115,6 +116,27 @@ def test_known_values(spark, case):
     assert dict(zip(expected, apply(spark, schema, function, list(expected)))) == expected
 
 
+def test_json_is_readable_exactly_when_it_is_one_valid_object(spark):
+    # Made up for the test: a document cut, shortened and spoilt at every position.
+    whole = '{"a": "x\\n", "skip": [{"b": 1.5}, null], "parts": [{"c": "y"}, {"c": ["z"]}]}'
+    places = range(len(whole) + 1)
+    texts = [whole[:at] for at in places] + [
+        whole[:at] + junk + whole[at + gap :]
+        for at in places
+        for junk, gap in [("", 1), *((mark, gap) for mark in "{}[],\"'\\x0" for gap in (0, 1))]
+    ]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    layout = "struct<a: string, parts: array<struct<c: string>>>"
+    parsed = apply(spark, "x string", lambda x: documents.json_struct(x, layout), texts)
+    assert [text for text, row in zip(texts, parsed) if (row is not None) != is_object(text)] == []
+
+
 def random_pairs(count: int) -> list[tuple[str, str]]:
     random = Random(3)
     texts = brute_force.related_names(random, 2 * count)
