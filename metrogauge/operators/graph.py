@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.skew import HotKeys, skew_safe_join
 from metrogauge.operators.staging import checkpoint, staged
 
@@ -77,7 +78,7 @@ def _hand_on(gaps: DataFrame, hubs: HotKeys) -> DataFrame:
         .groupBy("node", "field", "piece")
         .agg(F.max("own").alias("own"), F.max("offer").alias("offer"))
     )
-    return delivered.selectExpr(
+    return delivered.where("own is not null").selectExpr(
         "node",
         "field",
         "piece",
@@ -96,7 +97,7 @@ def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
     filled node and field, with the ``step``, from 1, that filled it.
 
     Each gap carries the list of its receivers, cut into pieces if it has very many, so that a step
-    is one shuffle and needs no join.
+    is one shuffle and needs no join. Gaps that have handed their value on leave the loop.
     """
     gap = ["node", "field"]
     outgoing = links.where("node != donor").selectExpr("donor as node", "field", "node as receiver")
@@ -114,9 +115,12 @@ def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
             "fresh": F.isnotnull("value"),
         }
     )
+    settled = []
     while True:
         for _ in range(_STEPS_PER_WRITE):
             gaps = _hand_on(gaps, hubs)
         gaps = staged(gaps)
+        settled.append(gaps.where("piece = 0 and step is not null and not fresh"))
         if gaps.where("fresh").isEmpty():
-            return gaps.where("piece = 0 and step is not null").select(*gap, "value", "step")
+            return union_by_name(settled).select(*gap, "value", "step")
+        gaps = gaps.where("step is null or fresh")
