@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.functions import evaluated_once
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.runs import round_down_to_run_length, run_lengths
 from metrogauge.functions.similarity import Scorer, as_scorer, best_score, by_length
@@ -41,6 +42,7 @@ def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
                     {rate.numerator}L as rate_edits, {rate.denominator}L as rate_length)"""
             )
             views.append(limits.withField("form", comparison.form(F.col("text"))))
+    # A bit for each character that occurs; the shift wraps around at 64.
     letters = "aggregate(split(text, ''), 0L, (bits, each) -> bits | shiftleft(1L, ascii(each)))"
     described = texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
     return described.select("*", F.inline(F.array(*views)))
@@ -88,7 +90,7 @@ def _best_reaching(
     """The best candidate of each wanted text that has one at ``threshold`` or above.
 
     Either side may be the one to cut, so both go through both steps; only candidates have a
-    ``match``. Pairs are reduced to the best in the task that forms them and are never shuffled.
+    ``match``. Pairs are scored as they are formed, and only those that reach it are kept.
     """
     views = _views(spread(union_by_name([wanted, candidates]), "text"), scorer, threshold)
     met = skew_safe_join(_runs(views), _pieces(views), ["block", "run"], many_to_many=True)
@@ -107,12 +109,11 @@ def _best_reaching(
         shorter.alias("shorter"),
         longer.alias("longer"),
     )
-    shortfall = 100 - best_score(F.col("shorter"), F.col("longer"), scorer, threshold)
-    best = pairs.groupBy("block", "text").agg(
-        F.min(F.struct(shortfall.alias("shortfall"), "match")).alias("best")
+    score = best_score(F.col("shorter"), F.col("longer"), scorer, threshold)
+    reaching = pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}")
+    return reaching.groupBy("block", "text").agg(
+        F.expr("min_by(match, struct(-score, match)) as match"), F.max("score").alias("score")
     )
-    scored = best.selectExpr("block", "text", "best.match", "100 - best.shortfall as score")
-    return scored.where(f"score >= {threshold}")
 
 
 def _next_floor(floors: Sequence[int], possible_pairs: int, budget: int) -> int:

@@ -101,7 +101,7 @@ def fill_until_stable(links: DataFrame, holders: DataFrame) -> DataFrame:
     """
     gap = ["node", "field"]
     outgoing = links.where("node != donor").selectExpr("donor as node", "field", "node as receiver")
-    hubs = HotKeys(outgoing, gap)
+    hubs = HotKeys.by_rows(outgoing, gap)
     lists = (
         hubs.scatter(outgoing, "piece")
         .groupBy(*gap, "piece")

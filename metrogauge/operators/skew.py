@@ -1,8 +1,7 @@
 """Joins and per-key work that stay balanced when one key holds a large share of the rows.
 
-Keys are hashed into a fixed number of buckets and rows are counted per bucket, which shuffles next
-to nothing. A bucket with more rows than one task should take is *hot*. No hot key can escape this
-test, and treating the few ordinary keys in its bucket as hot does not change any result.
+A key is *hot* if it brings more work than one task should take: half of a shuffle partition's fair
+share. Fewer than twice as many keys as partitions can be hot, so the list of them is always small.
 """
 
 from __future__ import annotations
@@ -11,7 +10,8 @@ import re
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from metrogauge.functions import quoted
 
 MIN_HOT_ROWS_SETTING = "spark.metrogauge.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
-_BUCKETS_PER_PARTITION = 32
+_BUCKETS_PER_PIECE = 16
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 Step = Callable[[DataFrame], DataFrame]
@@ -56,25 +56,81 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
 
 
-class HotKeys:
-    """Which keys of a frame are hot, and into how many pieces each should be cut."""
+def _hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """The keys' hash. It depends on their types, so another frame's keys are cast to these."""
+    return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in frame.select(*keys).dtypes))
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        settings = frame.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS)))
-        # Equal values of different types hash differently, so other frames' keys are cast.
-        typed_keys = (F.col(key).try_cast(kind) for key, kind in frame.select(*keys).dtypes)
-        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
 
-        counts = frame.groupBy(self._bucket.alias("_bucket")).count().toArrow()
-        rows = counts["count"].to_numpy()
-        piece_rows = max(rows.sum() // (2 * partitions) + 1, min_rows)
-        pieces = (rows + piece_rows - 1) // piece_rows
-        # Fewer than 2 × partitions buckets can exceed piece_rows, so this is safe to broadcast.
-        hot = pa.table({"_bucket": counts["_bucket"], "_pieces": pieces}).filter(pieces > 1)
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sizing(spark: SparkSession) -> tuple[int, int]:
+    """The most pieces worth cutting all work into, and the least work worth a piece."""
+    least = spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))
+    return 2 * _partitions(spark), int(least)
+
+
+class HotKeys:
+    """Which keys are hot, and into how many pieces each is cut."""
+
+    def __init__(self, spark: SparkSession, bucket: Column, pieces: pa.Table):
+        hot = pieces.rename_columns(["_bucket", "_pieces"]).filter(pc.field("_pieces") > 1)
         self.found = hot.num_rows > 0
-        self._hot = frame.sparkSession.createDataFrame(hot) if self.found else None
+        self._bucket = bucket
+        self._hot = spark.createDataFrame(hot) if self.found else None
+
+    @classmethod
+    def by_rows(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Find the keys with many rows.
+
+        Rows are counted in a fixed number of hash buckets, which shuffles next to nothing. No hot
+        key can escape that, and cutting up the few others in its bucket changes no result.
+        """
+        most_pieces, least_rows = _sizing(frame.sparkSession)
+        bucket = F.pmod(_hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
+        counts = frame.groupBy(bucket.alias("bucket")).count().toArrow()
+        rows = counts["count"].to_numpy()
+        piece_rows = max(rows.sum() // most_pieces + 1, least_rows)
+        pieces = {"bucket": counts["bucket"], "pieces": (rows + piece_rows - 1) // piece_rows}
+        return cls(frame.sparkSession, bucket, pa.table(pieces))
+
+    @classmethod
+    def by_pairs(
+        cls, left: DataFrame, right: DataFrame, keys: Sequence[str]
+    ) -> tuple[HotKeys, HotKeys]:
+        """Find the keys that join into many pairs, and how to cut their left and right rows.
+
+        A key's pairs are cut into tiles that are as square as possible, which copies fewest rows.
+        """
+        most_pieces, least_pairs = _sizing(left.sparkSession)
+        bucket = _hash_of(left, keys)
+        sides = [
+            side.select(bucket.alias("bucket"), F.lit(is_left).alias("is_left"))
+            for side, is_left in ((left, True), (right, False))
+        ]
+        counts = (
+            sides[0]
+            .union(sides[1])
+            .groupBy("bucket")
+            .agg(
+                F.expr("greatest(count_if(is_left), 1D) as lefts"),
+                F.expr("greatest(count_if(not is_left), 1D) as rights"),
+            )
+            .withColumn("pairs", F.expr("lefts * rights"))
+        )
+        tile = F.greatest(counts.select(F.sum("pairs")).scalar() / most_pieces, F.lit(least_pairs))
+        cuts = (
+            counts.withColumn("tiles", F.ceil(F.col("pairs") / tile))
+            .where("tiles > 1")
+            .withColumn("across", F.expr("least(ceil(sqrt(tiles * lefts / rights)), tiles)"))
+            .selectExpr("bucket", "across", "ceil(tiles / across) as down")
+            .toArrow()
+        )
+        return (
+            cls(left.sparkSession, bucket, cuts.select(["bucket", "across"])),
+            cls(left.sparkSession, bucket, cuts.select(["bucket", "down"])),
+        )
 
     def with_pieces(self, frame: DataFrame) -> DataFrame:
         """Add ``_pieces`` to a frame that has the key columns: 1 unless the row's key is hot."""
@@ -105,10 +161,12 @@ def skew_safe_join(
 ) -> DataFrame:
     """An equi-join in which no key has to pass through a single task.
 
-    ``right`` is measured and broadcast if it fits. Otherwise the hot keys of ``left`` are salted,
-    and with ``many_to_many`` (inner joins only) those of ``right`` as well. Both sides may be read
-    more than once, so checkpoint one that is costly to compute. Rows are told apart by their
-    content: give them an id if a great many can be equal in every column.
+    ``right`` is measured and broadcast if it fits. Otherwise the hot keys of ``left`` are salted.
+    Say ``many_to_many`` (inner joins only) if ``right`` can have many rows per key too; keys are
+    then judged by their pairs and salted on both sides.
+
+    Both sides may be read more than once, so checkpoint one that is costly to compute. Rows are
+    told apart by their content: give them an id if a great many can be equal in every column.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
@@ -116,18 +174,23 @@ def skew_safe_join(
     if fits_in_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
+    if many_to_many:
+        hot_left, hot_right = HotKeys.by_pairs(left, right, keys)
+    else:
+        hot_left, hot_right = HotKeys.by_rows(left, keys), None
     salts = []
-    salted_left, salted_right = left, right
-    if (hot := HotKeys(left, keys)).found:
+    if hot_left.found:
         salts.append("_left_salt")
-        salted_left = hot.scatter(salted_left, "_left_salt")
-        salted_right = hot.replicate(salted_right, "_left_salt")
-    if many_to_many and (hot := HotKeys(right, keys)).found:
+        left, right = hot_left.scatter(left, salts[-1]), hot_left.replicate(right, salts[-1])
+    if hot_right and hot_right.found:
         salts.append("_right_salt")
-        salted_left = hot.replicate(salted_left, "_right_salt")
-        salted_right = hot.scatter(salted_right, "_right_salt")
+        left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
+    if salts:
+        # Adaptive execution sizes tasks by their input bytes and would merge the pieces again.
+        tasks = _partitions(left.sparkSession)
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     # Spark underestimates exploded frames; the hint keeps it from broadcasting one after all.
-    return salted_left.join(salted_right.hint("merge"), keys + salts, how).drop(*salts)
+    return left.join(right.hint("merge"), keys + salts, how).drop(*salts)
 
 
 def per_key(frame: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
@@ -136,7 +199,7 @@ def per_key(frame: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) ->
     ``ordinary`` may gather a key in one task, typically with a window and a single shuffle.
     ``hot`` gets the keys that are too large for that and must give the same columns.
     """
-    hot_keys = HotKeys(frame, keys)
+    hot_keys = HotKeys.by_rows(frame, keys)
     if not hot_keys.found:
         return ordinary(frame)
     marked = hot_keys.with_pieces(frame)

@@ -38,11 +38,19 @@ def test_join_salted_on_both_sides_equals_plain_join(strained_spark):
 
 def test_hot_key_is_cut_into_task_sized_pieces(strained_spark):
     rows = skewed(strained_spark)
-    salted = skew.HotKeys(rows, ["key"]).scatter(rows, "salt")
+    salted = skew.HotKeys.by_rows(rows, ["key"]).scatter(rows, "salt")
     pieces = salted.groupBy("key", "salt").count()
     assert pieces.agg(F.max("count")).first()[0] < 3000 / 4
 
 
+def test_key_with_few_rows_but_most_pairs_is_spread_over_tasks(strained_spark):
+    rows = strained_spark.range(4000).selectExpr("id", "if(id < 300, 0, id) as key")
+    pairs = skew.skew_safe_join(rows, rows.toDF("other", "key"), "key", many_to_many=True)
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 300 + 3700
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_broadcast_depends_on_measured_bytes(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
