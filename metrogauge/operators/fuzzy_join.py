@@ -24,7 +24,7 @@ from metrogauge.operators.staging import checkpoint, spread
 # The filter loosens as the threshold falls, so a low threshold is approached through stricter
 # floors: a name that has a match at a floor has its best, and leaves the search. Each floor is
 # listed with roughly how many scorings it costs per possible pair of place names.
-_FLOORS = {90: 0.001, 80: 0.01, 72: 0.08, 64: 0.4, 56: 1.2, 48: 2.5, 1: 20.0}
+_FLOORS = {90: 0.001, 80: 0.01, 72: 0.07, 64: 0.3, 56: 0.7, 48: 1.2, 1: 2.5}
 
 # Floors are skipped while the work stays below about what starting another search would cost.
 _SCORINGS_PER_CORE = 16_000
@@ -48,11 +48,9 @@ def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
     return described.select("*", F.inline(F.array(*views)))
 
 
-def _run_keys(runs: Column, for_candidates: str) -> Column:
-    """One row per distinct run, hashed with its comparison and the side that is to scan for it."""
-    side = F.expr(for_candidates)
-    keys = F.transform(runs, lambda run: F.xxhash64("comparison", side, run))
-    return F.explode(F.array_distinct(keys)).alias("run")
+def _run_key(run: Column, sought_in_candidates: str) -> Column:
+    """A run hashed with its comparison and with the side in which it is to be found."""
+    return F.xxhash64("comparison", F.expr(sought_in_candidates), run)
 
 
 def _pieces(views: DataFrame) -> DataFrame:
@@ -67,8 +65,13 @@ def _pieces(views: DataFrame) -> DataFrame:
     pieces = F.transform(
         spans, lambda span: F.substring("form", span.start, round_down_to_run_length(span.size))
     )
-    whole = F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut")
-    return cut.select("block", whole, _run_keys(pieces, "match is null"))
+    listed = cut.withColumn("pieces", evaluated_once(F.array_distinct(pieces)))
+    return listed.selectExpr("*", "posexplode(pieces) as (place, piece)").select(
+        "block",
+        _run_key(F.col("piece"), "match is null").alias("run"),
+        F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut"),
+        F.expr("slice(pieces, 1, place) as earlier_pieces"),
+    )
 
 
 def _runs(views: DataFrame) -> DataFrame:
@@ -78,10 +81,13 @@ def _runs(views: DataFrame) -> DataFrame:
     )
     largest = F.expr("least(ceil(rate_length / rate_edits), length / if(partial, min_ratio, 1))")
     sizes = run_lengths(round_down_to_run_length(smallest), largest)
-    runs = F.expr("transform(sequence(1, length - size + 1), at -> substring(form, at, size))")
-    return views.withColumn("size", F.explode(sizes)).select(
-        "block", "text", "match", "length", "letters", _run_keys(runs, "match is not null")
+    keys = F.transform(
+        F.expr("sequence(1, length - size + 1)"),
+        lambda at: _run_key(F.substring("form", at, F.col("size")), "match is not null"),
     )
+    sized = views.withColumn("size", F.explode(sizes))
+    listed = sized.withColumn("run", F.explode(F.array_distinct(keys)))
+    return listed.select("block", "run", "text", "form", "match", "length", "letters")
 
 
 def _best_reaching(
@@ -108,8 +114,12 @@ def _best_reaching(
         F.expr("coalesce(match, cut.match) as match"),
         shorter.alias("shorter"),
         longer.alias("longer"),
+        "form",
+        "earlier_pieces",
     )
-    score = best_score(F.col("shorter"), F.col("longer"), scorer, threshold)
+    # Two texts meet once for each piece that they share, and are scored at the first.
+    met_before = F.exists("earlier_pieces", lambda piece: F.contains("form", piece))
+    score = F.when(~met_before, best_score(F.col("shorter"), F.col("longer"), scorer, threshold))
     reaching = pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}")
     return reaching.groupBy("block", "text").agg(
         F.expr("min_by(match, struct(-score, match)) as match"), F.max("score").alias("score")

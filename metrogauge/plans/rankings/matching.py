@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
+from metrogauge.functions import evaluated_once
 from metrogauge.functions.names import letters_and_digits, state_suffix
 from metrogauge.functions.runs import distinct_runs
 from metrogauge.functions.similarity import Scorer
@@ -135,7 +136,7 @@ def approx_similar_names(
     a hundred is expected to be missed.
     """
     sheet = read_rank_sheet(spark, input_dir)
-    reduced = sheet.select("row_id", letters_and_digits("metro_name").alias("text"))
+    reduced = sheet.select("row_id", evaluated_once(letters_and_digits("metro_name")).alias("text"))
     rows = reduced.where("length(text) >= 3").select(
         "row_id", distinct_runs(F.col("text"), 3).alias("elements")
     )

@@ -12,9 +12,17 @@ from metrogauge import filesystem
 from metrogauge.functions import each_evaluated_once
 from metrogauge.functions.codes import ALL_INDUSTRIES, is_extract_file
 from metrogauge.functions.numbers import cast_if, to_year
+from metrogauge.operators.staging import checkpoint
 from metrogauge.sources.csv_files import LATIN_1
 from metrogauge.sources.csv_lines import LineReader
-from metrogauge.sources.tables import EXTRACT_HEADINGS, POPULATION_HEADINGS, read_table
+from metrogauge.sources.tables import (
+    EXTRACT_HEADINGS,
+    POPULATION_HEADINGS,
+    find_table,
+    read_table,
+    stream_files,
+    stream_table,
+)
 
 EXTRACTS = "extracts"
 POPULATION = "population"
@@ -31,7 +39,7 @@ _REJECTED_TEXT = "if(reason is null, null, line)"
 
 def _read_lines(spark: SparkSession, input_dir: str, folder: str, wanted: Column) -> DataFrame:
     """One folder's lines: from the table ``landed_files``, or else from a real subfolder."""
-    if filesystem.exists(spark, filesystem.join(input_dir, "landed_files.parquet")):
+    if find_table(spark, input_dir, "landed_files"):
         files = read_table(spark, input_dir, "landed_files")
         return _READERS[folder].from_table(files.where((F.col("folder") == folder) & wanted))
     return _READERS[folder].from_folder(spark, filesystem.join(input_dir, folder), wanted)
@@ -63,6 +71,31 @@ def read_extract_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return _typed_extracts(_read_lines(spark, input_dir, EXTRACTS, is_extract_file()))
 
 
+def stream_extract_files(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
+    """Extracts as they land in ``landed_files``, or else in a real subfolder.
+
+    Real files are identified by their paths, and those of no bytes are not seen. Pass each batch
+    through :func:`each_file_once`.
+    """
+    if find_table(spark, input_dir, "landed_files"):
+        landed = stream_table(spark, input_dir, "landed_files", files_per_batch)
+        return landed.where(F.col("folder") == EXTRACTS)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    folder = filesystem.join(input_dir, EXTRACTS)
+    return stream_files(spark, folder, "binaryFile", schema, files_per_batch).selectExpr(
+        "path",
+        "xxhash64(path) as file_id",
+        "split_part(path, '/', -1) as file_name",
+        "modificationTime as landed_at",
+        "content",
+    )
+
+
+def each_file_once(batch: DataFrame) -> DataFrame:
+    """Spark repeats the real files of a batch if one's name holds a wildcard, such as ``[``."""
+    return checkpoint(batch.dropDuplicates(["path"])) if "path" in batch.columns else batch
+
+
 def extract_lines_of(files: DataFrame) -> DataFrame:
     """:func:`read_extract_lines` for given rows of ``landed_files``."""
     return _typed_extracts(_READERS[EXTRACTS].from_table(files.where(is_extract_file())))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metrogauge import filesystem
 from metrogauge.functions import ColumnOrName, as_column, evaluated_once
 from metrogauge.functions.documents import json_object
-from metrogauge.sources.tables import read_table
+from metrogauge.sources.tables import find_table, read_table
 
 STORED = "stored"
 INCOMING = "incoming"
@@ -41,7 +41,7 @@ _LISTS = {
 
 def read_manifests(spark: SparkSession, input_dir: str) -> DataFrame:
     """The table ``extract_manifests``, or else the real subfolders ``stored`` and ``incoming``."""
-    if filesystem.exists(spark, filesystem.join(input_dir, "extract_manifests.parquet")):
+    if find_table(spark, input_dir, "extract_manifests"):
         return read_table(spark, input_dir, "extract_manifests")
     return read_manifest_files(spark, filesystem.join(input_dir, f"{{{STORED},{INCOMING}}}"))
 

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge.sources.csv_files import read_csv
-from metrogauge.sources.tables import NAME_HEADING, Table, conform, csv_path_of, read_table
+from metrogauge.sources.tables import NAME_HEADING, Table, conform, find_table, read_table
 
 
 def rank_columns(sheet: DataFrame) -> list[str]:
@@ -23,8 +23,8 @@ def sheet_headings(sheet: DataFrame) -> dict[str, str]:
 
 def read_rank_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
     """The table ``rank_sheet``, or a CSV of it with any editions, headed such as ``2019Rank``."""
-    path = csv_path_of(spark, input_dir, "rank_sheet")
-    if path is None:
+    path = find_table(spark, input_dir, "rank_sheet")
+    if path is None or not path.endswith(".csv"):
         return read_table(spark, input_dir, "rank_sheet")
     text = read_csv(spark, path)
     ranks = {

@@ -47,6 +47,7 @@ class Table:
     Attributes:
         headings: Published headings that are accepted in place of column names.
         required: Columns without which a CSV file is refused; other absent columns are null.
+            A table that names none cannot come as CSV.
     """
 
     schema: str
@@ -95,36 +96,44 @@ TABLES = {
         "grid_id bigint, edition int, page int, table_index int, cells array<array<string>>"
     ),
     "rank_sheet": Table(
-        "row_id bigint, metro_name string, " + ", ".join(f"rank_{year} int" for year in EDITIONS)
+        "row_id bigint, metro_name string, " + ", ".join(f"rank_{year} int" for year in EDITIONS),
+        {NAME_HEADING: "metro_name"} | {f"{year}Rank": f"rank_{year}" for year in EDITIONS},
+        required=("metro_name",),
     ),
 }
 
 
+def find_table(spark: SparkSession, input_dir: str, name: str) -> str | None:
+    """The path of ``<name>.parquet``, else of ``<name>.json`` or a flat table's ``<name>.csv``."""
+    formats = ("parquet", "json", "csv") if TABLES[name].required else ("parquet", "json")
+    paths = (filesystem.join(input_dir, f"{name}.{extension}") for extension in formats)
+    return next((path for path in paths if filesystem.exists(spark, path)), None)
+
+
+def _path_and_format(spark: SparkSession, input_dir: str, name: str) -> tuple[str, str]:
+    path = find_table(spark, input_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{input_dir} holds no table {name}")
+    return path, path.rpartition(".")[2]
+
+
 def read_table(
     spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Read ``<name>.parquet`` or, for a flat table, ``<name>.csv``; each a file or a folder.
+    """Read a table from a file or folder of Parquet, JSON lines or headed CSV.
 
     Args:
         columns: The columns needed, by default all. Leaving out ``row_id`` spares CSV input the
             sort that numbers its rows.
     """
     table = TABLES[name]
-    csv_path = csv_path_of(spark, input_dir, name) if table.required else None
-    if csv_path:
-        return conform(read_csv(spark, csv_path, table.encoding), table, columns)
-    rows = spark.read.schema(table.schema).parquet(filesystem.join(input_dir, f"{name}.parquet"))
+    path, file_format = _path_and_format(spark, input_dir, name)
+    if file_format == "csv":
+        return conform(read_csv(spark, path, table.encoding), table, columns)
+    rows = spark.read.load(path, file_format, table.schema, mode="FAILFAST")
     return rows.select(*columns) if columns else rows
 
 
-def csv_path_of(spark: SparkSession, input_dir: str, name: str) -> str | None:
-    """The path of a table that is present as CSV only."""
-    stem = filesystem.join(input_dir, name)
-    if filesystem.exists(spark, f"{stem}.csv") and not filesystem.exists(spark, f"{stem}.parquet"):
-        return f"{stem}.csv"
-    return None
-
-
 def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
     """Give the result of ``read_csv`` a table's names and types; bad numbers become null.
 
@@ -167,11 +176,20 @@ def read_trend(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_csv(spark, path), layout)
 
 
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int
+) -> DataFrame:
+    """Stream a folder. Spark's default would pass over files a week older than the newest."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(path, file_format, schema, mode="FAILFAST")
+
+
 def stream_table(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read ``<name>.parquet`` as a stream of the files that appear there."""
-    path = filesystem.join(input_dir, f"{name}.parquet")
+    """Read a Parquet or JSON table as a stream of the files that appear in it."""
+    path, file_format = _path_and_format(spark, input_dir, name)
+    if file_format == "csv":
+        raise ValueError(f"{path} cannot be streamed, as its files need not share a header")
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not a single file.
-        path = filesystem.join(input_dir, f"{{{name}.parquet}}")
-    reader = spark.readStream.schema(TABLES[name].schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path = filesystem.join(input_dir, f"{{{name}.{file_format}}}")
+    return stream_files(spark, path, file_format, TABLES[name].schema, files_per_batch)

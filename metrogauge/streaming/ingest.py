@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
 from metrogauge.functions.codes import is_extract_file
-from metrogauge.sources.deliveries import EXTRACTS, extract_lines_of
+from metrogauge.sources.deliveries import each_file_once, extract_lines_of, stream_extract_files
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import stream_table
 from metrogauge.sources.versioned import VersionedTable
 from metrogauge.streaming.runner import FILES_PER_BATCH, catch_up
 
@@ -36,7 +35,8 @@ def stream_extract_ingest(
         ("file_id",),
     )
 
-    def store(files: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, number: int) -> None:
+        files = each_file_once(batch)
         accepted, rejected = output.write_screened(
             f"ingested_rows/batch={number}", extract_lines_of(files), F.isnotnull("reason")
         )
@@ -55,6 +55,5 @@ def stream_extract_ingest(
         entries = entries.withColumn("total_emp", F.expr("nvl2(accepted_lines, total_emp, 0)"))
         ledger.commit(number, entries.fillna(0, ["accepted_lines", "rejected_lines"]))
 
-    landed = stream_table(spark, input_dir, "landed_files", files_per_batch)
-    catch_up(landed.where(F.col("folder") == EXTRACTS), output, ledger.name, store)
+    catch_up(stream_extract_files(spark, input_dir, files_per_batch), output, ledger.name, store)
     return ledger.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from random import Random
 
@@ -104,6 +105,9 @@ def test_stream_is_unaffected_by_order_batching_and_restarts(spark, awkward_dir,
             folder = input_dir / f"{table_name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
             pq.write_table(table.take(shuffled[part::3]), folder / f"{part}.parquet")
+            if part == 2:
+                # A file restored from an archive keeps its old date.
+                os.utime(folder / f"{part}.parquet", (10**9, 10**9))
 
     def run():
         return jobs()[name](spark, str(input_dir), str(output_dir), files_per_batch=1)

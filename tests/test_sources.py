@@ -8,10 +8,13 @@ import pytest
 
 from metrogauge.plans.areas.population import population_upsert
 from metrogauge.plans.manifests.store import manifest_sync
+from metrogauge.plans.rankings.editions import edition_ranks
 from metrogauge.plans.rankings.reconcile import reconcile_ranks
 from metrogauge.plans.workforce.revisions import extract_folder_load
 from metrogauge.sources.csv_files import LATIN_1, read_csv
 from metrogauge.sources.tables import read_table
+from metrogauge.streaming.ingest import stream_extract_ingest
+from metrogauge.streaming.services import stream_fetch_health
 from tests import awkward
 from tests.comparing import assert_matches_sql
 from tests.tables import read_report, rows_of, write_tables
@@ -82,6 +85,24 @@ def test_extracts_load_from_a_real_folder_with_a_quarantine(
     ]
 
 
+def test_extracts_stream_from_a_real_folder(spark, real_folders, awkward_dir):
+    from_files, from_table = (
+        rows_of(stream_extract_ingest(spark, folder).drop("file_id"))
+        for folder in (real_folders, awkward_dir)
+    )
+    # Spark's file sources yield no row for a file of no bytes.
+    assert from_files == [entry for entry in from_table if entry[0] != "QWI_empty.csv"]
+
+
+def test_tables_may_be_json_lines(spark, awkward_dir, tmp_path):
+    for name in ("series_responses", "regional_responses", "report_grids"):
+        read_table(spark, awkward_dir, name).write.json(str(tmp_path / f"{name}.json"))
+    for job in (edition_ranks, stream_fetch_health):
+        assert_matches_sql(job(spark, str(tmp_path)), job.__name__, awkward_dir)
+    with pytest.raises(FileNotFoundError, match="no table county_list"):
+        read_table(spark, str(tmp_path), "county_list")
+
+
 def test_lines_of_a_real_file_are_numbered_across_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
