@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from metrogauge.catalog import jobs
-from metrogauge.session import build_session
+from metrogauge.session import build_session, size_shuffles
 from metrogauge.sources.outputs import OutputFolder
 
 
@@ -54,6 +54,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = spark or build_session()
+    size_shuffles(spark, input_dir)
     function = jobs()[name]
     if "output_dir" in inspect.signature(function).parameters:
         result = function(spark, input_dir, output_dir, **options)

@@ -62,7 +62,8 @@ def _hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _sizing(spark: SparkSession) -> tuple[int, int]:
@@ -84,8 +85,8 @@ class HotKeys:
     def by_rows(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys with many rows.
 
-        Rows are counted in a fixed number of hash buckets, which shuffles next to nothing. No hot
-        key can escape that, and cutting up the few others in its bucket changes no result.
+        Rows are counted in a fixed number of hash buckets, however many keys there are. No hot key
+        can escape that, and cutting up the few others in its bucket changes no result.
         """
         most_pieces, least_rows = _sizing(frame.sparkSession)
         bucket = F.pmod(_hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))

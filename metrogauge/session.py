@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from metrogauge import filesystem
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +19,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Compressed input grows about tenfold in memory, so this makes partitions of a few hundred MB.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_PARTITIONS = 200_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +32,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, input_dir: str) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session has chosen one."""
+    setting = "spark.sql.shuffle.partitions"
+    if setting not in spark.conf.getAll:
+        needed = filesystem.size_of(spark, input_dir) // _INPUT_BYTES_PER_PARTITION
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(setting, max(cores, min(needed, _MAX_PARTITIONS)))

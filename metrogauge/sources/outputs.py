@@ -47,7 +47,7 @@ class OutputFolder:
     def _is_replaceable(self, path: str) -> bool:
         """Whether an existing path is an empty folder or one that Spark wrote, or began to."""
         holds = partial(filesystem.matches_any, self.spark)
-        return holds(f"{path}/{{_SUCCESS,_temporary,part-*,*=*}}") or not (
+        return holds(f"{path}/{{_SUCCESS,_temporary,__magic*,part-*,*=*}}") or not (
             holds(f"{path}/*") or filesystem.is_file(self.spark, path)
         )
 
