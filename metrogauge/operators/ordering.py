@@ -45,10 +45,12 @@ def last_per_key(
     return _one_per_key(frame, keys, order, values, F.max)
 
 
-def head(frame: DataFrame, order: Sequence[ColumnOrName], rows: int) -> DataFrame:
+def head(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     """The first ``rows`` rows with their ``position``. Each task passes on only that many."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(rows).select(position.alias("position"), "*")
+    entry = F.struct(*order, F.struct("*").alias("_row"))
+    firsts = frame.orderBy(*order).limit(rows).select(F.collect_list(entry).alias("_rows"))
+    numbered = firsts.select(F.posexplode(F.sort_array("_rows")))
+    return numbered.selectExpr("pos + 1 as position", "col._row.*")
 
 
 def top_per_group(

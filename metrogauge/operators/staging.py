@@ -71,6 +71,6 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Submit independent steps at once, so that one's small stages leave no executors idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -17,8 +17,14 @@ def with_previous(
 ) -> DataFrame:
     """Add ``{new name: column}`` from the row before, even across a gap in years.
 
-    ``yearly`` must hold one row per key and ``year``, so that no window outgrows the calendar.
+    ``yearly`` must hold one row per key and ``year``, so that no history outgrows the calendar.
+    Without keys the whole frame is one such history, and is handled as a single short array.
     """
+    if not keys:
+        row = F.struct("year", *yearly.drop("year").columns)
+        calendar = yearly.select(F.sort_array(F.collect_list(row)).alias("_years"))
+        earlier = (f"get(_years, pos - 1).{value} as {name}" for name, value in columns.items())
+        return calendar.selectExpr("_years", "posexplode(_years)").selectExpr("col.*", *earlier)
     history = Window.partitionBy(*keys).orderBy("year")
     return yearly.withColumns({name: F.lag(value).over(history) for name, value in columns.items()})
 

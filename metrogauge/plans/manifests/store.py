@@ -65,6 +65,7 @@ def manifest_sync(spark: SparkSession, input_dir: str, output_dir: str | None =
         "coalesce(body, stored_body) as body",
         "case when status is null then 'kept' when folder is null then 'added' else 'replaced' end"
         " as action",
+        f"'{STORED}' as folder",
     )
     unreadable = incoming.where("status = 'unreadable'")
     summary = incoming.selectExpr(
@@ -73,7 +74,7 @@ def manifest_sync(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     return side_by_side(
         spark,
-        lambda: output.write_table("manifest_store", merged),
+        lambda: output.write_table("manifest_store", merged).drop("folder"),
         lambda: output.write_table("manifest_quarantine", unreadable),
         lambda: output.write_csv("manifest_sync_summary", summary),
     )[0]

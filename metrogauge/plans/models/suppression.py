@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
 from metrogauge.functions.codes import ALL_INDUSTRIES
 from metrogauge.functions.labels import (
-    ALL_AGES,
-    ALL_EDUCATION,
     BACHELORS,
     EDUCATIONS,
+    FIRM_AGES,
     SLOTS,
     YOUNG_AGES,
     education_is,
@@ -24,15 +25,22 @@ from metrogauge.operators.balancing import balance
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.regression import cross_products, linear
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, side_by_side, staged
-from metrogauge.plans.workforce.cells import CELL, RELEASE_ORDER, current_cells
+from metrogauge.operators.staging import checkpoint
+from metrogauge.plans.workforce.cells import RELEASE_ORDER
 from metrogauge.sources.tables import read_table
 
 _FEATURES = ("habit", "lately", "to_table")
 _PENALTY = 1.0
 
-# Each dimension of a cell that has a total, and the label of that total.
-_TOTALS = {"education_label": ALL_EDUCATION, "firmage_label": ALL_AGES, "industry": ALL_INDUSTRIES}
+# A cell's three margins. Each is named by the cell that is its total: the same cell with the
+# education, the age or the industry set to "all".
+_TOTALS = (
+    ("education = 0", "industry, age, 0 as education"),
+    ("age = 0", "industry, 0 as age, education"),
+    (f"industry = '{ALL_INDUSTRIES}'", f"'{ALL_INDUSTRIES}' as industry, age, education"),
+)
+
+_QUARTER = ("geography", "industry", "year", "quarter")
 
 
 def _known_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -56,15 +64,15 @@ def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
     usual = dict(logged.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
 
-    cell = ["geography", "industry", "year", "quarter", "slot"]
-    return last_per_key(logged, cell, RELEASE_ORDER, ["emp", "wanted", "log_emp"]).selectExpr(
+    cells = last_per_key(logged, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted", "log_emp"])
+    return cells.selectExpr(
         "row_id",
+        *_QUARTER,
         "emp",
         "wanted",
-        "slot",
-        "xxhash64(geography, industry) as series",
-        "shiftleft(bigint(year), 32) + quarter as period",
         f"int(slot / {len(EDUCATIONS)}) as age",
+        f"slot % {len(EDUCATIONS)} as education",
+        "xxhash64(geography, industry) as series",
         f"array({typical})[slot] as usual",
         "ceil(least(exp(usual), 1e9)) as weight",
         "log_emp - usual as level",
@@ -78,41 +86,44 @@ def _with_evidence(levels: DataFrame) -> DataFrame:
     features say how far the cell has stood from that guess in all other quarters (``habit``) and
     in the nearest ones (``lately``), and where the rest of its quarter stands (``to_table``).
     """
-    table = _mean_of_others("level", "period")
-    around = [_mean_of_others("level", "period", "age"), table, _mean_of_others("level")]
-    # One shuffle by series serves all windows; a series has at most 20 cells per quarter.
+    table = _mean_of_others("level", "year", "quarter")
+    around = [_mean_of_others("level", "year", "quarter", "age"), table, _mean_of_others("level")]
+    # One shuffle and two sorts serve all windows; a series has at most 20 cells per quarter.
     guessed = (
         levels.repartition("series")
+        .sortWithinPartitions("series", "year", "quarter", "age")
         .withColumns({"guess": F.coalesce(*around, F.lit(0.0)), "table_level": table})
         .withColumn("miss", F.expr("level - guess"))
+        .sortWithinPartitions("series", "age", "education", "year", "quarter")
     )
-    own = Window.partitionBy("series", "slot").orderBy("period")
+    own = Window.partitionBy("series", "age", "education").orderBy("year", "quarter")
     sides = [F.expr(f"{side}(miss) ignore nulls").over(own) for side in ("lag", "lead")]
     nearest = (F.coalesce(*sides) + F.coalesce(*reversed(sides))) / 2
-    habits = {"lately": or_zero(nearest), "habit": or_zero(_mean_of_others("miss", "slot"))}
-    return guessed.withColumns(habits).selectExpr(
-        "row_id",
-        "emp",
-        "wanted",
-        "miss",
-        "usual + guess as guess",
-        "habit",
-        "lately",
-        "coalesce(table_level - guess, 0) as to_table",
-    )
+    habit = _mean_of_others("miss", "age", "education")
+    features = {
+        "habit": or_zero(habit),
+        "lately": or_zero(nearest),
+        "to_table": F.expr("coalesce(table_level - guess, 0)"),
+    }
+    return guessed.withColumns(features).withColumn("guess", F.expr("usual + guess"))
 
 
-def estimate_hidden(rows: DataFrame, hidden: Column) -> DataFrame:
-    """Learn from the published cells and return ``row_id``, ``emp`` and ``estimate`` of the rest.
+def estimate_hidden(rows: DataFrame, hidden: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Learn from the published cells, and estimate the others.
+
+    Returns each cell's ``row_id`` and ``emp``, whether it is ``wanted`` and if so an ``estimate``.
 
     Args:
         rows: Panel rows with known labels.
         hidden: Cells to treat as suppressed although they have a figure.
+        keep: More of a cell's keys to return; its labels are the codes ``age`` and ``education``.
     """
-    evidence = checkpoint(_with_evidence(_levels(rows, hidden)))
+    kept = ["row_id", *keep, "emp", "wanted"]
+    evidence = _with_evidence(_levels(rows, hidden))
+    evidence = checkpoint(evidence.select(*kept, "guess", "miss", *_FEATURES))
     correction = linear(cross_products(evidence, _FEATURES, "miss").ridge(_PENALTY))
     estimate = F.round(F.greatest(F.expm1(F.col("guess") + correction), F.lit(0.0)), 2)
-    return evidence.where("wanted").select("row_id", "emp", estimate.alias("estimate"))
+    return evidence.select(*kept, F.when(F.col("wanted"), estimate).alias("estimate"))
 
 
 @job
@@ -123,28 +134,26 @@ def suppressed_emp_estimates(spark: SparkSession, input_dir: str) -> DataFrame:
     years, graduates) is hidden from the model too, and returned with its ``actual`` figure.
     """
     held_out = (F.col("quarter") == 2) & firm_age_is(YOUNG_AGES[1]) & education_is(BACHELORS)
-    estimates = estimate_hidden(_known_rows(spark, input_dir), held_out)
-    return estimates.withColumnRenamed("emp", "actual")
+    cells = estimate_hidden(_known_rows(spark, input_dir), held_out)
+    return cells.where("wanted").selectExpr("row_id", "emp as actual", "estimate")
 
 
 def _roles(cells: DataFrame) -> DataFrame:
     """Each cell three times: in every dimension it is either the total of a margin or a part."""
-    roles = []
-    for number, (dimension, label) in enumerate(_TOTALS.items()):
-        total = ", ".join(f"'' as {name}" if name == dimension else name for name in CELL)
-        margin = F.expr(f"struct({number} as dimension, {total}) as margin")
-        roles.append(F.struct(margin, (F.col(dimension) == label).alias("is_total")))
-    return cells.select("*", F.inline(F.array(*roles)))
+    roles = ", ".join(
+        f"struct(struct({number} as dimension, geography, year, quarter, {total}) as margin,"
+        f" {is_total} as is_total)"
+        for number, (is_total, total) in enumerate(_TOTALS)
+    )
+    return cells.selectExpr("row_id", "emp", "estimate", f"inline(array({roles}))")
 
 
-def _suppressed_with_roles(rows: DataFrame) -> DataFrame:
+def _unknowns(suppressed: DataFrame, published: DataFrame) -> DataFrame:
     """Each suppressed cell with its three ``roles`` and what is published in those margins."""
-    cells = staged(current_cells(rows).drop("released_at"))
-    open_roles = checkpoint(_roles(cells.where("emp is null")))
+    open_roles = _roles(suppressed)
     open_margins = checkpoint(open_roles.select("margin").distinct())
-    published = _roles(cells.where("emp >= 0")).drop(*CELL)
     known = (
-        skew_safe_join(published, open_margins, "margin", "left_semi")
+        skew_safe_join(_roles(published), open_margins, "margin", "left_semi")
         .groupBy("margin")
         .agg(
             F.expr("max(if(is_total, emp, null)) as known_total"),
@@ -152,10 +161,11 @@ def _suppressed_with_roles(rows: DataFrame) -> DataFrame:
         )
     )
     role = "struct(margin, is_total, known_total, coalesce(known_parts, 0) as known_parts)"
-    return checkpoint(
+    return (
         skew_safe_join(open_roles, checkpoint(known), "margin", "left")
-        .groupBy("row_id", *CELL)
+        .groupBy("row_id", "estimate")
         .agg(F.expr(f"collect_list({role}) as roles"))
+        .selectExpr("row_id as cell", "bigint(round(least(estimate, 1e15))) as estimate", "roles")
     )
 
 
@@ -169,14 +179,14 @@ def balance_suppressed_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     ``emp``. ``lower_bound`` is the least that the figures beneath it allow. ``consistent`` is
     false where published figures already exceed a total that the cell belongs to.
     """
-    rows = _known_rows(spark, input_dir)
-    suppressed, estimates = side_by_side(
-        spark, lambda: _suppressed_with_roles(rows), lambda: estimate_hidden(rows, F.lit(False))
-    )
-    unknowns = suppressed.join(estimates, "row_id").selectExpr(
-        "row_id as cell", "bigint(round(least(estimate, 1e15))) as estimate", "roles"
-    )
-    balanced = balance(unknowns).withColumnRenamed("cell", "row_id")
-    return suppressed.join(balanced, "row_id").selectExpr(
-        "row_id", *CELL, "estimate", "lower_bound", "value as emp", "consistent"
+    keys = [*_QUARTER, "age", "education"]
+    cells = estimate_hidden(_known_rows(spark, input_dir), F.lit(False), keys)
+    suppressed = checkpoint(cells.where("wanted"))
+    balanced = balance(_unknowns(suppressed, cells.where("emp >= 0")))
+    labelled = suppressed.select(
+        "row_id",
+        *_QUARTER,
+        F.get(F.lit(list(FIRM_AGES)), "age").alias("firmage_label"),
+        F.get(F.lit(list(EDUCATIONS)), "education").alias("education_label"),
     )
+    return labelled.join(balanced.withColumnsRenamed({"cell": "row_id", "value": "emp"}), "row_id")

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from metrogauge.operators import ordering, reshape, skew, staging, timeseries
+from metrogauge.operators.balancing import balance
 from metrogauge.operators.clustering import with_clusters
 from metrogauge.operators.regression import cross_products
 from metrogauge.operators.standardize import with_zscores
@@ -178,6 +179,31 @@ class TestCarryForward:
             self.carried(spark, trend.drop("year"), 2021)
 
 
+def test_balancing_shares_room_in_proportion_and_lifts_unknown_totals(spark):
+    roles = [
+        # Cells 1 and 2 have room for 30 together, and a crossing total leaves cell 2 only 5.
+        (1, 40, "row", False, 100, 70),
+        (2, 20, "row", False, 100, 70),
+        (2, 20, "column", False, 15, 10),
+        # Cell 3 is a total over a known 50 and cell 4, which is left no room.
+        (3, 45, "nested", True, None, 50),
+        (4, 9, "nested", False, None, 50),
+        (5, 7, "roomy", False, 100, 0),
+        (6, 7, "overfull", False, 10, 11),
+    ]
+    role = "margin string, is_total boolean, known_total bigint, known_parts bigint"
+    flat = frame_of(spark, f"cell bigint, estimate bigint, {role}", roles)
+    listed = F.collect_list(F.struct(*flat.columns[2:])).alias("roles")
+    assert rows_of(balance(flat.groupBy("cell", "estimate").agg(listed)).drop("estimate")) == [
+        (1, 0, 20, True),
+        (2, 0, 5, True),
+        (3, 50, 50, True),
+        (4, 0, 0, True),
+        (5, 0, 7, True),
+        (6, 0, 0, False),
+    ]
+
+
 def test_regression_recovers_slopes_despite_group_offsets(spark):
     rows = spark.range(200).selectExpr(
         "id % 4 as batch", "sin(id) + batch as a", "cos(3 * id) as b", "2 * a - b + 9 * batch as y"

@@ -88,9 +88,10 @@ def test_command_line_passes_options_and_saves_the_result(spark, small_dir, tmp_
     assert spark.read.parquet(str(tmp_path / "panel_head_rows")).count() == 3
 
 
-def test_command_line_describes_every_job():
+def test_command_line_and_readme_describe_every_job(pytestconfig):
     manual = build_parser().format_help()
-    assert all(name in manual for name in jobs())
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in jobs() if name not in manual or f"`{name}`" not in readme] == []
 
 
 def test_employment_report_holds_each_first_published_text(spark, awkward_dir, tmp_path):
