@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
-from metrogauge.functions.labels import ALL_AGES, FIRM_AGE_TAGS
+from metrogauge.functions.labels import FIRM_AGE_TAGS
 from metrogauge.functions.numbers import clamp, or_zero
 from metrogauge.operators.regression import cross_products, linear
-from metrogauge.operators.reshape import pivot_first
 from metrogauge.operators.staging import checkpoint
 from metrogauge.operators.timeseries import trend_calendar, with_year_before
 from metrogauge.plans.workforce.history import geography_year_indicators
+from metrogauge.plans.workforce.national import first_figures_by_age
 from metrogauge.sources.tables import read_table
 
 _FEATURES = ("national_step", "to_own_mean", "to_year_before")
@@ -32,9 +32,7 @@ def national_steps(national: DataFrame) -> DataFrame:
     It is the median over like quarters and education rows, which a few bad figures cannot move.
     """
     keys = ["quarter", "education_label"]
-    columns = {tag: label for label, tag in FIRM_AGE_TAGS.items()} | {"all_ages": ALL_AGES}
-    figures = national.where("emp > 0")
-    cells = pivot_first(figures, ["year", *keys], "firmage_label", columns, "emp", "row_id")
+    cells = first_figures_by_age(national.where("emp > 0"), ["year", *keys])
     level = F.expr(f"ln(({' + '.join(FIRM_AGE_TAGS.values())}) / all_ages)")
     steps = with_year_before(cells.withColumn("level", level), "level", "earlier", keys)
     return steps.groupBy("year").agg(F.expr("coalesce(median(level - earlier), 0) as trend"))

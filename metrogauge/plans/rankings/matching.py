@@ -104,25 +104,52 @@ def closest_match(
     )
 
 
-@job
-def fuzzy_area_lookup(
-    spark: SparkSession, input_dir: str, *, threshold: int = 90, scorer: Scorer | str = "weighted"
+def with_area_codes(
+    named: DataFrame, population: DataFrame, threshold: int, scorer: Scorer | str
 ) -> DataFrame:
-    """Give each sheet row the code of the most similarly named metro in its state."""
+    """Add the ``cbsa_code``, name and ``score`` of the most similar metro in each name's state."""
     state = state_suffix("metro_name")
-    rows = read_rank_sheet(spark, input_dir).select("row_id", "metro_name", state.alias("state"))
-    metros = metro_names(read_table(spark, input_dir, "area_population"))
     matched = fuzzy_left_join(
-        rows,
-        metros.withColumn("state", state),
+        named.withColumn("state", state),
+        metro_names(population).withColumn("state", state),
         "metro_name",
         ["cbsa_code", "metro_name"],
         threshold=threshold,
         scorer=scorer,
         block="state",
     )
-    return matched.selectExpr(
-        "row_id", "metro_name", "match.cbsa_code", "match.metro_name as matched_key", "score"
+    found = ["match.cbsa_code", "match.metro_name as matched_key", "score"]
+    return matched.selectExpr(*named.columns, *found)
+
+
+@job
+def fuzzy_area_lookup(
+    spark: SparkSession, input_dir: str, *, threshold: int = 90, scorer: Scorer | str = "weighted"
+) -> DataFrame:
+    """Give each sheet row the code of the most similarly named metro in its state."""
+    rows = read_rank_sheet(spark, input_dir).select("row_id", "metro_name")
+    return with_area_codes(rows, read_table(spark, input_dir, "area_population"), threshold, scorer)
+
+
+@job
+def area_rank_history(
+    spark: SparkSession, input_dir: str, *, threshold: int = 90, scorer: Scorer | str = "weighted"
+) -> DataFrame:
+    """The published ranks by area code instead of by name, so that they join to the indicators.
+
+    An area takes its best rank per edition. ``spellings`` counts the names that led to it, and
+    ``lowest_score`` shows how sure the weakest of those links is.
+    """
+    entries = read_entries(spark, input_dir).where("overall_rank is not null")
+    population = read_table(spark, input_dir, "area_population")
+    coded = with_area_codes(entries, population, threshold, scorer).where("cbsa_code is not null")
+    return coded.groupBy("cbsa_code").agg(
+        *(
+            F.expr(f"min(overall_rank) filter (where edition = {edition}) as rank_{edition}")
+            for edition in EDITIONS
+        ),
+        F.count_distinct("metro_name").alias("spellings"),
+        F.min("score").alias("lowest_score"),
     )
 
 

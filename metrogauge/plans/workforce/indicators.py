@@ -223,6 +223,24 @@ def share_carried_unrounded(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_zscores(carried, {"zscore": "carried_share"})
 
 
+@job
+def index_method_bias(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much the established way of carrying forward favours each size class and vintage.
+
+    A metro's shift is its z-score in :func:`young_firm_share_index` less that in
+    :func:`share_carried_unrounded`: standing that it owes to the method and not to its firms.
+    """
+    trend = share_trend(read_table(spark, input_dir, "national_panel"))
+    shares = young_firm_share(spark, input_dir).withColumn("plain", F.col(SHARE.value))
+    shares = carry_forward(shares, trend, "plain", "vintage", include_start=False, whole=False)
+    scored = with_zscores(SHARE.carry(shares, trend), {"index_z": SHARE.value, "plain_z": "plain"})
+    return scored.groupBy("vintage", "metro_size").agg(
+        F.expr("count(plain) as metros"),
+        F.expr("avg(index_z - plain_z) as mean_shift"),
+        F.expr("max(abs(index_z - plain_z)) as largest_shift"),
+    )
+
+
 @job
 def top_metros_by_size(spark: SparkSession, input_dir: str, *, places: int = 10) -> DataFrame:
     """The leaders in young-firm share per year and size class, z-scored within their class."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,14 +40,19 @@ def _quarterly_sums(national: DataFrame) -> DataFrame:
     return quarters.agg(*employment_by_age(), F.bool_or(firm_age_is(ALL_AGES)).alias("has_total"))
 
 
+def first_figures_by_age(national: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the first figure of each young band, under its tag, and of ``all_ages``."""
+    columns = {tag: label for label, tag in FIRM_AGE_TAGS.items()} | {"all_ages": ALL_AGES}
+    return pivot_first(national, keys, "firmage_label", columns, "emp", "row_id")
+
+
 def share_trend(national: DataFrame) -> DataFrame:
     """The yearly mean of quarterly young-firm shares, as a fraction, and its growth.
 
     Each firm age contributes its first figure of the quarter. That is the all-education total,
     which the national file lists before the levels.
     """
-    columns = {tag: label for label, tag in FIRM_AGE_TAGS.items()} | {"all_ages": ALL_AGES}
-    quarters = pivot_first(national, ["year", "quarter"], "firmage_label", columns, "emp", "row_id")
+    quarters = first_figures_by_age(national, ["year", "quarter"])
     ratio = F.try_divide(row_sum(*FIRM_AGE_TAGS.values()), "all_ages")
     return _yearly_trend(quarters, ratio, "yf_emp_share", "lagged_emp_share")
 

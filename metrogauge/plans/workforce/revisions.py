@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
-from metrogauge.functions.codes import area_code
+from metrogauge.functions.codes import area_code, has_state, state_code
 from metrogauge.functions.labels import FIRM_AGES, firm_age_is
-from metrogauge.functions.numbers import or_zero
-from metrogauge.functions.periods import after_utc_year, utc_year
+from metrogauge.functions.numbers import or_zero, percent, total
+from metrogauge.functions.periods import QUARTERS, after_utc_year, utc_year
 from metrogauge.operators.changes import changed_rows, upsert, version_history
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.skew import per_key, skew_safe_join
@@ -95,6 +95,31 @@ def panel_revision_history(
     return OutputFolder(spark, output_dir).write_table("panel_revision_history", history)
 
 
+@job
+def first_release_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per state and year, how soon figures first appear and how much they move afterwards.
+
+    This tells whether a fresh vintage can be trusted or is worth waiting on. ``days_to_release``
+    runs from the end of a cell's quarter. ``revision_pct`` is the summed absolute change in percent
+    of the first figures, over the cells that have a figure at both ends.
+    """
+    release = F.struct(*RELEASE_ORDER, "emp")
+    cells = (
+        read_table(spark, input_dir, "workforce_panel")
+        .where(has_state() & F.col("quarter").isin(*QUARTERS))
+        .groupBy(*CELL)
+        .agg(F.min(release).alias("earliest"), F.max(release).alias("latest"))
+    )
+    quarter_end = "unix_date(add_months(make_date(year, 1, 1), 3 * quarter))"
+    change = F.expr("abs(latest.emp - earliest.emp)")
+    return cells.groupBy(state_code().alias("state"), "year").agg(
+        F.expr("count(*) as cells"),
+        F.expr("count_if(not earliest.emp <=> latest.emp) as revised_cells"),
+        F.expr(f"avg(unix_seconds(earliest.released_at) / 86400 - {quarter_end}) days_to_release"),
+        percent(F.sum(change), total("earliest.emp", change.isNotNull())).alias("revision_pct"),
+    )
+
+
 def shares_by_run(rows: DataFrame) -> DataFrame:
     """Each area and year's share as it stood after every ``run_year`` that brought it a row.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge.sources.outputs import OutputFolder
@@ -31,7 +33,9 @@ def session_for_state(spark: SparkSession, partitions: int, on_disk: bool = Fals
     settings |= spark.conf.getAll
     settings["spark.sql.shuffle.partitions"] = str(partitions)
     for key, value in settings.items() - inherited.items():
-        session.conf.set(key, value)
+        # A session can carry application settings that no other may be given.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -18,6 +18,7 @@ from metrogauge.plans.workforce.revisions import (
 )
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
+from metrogauge.streaming.runner import session_for_state
 from tests.comparing import assert_matches_sql
 from tests.tables import frame_of, read_input, rows_of, write_tables
 
@@ -94,6 +95,14 @@ def test_share_refresh_resumes_after_its_last_finished_run(spark, awkward_dir, t
     assert set(rows_of(share_table(OutputFolder(spark, tmp_path)).read())) == set(latest.values())
 
 
+def test_state_settings_stay_out_of_the_callers_session(strained_spark):
+    before = strained_spark.conf.getAll
+    session = session_for_state(strained_spark, 7, on_disk=True)
+    assert strained_spark.conf.getAll == before
+    assert session.conf.get("spark.sql.shuffle.partitions") == "7"
+    assert session.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
 @pytest.mark.parametrize("name", STREAM_INPUTS)
 def test_stream_is_unaffected_by_order_batching_and_restarts(spark, awkward_dir, tmp_path, name):
     input_dir, output_dir = tmp_path / "in", tmp_path / "out"
