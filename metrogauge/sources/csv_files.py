@@ -21,7 +21,7 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 def _files_by_header(
     spark: SparkSession, path: str, wanted: Column | None
 ) -> dict[bytes, list[str]]:
-    """Group files by their first line. Only the first split of each file is scanned."""
+    """Group files by their first line, at the cost of one pass over the unparsed text."""
     lines = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata.*")
     if wanted is not None:
         lines = lines.where(wanted)

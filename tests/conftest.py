@@ -9,6 +9,7 @@ import pytest
 
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.session import build_session
+from metrogauge.sources.tables import TABLES
 from tests import awkward
 from tests.tables import write_tables
 
@@ -62,3 +63,8 @@ def medium_dir(data_dir) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})

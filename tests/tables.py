@@ -72,3 +72,8 @@ def frame_of(spark, schema: str, rows: list[tuple]) -> DataFrame:
         return spark.read.schema(schema).parquet()
     columns = [pa.array(column) for column in zip(*rows)]
     return spark.createDataFrame(pa.table(columns, StructType.fromDDL(schema).names), schema)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
