@@ -21,8 +21,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         # Thousands of tiny jobs gain nothing from the optimizing compiler or a large young heap.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:MetaspaceSize=512m"
+            " -XX:+UseParallelGC -Xms1g -Xmn400m"
         ),
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
