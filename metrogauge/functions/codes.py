@@ -55,7 +55,7 @@ def size_class(population: ColumnOrName) -> Column:
 def county_code(fips: ColumnOrName) -> Column:
     """Digits read as a number and padded to at least five places; anything else is null."""
     fips = as_column(fips).cast("string")
-    digits = F.ltrim(fips, F.lit("0"))
+    digits = F.regexp_replace(fips, r"\A0+", "")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0")
     return F.when(matches(fips, "[0-9]+"), padded)
 

@@ -41,7 +41,7 @@ def json_object(body: ColumnOrName) -> Column:
             F.try_variant_get(parsed, "$.body", "variant"),
         ),
     )
-    return F.when(F.startswith(F.ltrim(body, F.lit(" \t\r\n")), F.lit("{")), opened)
+    return F.when(as_column(body).rlike(r"\A\s*\{"), opened)
 
 
 def json_struct(body: ColumnOrName, struct_type: str) -> Column:

@@ -20,6 +20,7 @@ from metrogauge.operators.staging import checkpoint, staged
 from metrogauge.sources.csv_files import UTF_8
 
 _FILE = ("file_id", "file_name", "landed_at")
+_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ class LineReader:
 
     def _layout(self, header_line: Column) -> Column:
         """A header's ``width`` and the ``places`` of the wanted headings, -1 for an absent one."""
-        unmarked = F.ltrim(header_line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+        unmarked = F.regexp_replace(header_line, _BYTE_ORDER_MARK, "")
         header = F.transform(csv_fields(unmarked), csv_value)
         places = F.transform(
             F.lit(list(self.headings)),
