@@ -10,13 +10,17 @@ from metrogauge.operators.staging import checkpoint, staged
 
 
 def _one_pass(cells: DataFrame) -> DataFrame:
-    """Raise each unknown total to what its parts need, and trim parts to what their totals hold."""
+    """Raise each unknown total to what its parts need, and trim parts to what their totals hold.
+
+    A cell's ``aim`` is its estimate or, for a total, the sum of its parts' aims if that is more.
+    """
     roles = cells.selectExpr(
         "cell",
         "estimate",
         "lower_bound",
+        "aim",
         "value",
-        "greatest(estimate - lower_bound, 0) as wish",
+        "aim - lower_bound as wish",
         "explode(roles) as role",
     ).withColumn("margin", F.col("role.margin"))
     margins = roles.groupBy("margin").agg(
@@ -29,8 +33,9 @@ def _one_pass(cells: DataFrame) -> DataFrame:
                       else cast(wish as decimal(19, 0)) * (total - needed) div wishes end"""
     updated = (
         skew_safe_join(roles, checkpoint(margins), "margin")
-        .groupBy("cell", "estimate", "lower_bound", "value")
+        .groupBy("cell", "estimate", "lower_bound", "aim", "value")
         .agg(
+            F.expr("greatest(estimate, max(if(role.is_total, needed + wishes, 0))) as new_aim"),
             F.expr("max(if(role.is_total, needed, 0)) as new_bound"),
             F.expr(f"lower_bound + min({granted}) as allowed"),
             F.expr("every(role.known_total is null or needed <= role.known_total) as consistent"),
@@ -42,8 +47,10 @@ def _one_pass(cells: DataFrame) -> DataFrame:
         "estimate",
         "roles",
         "consistent",
-        "new_bound != lower_bound or greatest(allowed, new_bound) != value as moved",
+        "new_bound != lower_bound or new_aim != aim or greatest(allowed, new_bound) != value"
+        " as moved",
         "new_bound as lower_bound",
+        "new_aim as aim",
         "greatest(allowed, new_bound) as value",
     )
 
@@ -56,15 +63,15 @@ def balance(cells: DataFrame) -> DataFrame:
     whether the cell ``is_total`` there, the margin's ``known_total`` (null if unknown or absent)
     and the sum of its ``known_parts``.
 
-    Lower bounds travel up from the known parts; then the room left under each total travels down,
-    shared in proportion to the estimates. Totals must nest without cycles, which ends the loop
-    after about twice their depth. Estimates that already fit are kept.
+    What the parts need travels up, so an unknown total grows before it squeezes them. Then the room
+    left under each total travels down, shared in proportion. Totals must nest without cycles, which
+    ends the loop after about twice their depth. Estimates that already fit are kept.
 
     Returns:
         ``cell``, ``estimate``, ``lower_bound``, the balanced ``value``, and ``consistent``, which
         is false where known figures contradict one another so that no value can fit.
     """
-    cells = staged(cells.selectExpr("*", "0L as lower_bound", "estimate as value"))
+    cells = staged(cells.selectExpr("*", "0L as lower_bound", "estimate aim", "estimate value"))
     while True:
         cells = staged(_one_pass(cells))
         if cells.where("moved").isEmpty():

@@ -185,11 +185,15 @@ def test_balancing_shares_room_in_proportion_and_lifts_unknown_totals(spark):
         (1, 40, "row", False, 100, 70),
         (2, 20, "row", False, 100, 70),
         (2, 20, "column", False, 15, 10),
-        # Cell 3 is a total over a known 50 and cell 4, which is left no room.
+        # Cell 3 is a total over a known 50 and cell 4, and nothing keeps it from growing.
         (3, 45, "nested", True, None, 50),
         (4, 9, "nested", False, None, 50),
         (5, 7, "roomy", False, 100, 0),
         (6, 7, "overfull", False, 10, 11),
+        # Cells 7 and 8 are the same, but here a known total stops the unknown one at 54.
+        (7, 45, "capped", True, None, 50),
+        (7, 45, "cap", False, 60, 6),
+        (8, 9, "capped", False, None, 50),
     ]
     role = "margin string, is_total boolean, known_total bigint, known_parts bigint"
     flat = frame_of(spark, f"cell bigint, estimate bigint, {role}", roles)
@@ -197,10 +201,12 @@ def test_balancing_shares_room_in_proportion_and_lifts_unknown_totals(spark):
     assert rows_of(balance(flat.groupBy("cell", "estimate").agg(listed)).drop("estimate")) == [
         (1, 0, 20, True),
         (2, 0, 5, True),
-        (3, 50, 50, True),
-        (4, 0, 0, True),
+        (3, 50, 59, True),
+        (4, 0, 9, True),
         (5, 0, 7, True),
         (6, 0, 0, False),
+        (7, 50, 54, True),
+        (8, 0, 4, True),
     ]
 
 
