@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 from statistics import mean, stdev
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -66,6 +67,22 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert rows_of(table) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("in_use", [None, "hdfs://name/elsewhere/1"])
+def test_cluster_checkpoints_only_in_the_folder_that_it_names(in_use):
+    cluster = Mock(**{"sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = in_use
+    cluster.conf.get.return_value = "hdfs:///shared"
+    assert staging.shared_folder(cluster) == "hdfs:///shared"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": None})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        staging.shared_folder(cluster)
+
+
 def test_positions_run_on_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
