@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.operators.staging import checkpoint
+from metrogauge.operators.staging import checkpoint, side_by_side
 
 _POINTS_PER_TASK = 250_000
 _MIN_TASKS = 8
-_ATTEMPTS = 5
+_STARTS = 3
+
+
+def _fit(vectors: DataFrame, groups: int, start: int) -> tuple[tuple[int, float], KMeansModel]:
+    """One run of k-means, behind its merit: the most clusters in use, then the lowest cost."""
+    k_means = KMeans(featuresCol="_point", predictionCol="_found", k=groups, maxIter=60, tol=2e-3)
+    model = k_means.setSeed(start).setInitSteps(2 + start).fit(vectors)
+    used = sum(size > 0 for size in model.summary.clusterSizes)
+    return (-used, float(f"{model.summary.trainingCost:.9g}")), model
 
 
 def with_clusters(points: DataFrame, key: str, features: Sequence[str], groups: int) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
     ``points`` is read twice and must have a unique ``key``. Clusters are numbered by their mean
-    features. All are used unless there are fewer distinct points.
+    features. The best of a few starts is kept, as one alone can settle on a poor split.
     """
     distinct = points.select(*features).distinct().count()
     if distinct < 2:
@@ -30,12 +39,10 @@ def with_clusters(points: DataFrame, key: str, features: Sequence[str], groups:
     laid_out = points.repartition(max(_MIN_TASKS, distinct // _POINTS_PER_TASK), key)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_point")
     vectors = checkpoint(assembler.transform(laid_out.sortWithinPartitions(key)))
-    k_means = KMeans(featuresCol="_point", predictionCol="_found", k=groups, maxIter=60, tol=2e-3)
-    for seed in range(_ATTEMPTS):
-        assigned = k_means.setSeed(seed).setInitSteps(2 + seed).fit(vectors).transform(vectors)
-        centres = assigned.groupBy("_found").agg(F.array(*map(F.avg, features))).collect()
-        if len(centres) == min(groups, distinct):
-            break
+    starts = (partial(_fit, vectors, groups, start) for start in range(_STARTS))
+    _, best = min(side_by_side(points.sparkSession, *starts), key=lambda fit: fit[0])
+    assigned = best.transform(vectors)
+    centres = assigned.groupBy("_found").agg(F.array(*map(F.avg, features))).collect()
 
     numbered = ", ".join(
         f"{found}, struct({number} as number, array({', '.join(f'{x!r}D' for x in mean)}) as mean)"
