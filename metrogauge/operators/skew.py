@@ -13,9 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from metrogauge.functions import quoted
+from metrogauge.operators.sizes import recorded_size, size_of
 
 MIN_HOT_ROWS_SETTING = "spark.metrogauge.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
@@ -31,29 +31,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-def _bytes_of(value: str, data_type: T.DataType) -> str:
-    """SQL for the bytes that a value takes in a row."""
-    if isinstance(data_type, (T.StringType, T.BinaryType)):
-        return f"8L + coalesce(octet_length({value}), 0)"
-    if isinstance(data_type, T.StructType):
-        fields = (_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
-        return " + ".join(["16L", *fields])
-    if isinstance(data_type, T.ArrayType):
-        element = _bytes_of("element", data_type.elementType)
-        return f"16L + coalesce(aggregate({value}, 0L, (held, element) -> held + {element}), 0)"
-    if isinstance(data_type, T.MapType):
-        keys = _bytes_of(f"map_keys({value})", T.ArrayType(data_type.keyType))
-        return f"{keys} + {_bytes_of(f'map_values({value})', T.ArrayType(data_type.valueType))}"
-    return "8L"
-
-
 def fits_in_broadcast(frame: DataFrame) -> bool:
     """Whether the measured size of a frame is within the session's broadcast threshold."""
     limit = _broadcast_limit(frame.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return limit >= 0 and size_of(frame).bytes <= limit
 
 
 def _hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
@@ -61,7 +42,8 @@ def _hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in frame.select(*keys).dtypes))
 
 
-def _partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session deals a shuffle into."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -69,7 +51,7 @@ def _partitions(spark: SparkSession) -> int:
 def _sizing(spark: SparkSession) -> tuple[int, int]:
     """The most pieces worth cutting all work into, and the least work worth a piece."""
     least = spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))
-    return 2 * _partitions(spark), int(least)
+    return 2 * shuffle_partitions(spark), int(least)
 
 
 class HotKeys:
@@ -82,13 +64,16 @@ class HotKeys:
         self._hot = spark.createDataFrame(hot) if self.found else None
 
     @classmethod
-    def by_rows(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Find the keys with many rows.
+    def by_rows(cls, frame: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys:
+        """Find the keys with many rows, each as much work as ``row_cost`` ordinary rows.
 
         Rows are counted in a fixed number of hash buckets, however many keys there are. No hot key
         can escape that, and cutting up the few others in its bucket changes no result.
         """
-        most_pieces, least_rows = _sizing(frame.sparkSession)
+        most_pieces, least_work = _sizing(frame.sparkSession)
+        least_rows = least_work // row_cost
+        if (size := recorded_size(frame)) and size.rows <= least_rows:
+            return cls(frame.sparkSession, F.lit(0), pa.table({"bucket": [0], "pieces": [1]}))
         bucket = F.pmod(_hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
         counts = frame.groupBy(bucket.alias("bucket")).count().toArrow()
         rows = counts["count"].to_numpy()
@@ -164,21 +149,20 @@ def skew_safe_join(
 
     ``right`` is measured and broadcast if it fits. Otherwise the hot keys of ``left`` are salted.
     Say ``many_to_many`` (inner joins only) if ``right`` can have many rows per key too; keys are
-    then judged by their pairs and salted on both sides.
+    then judged by their pairs and salted on both sides, however small ``right`` is.
 
-    Both sides may be read more than once, so checkpoint one that is costly to compute. Rows are
-    told apart by their content: give them an id if a great many can be equal in every column.
+    Both sides may be read more than once, so store one that is costly to compute; passed as it was
+    stored, it need not be measured again. Rows are told apart by their content: give them an id if
+    a great many can be equal in every column.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_in_broadcast(right):
+    tiling = HotKeys.by_pairs(left, right, keys) if many_to_many else ()
+    if not any(side.found for side in tiling) and fits_in_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
-    if many_to_many:
-        hot_left, hot_right = HotKeys.by_pairs(left, right, keys)
-    else:
-        hot_left, hot_right = HotKeys.by_rows(left, keys), None
+    hot_left, hot_right = tiling or (HotKeys.by_rows(left, keys), None)
     salts = []
     if hot_left.found:
         salts.append("_left_salt")
@@ -188,7 +172,7 @@ def skew_safe_join(
         left, right = hot_right.replicate(left, salts[-1]), hot_right.scatter(right, salts[-1])
     if salts:
         # Adaptive execution sizes tasks by their input bytes and would merge the pieces again.
-        tasks = _partitions(left.sparkSession)
+        tasks = shuffle_partitions(left.sparkSession)
         left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     # Spark underestimates exploded frames; the hint keeps it from broadcasting one after all.
     return left.join(right.hint("merge"), keys + salts, how).drop(*salts)

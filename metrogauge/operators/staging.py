@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of executors.
 
-They live in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They live in the shared folder that the cluster names in ``spark.checkpoint.dir``, and are removed
+when the application ends.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -16,12 +18,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from metrogauge import filesystem
+from metrogauge.operators.sizes import measure_while
 
 Result = TypeVar("Result")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder. A local session that names none gets a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     in_use = context.getCheckpointDir()
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not in_use:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="metrogauge-"))
+        scratch = Path(tempfile.mkdtemp(prefix="metrogauge-")).as_uri()
+        filesystem.remove_on_exit(spark, scratch)
+        context.setCheckpointDir(scratch)
     return context.getCheckpointDir()
 
 
@@ -41,23 +46,34 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_folder(spark), f"metrogauge-{purpose}-{uuid.uuid4().hex}")
 
 
+def _as_checkpoint(frame: DataFrame) -> DataFrame:
+    shared_folder(frame.sparkSession)
+    stored = frame.checkpoint()
+    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    filesystem.remove_on_exit(frame.sparkSession, files.get())
+    return stored
+
+
+def _as_table(frame: DataFrame) -> DataFrame:
+    spark = frame.sparkSession
+    path = fresh_folder(spark, "stage")
+    frame.write.parquet(path)
+    filesystem.remove_on_exit(spark, path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, keeping its partitions and their row order."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return measure_while(_as_checkpoint, frame)
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a Parquet table that is removed when the application ends.
+    """Compute a frame once into a Parquet table.
 
     Prefer this to :func:`checkpoint` for large frames, because readers prune columns, and in
     loops, because Spark's size estimates start afresh instead of multiplying with every join.
     """
-    spark = frame.sparkSession
-    path = fresh_folder(spark, "stage")
-    frame.write.parquet(path)
-    filesystem.remove_on_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return measure_while(_as_table, frame)
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
