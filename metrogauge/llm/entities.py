@@ -169,7 +169,7 @@ class Detector:
         return text.isNotNull() & text.rlike(f"{_START}(?:{_FORMATTED}|{self._person()}){_END}")
 
     def cast_of(self, text: Column) -> Column:
-        """All ``names`` of a text's people, and those a title shows ``feminine`` or ``masculine``."""
+        """A text's ``names``, and the given names that titles show ``feminine``, ``masculine``."""
 
         def parts(people: Column) -> Column:
             def after(title: str) -> Column:

@@ -51,16 +51,18 @@ def _hashed_lines(text: Column) -> Column:
     return F.filter(F.transform(trimmed, describe), lambda line: line.words > 0)
 
 
+def _place_of_least(backwards: Column) -> Column:
+    from_the_end = F.array_position(backwards, F.array_min(backwards)).cast("int")
+    return F.array_size(backwards) + 1 - from_the_end
+
+
 def _winnow(lines: Column, size: RunSize) -> Column:
     """The distinct places, from 1, of the rightmost least hash in the window from each line on."""
 
     def minimum(_: Column, before: Column) -> Column:
         runs = (F.slice(lines, before + 1, length) for length in range(1, size.lines + 1))
         window = F.coalesce(*(F.when(size.reached_by(run), run["hash"]) for run in runs))
-        return let(
-            F.reverse(window),
-            lambda back: before + F.array_size(back) + 1 - F.array_position(back, F.array_min(back)),
-        ).cast("int")
+        return before + let(F.reverse(window), _place_of_least)
 
     return F.array_distinct(F.array_compact(F.transform(lines, minimum)))
 

@@ -106,7 +106,7 @@ def _scrambled(text: Column, seed: Column, alphabets: Mapping[str, str] = _ALPHA
 
 def digits(value: Column, dice: Dice) -> Column:
     """As many other digits, with a leading zero only where there was one."""
-    leading = F.when(value.startswith("0"), "0").otherwise(_pick(F.lit("2345678"), dice.seed(value)))
+    leading = _pick(F.when(value.startswith("0"), "0").otherwise("2345678"), dice.seed(value))
     rest = F.concat(F.substr(value, F.lit(2)), dice.padding())
     return F.concat(leading, _scrambled(rest, dice.seed(value), _HEXADECIMAL))
 

@@ -189,13 +189,14 @@ class Search:
     def route(
         self, batches: Iterator[pa.RecordBatch], shards: np.ndarray, annuli: Annuli, home: bool
     ) -> Iterator[pa.RecordBatch]:
-        """Send each query ``home``, or from there to every other shard that could beat its floor."""
+        """Send each query ``home``, or from there to every shard that could beat its floor."""
         firsts, step = runs_of(shards)[:-1], max(_BOUNDS_AT_ONCE // len(shards), 1)
         lots = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
         for lot in lots:
             queries = _matrix(lot["vector"])
             if home:
-                rows, hosts = np.arange(len(lot)), shards[sum(self._gaps(queries, annuli)).argmin(1)]
+                reach, gaps = self._gaps(queries, annuli)
+                rows, hosts = np.arange(len(lot)), shards[(reach + gaps).argmin(1)]
             else:
                 bounds = np.maximum.reduceat(self._bounds(queries, annuli), firsts, axis=1)
                 unseen = shards[firsts] != lot["shard"].to_numpy()[:, None]
@@ -205,7 +206,9 @@ class Search:
 
     def in_shard(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
         """Raise each visitor's floor, and add the ``ids`` and ``scores`` that beat the old one."""
-        own_ids, floors, floor_ids = (visitors[key].to_numpy() for key in ("id", "floor", "floor_id"))
+        own_ids, floors, floor_ids = (
+            visitors[key].to_numpy() for key in ("id", "floor", "floor_id")
+        )
         members = members.sort_by("position")
         ids, pivot, distance, length = (
             members[key].to_numpy() for key in ("id", "pivot", "distance", "length")

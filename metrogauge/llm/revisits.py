@@ -107,8 +107,8 @@ def _latest_earlier(captures: DataFrame) -> DataFrame:
     )
 
     def before(order: str, *keys: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max("full_at").over(earlier)
+        in_turn = Window.partitionBy(*keys).orderBy(order)
+        return F.max("full_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
 
     hour = ["canonical_url", "hour"]
     hours = moments.groupBy(*hour).agg(F.max("full_at").alias("full_at"))

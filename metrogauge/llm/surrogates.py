@@ -31,7 +31,7 @@ def _name_swaps(detector: Detector, key: str) -> dict[str, str]:
     genders = {name.lower(): "masculine" for name in detector.masculine}
     genders |= {name.lower(): "feminine" for name in detector.feminine}
     circles = defaultdict(list)
-    for name in sorted(genders, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256")):
+    for name in sorted(genders, key=lambda own: hmac.digest(key.encode(), own.encode(), "sha256")):
         circles[genders[name], unicodedata.name(name[0]).split()[0]].append(name)
     pairs = (zip(circle, circle[1:] + circle[:1]) for circle in circles.values() if len(circle) > 1)
     return dict(chain.from_iterable(pairs))
@@ -96,8 +96,8 @@ def replace_personal_data(
     Args:
         key: The secret that decides the surrogates. Corpora that share it agree on them, except
             where one had to avoid a collision. Values derived from it appear in query plans, so
-            guard the event logs and the checkpoint folder like the corpus. By default it is a digest
-            of the original texts: reruns agree, and it cannot be had without them.
+            guard the event logs and the checkpoint folder like the corpus. By default it is a
+            digest of the original texts: reruns agree, and it cannot be had without them.
     """
     mentions_any = detector.finds_any(F.col(text_column))
     affected = staged(

@@ -21,7 +21,6 @@ from xxhash import xxh3_64_intdigest
 
 from metrogauge.llm.batches import WHITE_SPACE, Words, per_text, runs_of, spacing
 from metrogauge.llm.training import bounded_sample, sigmoid
-from metrogauge.operators.staging import staged
 
 _SEPARATORS = spacing(WHITE_SPACE + string.punctuation.encode()).lower()
 _OTHER_PUNCTUATION = " \N{NO-BREAK SPACE}¡«»¿–—‘’‚“”„…"
@@ -172,7 +171,7 @@ def fit_toxicity(
     terms = per_text(terms_of, F.make_valid_utf8(text_column), "array<long>").alias("terms")
     positives = bounded_sample(toxic, max_toxic, id_column, terms, F.lit(True).alias("toxic"))
     rest = bounded_sample(unlabelled, max_unlabelled, id_column, terms, F.lit(False).alias("toxic"))
-    sample = staged(positives.union(rest))
+    sample = positives.union(rest)
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.array([math.log(prior / (1 - prior))]))
@@ -180,11 +179,9 @@ def fit_toxicity(
     cues = np.sort(_find_cues(sample, sizes, prior, max_cues).toArrow()["term"].to_numpy())
     listed = ", ".join(f"{cue}L" for cue in [-1, *cues])
     hits = sample.selectExpr("toxic", f"filter(terms, term -> term in ({listed})) as terms")
-    rows = hits.orderBy("terms").toArrow()
-    matrices = (
-        CueMatrix.of(rows.filter(pc.field("toxic") == side)["terms"].combine_chunks(), cues)
-        for side in (True, False)
-    )
+    rows = sorted(hits.collect())
+    sides = ([row.terms for row in rows if row.toxic == side] for side in (True, False))
+    matrices = (CueMatrix.of(pa.array(side, pa.list_(pa.int64())), cues) for side in sides)
     return ToxicityModel(cues, _minimise_risk(*matrices, len(cues), prior))
 
 

@@ -33,9 +33,9 @@ def test_no_repeated_run_is_missed(strained_spark, min_lines, min_words):
     pool = ["", " \t", "footer", "footer\r", *(prose(rng, size) for size in (1, 2, 3, 5, 9))]
     texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 25))) for _ in range(120)]
     documents = frame_of(strained_spark, list(enumerate(texts)))
-    rows = sorted(delete_repeated_runs(documents, min_lines=min_lines, min_words=min_words).collect())
+    rows = delete_repeated_runs(documents, min_lines=min_lines, min_words=min_words).collect()
     expected = list(every_run_compared(texts, min_lines, min_words))
-    assert [row.text for row in rows] == expected != texts
+    assert [row.text for row in sorted(rows)] == expected != texts
 
 
 def test_odd_rows(spark):
@@ -58,7 +58,7 @@ def test_odd_rows(spark):
     documents = frame_of(spark, [case[:2] for case in cases]).withColumn("removed_lines", F.lit(0))
     rows = delete_repeated_runs(documents).collect()
     assert bag(rows, "doc_id", "text") == bag(cases, 0, 2)
-    assert [row.removed_lines for row in rows if row.doc_id in (2, 4) and row.text] == [[2, 3, 4, 5]]
+    assert [row.removed_lines for row in rows if row.doc_id == 2] == [[2, 3, 4, 5]]
     assert_passed_through(rows)
     assert delete_repeated_runs(frame_of(spark, [])).isEmpty()
 

@@ -28,9 +28,13 @@ def ids_of(rows):
     return Counter(row.doc_id for row in rows)
 
 
-def test_rejected_documents_go(apply, medium_dir):
-    documents, labels = (pq.read_table(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels"))
-    labelled = documents.join(labels, "doc_id", join_type="inner").to_pylist()
+@pytest.fixture(scope="module")
+def labelled(medium_dir):
+    labels = pq.read_table(f"{medium_dir}/labels.parquet")
+    return pq.read_table(f"{medium_dir}/documents.parquet").join(labels, "doc_id").to_pylist()
+
+
+def test_rejected_documents_go(apply, labelled):
     good = max((row["text"] for row in labelled if row["quality"]), key=len)
     rows = [(1, good, "a"), (1, good, "a"), (None, good, None), (2, "BUY!! NOW### " * 50_000, "a")]
     kept = ids_of(apply(corpus_pipeline.keep_quality, [*rows, (3, None, "a"), (4, "", "a")]))
@@ -46,7 +50,7 @@ def test_repeated_lines_and_emptied_documents_go(apply):
 
 def test_one_document_of_each_group_stays(apply):
     long = "to and fro " * 50_000
-    rows = [(2, long, "a"), (2, long, "a"), (None, long.upper(), None), (4, None, "a"), (3, "", "a")]
+    rows = [(2, long, "a")] * 2 + [(None, long.upper(), None), (4, None, "a"), (3, "", "a")]
     assert ids_of(apply(corpus_pipeline.keep_one_per_group, rows)) == {2: 1, 3: 1}
 
 
@@ -68,10 +72,9 @@ def test_empty_table(apply, stage):
     assert apply(stage, []) == []
 
 
-def test_a_whole_run_packs_no_junk_and_no_copies(spark, medium_dir):
+def test_a_whole_run_packs_no_junk_and_no_copies(spark, medium_dir, labelled):
     packed = ids_of(corpus_pipeline.run(spark, medium_dir).where("piece = 0").collect())
-    documents, labels = (pq.read_table(f"{medium_dir}/{n}.parquet") for n in ("documents", "labels"))
-    kept = [row for row in documents.join(labels, "doc_id").to_pylist() if row["doc_id"] in packed]
-    assert len({row["text"] for row in kept}) == len(kept) > len(documents) / 3
+    kept = [row for row in labelled if row["doc_id"] in packed]
+    assert len({row["text"] for row in kept}) == len(kept) > len(labelled) / 3
     assert not [row for row in kept if row["quality"] == 0]
     assert 1 < max(packed.values()) <= 3
