@@ -20,6 +20,7 @@ class Size(NamedTuple):
     bytes: int
 
 
+_FIXED_WIDTH = "8L"
 _RECORDED: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
 
 
@@ -32,11 +33,13 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
         return " + ".join(["16L", *fields])
     if isinstance(data_type, T.ArrayType):
         element = _bytes_of("element", data_type.elementType)
+        if element == _FIXED_WIDTH:
+            return f"16L + {element} * coalesce(array_size({value}), 0)"
         return f"16L + coalesce(aggregate({value}, 0L, (held, element) -> held + {element}), 0)"
     if isinstance(data_type, T.MapType):
         keys = _bytes_of(f"map_keys({value})", T.ArrayType(data_type.keyType))
         return f"{keys} + {_bytes_of(f'map_values({value})', T.ArrayType(data_type.valueType))}"
-    return "8L"
+    return _FIXED_WIDTH
 
 
 def _measures(frame: DataFrame) -> list[Column]:
