@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise, repeat
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from array import array
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Collection, Iterable, Iterator
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -23,15 +24,16 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _CHUNK_BYTES = 2**22
-_REMEMBERED_BYTES = 2**26
+_REMEMBERED_BYTES = 2**27
 _BYTES_PER_ENTRY = 128
+_FRAGMENTS_AT_ONCE = 1024
 
-# Whether a character that starts with a byte is certainly not white space, in ASCII or Unicode.
-_VISIBLE_START = np.array([byte > SPACE and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
+# The bytes with which white space can start, in ASCII or Unicode.
+_MAYBE_SPACE = bytes(range(SPACE + 1)) + b"\xc2\xe1\xe2\xe3"
 
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether a tokenizer starts afresh at every space that a visible character follows."""
+def _splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer begins by splitting plain text with the byte-level pattern."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -39,51 +41,82 @@ def _splits_before_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+        and all(
+            token["content"].split() == [token["content"]]
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
     )
 
 
+class _WordEdges:
+    """Finds places at which the byte-level pattern certainly splits, whatever surrounds them."""
+
+    def __init__(self, added_tokens: Iterable[str]):
+        self._starts = np.ones(256, bool)
+        self._starts[list(_MAYBE_SPACE)] = False
+        self._ends = np.zeros((256, 256), bool)
+        letters, signs = string.ascii_letters.encode(), string.punctuation.encode()
+        self._ends[np.ix_(list(letters), list(signs))] = True
+        # Added tokens are taken out before the pattern applies, so they must stay as they stand.
+        for spelling in (list(token.encode()) for token in added_tokens):
+            self._starts[spelling[0]] = self._ends[spelling[:-1], spelling[1:]] = False
+
+    def mark(self, data: np.ndarray, is_cut: np.ndarray) -> None:
+        """To the cuts between texts, add the last gap before each word and the sign after it."""
+        gaps = np.flatnonzero((data[:-1] == SPACE) | (data[:-1] == ord("\n")))
+        gaps = gaps[self._starts[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        # A space belongs to the word after it, but a line feed stands alone.
+        is_cut[gaps] = is_cut[gaps[data[gaps] != SPACE] + 1] = True
+        others = np.flatnonzero((data[1:] | 0x20) - np.uint8(ord("a")) >= 26) + 1
+        is_cut[others[self._ends[data[others - 1], data[others]]]] = True
+
+
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, as little-endian 32-bit numbers.
 
-    Byte-level tokenizers merge nothing across the space before a word. For them, a word is sent to
-    the tokenizer once and its ids are reused, which is several times faster and changes no id.
+    Byte-level tokenizers merge nothing across the start or end of a word. For them, texts are cut
+    into fragments at such places, and a fragment's ids are remembered once the tokenizer has given
+    them. That is several times faster and changes no id.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        parsed = json.loads(definition)
+        added_tokens = (token["content"] for token in parsed["added_tokens"])
+        self._edges = _WordEdges(added_tokens) if _splits_into_words(parsed) else None
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
+        if self._edges:
+            self._edges.mark(data, is_cut)
+        return np.flatnonzero(is_cut)
+
     def _ids_of(self, fragments: list[bytes]) -> pa.LargeBinaryArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [fragment for fragment in fragments if fragment not in known]
-        for start, stop in pairwise([*range(0, len(new), 4096), len(new)]):
-            texts = [fragment.decode(errors="replace") for fragment in new[start:stop]]
+        while self._known_bytes > _REMEMBERED_BYTES:
+            # Frequent fragments are met early, so the older ones are those worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _weight(self._known)
+        found = list(map(self._known.get, fragments))
+        unknown = (place for place, ids in enumerate(found) if ids is None)
+        while places := list(islice(unknown, _FRAGMENTS_AT_ONCE)):
+            texts = [fragments[place].decode(errors="replace") for place in places]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids = (array("I", encoding.ids).tobytes() for encoding in encodings)
-            known.update(zip(new[start:stop], ids))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return pa.array(list(map(known.get, fragments)), pa.large_binary())
+            for place, encoding in zip(places, encodings):
+                self._known[fragments[place]] = found[place] = array("I", encoding.ids).tobytes()
+            self._known_bytes += _weight(texts)
+        return pa.array(found, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each whole text, without special tokens around them. Null is empty."""
         raw, text_offsets = joined(texts)
         data = np.frombuffer(raw, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == SPACE)
-            is_cut[spaces] = _VISIBLE_START[data[spaces + 1]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_offsets)
         fragments = slices(data, cuts).dictionary_encode()
         distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = self._ids_of(distinct).take(fragments.indices)
@@ -91,6 +124,11 @@ class Encoder:
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
 
+def _weight(fragments: Collection[bytes | str]) -> int:
+    """About how much memory it takes to remember these fragments with their ids."""
+    return _BYTES_PER_ENTRY * len(fragments) + 3 * sum(map(len, fragments))
+
+
 def _cut(names: pa.Array, ids: pa.Array, end_id: int, max_tokens: int) -> list[pa.Array]:
     raw, offsets = joined(ids, end_id.to_bytes(ID_BYTES, "little"))
     sizes = np.diff(offsets) // ID_BYTES
@@ -129,7 +167,8 @@ def token_pieces(
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = documents.sparkSession.sparkContext.broadcast(Path(path).read_text("utf-8"))
+    # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(Path(path).read_text("utf-8")))
     rows = documents.select(id_column, F.col(text_column).cast("string"))
     results = T.StructType.fromDDL("piece int, start long, length long, ids binary")
     schema = T.StructType([rows.schema[0], *results])
@@ -137,10 +176,9 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(definition.value)
         for names, texts in (batch.columns for batch in batches):
             for chunk in chunks(texts, _CHUNK_BYTES):
-                pieces = _cut(names[chunk], encoder.encode(texts[chunk]), end_id, max_tokens)
+                pieces = _cut(names[chunk], shared.value.encode(texts[chunk]), end_id, max_tokens)
                 yield pa.record_batch(pieces, schema.names)
 
     return rows.mapInArrow(tokenize, schema)

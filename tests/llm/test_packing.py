@@ -35,8 +35,8 @@ def rooms_after_best_fit(lengths, capacity):
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 def test_reusing_words_changes_no_id(name):
     rng = random.Random(0)
-    parts = [*" \n\t\r\x1c\x85\xa0 　\0'’.1é漢😀", "  ", " ", "'s", "it", "<|endoftext|>"]
-    texts = ["".join(rng.choices(parts, k=size % 30)) for size in range(3000)]
+    parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\0'’.|1é漢😀", "\n\n", " ", "'s", "it", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=size % 30)) for size in range(20_000)]
     tokenizer, encoder = Tokenizer.from_str(definition_of(name)), Encoder(definition_of(name))
     for _ in range(2):
         for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):

@@ -10,7 +10,6 @@ import pytest
 import corpus_pipeline
 from metrogauge.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
 from tests.llm.corpus import frame_of
-from tests.llm.test_simhash import fingerprint_of
 
 
 @pytest.fixture(scope="module")
