@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, even if ``use`` needs it for every element."""
+    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
 def evaluated_once(value: ColumnOrName) -> Column:
     """Select a costly expression so that later filters and projections do not repeat it.
 

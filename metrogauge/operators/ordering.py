@@ -88,7 +88,7 @@ def with_ranks(frame: DataFrame, value: Column, name: str, ties: str = "first")
     Equal values share their ``"first"`` position or the ``"mean"`` of their positions.
     """
     shared = {"first": F.min, "mean": F.avg}[ties]
-    keyed = frame.withColumn("_ranked", value)
+    keyed = checkpoint(frame.withColumn("_ranked", value))
     positions = with_position(keyed.select("_ranked").where("_ranked is not null"), ["_ranked"])
     ranks = positions.groupBy("_ranked").agg(shared("position").alias(name))
     return skew_safe_join(keyed, ranks, "_ranked", "left").drop("_ranked")

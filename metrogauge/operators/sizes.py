@@ -42,9 +42,13 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     return _FIXED_WIDTH
 
 
+def row_bytes(frame: DataFrame) -> str:
+    """SQL for the bytes that a row of the frame takes."""
+    return " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
+
+
 def _measures(frame: DataFrame) -> list[Column]:
-    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in frame.schema)
-    return [F.expr("count(1) as `rows`"), F.expr(f"coalesce(sum({row_bytes}), 0) as bytes")]
+    return [F.expr("count(1) as `rows`"), F.expr(f"coalesce(sum({row_bytes(frame)}), 0) as bytes")]
 
 
 def measure_while(store: Callable[[DataFrame], DataFrame], frame: DataFrame) -> DataFrame:

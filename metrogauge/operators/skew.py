@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions import quoted
-from metrogauge.operators.sizes import recorded_size, size_of
+from metrogauge.operators.sizes import recorded_size, row_bytes, size_of
 
 MIN_HOT_ROWS_SETTING = "spark.metrogauge.minHotRows"
 _DEFAULT_MIN_HOT_ROWS = 100_000
@@ -48,10 +50,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _sizing(spark: SparkSession) -> tuple[int, int]:
-    """The most pieces worth cutting all work into, and the least work worth a piece."""
+def _sizing(spark: SparkSession, row_cost: int) -> tuple[int, int]:
+    """The most pieces worth cutting all work into, and the fewest rows worth a piece."""
     least = spark.conf.get(MIN_HOT_ROWS_SETTING, str(_DEFAULT_MIN_HOT_ROWS))
-    return 2 * shuffle_partitions(spark), int(least)
+    return 2 * shuffle_partitions(spark), max(int(least) // row_cost, 1)
 
 
 class HotKeys:
@@ -59,7 +61,7 @@ class HotKeys:
 
     def __init__(self, spark: SparkSession, bucket: Column, pieces: pa.Table):
         hot = pieces.rename_columns(["_bucket", "_pieces"]).filter(pc.field("_pieces") > 1)
-        self.found = hot.num_rows > 0
+        self.found, self.any_rows = hot.num_rows > 0, pieces.num_rows > 0
         self._bucket = bucket
         self._hot = spark.createDataFrame(hot) if self.found else None
 
@@ -70,8 +72,7 @@ class HotKeys:
         Rows are counted in a fixed number of hash buckets, however many keys there are. No hot key
         can escape that, and cutting up the few others in its bucket changes no result.
         """
-        most_pieces, least_work = _sizing(frame.sparkSession)
-        least_rows = least_work // row_cost
+        most_pieces, least_rows = _sizing(frame.sparkSession, row_cost)
         if (size := recorded_size(frame)) and size.rows <= least_rows:
             return cls(frame.sparkSession, F.lit(0), pa.table({"bucket": [0], "pieces": [1]}))
         bucket = F.pmod(_hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
@@ -81,43 +82,6 @@ class HotKeys:
         pieces = {"bucket": counts["bucket"], "pieces": (rows + piece_rows - 1) // piece_rows}
         return cls(frame.sparkSession, bucket, pa.table(pieces))
 
-    @classmethod
-    def by_pairs(
-        cls, left: DataFrame, right: DataFrame, keys: Sequence[str]
-    ) -> tuple[HotKeys, HotKeys]:
-        """Find the keys that join into many pairs, and how to cut their left and right rows.
-
-        A key's pairs are cut into tiles that are as square as possible, which copies fewest rows.
-        """
-        most_pieces, least_pairs = _sizing(left.sparkSession)
-        bucket = _hash_of(left, keys)
-        sides = [
-            side.select(bucket.alias("bucket"), F.lit(is_left).alias("is_left"))
-            for side, is_left in ((left, True), (right, False))
-        ]
-        counts = (
-            sides[0]
-            .union(sides[1])
-            .groupBy("bucket")
-            .agg(
-                F.expr("greatest(count_if(is_left), 1D) as lefts"),
-                F.expr("greatest(count_if(not is_left), 1D) as rights"),
-            )
-            .withColumn("pairs", F.expr("lefts * rights"))
-        )
-        tile = F.greatest(counts.select(F.sum("pairs")).scalar() / most_pieces, F.lit(least_pairs))
-        cuts = (
-            counts.withColumn("tiles", F.ceil(F.col("pairs") / tile))
-            .where("tiles > 1")
-            .withColumn("across", F.expr("least(ceil(sqrt(tiles * lefts / rights)), tiles)"))
-            .selectExpr("bucket", "across", "ceil(tiles / across) as down")
-            .toArrow()
-        )
-        return (
-            cls(left.sparkSession, bucket, cuts.select(["bucket", "across"])),
-            cls(left.sparkSession, bucket, cuts.select(["bucket", "down"])),
-        )
-
     def with_pieces(self, frame: DataFrame) -> DataFrame:
         """Add ``_pieces`` to a frame that has the key columns: 1 unless the row's key is hot."""
         if not self.found:
@@ -126,10 +90,13 @@ class HotKeys:
         marked = bucketed.join(F.broadcast(self._hot), "_bucket", "left")
         return marked.withColumn("_pieces", F.expr("coalesce(_pieces, 1)")).drop("_bucket")
 
-    def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
-        """Send each row to one piece of its key: by its content, so that a retry does the same."""
+    def scatter(self, frame: DataFrame, salt: str, by: Sequence[str] = ()) -> DataFrame:
+        """Send each row to one piece of its key: by its content, so that a retry does the same.
+
+        Rows that agree in the columns ``by``, if any are named, go to the same piece.
+        """
         hashable = (name for name, kind in frame.dtypes if not re.search("map<|variant", kind))
-        piece = F.pmod(F.xxhash64(*map(quoted, hashable)), "_pieces")
+        piece = F.pmod(F.xxhash64(*map(quoted, by or hashable)), "_pieces")
         return self.with_pieces(frame).withColumn(salt, piece).drop("_pieces")
 
     def replicate(self, frame: DataFrame, salt: str) -> DataFrame:
@@ -138,18 +105,58 @@ class HotKeys:
         return self.with_pieces(frame).withColumn(salt, pieces).drop("_pieces")
 
 
+class _Tiling(NamedTuple):
+    """How to cut the left and right rows of the keys that join into many pairs."""
+
+    left: HotKeys
+    right: HotKeys
+    can_broadcast: bool
+
+
+def _tiling(left: DataFrame, right: DataFrame, keys: Sequence[str], row_cost: int) -> _Tiling:
+    """Count pairs and measure ``right`` in one pass. Square tiles copy the fewest rows."""
+    spark, bucket, totals = left.sparkSession, _hash_of(left, keys), Observation()
+    most_pieces, least_pairs = _sizing(spark, row_cost)
+    heaviest = (
+        left.select(bucket.alias("bucket"), F.expr("bigint(null) as bytes"))
+        .union(right.select(bucket, F.expr(row_bytes(right))))
+        .groupBy("bucket")
+        .agg(
+            F.expr("greatest(count_if(bytes is null), 1D) as lefts"),
+            F.expr("greatest(count(bytes), 1D) as rights"),
+            F.expr("sum(bytes) as bytes"),
+        )
+        .withColumn("pairs", F.expr("lefts * rights"))
+        .observe(totals, *(F.expr(f"coalesce(sum({x}), 0) as {x}") for x in ("pairs", "bytes")))
+        .where(f"pairs > {least_pairs}")
+        .orderBy(F.desc("pairs"))
+        .limit(most_pieces)
+        .toArrow()
+    )
+    lefts, rights = heaviest["lefts"].to_numpy(), heaviest["rights"].to_numpy()
+    tiles = np.ceil(lefts * rights / max(totals.get["pairs"] / most_pieces, least_pairs))
+    across = np.minimum(np.ceil(np.sqrt(tiles * lefts / rights)), tiles)
+    cuts = (
+        HotKeys(spark, bucket, pa.table({"bucket": heaviest["bucket"], "cuts": cuts.astype(int)}))
+        for cuts in (across, np.ceil(tiles / across))
+    )
+    return _Tiling(*cuts, all(tiles <= 1) and totals.get["bytes"] <= _broadcast_limit(spark))
+
+
 def skew_safe_join(
     left: DataFrame,
     right: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     many_to_many: bool = False,
+    row_cost: int = 1,
 ) -> DataFrame:
     """An equi-join in which no key has to pass through a single task.
 
     ``right`` is measured and broadcast if it fits. Otherwise the hot keys of ``left`` are salted.
     Say ``many_to_many`` (inner joins only) if ``right`` can have many rows per key too; keys are
-    then judged by their pairs and salted on both sides, however small ``right`` is.
+    then judged by their pairs and salted on both sides, however small ``right`` is. If a joined row
+    is much work for what follows, ``row_cost`` says for how many ordinary rows it counts.
 
     Both sides may be read more than once, so store one that is costly to compute; passed as it was
     stored, it need not be measured again. Rows are told apart by their content: give them an id if
@@ -158,11 +165,12 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
     keys = [on] if isinstance(on, str) else list(on)
-    tiling = HotKeys.by_pairs(left, right, keys) if many_to_many else ()
-    if not any(side.found for side in tiling) and fits_in_broadcast(right):
+    tiling = _tiling(left, right, keys, row_cost) if many_to_many else None
+    if tiling.can_broadcast if tiling else fits_in_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 
-    hot_left, hot_right = tiling or (HotKeys.by_rows(left, keys), None)
+    hot_left = tiling.left if tiling else HotKeys.by_rows(left, keys, row_cost)
+    hot_right = tiling and tiling.right
     salts = []
     if hot_left.found:
         salts.append("_left_salt")
