@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from metrogauge.functions import ColumnOrName, as_column
+from metrogauge.functions import ColumnOrName, as_column, let
 
 # A field and its closing comma. Possessive repeats keep very long lines off the regex stack.
 _CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
@@ -18,27 +18,23 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
 }
 
+# Spark's JSON parsers stop after the first value and accept any remainder. A text is therefore
+# parsed as the first of exactly two items, the second being a marker that no text can foresee.
+_MARKER = f"end{secrets.token_hex(16)}"
 
-def _enveloped(body: ColumnOrName) -> Column:
-    """The text inside an object whose ``end`` is reached only if nothing trails the first value.
-
-    Spark's JSON parsers would otherwise stop after that value and accept any remainder.
-    """
-    return F.concat(F.lit('{"body":'), body, F.lit(',"end":true}'))
 
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Have a session read objects that repeat a key, as JSON allows. The last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def json_object(body: ColumnOrName) -> Column:
     """The text as a variant if all of it is one JSON object, otherwise null."""
-    opened = _let(
-        F.try_parse_json(_enveloped(body)),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$.end", "boolean"),
-            F.try_variant_get(parsed, "$.body", "variant"),
+    opened = let(
+        F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_MARKER}"]'))),
+        lambda items: F.when(
+            F.try_variant_get(items, "$[1]", "string") == _MARKER,
+            F.try_variant_get(items, "$[0]", "variant"),
         ),
     )
     return F.when(as_column(body).rlike(r"\A\s*\{"), opened)
@@ -50,13 +46,16 @@ def json_struct(body: ColumnOrName, struct_type: str) -> Column:
     ``from_json`` is several times faster than a variant but cannot tell broken text from an
     unexpected shape, so only the texts that it rejects are parsed the slow way.
     """
-    schema = f"body {struct_type}, end boolean, misfit string"
-    return _let(
-        F.from_json(_enveloped(body), schema, _STRICT_JSON),
-        lambda parsed: F.when(parsed["end"] & parsed["misfit"].isNull(), parsed["body"]).otherwise(
-            F.try_variant_get(json_object(body), "$", struct_type)
-        ),
-    )
+
+    def opened(parsed: Column) -> Column:
+        items = parsed[_MARKER]
+        whole = (F.map_keys(items) == F.lit(["body", _MARKER])) & parsed["misfit"].isNull()
+        slowly = F.try_variant_get(json_object(body), "$", struct_type)
+        return F.when(whole, items["body"]).otherwise(slowly)
+
+    enveloped = F.concat(F.lit(f'{{"{_MARKER}":{{"body":'), body, F.lit(f',"{_MARKER}":null}}}}'))
+    schema = f"{_MARKER} map<string, {struct_type}>, misfit string"
+    return let(F.from_json(enveloped, schema, _STRICT_JSON), opened)
 
 
 def has_unclosed_quote(line: ColumnOrName) -> Column:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from metrogauge import filesystem
 from metrogauge.functions import ColumnOrName, as_column, evaluated_once
-from metrogauge.functions.documents import json_object
+from metrogauge.functions.documents import allow_repeated_keys, json_object
 from metrogauge.sources.tables import find_table, read_table
 
 STORED = "stored"
 INCOMING = "incoming"
 EXTENSION = ".qwi"
 NATIONAL_PREFIX = "USA"
+NATIONAL_NAME = "USA_DATA"
 
 # What every standard manifest asks for besides its places and quarters: employment in private
 # firms of all industries and sizes, by firm age and education, totals included.
@@ -62,6 +63,7 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     ``content`` is the document with sorted keys and no spacing. The lists are sorted sets, empty
     where absent and null for an unreadable manifest. The common typo ``EO`` is read as ``E0``.
     """
+    allow_repeated_keys(manifests.sparkSession)
     readable = F.isnotnull("document")
     parsed = {"readable": readable, "content": F.to_json("document")}
     for name, path in _LISTS.items():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions import evaluated_once
-from metrogauge.functions.documents import json_struct
+from metrogauge.functions.documents import allow_repeated_keys, json_struct
 from metrogauge.functions.numbers import to_number, to_year
 from metrogauge.functions.periods import month_start, period_label
 from metrogauge.operators.staging import spread
@@ -34,6 +34,7 @@ _REGIONAL_DOCUMENT = """struct<BEAAPI: struct<Results: struct<
 
 
 def _with_document(responses: DataFrame, struct_type: str) -> DataFrame:
+    allow_repeated_keys(responses.sparkSession)
     document = evaluated_once(json_struct("body", struct_type))
     return responses.withColumn("document", document).drop("body")
 
