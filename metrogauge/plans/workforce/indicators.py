@@ -32,7 +32,7 @@ from metrogauge.plans.areas.population import metro_sizes
 from metrogauge.plans.workforce.cells import employment_by_age, with_young_share
 from metrogauge.plans.workforce.national import intensity_trend, share_trend
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import read_table, read_trend
+from metrogauge.sources.tables import quarantine_lines, read_table, read_trend
 
 INDEX_KEY = ("cbsa_code", "vintage", "metro_size")
 
@@ -146,6 +146,7 @@ class Index:
         """Score ``areas``, write the report and return the scores."""
         scored = self.score_with_inputs(areas, input_dir, trend_file)
         self.write(output, scored)
+        quarantine_lines(output, self.report, input_dir, "workforce_panel", "national_panel")
         return scored
 
 

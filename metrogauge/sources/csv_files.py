@@ -3,78 +3,78 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from metrogauge.operators.reshape import union_by_name
+from metrogauge.operators.skew import skew_safe_join
+from metrogauge.operators.staging import checkpoint
 from metrogauge.sources.outputs import CSV_DIALECT
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# More different first lines than this mean that the files have no headers.
+_MAX_HEADERS = 1000
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, wanted: Column | None
-) -> dict[bytes, list[str]]:
-    """Group files by their first line, at the cost of one pass over the unparsed text."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata.*")
-    if wanted is not None:
-        lines = lines.where(wanted)
-    headers = (
-        lines.where("file_block_start = 0 and trim(value) != ''")
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_path`` with its ``header``, at the cost of one pass over the unparsed text."""
+    return checkpoint(
+        spark.read.text(path, recursiveFileLookup=True)
+        .select("value", "_metadata.*")
+        .where("file_block_start = 0 and trim(value) != ''")
         .withColumn("line", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("value", "line").cast("binary").alias("header"))
-        # The reader takes decoded paths and treats them as patterns.
-        .withColumn("file_path", F.expr("url_decode(replace(file_path, '+', '%2B'))"))
-        .withColumn("file_path", F.regexp_replace("file_path", r"[\\*?\[\]{}]", r"\\$0"))
     )
-    files = defaultdict(list)
-    for file_path, header in sorted(headers.collect()):
-        files[bytes(header).removeprefix(_BYTE_ORDER_MARK)].append(file_path)
-    return files
 
 
-def _text_schema(header: str) -> T.StructType:
-    """One text column per heading. Blank and repeated headings are named after their place."""
-    schema, seen = T.StructType(), {""}
-    for place, heading in enumerate(next(csv.reader([header]))):
-        schema.add(f"_c{place}" if heading.lower() in seen else heading, T.StringType())
+def _headings(header: bytes, encoding: str) -> list[str]:
+    """A header's column names. Blank and repeated headings are named after their place."""
+    line = header.removeprefix(_BYTE_ORDER_MARK).decode(encoding, "replace")
+    names, seen = [], {""}
+    for place, heading in enumerate(next(csv.reader([line]))):
+        names.append(f"_c{place}" if heading.lower() in seen else heading)
         seen.add(heading.lower())
-    return schema
+    return names
 
 
-def read_csv(
-    spark: SparkSession, path: str, encoding: str = UTF_8, wanted: Column | None = None
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """Read a file, or all files under a folder, as one table of text columns.
 
-    A single Spark scan binds columns by position, so files are grouped by header, each layout is
-    scanned once, and the layouts are stacked by name. The extra column ``_source`` holds each
-    row's ``file_name``, the file's ``modified_at`` and a sortable ``reading_order``.
-
-    Args:
-        wanted: A condition on ``file_name``; other files are not opened.
+    Spark binds columns by position, so the files are read in one scan and each line's fields are
+    then named by its own file's header. Only the distinct headers are collected. The extra column
+    ``_source`` holds each row's ``file_name``, the file's ``modified_at`` and a sortable
+    ``reading_order``.
     """
-    layouts = _files_by_header(spark, path, wanted)
-    if not layouts:
-        raise ValueError(f"no CSV file with a header at {path}")
-    source = F.expr(
-        """struct(
-            _metadata.file_name,
-            _metadata.file_modification_time as modified_at,
-            struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())
-                as reading_order
-        )"""
-    )
-    return union_by_name(
-        spark.read.options(**CSV_DIALECT)
-        .csv(files, _text_schema(header.decode(encoding, "replace")), encoding=encoding)
-        .withColumn("_source", source)
-        for header, files in layouts.items()
-    )
+    files = _first_lines(spark, path)
+    distinct = files.groupBy("header").agg(F.min("file_path").alias("first")).orderBy("first")
+    headers = [bytes(row.header) for row in distinct.take(_MAX_HEADERS + 1)]
+    if not 0 < len(headers) <= _MAX_HEADERS:
+        raise ValueError(f"no CSV file with a header at {path}, or over {_MAX_HEADERS} kinds")
+    layouts = [_headings(header, encoding) for header in headers]
+
+    source = """struct(
+        _metadata.file_name,
+        _metadata.file_modification_time as modified_at,
+        struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())
+            as reading_order
+    ) as _source"""
+    fields = ", ".join(f"field_{place} string" for place in range(max(map(len, layouts))))
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, recursiveFileLookup=True)
+    lines = reader.csv(path, fields).selectExpr("*", "_metadata.file_path", source)
+    if len(layouts) == 1:
+        lines = lines.withColumn("layout", F.lit(1))
+    else:
+        layout = F.array_position(F.lit(headers), F.col("header")).alias("layout")
+        lines = skew_safe_join(lines, files.select("file_path", layout), "file_path")
+
+    spellings, places = {}, {}
+    for number, names in enumerate(layouts, 1):
+        for place, name in enumerate(names):
+            column = spellings.setdefault(name.lower(), name)
+            places.setdefault(column, []).append(f"when {number} then field_{place}")
+    named = (F.expr(f"case layout {' '.join(own)} end").alias(name) for name, own in places.items())
+    return lines.select(*named, "_source")

@@ -13,8 +13,9 @@ from metrogauge import filesystem
 from metrogauge.functions import quoted
 from metrogauge.functions.codes import ALL_INDUSTRIES
 from metrogauge.operators.ordering import with_position
-from metrogauge.operators.reshape import with_defaults
+from metrogauge.operators.reshape import union_by_name, with_defaults
 from metrogauge.sources.csv_files import LATIN_1, UTF_8, read_csv
+from metrogauge.sources.outputs import OutputFolder
 
 TREND_YEARS = range(2016, 2024)
 EDITIONS = (2019, 2020, 2021)
@@ -48,14 +49,18 @@ class Table:
         headings: Published headings that are accepted in place of column names.
         required: Columns without which a CSV file is refused; other absent columns are null.
             A table that names none cannot come as CSV.
+        checks: What a CSV line's typed values must meet, by the problem that it has otherwise.
     """
 
     schema: str
     headings: Mapping[str, str] = field(default_factory=dict)
     required: Sequence[str] = ()
     encoding: str = UTF_8
+    checks: Mapping[str, str] = field(default_factory=dict)
 
 
+_DATED = {"bad_year": "year between 1000 and 9999", "bad_quarter": "quarter between 1 and 4"}
+
 TABLES = {
     "workforce_panel": Table(
         "row_id bigint, file_name string, released_at timestamp, geography string,"
@@ -63,18 +68,21 @@ TABLES = {
         " education_label string, emp bigint",
         EXTRACT_HEADINGS,
         required=("geography", "year", "quarter", "firmage_label", "emp"),
+        checks={"bad_geography": "geography rlike '^[0-9A-Z]+$'", **_DATED},
     ),
     "national_panel": Table(
         "row_id bigint, geography string, geography_label string, year int, quarter int,"
         " firmage_label string, education_label string, emp bigint",
         EXTRACT_HEADINGS,
         required=("year", "quarter", "firmage_label", "emp"),
+        checks=_DATED,
     ),
     "area_trends": Table(
         "geography_label string, " + ", ".join(f"pct_{year} double" for year in TREND_YEARS),
         {"geography_label.value": "geography_label"}
         | {str(year): f"pct_{year}" for year in TREND_YEARS},
         required=("geography_label",),
+        checks={"no_label": "geography_label is not null"},
     ),
     "area_population": Table(
         "cbsa string, stcou string, name string, lsad string, popestimate2022 bigint",
@@ -134,12 +142,9 @@ def read_table(
     return rows.select(*columns) if columns else rows
 
 
-def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
-    """Give the result of ``read_csv`` a table's names and types; bad numbers become null.
-
-    What the files do not say themselves is taken from them: ``file_name``, ``released_at`` (when
-    the file was last changed) and ``row_id`` (the reading order).
-    """
+def _checked(text: DataFrame, table: Table, numbered: bool) -> DataFrame:
+    """The typed columns, the ``_source``, the ``_line`` as JSON and its first ``_problem``."""
+    text = text.withColumn("_line", F.to_json(F.struct(*map(quoted, text.drop("_source").columns))))
     for heading, name in table.headings.items():
         if heading in text.columns and heading.lower() != name:
             text = with_defaults(text, {name: F.col(quoted(heading))})
@@ -148,8 +153,7 @@ def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataF
         raise ValueError(f"the CSV input has no column for {', '.join(missing)}")
 
     schema = T.StructType.fromDDL(table.schema)
-    fields = [schema[name] for name in columns or schema.names]
-    if "row_id" not in present and any(wanted.name == "row_id" for wanted in fields):
+    if numbered and "row_id" not in present:
         text = with_position(text, ["_source.reading_order"], "row_id")
         present.add("row_id")
 
@@ -165,14 +169,41 @@ def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataF
         "released_at": F.col("_source.modified_at"),
         "industry": F.lit(ALL_INDUSTRIES),
     }
-    rows = text.select(*map(typed, fields), "_source")
+    rows = text.select(*map(typed, schema), "_source", "_line")
     wanted_defaults = {name: value for name, value in defaults.items() if name in rows.columns}
-    return with_defaults(rows, wanted_defaults).drop("_source")
+    problems = (f"if({rule}, null, '{problem}')" for problem, rule in table.checks.items())
+    problem = F.coalesce(*map(F.expr, problems), F.lit(None))
+    return with_defaults(rows, wanted_defaults).withColumn("_problem", problem)
+
+
+def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
+    """Give the result of ``read_csv`` a table's names and types; bad numbers become null.
+
+    Lines that fail the table's checks are left out; :func:`quarantine_lines` lists them. What the
+    files do not say themselves is taken from them: ``file_name``, ``released_at`` (when the file
+    was last changed) and ``row_id`` (the reading order).
+    """
+    columns = columns or T.StructType.fromDDL(table.schema).names
+    return _checked(text, table, "row_id" in columns).where("_problem is null").select(*columns)
+
+
+def quarantine_lines(output: OutputFolder, report: str, input_dir: str, *names: str) -> None:
+    """If any of these tables come as CSV, list their rejected lines among a report's problems."""
+    rejected = []
+    for name in names:
+        path, table = find_table(output.spark, input_dir, name), TABLES[name]
+        if path and path.endswith(".csv"):
+            lines = _checked(read_csv(output.spark, path, table.encoding), table, numbered=False)
+            listing = ["_source.file_name", "_problem as problem", "_line as line"]
+            rejected.append(lines.where("_problem is not null").selectExpr(*listing))
+    if rejected:
+        output.report_problems(report, union_by_name(rejected))
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
     """A trend file: headed CSV with a ``year`` and its growth, as a fraction, in ``trend``."""
-    layout = Table("year int, trend double", required=("year", "trend"))
+    dated = {"bad_year": _DATED["bad_year"]}
+    layout = Table("year int, trend double", required=("year", "trend"), checks=dated)
     return conform(read_csv(spark, path), layout)
 
 
