@@ -5,6 +5,8 @@ A rejected line stays in the result, with a ``reason`` and its text in ``line``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from metrogauge import filesystem
 from metrogauge.functions import each_evaluated_once
 from metrogauge.functions.codes import ALL_INDUSTRIES, is_extract_file
 from metrogauge.functions.numbers import cast_if, to_year
+from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.staging import checkpoint
 from metrogauge.sources.csv_files import LATIN_1
 from metrogauge.sources.csv_lines import LineReader
@@ -74,26 +77,29 @@ def read_extract_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def stream_extract_files(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
     """Extracts as they land in ``landed_files``, or else in a real subfolder.
 
-    Real files are identified by their paths, and those of no bytes are not seen. Pass each batch
-    through :func:`each_file_once`.
+    Pass each batch through :func:`each_file_once`.
     """
     if find_table(spark, input_dir, "landed_files"):
         landed = stream_table(spark, input_dir, "landed_files", files_per_batch)
         return landed.where(F.col("folder") == EXTRACTS)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     folder = filesystem.join(input_dir, EXTRACTS)
-    return stream_files(spark, folder, "binaryFile", schema, files_per_batch).selectExpr(
-        "path",
-        "xxhash64(path) as file_id",
-        "split_part(path, '/', -1) as file_name",
-        "modificationTime as landed_at",
-        "content",
-    )
+    return stream_files(spark, folder, "binaryFile", schema, files_per_batch)
 
 
-def each_file_once(batch: DataFrame) -> DataFrame:
-    """Spark repeats the real files of a batch if one's name holds a wildcard, such as ``[``."""
-    return checkpoint(batch.dropDuplicates(["path"])) if "path" in batch.columns else batch
+def each_file_once(batch: DataFrame, listed: Callable[[], DataFrame]) -> DataFrame:
+    """A batch as rows of ``landed_files``. Real files are identified by their paths.
+
+    Spark repeats the real files of a batch if one's name holds a wildcard, such as ``[``, and gives
+    no row for a file of no bytes. The paths ``listed`` for the batch set both right.
+    """
+    if "path" not in batch.columns:
+        return batch
+    read = batch.selectExpr("path", "modificationTime as landed_at", "content")
+    unread = listed().selectExpr("path", "timestamp(null)", "binary('')")
+    files = last_per_key(read.union(unread), ["path"], ["landed_at"], ["content"])
+    names = {"file_id": F.xxhash64("path"), "file_name": F.expr("split_part(path, '/', -1)")}
+    return checkpoint(files.withColumns(names))
 
 
 def extract_lines_of(files: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from metrogauge.functions.codes import is_extract_file
 from metrogauge.sources.deliveries import each_file_once, extract_lines_of, stream_extract_files
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
-from metrogauge.streaming.runner import FILES_PER_BATCH, catch_up
+from metrogauge.streaming.runner import FILES_PER_BATCH, catch_up, listed_files
 
 
 @job
@@ -24,7 +24,8 @@ def stream_extract_ingest(
     """Load each landed extract exactly once, and return the ledger of what became of every file.
 
     Accepted and quarantined lines are appended to ``ingested_rows``, a subfolder per batch. The
-    ledger is written last and from the stored lines, so it never claims more than is there.
+    ledger is written last and from the stored lines, so it never claims more than is there. A
+    ``total_emp`` beyond 64 bits is flagged by null: one absurd file must not block the stream.
     """
     output = OutputFolder(spark, output_dir)
     ledger = VersionedTable(
@@ -36,7 +37,7 @@ def stream_extract_ingest(
     )
 
     def store(batch: DataFrame, number: int) -> None:
-        files = each_file_once(batch)
+        files = each_file_once(batch, lambda: listed_files(output, ledger.name, number))
         accepted, rejected = output.write_screened(
             f"ingested_rows/batch={number}", extract_lines_of(files), F.isnotnull("reason")
         )
@@ -46,7 +47,6 @@ def stream_extract_ingest(
             .agg(
                 F.expr("count_if(reason is null) as accepted_lines"),
                 F.expr("count(reason) as rejected_lines"),
-                # A total too large to hold is null: one absurd file must not block the stream.
                 F.expr("try_sum(if(reason is null, coalesce(emp, 0), 0)) as total_emp"),
             )
         )

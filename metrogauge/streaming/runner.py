@@ -59,6 +59,13 @@ def catch_up(
         query.stop()
 
 
+def listed_files(output: OutputFolder, name: str, number: int) -> DataFrame:
+    """The ``path`` of every file that the progress of a stream of one folder lists for a batch."""
+    log = f"{output.path_of(f'{name}_progress')}/sources/0/{{{number},{number}.compact}}"
+    entries = output.spark.read.json(log, "path string, batchId long").where(f"batchId = {number}")
+    return entries.selectExpr("url_decode(replace(replace(path, ':///', ':/'), '+', '%2B')) path")
+
+
 def keep_current(
     stream: DataFrame,
     table: VersionedTable,

@@ -90,8 +90,7 @@ def test_extracts_stream_from_a_real_folder(spark, real_folders, awkward_dir):
         rows_of(stream_extract_ingest(spark, folder).drop("file_id"))
         for folder in (real_folders, awkward_dir)
     )
-    # Spark's file sources yield no row for a file of no bytes.
-    assert from_files == [entry for entry in from_table if entry[0] != "QWI_empty.csv"]
+    assert from_files == from_table and ("QWI_empty.csv", "loaded", 0, 0, 0) in from_files
 
 
 def test_tables_may_be_json_lines(spark, awkward_dir, tmp_path):
