@@ -50,12 +50,15 @@ class Comparison:
         """The most edits per character that still round to ``threshold``."""
         return Fraction(2 * (self.weight - threshold) + 1, 2 * self.weight)
 
-    def score(self, shorter: Column, longer: Column, threshold: int) -> Column:
+    def score(
+        self, shorter: Column, longer: Column, threshold: int | Column, least_edits: int | Column
+    ) -> Column:
         """The score of two non-empty texts, or null as soon as it cannot reach ``threshold``."""
         short_length, long_length = F.length(shorter), F.length(longer)
         length = short_length if self.partial else long_length
-        rate = self.edit_rate(threshold)
-        allowed = whole_quotient(length * rate.numerator, F.lit(rate.denominator))
+        slack = 2 * (self.weight - threshold) + 1
+        allowed = whole_quotient(length * slack, F.lit(2 * self.weight))
+        in_reach = (allowed >= least_edits) & (slack > 0)
 
         shorter, longer = self.form(shorter), self.form(longer)
         distances = F.transform(
@@ -64,7 +67,7 @@ class Comparison:
         )
         edits = F.array_min(F.array_remove(distances, _TOO_FAR))
         rounded = whole_quotient((length - edits) * (2 * self.weight) + length, length * 2)
-        return F.when(long_length >= short_length * self.min_length_ratio, rounded)
+        return F.when(in_reach & (long_length >= short_length * self.min_length_ratio), rounded)
 
 
 Scorer = tuple[Comparison, ...]
@@ -96,16 +99,19 @@ def by_length(first: Column, second: Column) -> tuple[Column, Column]:
     return F.when(in_order, first).otherwise(second), F.when(in_order, second).otherwise(first)
 
 
-def best_score(shorter: Column, longer: Column, scorer: Scorer, threshold: int = 1) -> Column:
-    """The highest score of two non-empty texts in any comparison; 0 if below ``threshold``."""
-    reaching = [comparison for comparison in scorer if comparison.weight >= threshold]
-    return F.greatest(F.lit(0), *(each.score(shorter, longer, threshold) for each in reaching))
+def best_score(
+    shorter: Column,
+    longer: Column,
+    scorer: Scorer,
+    threshold: int | Column = 1,
+    least_edits: int | Column = 0,
+) -> Column:
+    """The highest score of two non-empty texts in any comparison; 0 if below ``threshold``.
 
-
-def similarity(first: Column, second: Column, scorer: Scorer | str = "weighted") -> Column:
-    """Score two texts prepared with ``comparable_words``. Null and empty texts score 0."""
-    score = best_score(*by_length(first, second), as_scorer(scorer))
-    return F.when((first != "") & (second != ""), score).otherwise(0)
+    ``least_edits``, if known, spares the comparisons that it already rules out.
+    """
+    scores = (each.score(shorter, longer, threshold, least_edits) for each in scorer)
+    return F.greatest(F.lit(0), *scores)
 
 
 def jaccard(first: Column, second: Column) -> Column:

@@ -4,31 +4,45 @@ If two texts are at most ``d`` edits apart and one is cut into ``d + 1`` pieces,
 unchanged in the other (the partition filter of Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
 An equi-join of pieces with runs therefore finds every pair that can reach a threshold, and only
 those pairs are scored.
+
+At low thresholds the pieces are a character or two and filter nothing. Names without a good match
+are then scanned against packs of candidates instead, each pair at most once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions import evaluated_once
+from metrogauge.functions import evaluated_once, let
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.runs import round_down_to_run_length, run_lengths
 from metrogauge.functions.similarity import Scorer, as_scorer, best_score, by_length
 from metrogauge.operators.reshape import union_by_name
+from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, spread
+from metrogauge.operators.staging import checkpoint, side_by_side, spread
 
-# The filter loosens as the threshold falls, so a low threshold is approached through stricter
-# floors: a name that has a match at a floor has its best, and leaves the search. Each floor is
-# listed with roughly how many scorings it costs per possible pair of place names.
-_FLOORS = {90: 0.001, 80: 0.01, 72: 0.07, 64: 0.3, 56: 0.7, 48: 1.2, 1: 2.5}
+# A low threshold is approached through these floors, the last being the lowest at which the filter
+# pays. A name that has a match at a floor has its best, and leaves the search.
+_FLOORS = (88, 72)
 
 # Floors are skipped while the work stays below about what starting another search would cost.
 _SCORINGS_PER_CORE = 16_000
 
+_PACK_SIZE = 256
+# Scoring a pair is as much work as joining this many rows.
+_SCORING_COST = 50
+
+
+def _with_letters(texts: DataFrame) -> DataFrame:
+    """Add a bit for each character that occurs; the shift wraps around at 64."""
+    letters = "aggregate(split(text, ''), 0L, (bits, each) -> bits | shiftleft(1L, ascii(each)))"
+    return texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
+
 
 def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
     """Each text once per comparison that can reach the threshold, with that one's limits."""
@@ -42,10 +56,7 @@ def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
                     {rate.numerator}L as rate_edits, {rate.denominator}L as rate_length)"""
             )
             views.append(limits.withField("form", comparison.form(F.col("text"))))
-    # A bit for each character that occurs; the shift wraps around at 64.
-    letters = "aggregate(split(text, ''), 0L, (bits, each) -> bits | shiftleft(1L, ascii(each)))"
-    described = texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
-    return described.select("*", F.inline(F.array(*views)))
+    return _with_letters(texts).select("*", F.inline(F.array(*views)))
 
 
 def _run_key(run: Column, sought_in_candidates: str) -> Column:
@@ -53,7 +64,7 @@ def _run_key(run: Column, sought_in_candidates: str) -> Column:
     return F.xxhash64("comparison", F.expr(sought_in_candidates), run)
 
 
-def _pieces(views: DataFrame) -> DataFrame:
+def _with_pieces(views: DataFrame) -> DataFrame:
     """Cut each text, as evenly as possible, into one piece more than it may have edits."""
     cut = views.withColumn("edits", F.expr("length * rate_edits div rate_length"))
     spans = F.expr(
@@ -65,29 +76,30 @@ def _pieces(views: DataFrame) -> DataFrame:
     pieces = F.transform(
         spans, lambda span: F.substring("form", span.start, round_down_to_run_length(span.size))
     )
-    listed = cut.withColumn("pieces", evaluated_once(F.array_distinct(pieces)))
-    return listed.selectExpr("*", "posexplode(pieces) as (place, piece)").select(
-        "block",
-        _run_key(F.col("piece"), "match is null").alias("run"),
-        F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut"),
-        F.expr("slice(pieces, 1, place) as earlier_pieces"),
-    )
+    return cut.withColumn("pieces", F.array_distinct(pieces))
 
 
-def _runs(views: DataFrame) -> DataFrame:
+def _with_runs(views: DataFrame) -> DataFrame:
     """List each text's runs of every size that a partner's pieces can have."""
     smallest = F.expr(
         "if(partial, 1, greatest(1, length * rate_length div (length * rate_edits + rate_length)))"
     )
     largest = F.expr("least(ceil(rate_length / rate_edits), length / if(partial, min_ratio, 1))")
+
+    def keys(size: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.col("length") - size + 1),
+            lambda at: _run_key(F.substring("form", at, size), "match is not null"),
+        )
+
     sizes = run_lengths(round_down_to_run_length(smallest), largest)
-    keys = F.transform(
-        F.expr("sequence(1, length - size + 1)"),
-        lambda at: _run_key(F.substring("form", at, F.col("size")), "match is not null"),
+    return views.withColumn("runs", F.array_distinct(F.flatten(F.transform(sizes, keys))))
+
+
+def _best_of(scored: DataFrame) -> DataFrame:
+    return scored.groupBy("block", "text").agg(
+        F.expr("min_by(match, struct(-score, match)) as match"), F.max("score").alias("score")
     )
-    sized = views.withColumn("size", F.explode(sizes))
-    listed = sized.withColumn("run", F.explode(F.array_distinct(keys)))
-    return listed.select("block", "run", "text", "form", "match", "length", "letters")
 
 
 def _best_reaching(
@@ -99,7 +111,17 @@ def _best_reaching(
     ``match``. Pairs are scored as they are formed, and only those that reach it are kept.
     """
     views = _views(spread(union_by_name([wanted, candidates]), "text"), scorer, threshold)
-    met = skew_safe_join(_runs(views), _pieces(views), ["block", "run"], many_to_many=True)
+    views = checkpoint(_with_runs(_with_pieces(views)))
+    runs = views.selectExpr(
+        "block", "explode(runs) as run", "text", "form", "match", "length", "letters"
+    )
+    pieces = views.selectExpr("*", "posexplode(pieces) as (place, piece)").select(
+        "block",
+        _run_key(F.col("piece"), "match is null").alias("run"),
+        F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut"),
+        F.expr("slice(pieces, 1, place) as earlier_pieces"),
+    )
+    met = skew_safe_join(runs, pieces, ["block", "run"], many_to_many=True)
     # Every letter that the other text lacks altogether costs an edit.
     plausible = met.where(
         """(match is null) != (cut.match is null)
@@ -120,42 +142,63 @@ def _best_reaching(
     # Two texts meet once for each piece that they share, and are scored at the first.
     met_before = F.exists("earlier_pieces", lambda piece: F.contains("form", piece))
     score = F.when(~met_before, best_score(F.col("shorter"), F.col("longer"), scorer, threshold))
-    reaching = pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}")
-    return reaching.groupBy("block", "text").agg(
-        F.expr("min_by(match, struct(-score, match)) as match"), F.max("score").alias("score")
-    )
+    return _best_of(pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}"))
 
 
-def _next_floor(floors: Sequence[int], possible_pairs: int, budget: int) -> int:
-    """The lowest of the floors whose search is cheap, or else the highest."""
+def _best_by_scan(
+    wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
+) -> DataFrame:
+    """The result of :func:`_best_reaching`, from one row per wanted text and pack of candidates.
 
-    def scorings(floor: int) -> float:
-        return possible_pairs * min(cost for listed, cost in _FLOORS.items() if listed <= floor)
+    On its way through a pack, a text's best score so far is its floor. A candidate is passed over
+    if the letters that one text lacks rule it out, and edit distances stop at what could still win.
+    """
+    packs = math.ceil(size_of(candidates).rows / _PACK_SIZE)
+    packed = (
+        _with_letters(candidates)
+        .groupBy("block", F.expr(f"pmod(xxhash64(text), {packs}) as number"))
+        .agg(F.expr("sort_array(collect_list(struct(match, text, length, letters))) as pack"))
+    )
 
-    return min((floor for floor in floors if scorings(floor) <= budget), default=max(floors))
+    def better(best: Column, other: Column) -> Column:
+        own = F.col("letters")
+        of_shorter = F.when(F.col("length") <= other.length, own).otherwise(other.letters)
+        lacking = F.bit_count(of_shorter.bitwiseAND(own.bitwiseXOR(other.letters)))
+        score = best_score(*by_length(F.col("text"), other.text), scorer, best.score + 1, lacking)
+        rival = F.struct(score.alias("score"), other.match.alias("match"))
+        return let(rival, lambda new: F.when(new.score > best.score, new).otherwise(best))
+
+    nothing = F.expr(f"struct({threshold - 1} as score, pack[0].match as match)")
+    met = skew_safe_join(
+        _with_letters(wanted),
+        checkpoint(packed),
+        "block",
+        many_to_many=True,
+        row_cost=_PACK_SIZE * _SCORING_COST,
+    )
+    scored = met.select("block", "text", F.inline(F.array(F.aggregate("pack", nothing, better))))
+    return _best_of(scored.where(f"score >= {threshold}"))
 
 
 def _best_matches(
     wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
 ) -> DataFrame:
-    """The result of :func:`_best_reaching`, found by way of the stricter floors that pay off."""
-    top_score = max(comparison.weight for comparison in scorer)
-    stricter = [floor for floor in _FLOORS if threshold < floor <= top_score]
+    """The best candidate of each wanted text that has one at ``threshold`` or above."""
+    top_score, offered = max(comparison.weight for comparison in scorer), size_of(candidates).rows
+    if threshold > top_score or not size_of(wanted).rows * offered:
+        return candidates.limit(0).withColumn("score", F.lit(0))
+    if threshold >= _FLOORS[-1]:
+        return _best_reaching(wanted, candidates, scorer, threshold)
+
     budget = _SCORINGS_PER_CORE * wanted.sparkSession.sparkContext.defaultParallelism
-    offered = candidates.count() if stricter else 0
     found = []
-    while stricter:
-        possible_pairs = wanted.count() * offered
-        if found and not possible_pairs:
-            return union_by_name(found)
-        floor = _next_floor([*stricter, threshold], possible_pairs, budget)
-        if floor == threshold:
-            break
-        found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floor)))
-        wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
-        stricter = [lower for lower in stricter if lower < floor]
-    last = checkpoint(_best_reaching(wanted, candidates, scorer, threshold))
-    return union_by_name([*found, last])
+    for floor in _FLOORS:
+        if floor <= top_score and size_of(wanted).rows * offered > budget:
+            found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floor)))
+            wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
+    if size_of(wanted).rows:
+        found.append(_best_by_scan(wanted, candidates, scorer, threshold))
+    return union_by_name(found)
 
 
 def fuzzy_left_join(
@@ -170,17 +213,14 @@ def fuzzy_left_join(
 ) -> DataFrame:
     """Give every left row the most similar right row as a struct ``match``, with its ``score``.
 
-    Both are null where no score reaches ``threshold``. Each distinct name is matched once.
+    Both are null where no score reaches ``threshold``. Each distinct name is matched once. Null
+    and empty names score 0, which only a threshold of 0 accepts.
 
     Args:
         name: The column to compare, present on both sides.
         match: The right columns to return. Their order also settles ties: the least wins.
         block: A column, on both sides, that must be equal. Null matches nothing.
     """
-    scorer = as_scorer(scorer)
-    top_score = max(comparison.weight for comparison in scorer)
-    if not 1 <= threshold <= top_score:
-        raise ValueError(f"the threshold must be between 1 and {top_score}")
     keys = {"_block": F.col(block) if block else F.lit(0), "_text": comparable_words(name)}
     keyed_left = left.withColumns(keys)
 
@@ -188,9 +228,22 @@ def fuzzy_left_join(
         usable = rows.where("_block is not null and _text != ''")
         return usable.selectExpr("_block as block", "_text as text", *more)
 
-    offered = comparable(right.withColumns(keys), f"struct({', '.join(match)}) as match")
-    candidates = checkpoint(offered.groupBy("block", "text").agg(F.min("match").alias("match")))
-    wanted = checkpoint(comparable(keyed_left).distinct())
-
-    matches = _best_matches(wanted, candidates, scorer, threshold).toDF(*keys, "match", "score")
-    return skew_safe_join(keyed_left, matches, list(keys), "left").drop(*keys)
+    offered = right.withColumns({**keys, "match": F.struct(*match)})
+    firsts = comparable(offered, "match").groupBy("block", "text").agg(F.expr("min(match) match"))
+    wanted, candidates = side_by_side(
+        left.sparkSession,
+        lambda: checkpoint(comparable(keyed_left).distinct()),
+        lambda: checkpoint(firsts),
+    )
+    matches = _best_matches(wanted, candidates, as_scorer(scorer), max(threshold, 1))
+    matches = checkpoint(matches.toDF(*keys, "match", "score"))
+    joined = skew_safe_join(keyed_left, matches, list(keys), "left")
+    if threshold < 1:
+        least = offered.groupBy("_block").agg(F.min("match").alias("_least"))
+        joined = skew_safe_join(joined, checkpoint(least), "_block", "left").withColumns(
+            {
+                "match": F.coalesce("match", "_least"),
+                "score": F.expr("coalesce(score, if(_least is null, null, 0))"),
+            }
+        )
+    return joined.drop(*keys, "_least")

@@ -12,25 +12,22 @@ from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, spread
 
 
-def banding(sets: int, threshold: float, recall: float) -> tuple[int, int]:
-    """The bands, and hashes per band, that find a pair at ``threshold`` with chance ``recall``.
-
-    Unrelated sets agree on about one hash in ten, so a hash more for every tenfold of sets keeps
-    the chance meetings per set level instead of letting them grow with the table.
-    """
-    hashes = max(4, len(str(sets)))
+def bands_needed(threshold: float, hashes: int, recall: float) -> int:
+    """How many bands of that many hashes find a pair at ``threshold`` with chance ``recall``."""
     if threshold >= 1:
-        return 1, hashes
-    return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes))), hashes
+        return 1
+    return math.ceil(math.log1p(-recall) / math.log1p(-(threshold**hashes)))
 
 
-def similar_sets(sets: DataFrame, threshold: float, recall: float = 0.995) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: float, hashes: int = 4, recall: float = 0.995
+) -> DataFrame:
     """Pairs ``id_a < id_b`` whose exact Jaccard ``similarity`` is at least ``threshold``.
 
     ``sets`` holds an ``id`` and distinct, non-empty arrays ``elements``. Every returned pair is
     verified. A pair at the threshold is found with chance ``recall``, a closer one more surely.
     """
-    bands, hashes = banding(sets.count(), threshold, recall)
+    bands = bands_needed(threshold, hashes, recall)
     band_keys = f"""transform(sequence(1, {bands}), band -> xxhash64(
         transform(sequence(1, {hashes}), seed ->
             array_min(transform(elements, element -> xxhash64(band, seed, element))))

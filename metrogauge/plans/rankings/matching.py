@@ -14,6 +14,7 @@ from metrogauge.operators.copies import collapse_copies, expand_pairs
 from metrogauge.operators.fuzzy_join import fuzzy_left_join
 from metrogauge.operators.minhash import similar_sets
 from metrogauge.operators.ordering import distinct_in_order
+from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, spread
 from metrogauge.plans.areas.population import metro_names
@@ -57,23 +58,31 @@ def rank_history_fuzzy(
         scorer=scorer,
         block="edition",
     )
-    links = matched.selectExpr("edition", "metro_name", "match.metro_name as matched", "score")
+    # Names are joined inside structs, where null equals null.
+    links = checkpoint(
+        matched.selectExpr(
+            "edition", "struct(metro_name) as name", "struct(match.metro_name) as matched", "score"
+        )
+    )
     listed = entries.selectExpr(
-        "edition", "metro_name as matched", "overall_rank", "struct(grid_id, row_no) as entry"
+        "edition", "struct(metro_name) as matched", "overall_rank", "struct(grid_id, row_no) entry"
     )
-    ranked = checkpoint(skew_safe_join(listed, links, ["edition", "matched"], many_to_many=True))
+    linked = links.where("score is not null")
+    ranked = skew_safe_join(listed, linked, ["edition", "matched"], many_to_many=True)
+    # A blank entry for each unmatched name makes the joins inner, so both sides can be split.
+    padded = checkpoint(union_by_name([ranked, links.where("score is null")]))
 
     columns = history.columns
-    history = spread(history, "grid_id", "row_no")
+    history = spread(history, "grid_id", "row_no").withColumn("name", F.struct("metro_name"))
     for edition in later:
-        found = ranked.where(f"edition = {edition}").selectExpr(
-            "metro_name",
+        found = padded.where(f"edition = {edition}").selectExpr(
+            "name",
             f"entry as entry_{edition}",
-            f"matched as matched_{edition}",
+            f"matched.metro_name as matched_{edition}",
             f"score as score_{edition}",
             f"overall_rank as rank_{edition}",
         )
-        history = skew_safe_join(history, found, "metro_name", "left")
+        history = skew_safe_join(history, found, "name", many_to_many=True)
         columns += found.columns[2:]
     history = checkpoint(history.select(columns))
     OutputFolder(spark, output_dir).write_csv("rank_history_fuzzy", history.orderBy(columns))
@@ -155,12 +164,16 @@ def area_rank_history(
 
 @job
 def approx_similar_names(
-    spark: SparkSession, input_dir: str, *, threshold: float = 0.6
+    spark: SparkSession, input_dir: str, *, threshold: float = 0.6, hashes_per_band: int = 4
 ) -> DataFrame:
     """Pairs of sheet rows, in any states, whose names share most of their three-letter runs.
 
     Similarities are exact and identical names always pair. Of the other pairs, fewer than one in
-    a hundred is expected to be missed.
+    a hundred is expected to be missed, and whether one is depends on its two names alone.
+
+    Args:
+        hashes_per_band: One more makes unrelated names meet about ten times less often, for about
+            twice the hashing. Raise it for sheets of millions of names.
     """
     sheet = read_rank_sheet(spark, input_dir)
     reduced = sheet.select("row_id", evaluated_once(letters_and_digits("metro_name")).alias("text"))
@@ -168,7 +181,7 @@ def approx_similar_names(
         "row_id", distinct_runs(F.col("text"), 3).alias("elements")
     )
     sets, members = collapse_copies(rows, "elements", "row_id", F.count("*").alias("copies"))
-    alike = similar_sets(sets, threshold)
+    alike = similar_sets(sets, threshold, hashes_per_band)
     identical = sets.where("copies > 1").selectExpr("id as id_a", "id as id_b", "1D as similarity")
     pairs = expand_pairs(alike.unionByName(identical), members, "row_id", "id_a", "id_b")
     return pairs.where("similarity < 1 or id_a < id_b").selectExpr(

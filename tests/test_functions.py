@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrogauge.functions import codes, documents, labels, names, numbers, periods, runs
-from metrogauge.functions.similarity import SCORERS, as_scorer, similarity
+from metrogauge.functions.similarity import SCORERS, as_scorer, best_score, by_length
 from tests import brute_force
 from tests.tables import frame_of
 
@@ -154,7 +154,9 @@ def test_similarity_matches_brute_force(spark, scorer):
     pairs = [*random_pairs(200), ("", "a"), (None, "a"), ("abcdefgh", "abcdefgx")]
 
     def score(a, b):
-        return similarity(names.comparable_words(a), names.comparable_words(b), scorer)
+        a, b = names.comparable_words(a), names.comparable_words(b)
+        scored = best_score(*by_length(a, b), SCORERS[scorer])
+        return F.when((a != "") & (b != ""), scored).otherwise(0)
 
     found = apply(spark, "a string, b string", score, pairs)
     assert found == [brute_force.score(a, b, scorer) for a, b in pairs]
