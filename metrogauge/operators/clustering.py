@@ -12,43 +12,59 @@ from pyspark.sql import functions as F
 
 from metrogauge.operators.staging import checkpoint, side_by_side
 
-_POINTS_PER_TASK = 250_000
-_MIN_TASKS = 8
 _STARTS = 3
+_FIRST_STEPS = 60
+# The share of points that must lie nearest to the mean of their own cluster.
+_SETTLED = 0.98
 
 
 def _fit(vectors: DataFrame, groups: int, start: int) -> tuple[tuple[int, float], KMeansModel]:
     """One run of k-means, behind its merit: the most clusters in use, then the lowest cost."""
-    k_means = KMeans(featuresCol="_point", predictionCol="_found", k=groups, maxIter=60, tol=2e-3)
-    model = k_means.setSeed(start).setInitSteps(2 + start).fit(vectors)
+    k_means = KMeans(featuresCol="_point", predictionCol="_found", k=groups, tol=2e-3)
+    model = k_means.setMaxIter(_FIRST_STEPS).setSeed(start).setInitSteps(2 + start).fit(vectors)
     used = sum(size > 0 for size in model.summary.clusterSizes)
     return (-used, float(f"{model.summary.trainingCost:.9g}")), model
 
 
-def with_clusters(points: DataFrame, key: str, features: Sequence[str], groups: int) -> DataFrame:
+def _measured(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Number the clusters ``_found`` by their means, and add the ``_distances`` to all of those."""
+    centres = assigned.groupBy("_found").agg(F.array(*map(F.avg, features)).alias("mean")).collect()
+    centres.sort(key=lambda centre: centre.mean)
+    distances = (
+        " + ".join(f"pow({name} - ({x!r}D), 2)" for name, x in zip(features, centre.mean))
+        for centre in centres
+    )
+    number = F.array_position(F.lit([found for found, _ in centres]), F.col("_found")) - 1
+    return assigned.withColumns(
+        {
+            "cluster": number.cast("int"),
+            "_distances": F.array(*(F.expr(f"sqrt({squares})") for squares in distances)),
+        }
+    )
+
+
+def with_clusters(
+    points: DataFrame, key: str, features: Sequence[str], groups: int, tasks: int = 8
+) -> DataFrame:
     """Add each point's ``cluster``, from 0, and its ``distance`` to the mean of that cluster.
 
     ``points`` is read twice and must have a unique ``key``. Clusters are numbered by their mean
-    features. The best of a few starts is kept, as one alone can settle on a poor split.
+    features. The best of a few starts is kept, as one alone can settle on a poor split, and it is
+    refined for as long as over 2 percent of the points lie nearer to another cluster's mean.
     """
-    distinct = points.select(*features).distinct().count()
-    if distinct < 2:
+    if points.select(*features).distinct().limit(2).count() < 2:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
     # The seeding samples by partition and position, so both are fixed by the key.
-    laid_out = points.repartition(max(_MIN_TASKS, distinct // _POINTS_PER_TASK), key)
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=list(features), outputCol="_point")
-    vectors = checkpoint(assembler.transform(laid_out.sortWithinPartitions(key)))
+    vectors = checkpoint(assembler.transform(laid_out))
     starts = (partial(_fit, vectors, groups, start) for start in range(_STARTS))
     _, best = min(side_by_side(points.sparkSession, *starts), key=lambda fit: fit[0])
-    assigned = best.transform(vectors)
-    centres = assigned.groupBy("_found").agg(F.array(*map(F.avg, features))).collect()
 
-    numbered = ", ".join(
-        f"{found}, struct({number} as number, array({', '.join(f'{x!r}D' for x in mean)}) as mean)"
-        for number, (found, mean) in enumerate(sorted(centres, key=lambda centre: centre[1]))
-    )
-    squares = " + ".join(f"pow({name} - _centre.mean[{i}], 2)" for i, name in enumerate(features))
-    return assigned.withColumn("_centre", F.expr(f"map({numbered})[_found]")).selectExpr(
-        *points.columns, "_centre.number as cluster", f"sqrt({squares}) as distance"
-    )
+    measured = _measured(best.transform(vectors), features)
+    at_home = F.expr("avg(int(_distances[cluster] = array_min(_distances)))")
+    while measured.select(at_home).first()[0] < _SETTLED:
+        nearest = F.expr("array_position(_distances, array_min(_distances))")
+        measured = _measured(checkpoint(measured.withColumn("_found", nearest)), features)
+    return measured.selectExpr(*points.columns, "cluster", "_distances[cluster] as distance")

@@ -25,9 +25,6 @@ from metrogauge.sources.responses import read_series, series_rows
 _FEATURES = ("drift", "momentum")
 _PENALTY = 0.01
 
-# Growth is in logarithms of 1 + jobs. More than this in a year comes from faulty figures.
-_MAX_GROWTH = 0.25
-
 
 def _median(values: str) -> Column:
     """The median of a sorted array column; null if it is empty."""
@@ -35,7 +32,7 @@ def _median(values: str) -> Column:
     return F.expr(f"(get({values}, int(({size} - 1) / 2)) + get({values}, int({size} / 2))) / 2")
 
 
-def _origins(months: DataFrame) -> DataFrame:
+def _origins(months: DataFrame, max_growth: float) -> DataFrame:
     """Each month as a starting point: what was known at its year's end, and what came next."""
     # One shuffle by series serves all windows; a series has one row per calendar month.
     levels = months.repartition("series_id").selectExpr(
@@ -58,26 +55,31 @@ def _origins(months: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("series_id").orderBy("year")
     signals = {
         "momentum": F.col("rise") - _median("usual_rises"),
-        "drift": F.avg(clamp(F.col("growth"), -_MAX_GROWTH, _MAX_GROWTH)).over(so_far),
+        "drift": F.avg(clamp(F.col("growth"), -max_growth, max_growth)).over(so_far),
     }
-    bounded = [clamp(or_zero(name), -_MAX_GROWTH, _MAX_GROWTH).alias(name) for name in signals]
+    bounded = [clamp(or_zero(name), -max_growth, max_growth).alias(name) for name in signals]
     return compared.withColumns(signals).select(*levels.columns, "months", "next_jobs", *bounded)
 
 
 @job
 def county_employment_forecast(
-    spark: SparkSession, input_dir: str, *, year: int = 2022
+    spark: SparkSession, input_dir: str, *, year: int = 2022, max_growth: float = 0.25
 ) -> DataFrame:
     """Forecast each month of ``year`` for the counties fully reported the year before.
 
     Nothing from ``year`` or later is used; the ``actual`` figure is shown where it exists.
+
+    Args:
+        max_growth: Yearly changes in the logarithm of 1 + jobs are held within this, either way,
+            as signals and as training outcomes, so that faulty figures cannot steer the model.
     """
     rows = series_rows(read_series(spark, input_dir)).where(f"year <= {int(year)}")
-    origins = checkpoint(_origins(monthly_jobs(first_values(rows))).where(f"year < {year}"))
+    months = monthly_jobs(first_values(rows))
+    origins = checkpoint(_origins(months, max_growth).where(f"year < {year}"))
 
     outcome = F.expr("log1p(greatest(next_jobs, 0)) - level")
     examples = origins.where(f"year < {year - 1} and next_jobs is not null").withColumn(
-        "outcome", clamp(outcome, -_MAX_GROWTH, _MAX_GROWTH)
+        "outcome", clamp(outcome, -max_growth, max_growth)
     )
     fit = cross_products(examples, _FEATURES, "outcome", centre_by=["month_start"])
 

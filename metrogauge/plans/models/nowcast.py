@@ -22,9 +22,6 @@ from metrogauge.sources.tables import read_table
 _FEATURES = ("national_step", "to_own_mean", "to_year_before")
 _PENALTY = 0.02
 
-# Steps are in logarithms of 1 + share. Larger ones than this come from faulty figures.
-_MAX_STEP = 0.5
-
 
 def national_steps(national: DataFrame) -> DataFrame:
     """The nation's yearly change in the logarithm of the young-firm share, as ``trend``.
@@ -38,7 +35,7 @@ def national_steps(national: DataFrame) -> DataFrame:
     return steps.groupBy("year").agg(F.expr("coalesce(median(level - earlier), 0) as trend"))
 
 
-def _origins(shares: DataFrame, national: DataFrame) -> DataFrame:
+def _origins(shares: DataFrame, national: DataFrame, max_step: float) -> DataFrame:
     """Each place and year as a starting point: what was known then, and the next year's share."""
     summed = "aggregate(filter(calendar, step -> {}).trend, 0D, (so_far, step) -> so_far + step)"
     levels = shares.withColumn("calendar", trend_calendar(national_steps(national))).selectExpr(
@@ -55,26 +52,33 @@ def _origins(shares: DataFrame, national: DataFrame) -> DataFrame:
         "to_year_before": or_zero(F.lag("level").over(history) - F.col("level")),
     }
     return levels.withColumns(
-        {name: clamp(pull, -_MAX_STEP, _MAX_STEP) for name, pull in pulls.items()}
+        {name: clamp(pull, -max_step, max_step) for name, pull in pulls.items()}
         | {"next_share": F.max("young_share").over(history.rangeBetween(1, 1))}
     )
 
 
 @job
-def share_nowcast(spark: SparkSession, input_dir: str, *, year: int = 2022) -> DataFrame:
+def share_nowcast(
+    spark: SparkSession, input_dir: str, *, year: int = 2022, max_step: float = 0.5
+) -> DataFrame:
     """Predict each place's young-firm share of ``year`` from earlier years, beside the outcome.
 
     Local figures of ``year`` and later play no part. National ones do, as the nation reports
     before the lagging states.
+
+    Args:
+        max_step: Changes in the logarithm of 1 + share are held within this, either way, as
+            signals and as training outcomes, so that faulty figures cannot steer the model.
     """
     shares = geography_year_indicators(spark, input_dir).where(
         f"young_share is not null and year <= {int(year)}"
     )
-    origins = checkpoint(_origins(shares, read_table(spark, input_dir, "national_panel")))
+    national = read_table(spark, input_dir, "national_panel")
+    origins = checkpoint(_origins(shares, national, max_step))
 
     surprise = F.expr("log1p(next_share) - log1p(young_share) - national_step")
     examples = origins.where(f"year < {year - 1}").withColumn(
-        "surprise", clamp(surprise, -_MAX_STEP, _MAX_STEP)
+        "surprise", clamp(surprise, -max_step, max_step)
     )
     correction = linear(cross_products(examples, _FEATURES, "surprise").ridge(_PENALTY))
 

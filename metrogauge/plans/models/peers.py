@@ -15,14 +15,21 @@ _FEATURES = {"size_z": "log_emp", "young_z": "young_share", "degree_z": "degree_
 
 
 @job
-def geography_peer_groups(spark: SparkSession, input_dir: str, *, groups: int = 5) -> DataFrame:
+def geography_peer_groups(
+    spark: SparkSession, input_dir: str, *, groups: int = 5, tasks: int = 8
+) -> DataFrame:
     """Sort places into peer groups by size, young-firm share and graduate share, with k-means.
 
     Each place is described by its latest usable year. Groups are numbered from the smallest places
-    up; ``distance`` says how untypical of its group a place is, in standard deviations.
+    up; ``distance`` says how untypical of its group a place is, in standard deviations. A feature
+    in which all places agree counts as 0.
+
+    Args:
+        tasks: How many tasks share the fitting. It also decides the random starts.
     """
     years = geography_year_indicators(spark, input_dir).where("avg_emp > 0").dropna()
     described = years.withColumn("log_emp", F.ln("avg_emp"))
     latest = last_per_key(described, ["geography"], ["year"], list(_FEATURES.values()))
-    clustered = with_clusters(with_zscores(latest, _FEATURES), "geography", list(_FEATURES), groups)
+    points = with_zscores(latest, _FEATURES).fillna(0.0, list(_FEATURES))
+    clustered = with_clusters(points, "geography", list(_FEATURES), groups, tasks)
     return clustered.selectExpr("geography", "year", "cluster as peer_group", "distance")

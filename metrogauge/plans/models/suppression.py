@@ -25,7 +25,7 @@ from metrogauge.operators.balancing import balance
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.regression import cross_products, linear
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint
+from metrogauge.operators.staging import checkpoint, staged
 from metrogauge.plans.workforce.cells import RELEASE_ORDER
 from metrogauge.sources.tables import read_table
 
@@ -61,10 +61,10 @@ def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
     wanted = hidden | F.isnull("emp")
     log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
     logged = rows.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
-    usual = dict(logged.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
+    latest = last_per_key(logged, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted", "log_emp"])
+    cells = staged(latest.drop("released_at"))
+    usual = dict(cells.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
-
-    cells = last_per_key(logged, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted", "log_emp"])
     return cells.selectExpr(
         "row_id",
         *_QUARTER,
@@ -74,7 +74,7 @@ def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
         f"slot % {len(EDUCATIONS)} as education",
         "xxhash64(geography, industry) as series",
         f"array({typical})[slot] as usual",
-        "ceil(least(exp(usual), 1e9)) as weight",
+        "double(ceil(exp(usual))) as weight",
         "log_emp - usual as level",
     )
 
@@ -165,7 +165,7 @@ def _unknowns(suppressed: DataFrame, published: DataFrame) -> DataFrame:
         skew_safe_join(open_roles, checkpoint(known), "margin", "left")
         .groupBy("row_id", "estimate")
         .agg(F.expr(f"collect_list({role}) as roles"))
-        .selectExpr("row_id as cell", "bigint(round(least(estimate, 1e15))) as estimate", "roles")
+        .selectExpr("row_id as cell", "bigint(round(estimate)) as estimate", "roles")
     )
 
 
