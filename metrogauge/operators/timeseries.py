@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogauge.functions.numbers import or_zero, truncate
-from metrogauge.operators.skew import per_key, skew_safe_join
+from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint
 
 
@@ -105,16 +105,12 @@ def prior_by_window(frame: DataFrame, keys: Sequence[str], order: str, value: st
     """The result of :func:`prior_by_lookup` for keys with about one row per year.
 
     Their lookup table would be as large as the frame, so they take one shuffle and a window
-    instead. Any key that is hot after all still goes through the lookup.
+    instead. A key is gathered in one task; send those that may be hot through the lookup.
     """
-
-    def windowed(rows: DataFrame) -> DataFrame:
-        earlier_years = (
-            Window.partitionBy(*keys).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
-        )
-        preference = F.struct("year", F.bitwise_not(order))
-        prior = F.max_by(F.struct("year", order, value), preference).over(earlier_years)
-        has_key = F.expr(" and ".join(f"{key} is not null" for key in keys))
-        return rows.withColumn("prior", F.when(has_key, prior))
-
-    return per_key(frame, keys, windowed, lambda rows: prior_by_lookup(rows, keys, order, value))
+    earlier_years = (
+        Window.partitionBy(*keys).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    )
+    preference = F.struct("year", F.bitwise_not(order))
+    prior = F.max_by(F.struct("year", order, value), preference).over(earlier_years)
+    has_key = F.expr(" and ".join(f"{key} is not null" for key in keys))
+    return frame.withColumn("prior", F.when(has_key, prior))

@@ -13,7 +13,7 @@ from metrogauge.functions.codes import EMPLOYMENT, WAGES, measures
 from metrogauge.functions.numbers import to_number
 from metrogauge.functions.periods import ANNUAL, MONTHS, month_number, report_periods
 from metrogauge.operators.reshape import columns_containing
-from metrogauge.operators.staging import checkpoint, side_by_side
+from metrogauge.operators.staging import checkpoint, side_by_side, staged
 from metrogauge.plans.counties.observations import (
     CLOSED_YEARS,
     OPEN_YEAR,
@@ -38,9 +38,10 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
     """
     years = sorted({year for year, _ in periods})
     month = month_number("period_name")
-    # Each period occurs once by now, so the lists hold at most twelve months and the given years.
+    # Each period occurs once by now, so a series is bounded by the calendar and can be gathered.
     yearly = (
         values.where(F.col("year").isin(years))
+        .repartition("series_id")
         .withColumn("entry", F.when(month.isNotNull(), F.struct(month, "value_text")))
         .groupBy("series_id", "year")
         .agg(annual_figure(), F.expr("map_from_entries(collect_list(entry)) as texts"))
@@ -61,7 +62,7 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
 def _read_measure(spark: SparkSession, input_dir: str, measure: str) -> DataFrame:
     """The responses, parsed once, with only the series of one measure."""
     wanted = F.filter("series", lambda entry: measures(entry["seriesID"], measure))
-    return checkpoint(read_series(spark, input_dir).withColumn("series", wanted))
+    return staged(read_series(spark, input_dir).withColumn("series", wanted))
 
 
 def _write_report(
