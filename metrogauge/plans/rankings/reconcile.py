@@ -14,10 +14,13 @@ from metrogauge.functions.names import city_part, state_suffix
 from metrogauge.functions.runs import MIN_SHARED_RUN, longest_shared_run
 from metrogauge.operators.copies import collapse_copies, expand_pairs
 from metrogauge.operators.graph import best_offers, connected_components, fill_until_stable
+from metrogauge.operators.ordering import with_position
 from metrogauge.operators.reshape import project
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint
+from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.operators.substring_join import substring_links
+from metrogauge.plans.rankings.editions import merge_editions, read_entries
+from metrogauge.sources.grids import RANKING_PAGES, PageRanges
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.rank_sheet import rank_columns, read_rank_sheet, sheet_headings
 
@@ -68,43 +71,53 @@ class SheetMatches:
         return checkpoint(skew_safe_join(links, gaps, "node"))
 
 
-def _beside_rows(rows: DataFrame, findings: DataFrame, finding: Column, name: str) -> DataFrame:
-    """Give rows what was found for their spelling, as a map from rank column to ``finding``."""
+def _beside_rows(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give rows the map ``found``, from each rank column to the findings for their spelling."""
+    finding = F.struct(*findings.drop("node", "field").columns)
     by_rank = F.map_from_entries(F.collect_list(F.struct("field", finding)))
-    spellings = findings.groupBy(F.col("node").alias("id")).agg(by_rank.alias(name))
+    spellings = findings.groupBy(F.col("node").alias("id")).agg(by_rank.alias("found"))
     return skew_safe_join(rows, checkpoint(spellings), "id", "left")
 
 
 def _taken(rank: str) -> Column:
-    """The entry of the map ``offers`` for a rank that the row lacks."""
-    return F.when(F.isnull(rank), F.col("offers")[rank])
+    """What was found for a rank that the row lacks."""
+    return F.when(F.isnull(rank), F.col("found")[rank])
 
 
-def fill_ranks(sheet: DataFrame, city_only: bool = False, drop_donors: bool = True) -> DataFrame:
+def exchange_ranks(sheet: DataFrame, city_only: bool = False) -> DataFrame:
     """Fill each null rank from the last matching row that had it, counting them in ``filled``.
 
+    A row is a ``donor`` if it has a rank that a row it matches lacks, even where another row wins.
+
     Args:
         city_only: Ignore the state suffix, which otherwise lets short names match by accident.
-        drop_donors: Remove every row that has a rank that a row it matches lacks. Two rows that
-            complete each other are then both removed.
     """
     ranks, matches = rank_columns(sheet), SheetMatches(sheet, city_only)
-    needs, rows = matches.needs(), matches.rows
-    if drop_donors:
-        asked = needs.selectExpr("donor as node", "field").distinct()
-        rows = _beside_rows(rows, asked, F.lit(True), "asked")
-        for rank in ranks:
-            rows = rows.where(F.isnull(rank) | F.col("asked")[rank].isNull())
-
-    rows = _beside_rows(rows, best_offers(needs, matches.holders()), F.col("value"), "offers")
-    return rows.select(
+    needs = matches.needs()
+    offers = best_offers(needs, matches.holders()).selectExpr("node", "field", "value", "false")
+    findings = (
+        needs.selectExpr("donor as node", "field", "null as value", "true as asked")
+        .union(offers)
+        .groupBy("node", "field")
+        .agg(F.max("value").alias("value"), F.bool_or("asked").alias("asked"))
+    )
+    received = [_taken(rank)["value"] for rank in ranks]
+    given = " or ".join(f"({rank} is not null and found['{rank}'].asked)" for rank in ranks)
+    return _beside_rows(matches.rows, findings).select(
         "row_id",
         "metro_name",
-        *(F.coalesce(rank, _taken(rank)).alias(rank) for rank in ranks),
-        F.size(F.array_compact(F.array(*map(_taken, ranks)))).alias("filled"),
+        *(F.coalesce(rank, value).alias(rank) for rank, value in zip(ranks, received)),
+        F.size(F.array_compact(F.array(*received))).alias("filled"),
+        F.expr(f"({given}) is true as donor"),
     )
 
 
+def fill_ranks(sheet: DataFrame, city_only: bool = False, drop_donors: bool = True) -> DataFrame:
+    """:func:`exchange_ranks`, by default less the donors: rows that fill each other both go."""
+    rows = exchange_ranks(sheet, city_only)
+    return (rows.where("not donor") if drop_donors else rows).drop("donor")
+
+
 @job
 def substring_match_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ordered pairs of sheet rows that match, with their longest shared run, for review."""
@@ -130,6 +143,37 @@ def reconcile_ranks(
     return reconciled
 
 
+@job
+def ranking_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    pages: PageRanges = RANKING_PAGES,
+) -> DataFrame:
+    """Go from the editions' page tables to a reconciled rank history, and show what was changed.
+
+    The editions are put side by side and numbered by their ranks, then by name, nulls last. That
+    history is written as ``rank_history``, and after reconciling as ``reconciled_rank_history``.
+    Returns all rows with the number of ranks ``filled``, and whether they were ``dropped`` for
+    having given one.
+    """
+    output = OutputFolder(spark, output_dir)
+    merged = merge_editions(read_entries(spark, input_dir, pages), sorted(pages))
+    order = [F.col(column).asc_nulls_last() for column in (*rank_columns(merged), "metro_name")]
+    # Numbering the rows lets the sort split a great many identical ones over its partitions.
+    numbered = checkpoint(merged.withColumn("copy", F.monotonically_increasing_id()))
+    history = with_position(numbered, [*order, "copy"], "row_id").drop("copy")
+    exchanged = checkpoint(exchange_ranks(history))
+    kept, headings = exchanged.where("not donor").orderBy("row_id"), sheet_headings(history)
+    side_by_side(
+        spark,
+        lambda: output.write_csv("rank_history", project(history, headings)),
+        lambda: output.write_csv("reconciled_rank_history", project(kept, headings)),
+    )
+    return exchanged.withColumnsRenamed({"row_id": "position", "donor": "dropped"})
+
+
 @job
 def reconcile_ranks_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill missing ranks cautiously: match on the city alone, and keep every row."""
@@ -145,7 +189,7 @@ def reconcile_ranks_until_stable(spark: SparkSession, input_dir: str) -> DataFra
     sheet = read_rank_sheet(spark, input_dir)
     ranks, matches = rank_columns(sheet), SheetMatches(sheet)
     received = fill_until_stable(matches.needs(), matches.holders())
-    return _beside_rows(matches.rows, received, F.struct("value", "step"), "offers").select(
+    return _beside_rows(matches.rows, received).select(
         "row_id",
         "metro_name",
         *(F.coalesce(rank, _taken(rank)["value"]).alias(rank) for rank in ranks),
