@@ -63,15 +63,8 @@ def population_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-@job
-def population_file_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load delivered Latin-1 population files into a table of areas with their size classes.
-
-    Counties, divisions and footnotes are passed over; malformed lines go to a quarantine.
-    """
-    lines = read_population_lines(spark, input_dir)
+def _load_areas(input_dir: str, output: OutputFolder) -> DataFrame:
+    lines = read_population_lines(output.spark, input_dir)
     rejected = F.isnotnull("reason")
     is_area = F.col("lsad").isin(METRO, MICRO) & F.isnotnull("cbsa")
     kept = lines.where(rejected | is_area).select(
@@ -82,25 +75,21 @@ def population_file_load(
         "lsad",
         F.col("popestimate2022").alias("population"),
         size_class("popestimate2022").alias("metro_size"),
+        "landed_at",
         "file_name",
         "reason",
         "line",
     )
-    areas, _ = OutputFolder(spark, output_dir).write_screened("delivered_areas", kept, rejected)
-    return areas.drop("file_name", "reason", "line")
+    return output.write_screened("delivered_areas", kept, rejected)[0]
 
 
-@job
-def population_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Merge revised estimates into the area dimension, showing the size class before and after."""
-    stored = population_dimension(spark, input_dir).selectExpr(
-        "cbsa_code", "population as stored", "metro_size as previous_size"
+def merge_populations(input_dir: str, output: OutputFolder) -> DataFrame:
+    """Load a delivery and write the merged ``area_dimension``, with a flag ``is_metro``."""
+    stored = population_dimension(output.spark, input_dir).selectExpr(
+        "cbsa_code", "area_type", "population as stored", "metro_size as previous_size"
     )
-    lines = read_population_lines(spark, input_dir).where("reason is null")
-    estimates = rows_of_kind(lines, METRO, MICRO).where("population is not null")
-    delivery = last_per_key(estimates, ["cbsa_code"], DELIVERY_ORDER, ["population"])
+    estimates = _load_areas(input_dir, output).where("population is not null")
+    delivery = last_per_key(estimates, ["cbsa_code"], DELIVERY_ORDER, ["population", "lsad"])
     people = F.coalesce("population", "stored")
     merged = stored.join(delivery, "cbsa_code", "full").select(
         "cbsa_code",
@@ -111,5 +100,26 @@ def population_upsert(
         .when(F.equal_null(people, "stored"), "unchanged")
         .otherwise("updated")
         .alias("action"),
+        F.coalesce(F.col("lsad") == METRO, F.col("area_type") == "metro").alias("is_metro"),
     )
-    return OutputFolder(spark, output_dir).write_table("area_dimension", merged)
+    return output.write_table("area_dimension", merged)
+
+
+@job
+def population_file_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load delivered Latin-1 population files into a table of areas with their size classes.
+
+    Counties, divisions and footnotes are passed over; malformed lines go to a quarantine.
+    """
+    areas = _load_areas(input_dir, OutputFolder(spark, output_dir))
+    return areas.drop("landed_at", "file_name", "reason", "line")
+
+
+@job
+def population_upsert(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge revised estimates into the area dimension, showing the size class before and after."""
+    return merge_populations(input_dir, OutputFolder(spark, output_dir)).drop("is_metro")

@@ -12,6 +12,7 @@ from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.operators.standardize import with_zscores
 from metrogauge.plans.areas.gdp import metro_gdp_growth
+from metrogauge.plans.areas.population import metro_sizes
 from metrogauge.plans.counties.metros import average_pay, employment_growth
 from metrogauge.plans.counties.observations import CLOSED_YEARS, first_values
 from metrogauge.plans.workforce.refresh import carried_indicators, vintage_extract
@@ -63,7 +64,7 @@ def metro_scorecard(
         panel = read_table(spark, input_dir, "workforce_panel")
         extract = vintage_extract(panel, latest_complete_years(reporting_calendar(panel)))
         national = read_table(spark, input_dir, "national_panel")
-        return checkpoint(carried_indicators(extract, population, national))
+        return checkpoint(carried_indicators(extract, metro_sizes(population), national))
 
     def counties() -> DataFrame:
         rows = series_rows(read_series(spark, input_dir)).where(F.col("year").isin(year - 1, year))

@@ -8,52 +8,36 @@ from pyspark.sql import functions as F
 from metrogauge.catalog import job
 from metrogauge.functions.codes import NATION
 from metrogauge.functions.periods import quarter_spine
-from metrogauge.operators.ordering import with_position
-from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint
 from metrogauge.plans.workforce.vintages import (
     geography_vintages,
     latest_complete_years,
     reporting_calendar,
 )
-from metrogauge.sources.manifests import EXTENSION, NATIONAL_PREFIX, manifest_body
+from metrogauge.sources.manifests import EXTENSION, NATIONAL_NAME, manifest_body
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 
-# A manifest is one document, built by one task. This many ids make about 20 MB of JSON.
-MAX_GEOGRAPHIES = 2_000_000
 
+def vintage_manifests(calendar: DataFrame, vintages: DataFrame) -> DataFrame:
+    """One manifest per vintage, and a national one that spans them all for the trend.
 
-def _with_file_names(places: DataFrame, max_geographies: int) -> DataFrame:
-    """Name each geography's manifest, numbering the files of a vintage too large for one."""
-    whole = F.expr(f"concat('output_', vintage, '{EXTENSION}')")
-    if places.groupBy("vintage").count().where(f"count > {max_geographies}").isEmpty():
-        return places.withColumn("file_name", whole)
-    numbered = with_position(places, ["vintage", "geography"])
-    spans = numbered.groupBy("vintage").agg(
-        F.min("position").alias("start"), F.count("*").alias("places")
-    )
-    part = F.expr(
-        f"format_string('output_%d_%05d{EXTENSION}', vintage,"
-        f" (position - start) div {max_geographies} + 1)"
-    )
-    file_name = F.when(F.col("places") > max_geographies, part).otherwise(whole)
-    return skew_safe_join(numbered, spans, "vintage").withColumn("file_name", file_name)
-
-
-def vintage_manifests(
-    calendar: DataFrame, vintages: DataFrame, max_geographies: int = MAX_GEOGRAPHIES
-) -> DataFrame:
-    """One manifest per vintage, and a national one that spans them all for the trend."""
-    places = checkpoint(geography_vintages(calendar, vintages).where("vintage is not null"))
+    A manifest is one document, so one task gathers its distinct geography ids as the last step.
+    """
     regional = (
-        _with_file_names(places, max_geographies)
-        .groupBy("file_name", "vintage")
+        geography_vintages(calendar, vintages)
+        .where("vintage is not null")
+        .groupBy("vintage")
         .agg(F.sort_array(F.collect_list("geography")).alias("geo_ids"))
-        .selectExpr("file_name", "geo_ids", "vintage as first_year", "vintage as last_year")
+        .selectExpr(
+            f"concat('output_', vintage, '{EXTENSION}') as file_name",
+            "geo_ids",
+            "vintage as first_year",
+            "vintage as last_year",
+        )
     )
     national = vintages.selectExpr(
-        f"'{NATIONAL_PREFIX}_DATA{EXTENSION}' as file_name",
+        f"'{NATIONAL_NAME}{EXTENSION}' as file_name",
         f"array('{NATION}') as geo_ids",
         "min(vintage) as first_year",
         "max(vintage) as last_year",
@@ -66,19 +50,10 @@ def vintage_manifests(
 
 @job
 def build_manifests(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    max_geographies: int = MAX_GEOGRAPHIES,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the JSON manifests that request every state's latest complete year, and the nation.
-
-    Args:
-        max_geographies: A vintage with more is split over numbered files, none left out.
-    """
+    """Write the JSON manifests that request every state's latest complete year, and the nation."""
     calendar = reporting_calendar(read_table(spark, input_dir, "workforce_panel"))
-    vintages = latest_complete_years(calendar)
-    manifests = checkpoint(vintage_manifests(calendar, vintages, max_geographies))
+    manifests = checkpoint(vintage_manifests(calendar, latest_complete_years(calendar)))
     OutputFolder(spark, output_dir).write_documents("manifests", manifests)
     return manifests

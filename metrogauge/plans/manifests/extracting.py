@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
-from metrogauge.functions.labels import slot
+from metrogauge.functions.labels import has_known_labels, slot
 from metrogauge.functions.periods import quarter_label
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side
-from metrogauge.plans.workforce.cells import EXTRACT_COLUMNS, write_yearly_extracts
+from metrogauge.plans.workforce.cells import EXTRACT_COLUMNS, narrowed, write_yearly_extracts
 from metrogauge.sources.manifests import (
     EDUCATION_CODES,
     EXTENSION,
@@ -27,12 +27,12 @@ from metrogauge.sources.tables import read_table
 _REQUEST_KEY = ("geography", "industry", "year", "quarter")
 
 
-def _requests(manifests: DataFrame) -> DataFrame:
+def _requests(manifests: DataFrame, *apart_by: str) -> DataFrame:
     """One row per requested geography, industry and quarter, with a bit per label pair wanted.
 
     The bits are set per manifest before they are merged, so a firm age from one manifest never
     combines with an education from another. However many manifests overlap, a panel row then
-    meets at most one request.
+    meets at most one request, or one for each value of the columns ``apart_by``.
     """
     slots = " + ".join(
         f"if(array_contains(firm_ages, '{age}') and array_contains(educations, '{education}'),"
@@ -46,24 +46,49 @@ def _requests(manifests: DataFrame) -> DataFrame:
     ))"""
     periods = F.filter(F.expr(dates), lambda d: d.label == quarter_label(d.year, d.quarter))
     masked = manifests.select(
-        "geo_ids", "industries", periods.alias("periods"), F.expr(f"{slots} as slots")
+        *apart_by, "geo_ids", "industries", periods.alias("periods"), F.expr(f"{slots} as slots")
     )
     # The distinct also deals the places of one long manifest out over many tasks.
     places = masked.withColumn("geography", F.explode("geo_ids")).drop("geo_ids").distinct()
     return (
         places.withColumn("industry", F.explode("industries"))
         .select("*", F.inline("periods"))
-        .groupBy(*_REQUEST_KEY)
+        .groupBy(*apart_by, *_REQUEST_KEY)
         .agg(F.bit_or("slots").alias("slots"))
     )
 
 
 def requested_rows(panel: DataFrame, manifests: DataFrame) -> DataFrame:
     """The panel rows that at least one of the parsed manifests lists in full, each once."""
-    matched = skew_safe_join(panel, checkpoint(_requests(manifests)), _REQUEST_KEY)
+    requests = checkpoint(_requests(manifests))
+    eligible = narrowed(panel, requests.select("industry", "year", "quarter"))
+    matched = skew_safe_join(eligible.where(has_known_labels()), requests, _REQUEST_KEY)
     return matched.where(F.bit_get("slots", slot()) == 1).select(panel.columns)
 
 
+def totals_by_manifest(rows: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The ``extract_rows`` and ``total_emp`` of each ``file_name`` that selects any of the rows."""
+    cells = rows.groupBy(*_REQUEST_KEY, slot().alias("slot")).agg(
+        F.count("*").alias("copies"), F.sum("emp").alias("emp")
+    )
+    return (
+        skew_safe_join(_requests(manifests, "file_name"), checkpoint(cells), _REQUEST_KEY)
+        .where("bit_get(slots, slot) = 1")
+        .groupBy("file_name")
+        .agg(F.sum("copies").alias("extract_rows"), F.sum("emp").alias("total_emp"))
+    )
+
+
+def manifests_in_use(store: DataFrame) -> DataFrame:
+    """The parsed files of a store, backups left out."""
+    return parse_manifests(store.where(F.col("file_name").endswith(EXTENSION)))
+
+
+def unreadable(manifests: DataFrame) -> DataFrame:
+    """The parsed manifests that select nothing because they are not JSON objects, as problems."""
+    return manifests.where("not readable").selectExpr("file_name", "'unreadable' as problem")
+
+
 @job
 def manifest_extract(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -73,14 +98,12 @@ def manifest_extract(
     Backup files are ignored. Unreadable manifests are listed and passed over.
     """
     output = OutputFolder(spark, output_dir)
-    in_use = (F.col("folder") == STORED) & F.col("file_name").endswith(EXTENSION)
-    manifests = parse_manifests(read_manifests(spark, input_dir).where(in_use))
-    unreadable = manifests.where("not readable").selectExpr("file_name", "'unreadable' as problem")
+    manifests = manifests_in_use(read_manifests(spark, input_dir).where(F.col("folder") == STORED))
     panel = read_table(spark, input_dir, "workforce_panel", ["row_id", *EXTRACT_COLUMNS])
     rows = checkpoint(requested_rows(panel, manifests))
     side_by_side(
         spark,
         lambda: write_yearly_extracts(output, "manifest_extract", rows),
-        lambda: output.report_problems("manifest_extract", unreadable),
+        lambda: output.report_problems("manifest_extract", unreadable(manifests)),
     )
     return rows

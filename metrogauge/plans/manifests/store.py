@@ -20,20 +20,25 @@ from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 
 
-def review_incoming(manifests: DataFrame) -> DataFrame:
+def _folders(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    manifests = read_manifests(spark, input_dir)
+    return [manifests.where(F.col("folder") == folder) for folder in (STORED, INCOMING)]
+
+
+def review_incoming(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Each incoming file with its ``status``: ``unreadable``, ``known`` or ``changed``.
 
     A file is known if any stored manifest but a national one has the same content, whatever its
     name, spacing or key order.
     """
 
-    def digests(folder: str) -> DataFrame:
-        parsed = parse_manifests(manifests.where(F.col("folder") == folder))
+    def digests(files: DataFrame) -> DataFrame:
+        parsed = parse_manifests(files.select("file_name", "body"))
         return parsed.selectExpr("file_name", "body", "sha2(content, 256) as digest")
 
-    regional = digests(STORED).where(~F.col("file_name").startswith(NATIONAL_PREFIX))
+    regional = digests(stored.where(~F.col("file_name").startswith(NATIONAL_PREFIX)))
     known = checkpoint(regional.selectExpr("digest", "true as known").distinct())
-    return skew_safe_join(digests(INCOMING), known, "digest", "left").selectExpr(
+    return skew_safe_join(digests(incoming), known, "digest", "left").selectExpr(
         "file_name",
         "body",
         "case when digest is null then 'unreadable' when known then 'known' else 'changed' end"
@@ -41,11 +46,30 @@ def review_incoming(manifests: DataFrame) -> DataFrame:
     )
 
 
+def merged_store(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The store with the ``changed`` files put in by name, and each file's ``action``."""
+    old = stored.selectExpr("file_name", "body as stored_body", "true as was_there")
+    return old.join(changed.select("file_name", "body"), "file_name", "full").selectExpr(
+        "file_name",
+        "coalesce(body, stored_body) as body",
+        "case when body is null then 'kept' when was_there then 'replaced' else 'added' end"
+        " as action",
+        f"'{STORED}' as folder",
+    )
+
+
+def review_summary(reviewed: DataFrame) -> DataFrame:
+    """One line that counts the files of each status, and says whether none had changed."""
+    return reviewed.selectExpr(
+        *(f"count_if(status = '{name}') as {name}" for name in ("known", "changed", "unreadable")),
+        "count_if(status = 'changed') = 0 as all_already_stored",
+    )
+
+
 @job
 def manifest_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The incoming manifests that a sync would store. No rows means that no extract is due."""
-    incoming = review_incoming(read_manifests(spark, input_dir))
-    return incoming.where("status = 'changed'").drop("status")
+    return review_incoming(*_folders(spark, input_dir)).where("status = 'changed'").drop("status")
 
 
 @job
@@ -57,26 +81,15 @@ def manifest_sync(spark: SparkSession, input_dir: str, output_dir: str | None =
     ends in the same store.
     """
     output = OutputFolder(spark, output_dir)
-    manifests = read_manifests(spark, input_dir)
-    incoming = checkpoint(review_incoming(manifests))
-    stored = manifests.where(F.col("folder") == STORED).withColumnRenamed("body", "stored_body")
-    merged = stored.join(incoming.where("status = 'changed'"), "file_name", "full").selectExpr(
-        "file_name",
-        "coalesce(body, stored_body) as body",
-        "case when status is null then 'kept' when folder is null then 'added' else 'replaced' end"
-        " as action",
-        f"'{STORED}' as folder",
-    )
-    unreadable = incoming.where("status = 'unreadable'")
-    summary = incoming.selectExpr(
-        *(f"count_if(status = '{name}') as {name}" for name in ("known", "changed", "unreadable")),
-        "count_if(status = 'changed') = 0 as all_already_stored",
-    )
+    stored, incoming = _folders(spark, input_dir)
+    reviewed = checkpoint(review_incoming(stored, incoming))
+    merged = merged_store(stored, reviewed.where("status = 'changed'"))
+    unreadable = reviewed.where("status = 'unreadable'")
     return side_by_side(
         spark,
         lambda: output.write_table("manifest_store", merged).drop("folder"),
         lambda: output.write_table("manifest_quarantine", unreadable),
-        lambda: output.write_csv("manifest_sync_summary", summary),
+        lambda: output.write_csv("manifest_sync_summary", review_summary(reviewed)),
     )[0]
 
 

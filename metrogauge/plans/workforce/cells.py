@@ -22,15 +22,25 @@ CELL_SCHEMA = (
 RELEASE_ORDER = ("released_at", "row_id")
 EXTRACT_COLUMNS = tuple(EXTRACT_HEADINGS.values())
 
+_MAX_NAMED = 100_000
+
 
 def current_cells(panel: DataFrame, values: Sequence[str] = ("emp",)) -> DataFrame:
     """Each cell's latest row: revisions replace and repeats count once."""
     return last_per_key(panel, CELL, RELEASE_ORDER, values)
 
 
-def within_years_of(panel: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the years in ``wanted``. Naming those few lets the scan skip all other files."""
-    return panel.where(F.col("year").isin(wanted.select(F.collect_set("year")).first()[0]))
+def narrowed(panel: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose value occurs in ``wanted``, for each of its columns, such as the year.
+
+    Naming those few values lets the scan skip files and row groups. It only saves work for a join
+    that follows, so nothing is filtered if there are too many to name.
+    """
+    combinations = wanted.distinct().limit(_MAX_NAMED + 1).toArrow().to_pydict()
+    for column, values in combinations.items():
+        if len(values) <= _MAX_NAMED:
+            panel = panel.where(F.col(column).isin(sorted(set(values) - {None})))
+    return panel
 
 
 def employment_by_age(value: str = "emp") -> list[Column]:
@@ -46,8 +56,12 @@ def with_young_share(sums: DataFrame) -> DataFrame:
     return sums.withColumn("yf_emp_share", percent("young_emp", "all_emp"))
 
 
+def as_published(rows: DataFrame) -> DataFrame:
+    """Panel rows under their published headings."""
+    return project(rows, {column: heading for heading, column in EXTRACT_HEADINGS.items()})
+
+
 def write_yearly_extracts(output: OutputFolder, name: str, rows: DataFrame) -> None:
-    """Write panel rows under their published headings, one CSV folder per year."""
-    headings = {column: heading for heading, column in EXTRACT_HEADINGS.items()}
-    dated = project(rows, headings).withColumn("extract_year", F.col("year"))
+    """Write panel rows as published, one CSV folder per year."""
+    dated = as_published(rows).withColumn("extract_year", F.col("year"))
     output.write_csv(name, dated, split_by=["extract_year"])

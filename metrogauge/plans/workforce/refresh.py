@@ -1,4 +1,4 @@
-"""The workforce flow from end to end: vintages, manifests, extracts and both indicators."""
+"""The workforce flows from end to end: from the panel, or a delivery, to both indicators."""
 
 from __future__ import annotations
 
@@ -6,48 +6,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.catalog import job
-from metrogauge.functions.codes import ALL_INDUSTRIES, has_state, state_code
+from metrogauge.functions.codes import ALL_INDUSTRIES, area_code, has_state, state_code
 from metrogauge.functions.labels import has_known_labels
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.operators.standardize import with_zscores
+from metrogauge.plans.areas.population import merge_populations, metro_sizes
 from metrogauge.plans.manifests.building import vintage_manifests
 from metrogauge.plans.workforce.cells import (
     EXTRACT_COLUMNS,
     current_cells,
-    within_years_of,
+    narrowed,
     write_yearly_extracts,
 )
-from metrogauge.plans.workforce.indicators import (
-    INDEX_KEY,
-    INTENSITY,
-    SHARE,
-    area_indicators,
-    of_metros,
-)
+from metrogauge.plans.workforce.indicators import INDEX_KEY, INTENSITY, SHARE, area_indicators
+from metrogauge.plans.workforce.revisions import merge_extracts, workforce_table
 from metrogauge.plans.workforce.vintages import latest_complete_years, reporting_calendar
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import read_table
+from metrogauge.sources.tables import quarantine_lines, read_table
 
 
 def vintage_extract(panel: DataFrame, vintages: DataFrame) -> DataFrame:
     """The current all-industry figures of each state's vintage, totals included."""
-    wanted = vintages.withColumnRenamed("vintage", "year")
     rows = (
-        within_years_of(panel, wanted)
+        narrowed(panel, vintages.selectExpr("vintage as year"))
         .where(has_state() & has_known_labels() & (F.col("industry") == ALL_INDUSTRIES))
-        .withColumn("state", state_code())
+        .withColumns({"state": state_code(), "vintage": F.col("year")})
     )
-    in_vintage = skew_safe_join(rows, wanted, ["state", "year"], "left_semi")
+    in_vintage = skew_safe_join(rows, vintages, ["state", "vintage"], "left_semi")
     return current_cells(in_vintage, ["geography_label", "emp"]).select(*EXTRACT_COLUMNS)
 
 
-def carried_indicators(extract: DataFrame, population: DataFrame, national: DataFrame) -> DataFrame:
-    """Both indicators of every metro in an extract, each carried forward with its own trend."""
-    metros = of_metros(area_indicators(extract), population, SHARE.value, INTENSITY.value)
+def carried_indicators(cells: DataFrame, metros: DataFrame, national: DataFrame) -> DataFrame:
+    """Both indicators of ``metros``, given with their sizes, each carried with its own trend."""
+    indicators = area_indicators(cells).join(metros, "cbsa_code")
     for index in (SHARE, INTENSITY):
-        metros = index.carry(metros, index.trend_of(national))
-    return metros
+        indicators = index.carry(indicators, index.trend_of(national))
+    return indicators.select(*INDEX_KEY, SHARE.value, INTENSITY.value, "has_levels")
+
+
+def publish_indicators(
+    cells: DataFrame, metros: DataFrame, input_dir: str, output: OutputFolder
+) -> DataFrame:
+    """Score the :func:`carried_indicators` and write both reports."""
+    national = read_table(output.spark, input_dir, "national_panel")
+    indicators = carried_indicators(cells, metros, national)
+    scored = with_zscores(indicators, {"share_z": "yf_emp_share", "intensity_z": "yf_k_int"})
+    side_by_side(
+        output.spark,
+        lambda: SHARE.write(output, scored, "share_z"),
+        lambda: INTENSITY.write(output, scored.where("has_levels"), "intensity_z"),
+        lambda: quarantine_lines(output, "panels", input_dir, "workforce_panel", "national_panel"),
+    )
+    return scored.select(*INDEX_KEY, "yf_emp_share", "share_z", "yf_k_int", "intensity_z")
 
 
 @job
@@ -60,24 +71,40 @@ def workforce_refresh(
     """
     output = OutputFolder(spark, output_dir)
     panel = read_table(spark, input_dir, "workforce_panel")
+    metros = metro_sizes(read_table(spark, input_dir, "area_population"))
     calendar = reporting_calendar(panel)
     vintages = latest_complete_years(calendar)
     extract = checkpoint(vintage_extract(panel, vintages))
-
-    def score() -> DataFrame:
-        indicators = carried_indicators(
-            extract,
-            read_table(spark, input_dir, "area_population"),
-            read_table(spark, input_dir, "national_panel"),
-        )
-        scored = with_zscores(indicators, {"share_z": "yf_emp_share", "intensity_z": "yf_k_int"})
-        SHARE.write(output, scored, "share_z")
-        INTENSITY.write(output, scored, "intensity_z")
-        return scored.select(*INDEX_KEY, "yf_emp_share", "share_z", "yf_k_int", "intensity_z")
-
     return side_by_side(
         spark,
-        score,
+        lambda: publish_indicators(extract, metros, input_dir, output),
         lambda: output.write_documents("manifests", vintage_manifests(calendar, vintages)),
         lambda: write_yearly_extracts(output, "vintage_extracts", extract),
     )[0]
+
+
+@job
+def delivery_to_indicators(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge landed extracts and population files into the stored tables, and score those.
+
+    Rejected lines are quarantined and both reports are rewritten. Every stored cell of a full
+    geography counts once, whatever its year and industry. ``changed_cells`` counts those in which
+    the delivery differs from the panel, so the same delivery again gives the same result.
+    """
+    output = OutputFolder(spark, output_dir)
+    merge, areas = side_by_side(
+        spark,
+        lambda: merge_extracts(input_dir, output),
+        lambda: merge_populations(input_dir, output),
+    )
+    cells = workforce_table(output).read().where(has_state())
+    metros = areas.where("is_metro").select("cbsa_code", "metro_size")
+    scored = publish_indicators(cells, metros, input_dir, output)
+    changed = (
+        merge.since_panel.where(has_state())
+        .groupBy(area_code().alias("cbsa_code"), F.col("year").alias("vintage"))
+        .agg(F.count("*").alias("changed_cells"))
+    )
+    return scored.join(changed, ["cbsa_code", "vintage"], "left").fillna(0, ["changed_cells"])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ from metrogauge.plans.workforce.cells import (
     RELEASE_ORDER,
     current_cells,
     employment_by_age,
+    narrowed,
     with_young_share,
-    within_years_of,
 )
 from metrogauge.sources.deliveries import DELIVERY_ORDER, read_extract_lines
 from metrogauge.sources.outputs import OutputFolder
@@ -41,9 +43,45 @@ def share_table(output: OutputFolder) -> VersionedTable:
     """The stored shares that :func:`share_incremental_refresh` keeps; a version is a run."""
     schema = (
         "run_year int, cbsa_code string, year int, young_emp bigint, all_emp bigint,"
-        " yf_emp_share double"
+        " yf_emp_share double, input_digest string"
     )
-    return VersionedTable(output, "area_shares", schema, _AREA_YEAR)
+    return VersionedTable(output, "area_shares", schema, _AREA_YEAR, snapshot_every=None)
+
+
+def _load_extracts(input_dir: str, output: OutputFolder) -> DataFrame:
+    lines = read_extract_lines(output.spark, input_dir)
+    return output.write_screened("extract_rows", lines, F.isnotnull("reason"))[0]
+
+
+class Merge(NamedTuple):
+    """The stored cells ``before`` a merge, its ``changes``, and those ``since_panel`` in all."""
+
+    before: DataFrame
+    changes: DataFrame
+    since_panel: DataFrame
+
+
+def merge_extracts(input_dir: str, output: OutputFolder) -> Merge:
+    """Load a delivery and merge it into the :func:`workforce_table`, first filled by the panel."""
+    spark, table = output.spark, workforce_table(output)
+
+    def stored_cells() -> DataFrame:
+        if table.last_version() is None:
+            panel = read_table(spark, input_dir, "workforce_panel")
+            table.commit(0, current_cells(panel).select(*CELL, "emp"))
+        return table.read()
+
+    def delivered_cells() -> DataFrame:
+        lines = _load_extracts(input_dir, output)
+        return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"]).select(*CELL, "emp"))
+
+    stored, delivery = side_by_side(spark, stored_cells, delivered_cells)
+    version = table.last_version() + 1
+    changes = table.commit(version, changed_rows(stored, delivery, CELL, "emp"))
+    if version == 1:
+        return Merge(stored, changes, changes)
+    panel = table.history().where("version = 0")
+    return Merge(stored, changes, changed_rows(panel, delivery, CELL, "emp"))
 
 
 @job
@@ -55,9 +93,7 @@ def extract_folder_load(
     Files may order their columns as they like. Working copies and backups are skipped, and bad
     lines go to a quarantine with their file, line number and reason.
     """
-    lines = read_extract_lines(spark, input_dir)
-    output = OutputFolder(spark, output_dir)
-    accepted, _ = output.write_screened("extract_rows", lines, F.isnotnull("reason"))
+    accepted = _load_extracts(input_dir, OutputFolder(spark, output_dir))
     return accepted.select("file_id", "line_no", *EXTRACT_COLUMNS)
 
 
@@ -68,21 +104,8 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
     The first run fills the store from the panel. A merge writes only the cells that it changes,
     so a stop loses nothing and merging a delivery again changes nothing.
     """
-    table = workforce_table(OutputFolder(spark, output_dir))
-
-    def stored_cells() -> DataFrame:
-        if table.last_version() is None:
-            panel = read_table(spark, input_dir, "workforce_panel")
-            table.commit(0, current_cells(panel).select(*CELL, "emp"))
-        return table.read()
-
-    def delivered_cells() -> DataFrame:
-        lines = read_extract_lines(spark, input_dir).where("reason is null")
-        return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"]).select(*CELL, "emp"))
-
-    stored, delivery = side_by_side(spark, stored_cells, delivered_cells)
-    changes = table.commit(table.last_version() + 1, changed_rows(stored, delivery, CELL, "emp"))
-    return upsert(stored.withColumn("action", F.lit("unchanged")), changes, CELL)
+    merge = merge_extracts(input_dir, OutputFolder(spark, output_dir))
+    return upsert(merge.before.withColumn("action", F.lit("unchanged")), merge.changes, CELL)
 
 
 @job
@@ -146,6 +169,16 @@ def shares_by_run(rows: DataFrame) -> DataFrame:
     return with_young_share(runs.withColumns(totals))
 
 
+def _input_digests(rows: DataFrame) -> dict[int, str]:
+    """For each run, the count and a checksum of all rows released up to its end."""
+    runs = rows.groupBy("run_year").agg(F.count("*"), F.bit_xor(F.xxhash64("row_id", "emp")))
+    digests, seen, checksum = {}, 0, 0
+    for run_year, count, own in sorted(runs.collect()):
+        seen, checksum = seen + count, checksum ^ own
+        digests[run_year] = f"{seen}:{checksum}"
+    return digests
+
+
 @job
 def share_incremental_refresh(
     spark: SparkSession,
@@ -156,13 +189,13 @@ def share_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored young-firm shares up to date, one run per year of release.
 
-    Runs are upserted oldest first and each is recorded when it is finished. A restart goes on
-    after the last finished run and recomputes only the areas and years that later runs touch.
-    Returns what every run has written.
+    Runs are upserted oldest first, each with a digest of the rows that it rests on. A restart
+    passes over the finished runs whose digest still holds. From the first that is new, or that has
+    gained or lost a row, it recomputes the areas and years that those runs touch. Returns what
+    every run has written, which is always what a fresh start would give.
 
     Args:
-        through_year: The last run to make. A finished run is not reopened, so leave out a year
-            whose releases are still coming in.
+        through_year: The last run to make.
     """
     table = share_table(OutputFolder(spark, output_dir))
     panel = read_table(spark, input_dir, "workforce_panel").where(firm_age_is(*FIRM_AGES))
@@ -170,15 +203,21 @@ def share_incremental_refresh(
     if through_year is not None:
         rows = rows.where(~after_utc_year("released_at", through_year))
 
-    finished = table.last_version()
-    if finished is None:
-        shares = checkpoint(shares_by_run(rows))
-    else:
-        news = rows.where(after_utc_year("released_at", finished))
-        touched = checkpoint(news.select(*_AREA_YEAR).distinct())
-        rows = skew_safe_join(within_years_of(rows, touched), touched, _AREA_YEAR, "left_semi")
-        shares = checkpoint(shares_by_run(rows).where(f"run_year > {finished}"))
-
-    for (run_year,) in sorted(shares.select("run_year").distinct().collect()):
-        table.commit(run_year, shares.where(f"run_year = {run_year}"))
-    return table.history().drop("version")
+    due = _input_digests(rows)
+    recorded = dict(table.history().select("run_year", "input_digest").distinct().collect())
+    runs = sorted(
+        run
+        for run in due | recorded
+        if due.get(run) != recorded.get(run) and (through_year is None or run <= through_year)
+    )
+    if runs:
+        if recorded:
+            news = rows.where(after_utc_year("released_at", runs[0] - 1))
+            touched = checkpoint(news.select(*_AREA_YEAR).distinct())
+            rows = narrowed(rows, touched.select("year"))
+            rows = skew_safe_join(rows, touched, _AREA_YEAR, "left_semi")
+        shares = checkpoint(shares_by_run(rows).where(f"run_year >= {runs[0]}"))
+        for run in runs:
+            digest = F.lit(due.get(run)).cast("string")
+            table.commit(run, shares.where(f"run_year = {run}").withColumn("input_digest", digest))
+    return table.history().drop("version", "input_digest")

@@ -24,10 +24,11 @@ class VersionedTable:
 
     Every ``snapshot_every`` versions, if the changes have come to outweigh what they sit on, the
     table is folded into ``snapshot-<version>``. Rewriting thus costs at most twice what was
-    upserted. Readers ignore everything older than a snapshot, which can then be expired.
+    upserted. What is older than a snapshot is read only as history, and is never deleted here.
 
     Attributes:
         combine: Reduces a key's rows from several versions to one. By default the newest wins.
+        snapshot_every: None for a table of few versions, any of which may be written again.
     """
 
     folder: OutputFolder
@@ -35,7 +36,7 @@ class VersionedTable:
     schema: str
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 16
+    snapshot_every: int | None = 16
 
     def _finished(self, kind: str) -> list[int]:
         pattern = filesystem.join(self.folder.path_of(self.name), f"{kind}-*/_SUCCESS")
@@ -71,9 +72,9 @@ class VersionedTable:
         return max(self._finished("changes") + self._finished("snapshot"), default=None)
 
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Upsert ``rows``, one per key, and return them as written. Versions must not decrease."""
+        """Upsert ``rows``, one per key, and return them as written. No snapshot may be newer."""
         written = self._write("changes", version, rows)
-        if self._snapshot_is_due():
+        if self.snapshot_every and self._snapshot_is_due():
             self._write("snapshot", version, self.read())
         return written
 
@@ -92,5 +93,5 @@ class VersionedTable:
         return upsert(oldest, changes.drop("version"), self.keys)
 
     def history(self) -> DataFrame:
-        """Every upserted row that has not been expired, with its ``version``."""
+        """Every upserted row, with its ``version``."""
         return self._scan([f"changes-{version}" for version in self._finished("changes")])

@@ -92,7 +92,8 @@ def test_share_refresh_resumes_after_its_last_finished_run(spark, awkward_dir, t
     assert_matches_sql(runs, "share_incremental_refresh", awkward_dir)
     assert finished < set(tmp_path.glob("area_shares/*/part-*"))
     latest = {row[1:3]: row for row in rows_of(runs)}
-    assert set(rows_of(share_table(OutputFolder(spark, tmp_path)).read())) == set(latest.values())
+    stored = share_table(OutputFolder(spark, tmp_path)).read().drop("input_digest")
+    assert set(rows_of(stored)) == set(latest.values())
 
 
 def test_state_settings_stay_out_of_the_callers_session(strained_spark):

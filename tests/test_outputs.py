@@ -175,17 +175,13 @@ def test_manifests_read_back_unchanged(spark, awkward_dir, tmp_path):
     assert rows_of(read_back.drop("folder")) == rows_of(manifests.select("file_name", "body"))
 
 
-def test_oversized_vintage_is_split_without_loss(spark, awkward_dir, tmp_path):
-    def listed(max_geographies: int) -> dict[str, list[str]]:
-        build_manifests(spark, awkward_dir, tmp_path, max_geographies=max_geographies)
-        return {
-            path.name: json.loads(path.read_text())["selected_areas"]["geo_ids"]
-            for path in sorted(tmp_path.glob("manifests/output_*"))
-        }
-
-    whole, split = listed(6), listed(4)
-    assert list(split) == ["output_2020.qwi", "output_2022_00001.qwi", "output_2022_00002.qwi"]
-    assert sum(split.values(), []) == sum(whole.values(), [])
+def test_each_vintage_has_one_manifest(spark, awkward_dir, tmp_path):
+    build_manifests(spark, awkward_dir, tmp_path)
+    listed = {
+        path.name: len(json.loads(path.read_text())["selected_areas"]["geo_ids"])
+        for path in tmp_path.glob("manifests/output_*")
+    }
+    assert listed == {"output_2020.qwi": 2, "output_2022.qwi": 6}
 
 
 def test_requested_rows_are_written_by_year(spark, awkward_dir, tmp_path):

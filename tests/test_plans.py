@@ -7,13 +7,18 @@ import re
 import pytest
 
 from metrogauge.operators.ordering import top_per_group
+from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.plans.counties.observations import first_values
+from metrogauge.plans.counties.reports import wide_report
+from metrogauge.plans.manifests.extracting import requested_rows
 from metrogauge.plans.workforce.cells import current_cells
 from metrogauge.plans.workforce.indicators import area_shares, read_extracts
 from metrogauge.plans.workforce.panel import metro_detail_panel, prior_observation, roll_forward
+from metrogauge.sources.manifests import parse_manifests, read_manifests
 from metrogauge.sources.responses import read_series, series_rows
 from metrogauge.sources.tables import read_table
-from tests.tables import plan_of
+from tests.miniature import TABLES
+from tests.tables import plan_of, write_tables
 
 
 def shuffles(plan: str) -> int:
@@ -42,6 +47,34 @@ def test_small_lookups_add_no_shuffle_of_the_panel(spark, small_dir, job, expect
     assert plan_of(job(spark, small_dir)).count("Exchange hashpartitioning") == expected
 
 
+@pytest.mark.parametrize("min_hot_rows", [10**6, 100])
+def test_rolling_forward_shuffles_the_panel_once_without_broadcasts(spark, tmp_path, min_hot_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_HOT_ROWS_SETTING, min_hot_rows)
+    input_dir = write_tables(tmp_path, **TABLES, area_trends=[("A place",)])
+    plan = plan_of(roll_forward(session, input_dir))
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert ("piece" in plan) == (min_hot_rows == 100)
+
+
+def test_requested_years_and_industries_reach_the_scan(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    input_dir = write_tables(tmp_path, **TABLES)
+    panel = read_table(session, input_dir, "workforce_panel")
+    plan = plan_of(requested_rows(panel, parse_manifests(read_manifests(session, input_dir))))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    for wanted in "EqualTo(year,2021)", "EqualTo(industry,00)", "In(quarter, [1,2])", "In(firmage":
+        assert wanted in pushed
+
+
+def test_wide_report_shuffles_twice(spark, small_dir):
+    values = first_values(series_rows(read_series(spark, small_dir)))
+    assert plan_of(wide_report(values, [(2021, "May")])).count("hashpartitioning(series_id") == 2
+
+
 def test_large_lookup_is_salted_and_not_broadcast(strained_spark, awkward_dir):
     plan = plan_of(metro_detail_panel(strained_spark, awkward_dir))
     assert re.search(r"SortMergeJoin \[cbsa_code#\d+, _left_salt", plan)
