@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +13,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def uniform(*identity: Column | str) -> Column:
     """A number strictly between 0 and 1 that is the same for equal values, in any run or retry."""
     return (F.shiftrightunsigned(F.xxhash64(*identity), 12) + 0.5) / 2.0**52

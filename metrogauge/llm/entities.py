@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metrogauge.functions import let
 from metrogauge.llm import lookalikes
-from metrogauge.llm.columns import let
 from metrogauge.llm.lookalikes import TOKEN_PREFIX, Dice, cased_like, characters, first_match
 
 # Common given names in Latin, Cyrillic and Greek script that are not also everyday words.

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.llm.columns import boxed, document_key, let, unboxed, word_count
+from metrogauge.functions import let
+from metrogauge.llm.columns import boxed, document_key, unboxed, word_count
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import staged
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metrogauge.llm.columns import let
+from metrogauge.functions import let
 
 # The characters that may stand in for each class of character; the first class that fits applies.
 _ALPHABETS = {

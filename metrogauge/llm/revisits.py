@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrogauge.llm.columns import let
+from metrogauge.functions import let
 from metrogauge.llm.urls import canonical_url
 from metrogauge.operators.ordering import top_per_group
 from metrogauge.operators.skew import HotKeys, shuffle_partitions, skew_safe_join

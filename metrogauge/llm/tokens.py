@@ -6,8 +6,7 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Collection, Iterable, Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +23,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
 _CHUNK_BYTES = 2**22
-_REMEMBERED_BYTES = 2**27
-_BYTES_PER_ENTRY = 128
+_REMEMBERED_BYTES = 2**25
 _FRAGMENTS_AT_ONCE = 1024
 
 # The bytes with which white space can start, in ASCII or Unicode.
@@ -87,8 +85,7 @@ class Encoder:
         parsed = json.loads(definition)
         added_tokens = (token["content"] for token in parsed["added_tokens"])
         self._edges = _WordEdges(added_tokens) if _splits_into_words(parsed) else None
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -97,20 +94,28 @@ class Encoder:
             self._edges.mark(data, is_cut)
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, fragments: list[bytes]) -> pa.LargeBinaryArray:
-        while self._known_bytes > _REMEMBERED_BYTES:
-            # Frequent fragments are met early, so the older ones are those worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = _weight(self._known)
-        found = list(map(self._known.get, fragments))
-        unknown = (place for place, ids in enumerate(found) if ids is None)
-        while places := list(islice(unknown, _FRAGMENTS_AT_ONCE)):
-            texts = [fragments[place].decode(errors="replace") for place in places]
+    def _tokenized(self, fragments: pa.Array) -> Iterator[pa.Array]:
+        for start in range(0, len(fragments), _FRAGMENTS_AT_ONCE):
+            lot = fragments.slice(start, _FRAGMENTS_AT_ONCE).to_numpy(zero_copy_only=False)
+            texts = [fragment.decode(errors="replace") for fragment in lot]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                self._known[fragments[place]] = found[place] = array("I", encoding.ids).tobytes()
-            self._known_bytes += _weight(texts)
-        return pa.array(found, pa.large_binary())
+            yield pa.array([array("I", one.ids).tobytes() for one in encodings], pa.large_binary())
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        while self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent fragments are met early, so the older ones are those worth keeping.
+            older = len(self._known) * 3 // 4
+            self._known, self._known_ids = self._known[:older], self._known_ids[:older]
+        wanted_as = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known, self._known_ids = (
+            pa.concat_arrays([self._known, new]),
+            pa.concat_arrays([self._known_ids, *self._tokenized(new)]),
+        )
+        return self._known_ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each whole text, without special tokens around them. Null is empty."""
@@ -118,17 +123,11 @@ class Encoder:
         data = np.frombuffer(raw, np.uint8)
         cuts = self._cuts(data, text_offsets)
         fragments = slices(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = self._ids_of(distinct).take(fragments.indices)
+        ids = self._ids_of(fragments.dictionary).take(fragments.indices)
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_offsets), ids)
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
 
-def _weight(fragments: Collection[bytes | str]) -> int:
-    """About how much memory it takes to remember these fragments with their ids."""
-    return _BYTES_PER_ENTRY * len(fragments) + 3 * sum(map(len, fragments))
-
-
 def _cut(names: pa.Array, ids: pa.Array, end_id: int, max_tokens: int) -> list[pa.Array]:
     raw, offsets = joined(ids, end_id.to_bytes(ID_BYTES, "little"))
     sizes = np.diff(offsets) // ID_BYTES

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metrogauge.llm.columns import let
+from metrogauge.functions import let
 
 _HTTP_URL = (
     r"(?is)\A(https?)://(?:[^/?#]*@)?(\[[^\]/?#]+\]|[^/?#:]*[^/?#:.])\.?(?::0*(\d*))?"

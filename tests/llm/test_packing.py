@@ -33,7 +33,8 @@ def rooms_after_best_fit(lengths, capacity):
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_reusing_words_changes_no_id(name):
+def test_reusing_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr("metrogauge.llm.tokens._REMEMBERED_BYTES", 100_000)
     rng = random.Random(0)
     parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\0'’.|1é漢😀", "\n\n", " ", "'s", "it", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=size % 30)) for size in range(20_000)]
