@@ -63,7 +63,8 @@ class HotKeys:
         hot = pieces.rename_columns(["_bucket", "_pieces"]).filter(pc.field("_pieces") > 1)
         self.found, self.any_rows = hot.num_rows > 0, pieces.num_rows > 0
         self._bucket = bucket
-        self._hot = spark.createDataFrame(hot) if self.found else None
+        # Spark stops reading an Arrow table at its first empty chunk.
+        self._hot = spark.createDataFrame(hot.combine_chunks()) if self.found else None
 
     @classmethod
     def by_rows(cls, frame: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys:

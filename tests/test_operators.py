@@ -243,3 +243,13 @@ def test_every_distinct_point_gets_a_cluster_while_they_last(spark, distinct):
     clustered = with_clusters(points, "id", ["x"], 5)
     clusters = rows_of(clustered.select("cluster", "distance").distinct())
     assert clusters == [(number, 0.0) for number in range(distinct)]
+
+
+def test_hot_keys_are_salted_when_counted_in_many_partitions(strained_spark):
+    session = strained_spark.newSession()
+    session.conf.set(skew.MIN_HOT_ROWS_SETTING, "50")
+    session.conf.set("spark.sql.shuffle.partitions", "23")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(3000).selectExpr("id", "if(id % 3 = 0, -1 - id % 2, id) as key")
+    salted = skew.HotKeys.by_rows(rows, ["key"]).scatter(rows, "salt")
+    assert salted.groupBy("key", "salt").count().agg({"count": "max"}).first()[0] < 150
