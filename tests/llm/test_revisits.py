@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import datetime, timedelta
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.llm.revisits import RECORD_SCHEMA, resolve_revisits
 from metrogauge.llm.urls import canonical_url
+from metrogauge.llm.warc_files import read_warc
 from tests.llm.corpus import bag, frame_of
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -126,3 +128,27 @@ def test_hot_urls_equal_a_scan_of_all_responses(strained_spark):
 
 def test_empty_table(spark):
     assert resolved(spark, []) == []
+
+
+def archived(kind, second, block):
+    head = (
+        f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:test:{second}>\r\n"
+        f"WARC-Date: 2024-01-01T00:00:0{second}Z\r\nWARC-Target-URI: http://site.example/\r\n"
+        f"Content-Length: {len(block)}\r\n\r\n"
+    )
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_a_revisit_resolves_across_files(spark, tmp_path):
+    page = b"\xff\r\n\r\nWARC/1.1\r\n"
+    first = archived("response", 1, b'HTTP/2 200\r\nETag: "1"\r\nVary: a,\r\n b\r\n\r\n' + page)
+    again = archived("revisit", 2, b'HTTP/1.1 304 Not Modified\r\nETag: "1"\r\n\r\n')
+    (tmp_path / "first.warc").write_bytes(archived("warcinfo", 0, b"about") + first)
+    # The second member is deliberately cut short.
+    (tmp_path / "again.warc.gz").write_bytes(gzip.compress(again) + gzip.compress(first)[:60])
+    records = read_warc(spark, str(tmp_path))
+    kinds = sorted(row.record_type for row in records.collect())
+    assert kinds == ["response", "revisit", "unreadable", "warcinfo"]
+    (row,) = resolve_revisits(records).collect()
+    assert (row.original_id, row.payload) == ("<urn:test:1>", page)
+    assert row.headers == [("Vary", "a, b"), ("ETag", '"1"')]
