@@ -111,7 +111,7 @@ def _best_reaching(
     ``match``. Pairs are scored as they are formed, and only those that reach it are kept.
     """
     views = _views(spread(union_by_name([wanted, candidates]), "text"), scorer, threshold)
-    views = checkpoint(_with_runs(_with_pieces(views)))
+    views = checkpoint(_with_runs(_with_pieces(views)), measured=False)
     runs = views.selectExpr(
         "block", "explode(runs) as run", "text", "form", "match", "length", "letters"
     )

@@ -73,7 +73,8 @@ def with_position(
     Rows are numbered within their range partition and shifted by the sizes of the partitions
     before it. The result stays sorted, within and across partitions.
     """
-    laid_out = checkpoint(frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    in_order = frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    laid_out = checkpoint(in_order, measured=False)
     partition = f"cast(shiftright(_id, {_ROW_BITS}) as int)"
     sizes = dict(laid_out.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)

@@ -62,18 +62,21 @@ def _as_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once, keeping its partitions and their row order."""
-    return measure_while(_as_checkpoint, frame)
+def checkpoint(frame: DataFrame, measured: bool = True) -> DataFrame:
+    """Compute a frame once, keeping its partitions and their row order.
+
+    Its size is recorded on the way, unless no join will ask for it and ``measured`` says so.
+    """
+    return measure_while(_as_checkpoint, frame) if measured else _as_checkpoint(frame)
 
 
-def staged(frame: DataFrame) -> DataFrame:
+def staged(frame: DataFrame, measured: bool = True) -> DataFrame:
     """Compute a frame once into a Parquet table.
 
     Prefer this to :func:`checkpoint` for large frames, because readers prune columns, and in
     loops, because Spark's size estimates start afresh instead of multiplying with every join.
     """
-    return measure_while(_as_table, frame)
+    return measure_while(_as_table, frame) if measured else _as_table(frame)
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:

@@ -62,7 +62,7 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
 def _read_measure(spark: SparkSession, input_dir: str, measure: str) -> DataFrame:
     """The responses, parsed once, with only the series of one measure."""
     wanted = F.filter("series", lambda entry: measures(entry["seriesID"], measure))
-    return staged(read_series(spark, input_dir).withColumn("series", wanted))
+    return staged(read_series(spark, input_dir).withColumn("series", wanted), measured=False)
 
 
 def _write_report(
@@ -73,7 +73,8 @@ def _write_report(
     def write() -> DataFrame:
         values = first_values(series_rows(parsed).where(measures("series_id", measure)))
         requested = requested_series(spark, input_dir)
-        report = checkpoint(wide_report(values, periods).join(requested, "series_id", "left_semi"))
+        report = wide_report(values, periods).join(requested, "series_id", "left_semi")
+        report = checkpoint(report, measured=False)
         output.write_csv(name, report.orderBy("series_id"))
         return report.toDF(*map(_column_name, report.columns))
 

@@ -100,7 +100,7 @@ def manifest_extract(
     output = OutputFolder(spark, output_dir)
     manifests = manifests_in_use(read_manifests(spark, input_dir).where(F.col("folder") == STORED))
     panel = read_table(spark, input_dir, "workforce_panel", ["row_id", *EXTRACT_COLUMNS])
-    rows = checkpoint(requested_rows(panel, manifests))
+    rows = checkpoint(requested_rows(panel, manifests), measured=False)
     side_by_side(
         spark,
         lambda: write_yearly_extracts(output, "manifest_extract", rows),

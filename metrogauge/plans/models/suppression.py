@@ -62,7 +62,7 @@ def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
     log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
     logged = rows.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
     latest = last_per_key(logged, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted", "log_emp"])
-    cells = staged(latest.drop("released_at"))
+    cells = staged(latest.drop("released_at"), measured=False)
     usual = dict(cells.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
     return cells.selectExpr(
@@ -120,7 +120,7 @@ def estimate_hidden(rows: DataFrame, hidden: Column, keep: Sequence[str] = ()) -
     """
     kept = ["row_id", *keep, "emp", "wanted"]
     evidence = _with_evidence(_levels(rows, hidden))
-    evidence = checkpoint(evidence.select(*kept, "guess", "miss", *_FEATURES))
+    evidence = checkpoint(evidence.select(*kept, "guess", "miss", *_FEATURES), measured=False)
     correction = linear(cross_products(evidence, _FEATURES, "miss").ridge(_PENALTY))
     estimate = F.round(F.greatest(F.expm1(F.col("guess") + correction), F.lit(0.0)), 2)
     return evidence.select(*kept, F.when(F.col("wanted"), estimate).alias("estimate"))

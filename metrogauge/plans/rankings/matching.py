@@ -45,7 +45,7 @@ def rank_history_fuzzy(
     earliest of equals. The result is also written as CSV.
     """
     first, *later = EDITIONS
-    entries = checkpoint(read_entries(spark, input_dir))
+    entries = checkpoint(read_entries(spark, input_dir), measured=False)
     history = entries.where(f"edition = {first}").selectExpr(
         "grid_id", "row_no", "metro_name", f"overall_rank as rank_{first}"
     )
@@ -70,7 +70,7 @@ def rank_history_fuzzy(
     linked = links.where("score is not null")
     ranked = skew_safe_join(listed, linked, ["edition", "matched"], many_to_many=True)
     # A blank entry for each unmatched name makes the joins inner, so both sides can be split.
-    padded = checkpoint(union_by_name([ranked, links.where("score is null")]))
+    padded = checkpoint(union_by_name([ranked, links.where("score is null")]), measured=False)
 
     columns = history.columns
     history = spread(history, "grid_id", "row_no").withColumn("name", F.struct("metro_name"))
@@ -84,7 +84,7 @@ def rank_history_fuzzy(
         )
         history = skew_safe_join(history, found, "name", many_to_many=True)
         columns += found.columns[2:]
-    history = checkpoint(history.select(columns))
+    history = checkpoint(history.select(columns), measured=False)
     OutputFolder(spark, output_dir).write_csv("rank_history_fuzzy", history.orderBy(columns))
     return history
 

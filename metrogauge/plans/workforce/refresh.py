@@ -74,7 +74,7 @@ def workforce_refresh(
     metros = metro_sizes(read_table(spark, input_dir, "area_population"))
     calendar = reporting_calendar(panel)
     vintages = latest_complete_years(calendar)
-    extract = checkpoint(vintage_extract(panel, vintages))
+    extract = checkpoint(vintage_extract(panel, vintages), measured=False)
     return side_by_side(
         spark,
         lambda: publish_indicators(extract, metros, input_dir, output),

@@ -24,7 +24,7 @@ def _quarters_seen(panel: DataFrame, *keys: str) -> DataFrame:
 def reporting_calendar(panel: DataFrame) -> DataFrame:
     """The quarters seen per ``geography`` and ``year``, with its ``state``; computed once."""
     seen = _quarters_seen(panel.where(has_state()), "geography")
-    return checkpoint(seen.withColumn("state", state_code()))
+    return checkpoint(seen.withColumn("state", state_code()), measured=False)
 
 
 def latest_complete_years(calendar: DataFrame) -> DataFrame:
