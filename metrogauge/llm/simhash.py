@@ -238,5 +238,7 @@ def drop_near_duplicates(
     fingerprint = simhash(F.col(text_column), shingle_words).alias("fingerprint")
     leaders = _leaders(documents.select(key.alias("key"), fingerprint), max_distance, shard_size)
     keepers = leaders.select(F.col("leader").alias("key")).distinct()
-    rows = top_per_group(boxed(documents, key=key), ["key"], ["key"], 1)
+    # A stored key's fields are nullable. Cast by the join, it would send the texts round again.
+    keyed = boxed(documents, key=key.cast(keepers.schema["key"].dataType))
+    rows = top_per_group(keyed, ["key"], ["key"], 1)
     return rows.join(keepers, "key", "left_semi").select("row.*")

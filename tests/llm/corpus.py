@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import random
 import re
 from collections import Counter
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +36,10 @@ def assert_passed_through(rows) -> None:
 
 def bag(rows, *columns: str) -> Counter:
     return Counter(tuple(row[column] for column in columns) for row in rows)
+
+
+def shuffles_of(frame: DataFrame, column: str) -> int:
+    """How many shuffles of the frame's plan carry a column of this name."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from metrogauge.llm.gray_index import GrayIndex
 from metrogauge.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.llm.corpus import assert_passed_through, bag, frame_of, prose, words_of
+from tests.llm.corpus import assert_passed_through, bag, frame_of, prose, shuffles_of, words_of
 
 
 def fingerprint_of(text):
@@ -90,5 +90,11 @@ def test_components_follow_chains(strained_spark, rows):
     assert_passed_through(kept)
 
 
+def test_dropping_shuffles_the_texts_once(strained_spark, rows):
+    kept = drop_near_duplicates(frame_of(strained_spark, rows[:9]))
+    assert shuffles_of(kept, "row") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(frame_of(spark, [])).isEmpty()
+    assert drop_near_duplicates(frame_of(spark, [])).isEmpty()
