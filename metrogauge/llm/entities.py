@@ -11,7 +11,19 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions import let
 from metrogauge.llm import lookalikes
-from metrogauge.llm.lookalikes import TOKEN_PREFIX, Dice, cased_like, characters, first_match
+from metrogauge.llm.lookalikes import (
+    STREET_AFTER_NAME,
+    STREET_AFTER_NUMBER,
+    STREET_ENDING,
+    STREET_FIRST,
+    STREET_LINK,
+    TOKEN_PREFIX,
+    Dice,
+    cased_like,
+    characters,
+    first_match,
+    interleaved,
+)
 
 # Common given names in Latin, Cyrillic and Greek script that are not also everyday words.
 FEMININE_NAMES = tuple(
@@ -43,10 +55,17 @@ _ASSIGNED_SECRET = (
 )
 _COUNTRY_CODE = r"\A(?:\+[17]|1(?=\D*(?:\d\D*){10}\z)|\+\d{2,3}(?!\d)|\+\d\d)"
 
-
-def interleaved(gaps: Column, fillings: Column) -> Column:
-    """The text that has a filling after each gap."""
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")
+_NOT_A_YEAR = r"(?!(?<=\b(?i:in|by|since|until|the) )(?:19|20)\d\d )"
+_STREET_NAME = rf"(?:{STREET_LINK} )?{_NAME}(?:[ -]{_NAME}){{0,2}}"
+_STREET_ADDRESS = (
+    rf"(?=[1-9]){_NOT_A_YEAR}\d{{1,5}}+[A-Za-z]?"
+    rf"(?: {_STREET_NAME} {STREET_AFTER_NAME}|,? {STREET_AFTER_NUMBER} {_STREET_NAME})"
+    rf"|(?=\p{{Lu}})(?:{STREET_FIRST} {_STREET_NAME},?|{_NAME}(?<={STREET_ENDING}))"
+    r" [1-9]\d{0,2}+[a-z]?(?![.-]\d| \d{3}[ .-]\d)"
+)
+_BORN = r"(?=\d)(?<=\b(?iu:born(?: on)?|date of birth|dob|geboren am|née? le|nacid[oa] el):? )"
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+_MONTH_FIRST = f"{_MONTH}/{_DAY}/{_YEAR}"
 
 
 def _compact(mention: Column) -> Column:
@@ -66,6 +85,27 @@ def _in_phone_layout(mention: Column, surrogate: Column) -> Column:
     return F.concat(country, _in_layout(_national(mention), surrogate))
 
 
+def _date_order(mention: Column) -> Column:
+    """What a written date has in each place: 0 for the year, 1 the month and 2 the day."""
+    return (
+        F.when(mention.contains("-"), F.lit([0, 1, 2]))
+        .when(mention.rlike(rf"\A{_MONTH_FIRST}"), F.lit([1, 2, 0]))
+        .otherwise(F.lit([2, 1, 0]))
+    )
+
+
+def _iso_date(mention: Column) -> Column:
+    parts = F.map_from_arrays(_date_order(mention), F.split(mention, r"\D"))
+    return F.concat_ws("-", parts[0], F.lpad(parts[1], 2, "0"), F.lpad(parts[2], 2, "0"))
+
+
+def _in_date_layout(mention: Column, surrogate: Column) -> Column:
+    parts = F.transform(_date_order(mention), lambda part: F.split(surrogate, "-")[part])
+    written = F.replace(F.array_join(parts, "-"), F.lit("-"), F.regexp_extract(mention, r"\D", 0))
+    unpadded = F.regexp_replace(written, r"\b0", "")
+    return F.when(mention.rlike(r"\b\d\b"), unpadded).otherwise(written)
+
+
 def _in_case(mention: Column, surrogate: Column) -> Column:
     return F.array_join(F.zip_with(characters(mention), characters(surrogate), cased_like), "")
 
@@ -84,12 +124,17 @@ class Kind:
         invent: A lookalike of a value.
         identify: The value that all spellings of one entity have in common.
         render: A surrogate as written in the manner of a mention.
+        cue: A look-behind for what must precede a mention.
+        permutes: Whether ``invent`` passes the values around, so that none can collide. That suits
+            a kind of which a large corpus holds every value.
     """
 
     pattern: str | None
     invent: Callable[[Column, Dice], Column]
     identify: Callable[[Column], Column] = lambda mention: mention
     render: Callable[[Column, Column], Column] = lambda mention, surrogate: surrogate
+    cue: str = ""
+    permutes: bool = False
 
 
 KINDS = {
@@ -127,6 +172,15 @@ KINDS = {
         _in_layout,
     ),
     "secret": Kind(rf"(?=[Agsx]){TOKEN_PREFIX}[\w-]{{16,}}+|{_ASSIGNED_SECRET}", lookalikes.secret),
+    "street_address": Kind(_STREET_ADDRESS, lookalikes.street_address, F.lower, _in_case),
+    "birth_date": Kind(
+        rf"{_YEAR}-{_MONTH}-{_DAY}|{_MONTH_FIRST}|{_DAY}(?:/{_MONTH}/|\.{_MONTH}\.){_YEAR}",
+        lookalikes.birth_date,
+        _iso_date,
+        _in_date_layout,
+        cue=_BORN,
+        permutes=True,
+    ),
     "feminine_name": Kind(
         None, partial(lookalikes.given_name, feminine=True), F.lower, _in_name_case
     ),
@@ -135,7 +189,7 @@ KINDS = {
     ),
     "surname": Kind(None, lookalikes.surname, F.lower, _in_name_case),
 }
-_FORMATTED = "|".join(kind.pattern for kind in KINDS.values() if kind.pattern)
+_FORMATTED = "|".join(f"{kind.cue}(?:{kind.pattern})" for kind in KINDS.values() if kind.pattern)
 
 
 def by_kind(kind_name: Column, expression: Callable[[Kind], Column]) -> Column:

@@ -41,6 +41,15 @@ _SOUNDS = {
 _SURNAME_ENDING = r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?|sk[ia]|ov[aá]?|dóttir)\z"
 TOKEN_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[baprs]-)"
 
+# Words for a street in English, French, Spanish and German, and those that link one to its name.
+STREET_AFTER_NAME = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive)"
+STREET_AFTER_NUMBER = "(?:[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Ii]mpasse)"
+STREET_FIRST = "(?:Calle|Avenida|Paseo|Plaza)"
+STREET_ENDING = "(?:straße|strasse|gasse|allee|weg)"
+STREET_LINK = "(?:de la|del|des|de|du)"
+_STREET_WORDS = "|".join([STREET_AFTER_NAME, STREET_AFTER_NUMBER, STREET_FIRST, STREET_LINK])
+_STREET_FRAME = rf"(?i)(?:(?<!\p{{L}})(?:{_STREET_WORDS})|{STREET_ENDING})(?!\p{{L}})"
+
 # From these attempts on, an address may change its digit counts, and any value may grow longer.
 _LOOSE_FROM, _LONGER_FROM = 9, 25
 
@@ -80,6 +89,11 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
+def interleaved(gaps: Column, fillings: Column) -> Column:
+    """The text that has a filling after each gap."""
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 def cased_like(model: Column, text: Column) -> Column:
     """``text`` in upper case if ``model`` has any capital."""
     return F.when(model != F.lower(model), F.upper(text)).otherwise(text)
@@ -187,6 +201,44 @@ def secret(value: Column, dice: Dice) -> Column:
     return F.concat(prefix, other.otherwise(_scrambled(body, dice.seed(value))))
 
 
+def street_address(value: Column, dice: Dice) -> Column:
+    """Another house number and street name, in the same kind of street."""
+    padded = F.regexp_replace(value, F.lit(r"(?<=\d)(?!\d)"), dice.padding())
+    scrambled = _scrambled(F.regexp_replace(padded, _STREET_FRAME, "#"), dice.seed(value))
+    numbered = F.regexp_replace(scrambled, r"(?<!\d)0", "1")
+    return interleaved(F.split(numbered, "#"), F.regexp_extract_all(value, F.lit(_STREET_FRAME), 0))
+
+
+def birth_date(value: Column, dice: Dice) -> Column:
+    """The next ``yyyy-mm-dd`` in a keyed circle of the year's days, so that ages stay about right.
+
+    Days up to the twelfth, which could be read as months, have a circle of their own, and so have
+    the days that their month lacks.
+    """
+    year, month, day = (F.split(value, "-")[part].cast("int") for part in range(3))
+    own = 31 * (month - 1) + day - 1
+
+    def month_and_day(number: Column) -> tuple[Column, Column]:
+        return F.floor(number / 31).cast("int") + 1, number % 31 + 1
+
+    def circle_of(number: Column) -> Column:
+        its_month, its_day = month_and_day(number)
+        last = F.dayofmonth(F.last_day(F.make_date(year, its_month, F.lit(1))))
+        return F.when(its_day <= 12, "early").when(its_day <= last, "late").otherwise("lacking")
+
+    def following(luck: Column) -> Column:
+        def turn(number: Column) -> Column:
+            ticket = F.xxhash64(luck, number)
+            return F.struct(ticket <= F.xxhash64(luck, own), ticket, number.alias("number"))
+
+        days = F.sequence(F.lit(0), F.lit(12 * 31 - 1))
+        circle = F.filter(days, lambda number: circle_of(number) == circle_of(own))
+        return F.array_min(F.transform(circle, turn))["number"]
+
+    chosen = let(dice.steady_seed(year.cast("string")), following)
+    return let(chosen, lambda number: F.format_string("%d-%02d-%02d", year, *month_and_day(number)))
+
+
 def _sounds_of(name: Column) -> Column:
     scripts = ((name.rlike(rf"\p{{Is{key}}}"), F.lit(list(own))) for key, own in _SOUNDS.items())
     return F.coalesce(first_match(scripts), F.lit(list(_SOUNDS["Latin"])))

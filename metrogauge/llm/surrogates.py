@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.llm.columns import boxed, unboxed
-from metrogauge.llm.entities import Detector, by_kind, interleaved
-from metrogauge.llm.lookalikes import Dice
+from metrogauge.llm.entities import KINDS, Detector, by_kind
+from metrogauge.llm.lookalikes import Dice, first_match, interleaved
 from metrogauge.operators.ordering import first_per_key
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
@@ -37,6 +37,16 @@ def _name_swaps(detector: Detector, key: str) -> dict[str, str]:
     return dict(chain.from_iterable(pairs))
 
 
+def _lookalike(key: str, permutes: bool) -> Column:
+    """A lookalike of ``value``, for the kinds that pass their values around or for the others."""
+    dice = Dice(key, F.col("attempt"))
+    return first_match(
+        (F.col("kind") == name, kind.invent(F.col("value"), dice))
+        for name, kind in KINDS.items()
+        if kind.permutes == permutes
+    )
+
+
 def assign_surrogates(entities: DataFrame, key: str, detector: Detector) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` that no other entity has.
 
@@ -47,11 +57,10 @@ def assign_surrogates(entities: DataFrame, key: str, detector: Detector) -> Data
     swaps = _name_swaps(detector, key)
     listed, partners = (F.lit(list(side)).cast("array<string>") for side in (swaps, swaps.values()))
     swapped = F.try_element_at(F.map_from_arrays(listed, partners), F.col("value"))
-    assigned = entities.withColumn("surrogate", swapped).where(swapped.isNotNull())
-    pending, attempts = entities.where(swapped.isNull()), [0]
-
-    dice = Dice(key, F.col("attempt"))
-    invented = by_kind(F.col("kind"), lambda kind: kind.invent(F.col("value"), dice))
+    permuted, invented = _lookalike(key, permutes=True), _lookalike(key, permutes=False)
+    entities = staged(entities.withColumn("surrogate", F.coalesce(swapped, permuted)))
+    assigned = entities.where("surrogate is not null")
+    pending, attempts = entities.where("surrogate is null").select(*_ENTITY), [0]
     while True:
         tries = pending.withColumn("attempt", F.explode(F.lit(attempts)))
         offers = staged(tries.withColumn("surrogate", invented))
@@ -116,7 +125,7 @@ def replace_personal_data(
         .withColumn("value", by_kind(kind_name, lambda kind: kind.identify(mention)))
         .drop("cast")
     )
-    entities = staged(mentions.select(*_ENTITY).distinct())
+    entities = mentions.select(*_ENTITY).distinct()
     surrogates = assign_surrogates(entities, key or _key_from(affected, text), detector)
 
     written = by_kind(kind_name, lambda kind: kind.render(mention, F.col("surrogate")))
