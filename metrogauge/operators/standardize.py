@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from metrogauge.functions.numbers import steady_mean, steady_sum
@@ -18,14 +18,13 @@ def with_zscores(frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     frame is computed once, and only one row of totals leaves the executors. Those totals do not
     depend on partitioning, so a rerun gives the same digits.
     """
-    frame = checkpoint(frame)
-    values = [F.col(value) for value in columns.values()]
-    outlines = frame.select(
-        [
-            F.struct(F.count(value), steady_mean(value), F.max(value) - F.min(value))
-            for value in values
-        ]
-    ).first()
+    values, seen = [F.col(value) for value in columns.values()], Observation()
+    measures = (
+        F.struct(F.count(value), steady_mean(value), F.max(value) - F.min(value)).alias(name)
+        for name, value in zip(columns, values)
+    )
+    frame = checkpoint(frame.observe(seen, *measures), measured=False)
+    outlines = [seen.get[name] for name in columns]
     # Deviations are measured in units of the range, where fixed point suits any magnitude.
     deviations = [
         (value - mean) / width if width else F.lit(None).cast("double")
