@@ -11,7 +11,7 @@ from metrogauge.catalog import job
 from metrogauge.functions import quoted
 from metrogauge.functions.codes import EMPLOYMENT, WAGES, measures
 from metrogauge.functions.numbers import to_number
-from metrogauge.functions.periods import ANNUAL, MONTHS, month_number, report_periods
+from metrogauge.functions.periods import ANNUAL, MONTHS, report_periods
 from metrogauge.operators.reshape import columns_containing
 from metrogauge.operators.staging import checkpoint, side_by_side, staged
 from metrogauge.plans.counties.observations import (
@@ -37,22 +37,23 @@ def wide_report(values: DataFrame, periods: Periods) -> DataFrame:
     Months hold the published text and annual columns a number. What is absent reads 0.
     """
     years = sorted({year for year, _ in periods})
-    month = month_number("period_name")
+    texts = [
+        f"ifnull(max(value_text) filter (where period_name = '{name}'), '0')" for name in MONTHS
+    ]
+    absent = "struct(0D as annual, array_repeat('0', 12) as months)"
+    figures = [
+        f"ifnull(max(struct(annual, months)) filter (where year = {year}), {absent}) as of_{year}"
+        for year in years
+    ]
     # Each period occurs once by now, so a series is bounded by the calendar and can be gathered.
-    yearly = (
+    # Both aggregates stream over the same sort.
+    by_year = (
         values.where(F.col("year").isin(years))
         .repartition("series_id")
-        .withColumn("entry", F.when(month.isNotNull(), F.struct(month, "value_text")))
         .groupBy("series_id", "year")
-        .agg(annual_figure(), F.expr("map_from_entries(collect_list(entry)) as texts"))
-        .withColumn("months", F.expr("transform(sequence(1, 12), m -> coalesce(texts[m], '0'))"))
-    )
-    series = yearly.groupBy("series_id").agg(
-        F.expr("map_from_entries(collect_list(struct(year, struct(annual, months)))) as years")
-    )
-    absent = "struct(0D as annual, array_repeat('0', 12) as months)"
-    by_year = series.selectExpr(
-        "series_id", *(f"coalesce(years[{year}], {absent}) as of_{year}" for year in years)
+        .agg(annual_figure(), F.array(*map(F.expr, texts)).alias("months"))
+        .groupBy("series_id")
+        .agg(*map(F.expr, figures))
     )
     parts = {ANNUAL: "annual"} | {name: f"months[{place}]" for place, name in enumerate(MONTHS)}
     cells = (f"of_{year}.{parts[period]} as `{year}-{period}`" for year, period in periods)

@@ -25,6 +25,10 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
 
+def sorts(plan: str) -> int:
+    return len(re.findall(r"\bSort \[", plan))
+
+
 def test_shares_read_five_columns_filter_in_the_scan_and_shuffle_once(spark, small_dir):
     plan = plan_of(area_shares(read_extracts(spark, small_dir)))
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
@@ -54,7 +58,8 @@ def test_rolling_forward_shuffles_the_panel_once_without_broadcasts(spark, tmp_p
     session.conf.set(MIN_HOT_ROWS_SETTING, min_hot_rows)
     input_dir = write_tables(tmp_path, **TABLES, area_trends=[("A place",)])
     plan = plan_of(roll_forward(session, input_dir))
-    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert "ShuffledHashJoin" in plan and plan.count("Exchange hashpartitioning") == 2
+    assert sorts(plan) == 1
     assert ("piece" in plan) == (min_hot_rows == 100)
 
 
@@ -70,9 +75,11 @@ def test_requested_years_and_industries_reach_the_scan(spark, tmp_path):
         assert wanted in pushed
 
 
-def test_wide_report_shuffles_twice(spark, small_dir):
+def test_wide_report_shuffles_twice_and_adds_one_sort(spark, small_dir):
     values = first_values(series_rows(read_series(spark, small_dir)))
-    assert plan_of(wide_report(values, [(2021, "May")])).count("hashpartitioning(series_id") == 2
+    plan = plan_of(wide_report(values, [(2020, "Annual"), (2021, "May")]))
+    assert plan.count("hashpartitioning(series_id") == 2
+    assert sorts(plan) == sorts(plan_of(values)) + 1 and "ObjectHashAggregate" not in plan
 
 
 def test_large_lookup_is_salted_and_not_broadcast(strained_spark, awkward_dir):
