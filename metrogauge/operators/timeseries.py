@@ -107,9 +107,9 @@ def prior_by_window(frame: DataFrame, keys: Sequence[str], order: str, value: st
     Their lookup table would be as large as the frame, so they take one shuffle and a window
     instead. A key is gathered in one task; send those that may be hot through the lookup.
     """
-    # Led by a hash, the sort tells keys apart by one number instead of by their long labels.
-    series = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("year")
-    earlier_years = series.rangeBetween(Window.unboundedPreceding, -1)
+    earlier_years = (
+        Window.partitionBy(*keys).orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    )
     preference = F.struct("year", F.bitwise_not(order))
     prior = F.max_by(F.struct("year", order, value), preference).over(earlier_years)
     has_key = F.expr(" and ".join(f"{key} is not null" for key in keys))
