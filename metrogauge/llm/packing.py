@@ -125,8 +125,13 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and their ``offsets``."""
+    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and their ``offsets``.
+
+    A group is one sequence, so the capacity bounds it. Pieces whose sequence or ids are null are
+    left out, pieces that tie in their offset follow the order of their bytes, and a repeated row
+    appears each time. An empty table gives no rows, and other columns are ignored.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    sequences = packed.where("sequence_id is not null").groupBy("sequence_id")
+    sequences = packed.dropna(subset=["sequence_id", "ids"]).groupBy("sequence_id")
     return sequences.agg(ids.alias("ids"), in_order["offset"].alias("offsets"))

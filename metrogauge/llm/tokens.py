@@ -6,13 +6,13 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -29,26 +29,57 @@ _FRAGMENTS_AT_ONCE = 1024
 # The bytes with which white space can start, in ASCII or Unicode.
 _MAYBE_SPACE = bytes(range(SPACE + 1)) + b"\xc2\xe1\xe2\xe3"
 
-
-def _splits_into_words(definition: dict) -> bool:
-    """Whether a tokenizer begins by splitting plain text with the byte-level pattern."""
+# Normalisations that never reach across a word's edge, and the step that keeps only the words.
+_WORDWISE_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+
+def _is_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+    )
+
+
+def _drops_white_space(definition: dict) -> bool:
+    normalizer = definition.get("normalizer") or {"normalizers": []}
+    splitter = definition.get("pre_tokenizer") or {}
+    first, *others = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in _WORDWISE_STEPS for step in normalizer.get("normalizers", [normalizer]))
+        and first == _WORD_SPLITTER
+        and all(step["type"] == "ByteLevel" for step in others)
+    )
+
+
+def _splits_into_words(definition: dict) -> bool:
+    """Whether a tokenizer begins by splitting plain text with one of the two known patterns."""
+    return (
+        (_is_byte_level(definition) or _drops_white_space(definition))
         and not definition["model"].get("dropout")
         and all(
             token["content"].split() == [token["content"]]
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+            and not (token["normalized"] and definition.get("normalizer"))
             for token in definition["added_tokens"]
         )
     )
 
 
 class _WordEdges:
-    """Finds places at which the byte-level pattern certainly splits, whatever surrounds them."""
+    """Finds places at which both known patterns certainly split, whatever surrounds them."""
 
     def __init__(self, added_tokens: Iterable[str]):
         self._starts = np.ones(256, bool)
@@ -73,9 +104,9 @@ class _WordEdges:
 class Encoder:
     """Gives the ids that a ``tokenizers`` definition gives, as little-endian 32-bit numbers.
 
-    Byte-level tokenizers merge nothing across the start or end of a word. For them, texts are cut
-    into fragments at such places, and a fragment's ids are remembered once the tokenizer has given
-    them. That is several times faster and changes no id.
+    Most tokenizers merge nothing across the start or end of a word. Where the definition shows
+    that, texts are cut into fragments at such places, and a fragment's ids are remembered once the
+    tokenizer has given them. That is several times faster and changes no id.
     """
 
     def __init__(self, definition: str):
@@ -128,6 +159,51 @@ class Encoder:
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
 
 
+def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
+    """A file in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
+def _shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder.
+
+    Only plain text is broadcast, as executors could not unpickle a class of this package. A worker
+    keeps the broadcast value from task to task, and with it the encoder and all that it remembers.
+    """
+    definition = Path(tokenizer_file or tokenizer_path()).read_text("utf-8")
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def encoder() -> Encoder:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def token_ids(
+    spark: SparkSession, tokenizer_file: str | None = None
+) -> Callable[[Column, int | None], Column]:
+    """A function from a text, and an id to close it with or None, to the whole text's ids.
+
+    The ids are binary, as in :func:`token_pieces`. A null text is an empty one.
+    """
+    encoder = _shared_encoder(spark, tokenizer_file)
+
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        lots = [encoder().encode(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)]
+        return pa.concat_arrays(lots).cast(pa.binary())
+
+    def ids_of(text: Column, end_id: int | None) -> Column:
+        ending = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
+        return F.concat(encode(text.cast("string")), F.lit(ending))
+
+    return ids_of
+
+
 def _cut(names: pa.Array, ids: pa.Array, end_id: int, max_tokens: int) -> list[pa.Array]:
     raw, offsets = joined(ids, end_id.to_bytes(ID_BYTES, "little"))
     sizes = np.diff(offsets) // ID_BYTES
@@ -165,19 +241,15 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    # A worker keeps a broadcast value from task to task, and with it what the encoder remembers.
-    shared = documents.sparkSession.sparkContext.broadcast(Encoder(Path(path).read_text("utf-8")))
+    encoder = _shared_encoder(documents.sparkSession, tokenizer_file)
     rows = documents.select(id_column, F.col(text_column).cast("string"))
     results = T.StructType.fromDDL("piece int, start long, length long, ids binary")
     schema = T.StructType([rows.schema[0], *results])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for names, texts in (batch.columns for batch in batches):
             for chunk in chunks(texts, _CHUNK_BYTES):
-                pieces = _cut(names[chunk], shared.value.encode(texts[chunk]), end_id, max_tokens)
+                pieces = _cut(names[chunk], encoder().encode(texts[chunk]), end_id, max_tokens)
                 yield pa.record_batch(pieces, schema.names)
 
     return rows.mapInArrow(tokenize, schema)

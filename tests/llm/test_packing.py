@@ -37,6 +37,7 @@ def test_reusing_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr("metrogauge.llm.tokens._REMEMBERED_BYTES", 100_000)
     rng = random.Random(0)
     parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\0'’.|1é漢😀", "\n\n", " ", "'s", "it", "<|endoftext|>"]
+    parts += ["'LL", "<", "İ", "Σ", "e", "\N{COMBINING ACUTE ACCENT}", "\u0338", "\u1100", "\u1161"]
     texts = ["".join(rng.choices(parts, k=size % 30)) for size in range(20_000)]
     tokenizer, encoder = Tokenizer.from_str(definition_of(name)), Encoder(definition_of(name))
     for _ in range(2):
