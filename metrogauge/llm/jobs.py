@@ -9,23 +9,40 @@ from pyspark.sql import functions as F
 
 from metrogauge.llm.additive_model import AdditiveModel
 from metrogauge.llm.columns import WORD, word_count
+from metrogauge.llm.conversations import conversation_examples
+from metrogauge.llm.filter_audit import audit_filters
+from metrogauge.llm.importance import fit_importance, resample, weigh_documents
 from metrogauge.llm.line_dedup import delete_repeated_runs
 from metrogauge.llm.mixing import mix_sources, prose_share
 from metrogauge.llm.packing import pack_pieces
 from metrogauge.llm.pivot_search import build_index, top_k
+from metrogauge.llm.profiles import profile_documents
 from metrogauge.llm.quality import fit_quality, score_quality
 from metrogauge.llm.repetition import judge_repetition
 from metrogauge.llm.simhash import near_duplicate_groups
 from metrogauge.llm.surrogates import replace_personal_data
 from metrogauge.llm.tables import is_held_out, read_corpus, training_labels, with_texts
-from metrogauge.llm.tokens import token_pieces
+from metrogauge.llm.tokens import token_ids, token_pieces, tokenizer_path
 from metrogauge.llm.toxicity import fit_toxicity, score_toxicity
+from metrogauge.llm.vector_packing import Limits, pack_examples
 from metrogauge.operators.ordering import with_position
+from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import staged
 
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
 
+_WORD_TOKENIZER, _WORD_END_ID = "word_bpe_49k.json", 2
+
+# When a document fails each audited filter: short, monotonous, shouted, with symbols, or a copy.
+_FAILURES = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+
 
 def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every text without the runs of three lines, or fifty words, that the corpus had before."""
@@ -151,3 +168,61 @@ def pseudonymised_documents(
     rewritten = replace_personal_data(read_corpus(spark, input_dir, "documents"), key)
     entities = F.size("entity_kinds").alias("n_entities")
     return rewritten.select("doc_id", "text", entities, "entity_kinds")
+
+
+def benchmark_like_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of twenty words or more, favouring benchmark wording."""
+    documents = read_corpus(spark, input_dir, "documents")
+    model = fit_importance(documents, read_corpus(spark, input_dir, "benchmark"))
+    weighted = weigh_documents(documents, model).select("doc_id", "n_words", "n_features", "weight")
+    return resample(weighted, 0.25, min_words=20, seed=7).drop("n_words")
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per source, what five simple filters remove in each order, good and toxic documents apart."""
+    documents = read_corpus(spark, input_dir, "documents").select("doc_id", "source", "text")
+    labels = read_corpus(spark, input_dir, "labels").where("quality = 1 or toxic = 1")
+    marks = labels.groupBy("doc_id").agg(
+        F.expr("any(quality = 1) as good"), F.expr("any(toxic = 1) as toxic")
+    )
+    audit = audit_filters(
+        skew_safe_join(profile_documents(documents), staged(marks), "doc_id", "left"),
+        {name: F.expr(condition) for name, condition in _FAILURES.items()},
+        F.ifnull("source", F.lit("")),
+        {name: F.col(name) for name in ("good", "toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def filled_sequences(
+    spark: SparkSession, input_dir: str, *, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 4,096 tokens and 128 segments, cutting to fill them.
+
+    Every token of a document bears loss, so the loss limit is that of the tokens.
+    """
+    ids_of = token_ids(spark, tokenizer_file or tokenizer_path(_WORD_TOKENIZER))
+    examples = read_corpus(spark, input_dir, "documents").select(
+        "doc_id", ids_of(F.col("text"), _WORD_END_ID).alias("ids")
+    )
+    examples = examples.withColumn("doc_tokens", F.expr("octet_length(ids) div 4"))
+    return pack_examples(examples, Limits(4096, 128, 4096), max_padding=8).select(
+        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
+        *("doc_tokens", "sequence_id", "offset", "loss_tokens"),
+    )
+
+
+def packed_conversations(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    limits: Limits = Limits(tokens=4096, segments=32, loss_tokens=3328),
+    tokenizer_file: str | None = None,
+) -> DataFrame:
+    """Pack whole conversations for instruction tuning, with loss on the assistant's words only."""
+    examples = conversation_examples(
+        read_corpus(spark, input_dir, "conversations"),
+        tokenizer_file or tokenizer_path(_WORD_TOKENIZER),
+        end_id=_WORD_END_ID,
+    )
+    return pack_examples(examples, limits)

@@ -1,4 +1,4 @@
-"""The tables of a corpus: ``documents``, their ``labels`` and ``embeddings``, as Parquet."""
+"""The Parquet tables of a corpus."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 

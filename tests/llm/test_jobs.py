@@ -27,7 +27,9 @@ def texts(medium_dir):
     return dict(zip(table["doc_id"], table["text"]))
 
 
-@pytest.mark.parametrize("job", [jobs.deduplicated_lines, jobs.best_inner_products])
+@pytest.mark.parametrize(
+    "job", [jobs.deduplicated_lines, jobs.best_inner_products, jobs.filter_interactions]
+)
 def test_job_matches_its_statement(spark, medium_dir, job):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
