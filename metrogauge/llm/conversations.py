@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.llm.tokens import ID_BYTES, token_ids
+from metrogauge.llm.tokens import ID_BYTES, batch_encoder
 from metrogauge.operators.ordering import first_per_key
 
 
@@ -38,14 +39,17 @@ def conversation_examples(
     A null turn is an example of its own, and null roles and texts are empty. An empty table gives
     no examples, and other columns are ignored.
     """
-    ids_of = token_ids(turns.sparkSession, tokenizer_file)
+    encode = batch_encoder(turns.sparkSession, tokenizer_file)
+
+    def ids_of(text: Column, closing: int | None) -> Column:
+        def tokenize(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([ids for _, ids in encode(texts, closing)])
+
+        return F.arrow_udf(tokenize, "binary")(text)
+
     distinct = first_per_key(turns, ["conv_id", "turn"], ["role", "text"], [])
-    tokenized = distinct.withColumns(
-        {
-            "head": ids_of(F.concat_ws("", "role", F.lit(":")), None),
-            "body": ids_of(F.col("text"), end_id),
-        }
-    )
+    head, body = ids_of(F.concat_ws("", "role", F.lit(":")), None), ids_of(F.col("text"), end_id)
+    tokenized = distinct.withColumns({"head": head, "body": body})
     learnt = F.col("role").isin(*learnt_roles).eqNullSafe(True)
     mask = F.concat(_flags("head", F.lit(False)), _flags("body", learnt))
     spoken = F.struct("turn", F.concat("head", "body").alias("ids"), mask.alias("loss_mask"))

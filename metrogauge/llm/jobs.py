@@ -22,9 +22,9 @@ from metrogauge.llm.repetition import judge_repetition
 from metrogauge.llm.simhash import near_duplicate_groups
 from metrogauge.llm.surrogates import replace_personal_data
 from metrogauge.llm.tables import is_held_out, read_corpus, training_labels, with_texts
-from metrogauge.llm.tokens import token_ids, token_pieces, tokenizer_path
+from metrogauge.llm.tokens import token_pieces, tokenizer_path
 from metrogauge.llm.toxicity import fit_toxicity, score_toxicity
-from metrogauge.llm.vector_packing import Limits, pack_examples
+from metrogauge.llm.vector_packing import Limits, pack_examples, pack_texts
 from metrogauge.operators.ordering import with_position
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import staged
@@ -201,14 +201,15 @@ def filled_sequences(
 
     Every token of a document bears loss, so the loss limit is that of the tokens.
     """
-    ids_of = token_ids(spark, tokenizer_file or tokenizer_path(_WORD_TOKENIZER))
-    examples = read_corpus(spark, input_dir, "documents").select(
-        "doc_id", ids_of(F.col("text"), _WORD_END_ID).alias("ids")
+    pieces = pack_texts(
+        read_corpus(spark, input_dir, "documents").select("doc_id", "text"),
+        Limits(tokens=4096, segments=128, loss_tokens=4096),
+        tokenizer_file or tokenizer_path(_WORD_TOKENIZER),
+        end_id=_WORD_END_ID,
     )
-    examples = examples.withColumn("doc_tokens", F.expr("octet_length(ids) div 4"))
-    return pack_examples(examples, Limits(4096, 128, 4096), max_padding=8).select(
-        *("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")),
-        *("doc_tokens", "sequence_id", "offset", "loss_tokens"),
+    return pieces.selectExpr(
+        *("doc_id", "start", "length", "crc32(ids) as ids_crc32", "example_tokens as doc_tokens"),
+        *("sequence_id", "offset", "loss_tokens"),
     )
 
 

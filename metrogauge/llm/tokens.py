@@ -12,19 +12,23 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from metrogauge.llm.batches import SPACE, chunks, counting_up, joined, offsets_of, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_BYTES = 4
 
+BatchEncoder = Callable[[pa.Array, int | None], Iterator[tuple[slice, pa.Array]]]
+
 _CHUNK_BYTES = 2**22
 _REMEMBERED_BYTES = 2**25
 _FRAGMENTS_AT_ONCE = 1024
+_WORDS_IN_A_ROW = 32
 
 # The bytes with which white space can start, in ASCII or Unicode.
 _MAYBE_SPACE = bytes(range(SPACE + 1)) + b"\xc2\xe1\xe2\xe3"
@@ -60,7 +64,7 @@ def _drops_white_space(definition: dict) -> bool:
     return (
         all(step in _WORDWISE_STEPS for step in normalizer.get("normalizers", [normalizer]))
         and first == _WORD_SPLITTER
-        and all(step["type"] == "ByteLevel" for step in others)
+        and [step["type"] for step in others] == ["ByteLevel"]
     )
 
 
@@ -78,6 +82,16 @@ def _splits_into_words(definition: dict) -> bool:
     )
 
 
+def _word_ends(tokenizer: Tokenizer, suffix: str | None) -> np.ndarray | None:
+    """For each id, whether it ends a word; None unless every word's last token says so."""
+    vocabulary = tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
 class _WordEdges:
     """Finds places at which both known patterns certainly split, whatever surrounds them."""
 
@@ -117,6 +131,9 @@ class Encoder:
         added_tokens = (token["content"] for token in parsed["added_tokens"])
         self._edges = _WordEdges(added_tokens) if _splits_into_words(parsed) else None
         self._known = self._known_ids = pa.array([], pa.large_binary())
+        self._ends_word = None
+        if self._edges and _drops_white_space(parsed):
+            self._ends_word = _word_ends(self._tokenizer, parsed["model"].get("end_of_word_suffix"))
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -132,6 +149,19 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             yield pa.array([array("I", one.ids).tobytes() for one in encodings], pa.large_binary())
 
+    def _tokenized_words(self, words: pa.Array) -> Iterator[pa.Array]:
+        """Tokenize runs of letters in rows, at half the cost, and part them at their end marks."""
+        for start in range(0, len(words), _FRAGMENTS_AT_ONCE):
+            lot = words.slice(start, _FRAGMENTS_AT_ONCE)
+            rows = np.array_split(lot.to_numpy(False), len(lot) // _WORDS_IN_A_ROW + 1)
+            data, _ = joined(next(self._tokenized(pa.array(map(b" ".join, rows)))))
+            stops = np.flatnonzero(self._ends_word[np.frombuffer(data, "<u4")]) + 1
+            if len(stops) == len(lot):
+                yield slices(np.frombuffer(data, np.uint8), np.append(0, stops) * ID_BYTES)
+            else:
+                # Normalising has made several words of one.
+                yield from self._tokenized(lot)
+
     def _ids_of(self, fragments: pa.Array) -> pa.Array:
         while self._known.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             # Frequent fragments are met early, so the older ones are those worth keeping.
@@ -140,11 +170,17 @@ class Encoder:
         wanted_as = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
         places = np.full(len(fragments), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = fragments.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
+        new = np.flatnonzero(places < 0)
+        is_word = np.zeros(len(new), bool)
+        if self._ends_word is not None:
+            spellings = fragments.take(new).view(pa.large_string())
+            is_word = pc.match_substring_regex(spellings, r"\A ?\pL+\z").to_numpy(False)
+        words, others = fragments.take(new[is_word]), fragments.take(new[~is_word])
+        places[np.append(new[is_word], new[~is_word])] = len(self._known) + np.arange(len(new))
+        found = [*self._tokenized_words(words), *self._tokenized(others)]
         self._known, self._known_ids = (
-            pa.concat_arrays([self._known, new]),
-            pa.concat_arrays([self._known_ids, *self._tokenized(new)]),
+            pa.concat_arrays([self._known, words, others]),
+            pa.concat_arrays([self._known_ids, *found]),
         )
         return self._known_ids.take(places)
 
@@ -164,8 +200,8 @@ def tokenizer_path(name: str = DEFAULT_TOKENIZER) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
-def _shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable[[], Encoder]:
-    """A function that gives a task its worker's encoder.
+def batch_encoder(spark: SparkSession, tokenizer_file: str | None) -> BatchEncoder:
+    """A function for tasks: from texts and an end id or None, to stretches of rows and their ids.
 
     Only plain text is broadcast, as executors could not unpickle a class of this package. A worker
     keeps the broadcast value from task to task, and with it the encoder and all that it remembers.
@@ -173,39 +209,21 @@ def _shared_encoder(spark: SparkSession, tokenizer_file: str | None) -> Callable
     definition = Path(tokenizer_file or tokenizer_path()).read_text("utf-8")
     shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encoder() -> Encoder:
+    def encode(texts: pa.Array, end_id: int | None) -> Iterator[tuple[slice, pa.Array]]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
-        return shared.value["encoder"]
-
-    return encoder
-
-
-def token_ids(
-    spark: SparkSession, tokenizer_file: str | None = None
-) -> Callable[[Column, int | None], Column]:
-    """A function from a text, and an id to close it with or None, to the whole text's ids.
-
-    The ids are binary, as in :func:`token_pieces`. A null text is an empty one.
-    """
-    encoder = _shared_encoder(spark, tokenizer_file)
-
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        lots = [encoder().encode(texts[chunk]) for chunk in chunks(texts, _CHUNK_BYTES)]
-        return pa.concat_arrays(lots).cast(pa.binary())
-
-    def ids_of(text: Column, end_id: int | None) -> Column:
         ending = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
-        return F.concat(encode(text.cast("string")), F.lit(ending))
+        for rows in chunks(texts, _CHUNK_BYTES):
+            ids = shared.value["encoder"].encode(texts[rows]).cast(pa.binary())
+            yield rows, pc.binary_join_element_wise(ids, ending, b"")
 
-    return ids_of
+    return encode
 
 
-def _cut(names: pa.Array, ids: pa.Array, end_id: int, max_tokens: int) -> list[pa.Array]:
-    raw, offsets = joined(ids, end_id.to_bytes(ID_BYTES, "little"))
+def _cut(names: pa.Array, ids: pa.Array, max_tokens: int) -> list[pa.Array]:
+    raw, offsets = joined(ids)
     sizes = np.diff(offsets) // ID_BYTES
     counts = -(-sizes // max_tokens)
     owners = np.repeat(np.arange(len(sizes)), counts)
@@ -241,15 +259,14 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")
-    encoder = _shared_encoder(documents.sparkSession, tokenizer_file)
+    encode = batch_encoder(documents.sparkSession, tokenizer_file)
     rows = documents.select(id_column, F.col(text_column).cast("string"))
     results = T.StructType.fromDDL("piece int, start long, length long, ids binary")
     schema = T.StructType([rows.schema[0], *results])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, texts in (batch.columns for batch in batches):
-            for chunk in chunks(texts, _CHUNK_BYTES):
-                pieces = _cut(names[chunk], encoder().encode(texts[chunk]), end_id, max_tokens)
-                yield pa.record_batch(pieces, schema.names)
+            for stretch, ids in encode(texts, end_id):
+                yield pa.record_batch(_cut(names[stretch], ids, max_tokens), schema.names)
 
     return rows.mapInArrow(tokenize, schema)

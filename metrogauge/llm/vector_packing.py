@@ -12,7 +12,7 @@ last, unfinished sequence of each task is passed on to be packed with those of o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,13 +21,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrogauge.llm.batches import chunks
 from metrogauge.llm.columns import unboxed
-from metrogauge.llm.tokens import ID_BYTES
+from metrogauge.llm.tokens import ID_BYTES, batch_encoder
 from metrogauge.operators.staging import staged
 
 # A sequence id holds its task's number above this many bits, which count the task's sequences.
@@ -35,6 +35,8 @@ _SEQUENCE_BITS = 32
 _POOL_BYTES = 2**25
 _PLACEMENT = ("length", "loss_tokens", "sequence_id", "offset")
 
+Batches = Iterator[pa.RecordBatch]
+
 
 class Limits(NamedTuple):
     """The most that one sequence may hold."""
@@ -156,10 +158,15 @@ class _Packer:
     max_padding: int | None
     pool_size: int
 
+    def __post_init__(self):
+        if min(*self.limits, self.pool_size) < 1 or (self.max_padding or 0) < 0:
+            raise ValueError("limits and pool_size must be positive, and max_padding not negative")
+
     def _packed(self, examples: pa.RecordBatch, first_id: int) -> tuple[pa.RecordBatch, int]:
         """A row for each piece, and the id of the last sequence."""
         ids, flags = examples["ids"].to_pylist(), examples["loss_mask"].to_pylist()
-        pool = Pool(list(map(_mask_of, ids, flags)), self.limits, self.max_padding)
+        masks = list(map(_mask_of, ids, flags))
+        pool, sizes = Pool(masks, self.limits, self.max_padding), pa.array(map(len, masks))
         places, sequence_id = [(*piece, None, None) for piece in pool.unplaced], first_id
         for sequence_id, pieces in enumerate(pool.sequences(), first_id):
             offset = 0
@@ -177,10 +184,11 @@ class _Packer:
             "ids": cut(ids, ID_BYTES),
             "loss_mask": cut(flags, 1),
             "start": pc.add(examples["start"].take(owners), starts),
+            "example_tokens": pc.coalesce(examples["example_tokens"], sizes).take(owners),
         }
         return pa.record_batch(columns | dict(zip(_PLACEMENT, placement))), sequence_id
 
-    def _pools(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    def _pools(self, batches: Batches) -> Iterator[list[pa.RecordBatch]]:
         held, step = [], math.ceil(self.pool_size / 8)
         lots = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
         for lot in lots:
@@ -193,7 +201,7 @@ class _Packer:
         if held:
             yield held
 
-    def pack(self, batches: Iterator[pa.RecordBatch], final: bool) -> Iterator[pa.RecordBatch]:
+    def pack(self, batches: Batches, final: bool = False) -> Batches:
         """Each pool's last sequence joins the next pool, and the task's last one is ``open``."""
         next_id, carried = (2 * TaskContext.get().partitionId() + final) << _SEQUENCE_BITS, []
         for lots in self._pools(batches):
@@ -207,6 +215,34 @@ class _Packer:
         yield from carried
 
 
+def _waiting(rows: DataFrame, ids: Column, loss_mask: Column, *consumed: str) -> DataFrame:
+    others = F.struct("*").withField("start", F.lit(0)).dropFields("ids", "loss_mask", *consumed)
+    return rows.select(
+        others.alias("row"),
+        F.ifnull(ids.cast("binary"), F.lit(b"")).alias("ids"),
+        loss_mask.cast("binary").alias("loss_mask"),
+        F.expr("0L as start"),
+        F.expr("bigint(null) as example_tokens"),
+    )
+
+
+def _pack(waiting: DataFrame, in_place: Callable[[Batches], Batches], packer: _Packer) -> DataFrame:
+    """Store what the tasks pack ``in_place``, and pack their open sequences together."""
+    results = ", ".join([*(f"{name} long" for name in _PLACEMENT), "open boolean"])
+    schema = T.StructType([*waiting.schema, *T.StructType.fromDDL(results)]).toNullable()
+    pieces = staged(waiting.mapInArrow(in_place, schema), measured=False)
+    unfinished = pieces.where("open")
+    if tasks := math.ceil(unfinished.count() / packer.pool_size):
+        finished = (
+            unfinished.repartition(tasks, F.pmod(F.xxhash64("sequence_id"), F.lit(tasks)))
+            .sortWithinPartitions("sequence_id", "offset")
+            .select(waiting.columns)
+            .mapInArrow(partial(packer.pack, final=True), schema)
+        )
+        pieces = pieces.where("not open").union(staged(finished, measured=False))
+    return unboxed(pieces, **{name: F.col(name) for name in (*waiting.columns[1:], *_PLACEMENT)})
+
+
 def pack_examples(
     examples: DataFrame,
     limits: Limits = Limits(),
@@ -218,7 +254,7 @@ def pack_examples(
 
     An example has ``ids`` (binary: 32 bits each) and may have a ``loss_mask`` (binary: a byte per
     token, 0 where it bears no loss; tokens that it does not cover bear loss). A piece has its part
-    of both, ``start`` (the example's tokens before it), ``length``, ``loss_tokens``, and its
+    of both, its ``start`` among the ``example_tokens``, its ``length`` and ``loss_tokens``, and its
     ``sequence_id`` and ``offset`` there, without gaps from 0. The result is stored, so it stays as
     it is if an executor is lost. Equal input partitions give equal sequences.
 
@@ -232,28 +268,33 @@ def pack_examples(
             cuts, wherever a sequence would otherwise be more than that many tokens short.
         pool_size: How many examples a sequence chooses from. The time per example grows with it.
     """
-    if min(*limits, pool_size) < 1 or (max_padding or 0) < 0:
-        raise ValueError("limits and pool_size must be positive, and max_padding not negative")
     packer = _Packer(limits, max_padding, pool_size)
     mask = F.col("loss_mask") if "loss_mask" in examples.columns else F.lit(None)
-    blank = F.lit(None).cast("binary")
-    waiting = examples.select(
-        F.struct("*").withField("ids", blank).withField("loss_mask", blank).alias("row"),
-        F.ifnull("ids", F.lit(b"")).alias("ids"),
-        mask.cast("binary").alias("loss_mask"),
-        F.lit(0).cast("long").alias("start"),
-    )
-    results = ", ".join([*(f"{name} long" for name in _PLACEMENT), "open boolean"])
+    return _pack(_waiting(examples, F.col("ids"), mask), packer.pack, packer)
 
-    def packed(rows: DataFrame, final: bool) -> DataFrame:
-        schema = T.StructType([*rows.schema, *T.StructType.fromDDL(results)])
-        return staged(rows.mapInArrow(partial(packer.pack, final=final), schema), measured=False)
 
-    pieces = packed(waiting, final=False)
-    unfinished = pieces.where("open")
-    tasks = math.ceil(unfinished.count() / pool_size)
-    if tasks:
-        in_order = unfinished.repartition(tasks, F.pmod(F.xxhash64("sequence_id"), F.lit(tasks)))
-        in_order = in_order.sortWithinPartitions("sequence_id", "offset")
-        pieces = pieces.where("not open").union(packed(in_order.select(waiting.columns), True))
-    return unboxed(pieces, **{name: F.col(name) for name in (*waiting.columns[1:], *_PLACEMENT)})
+def pack_texts(
+    documents: DataFrame,
+    limits: Limits = Limits(),
+    tokenizer_file: str | None = None,
+    *,
+    end_id: int = 0,
+    max_padding: int | None = 8,
+    pool_size: int = 2048,
+    text_column: str = "text",
+) -> DataFrame:
+    """:func:`pack_examples` for whole texts, which the same worker tokenizes first.
+
+    A text's ids are closed with ``end_id`` and all bear loss; a null or empty text is that id
+    alone. The text itself does not pass to the pieces.
+    """
+    packer = _Packer(limits, max_padding, pool_size)
+    encode = batch_encoder(documents.sparkSession, tokenizer_file)
+
+    def tokenized(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, ids in encode(batch["ids"], end_id):
+                yield batch[rows].set_column(1, "ids", ids)
+
+    waiting = _waiting(documents, F.col(text_column).cast("string"), F.lit(None), text_column)
+    return _pack(waiting, lambda batches: packer.pack(tokenized(batches)), packer)

@@ -46,6 +46,13 @@ def test_reusing_words_changes_no_id(name, monkeypatch):
             assert np.frombuffer(ids, "<u4").tolist() == expected
 
 
+def test_words_tokenized_in_rows_keep_their_own_ids():
+    text = prose(random.Random(0), 9000).title() + " Ærø ΟΔΟΣ 漢字"
+    definition = definition_of("word_bpe_49k.json")
+    (ids,) = Encoder(definition).encode(pa.array([text])).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 def test_plan_equals_best_fit_piece_by_piece():
     rng = random.Random(1)
     for size in range(200):
