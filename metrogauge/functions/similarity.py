@@ -1,14 +1,16 @@
 """Edit-distance scores from 0 to 100.
 
-A scorer is a tuple of comparisons and gives the best of their scores. Describing it as data, not
-as an opaque function, lets the fuzzy join work out which pairs cannot reach a threshold and never
-form them.
+A scorer is a tuple of comparisons and gives the best of their scores. Describing it as data lets
+the fuzzy join work out which pairs cannot reach a threshold and never form them. Any function from
+two text columns to a number is a scorer too, at the price of scoring every pair.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from pkgutil import resolve_name
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,15 +52,18 @@ class Comparison:
         """The most edits per character that still round to ``threshold``."""
         return Fraction(2 * (self.weight - threshold) + 1, 2 * self.weight)
 
-    def score(
-        self, shorter: Column, longer: Column, threshold: int | Column, least_edits: int | Column
-    ) -> Column:
+    def score_at(self, edits: Column, short_length: Column, long_length: Column) -> Column:
+        """The score of texts of these lengths that are so many edits apart; null if it has none."""
+        length = short_length if self.partial else long_length
+        rounded = whole_quotient((length - edits) * (2 * self.weight) + length, length * 2)
+        return F.when(long_length >= short_length * self.min_length_ratio, rounded)
+
+    def score(self, shorter: Column, longer: Column, threshold: int | Column) -> Column:
         """The score of two non-empty texts, or null as soon as it cannot reach ``threshold``."""
         short_length, long_length = F.length(shorter), F.length(longer)
         length = short_length if self.partial else long_length
         slack = 2 * (self.weight - threshold) + 1
         allowed = whole_quotient(length * slack, F.lit(2 * self.weight))
-        in_reach = (allowed >= least_edits) & (slack > 0)
 
         shorter, longer = self.form(shorter), self.form(longer)
         distances = F.transform(
@@ -66,13 +71,19 @@ class Comparison:
             lambda at: F.call_function("levenshtein", shorter, longer.substr(at, length), allowed),
         )
         edits = F.array_min(F.array_remove(distances, _TOO_FAR))
-        rounded = whole_quotient((length - edits) * (2 * self.weight) + length, length * 2)
-        return F.when(in_reach & (long_length >= short_length * self.min_length_ratio), rounded)
+        return F.when(F.lit(slack > 0), self.score_at(edits, short_length, long_length))
 
+    def highest(self, stretch_edits: Column, short_length: Column, long_length: Column) -> Column:
+        """The most that texts can score if the shorter is this far from the other's stretches."""
+        edits = F.greatest(stretch_edits, F.lit(0) if self.partial else long_length - short_length)
+        return self.score_at(edits, short_length, long_length)
 
-Scorer = tuple[Comparison, ...]
 
-SCORERS: dict[str, Scorer] = {
+Comparisons = tuple[Comparison, ...]
+ScoreFunction = Callable[[Column, Column], Column]
+Scorer = Comparisons | ScoreFunction
+
+SCORERS: dict[str, Comparisons] = {
     "ratio": (Comparison(),),
     "partial": (Comparison(partial=True),),
     "sorted_words": (Comparison(sort_words=True),),
@@ -85,9 +96,11 @@ SCORERS: dict[str, Scorer] = {
 
 
 def as_scorer(scorer: Scorer | str) -> Scorer:
-    """Accept the name of one of :data:`SCORERS` in place of a scorer."""
+    """Accept the name of one of :data:`SCORERS`, or ``module:name``, in place of a scorer."""
     if not isinstance(scorer, str):
         return scorer
+    if ":" in scorer:
+        return resolve_name(scorer)
     if scorer not in SCORERS:
         raise ValueError(f"unknown scorer {scorer!r}; choose from {', '.join(SCORERS)}")
     return SCORERS[scorer]
@@ -100,17 +113,10 @@ def by_length(first: Column, second: Column) -> tuple[Column, Column]:
 
 
 def best_score(
-    shorter: Column,
-    longer: Column,
-    scorer: Scorer,
-    threshold: int | Column = 1,
-    least_edits: int | Column = 0,
+    shorter: Column, longer: Column, scorer: Comparisons, threshold: int | Column = 1
 ) -> Column:
-    """The highest score of two non-empty texts in any comparison; 0 if below ``threshold``.
-
-    ``least_edits``, if known, spares the comparisons that it already rules out.
-    """
-    scores = (each.score(shorter, longer, threshold, least_edits) for each in scorer)
+    """The highest score of two non-empty texts in any comparison; 0 if below ``threshold``."""
+    scores = (each.score(shorter, longer, threshold) for each in scorer)
     return F.greatest(F.lit(0), *scores)
 
 

@@ -6,21 +6,23 @@ An equi-join of pieces with runs therefore finds every pair that can reach a thr
 those pairs are scored.
 
 At low thresholds the pieces are a character or two and filter nothing. Names without a good match
-are then scanned against packs of candidates instead, each pair at most once.
+are then scanned against packs of candidates instead, and so are all names if the scorer is a
+function of the caller's own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions import evaluated_once, let
+from metrogauge.functions import evaluated_once
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.runs import round_down_to_run_length, run_lengths
-from metrogauge.functions.similarity import Scorer, as_scorer, best_score, by_length
+from metrogauge.functions.similarity import Comparisons, Scorer, as_scorer, best_score, by_length
+from metrogauge.operators.pack_scan import best_by_function, best_of, scan_packs
 from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
@@ -33,10 +35,6 @@ _FLOORS = (88, 72)
 # Floors are skipped while the work stays below about what starting another search would cost.
 _SCORINGS_PER_CORE = 16_000
 
-_PACK_SIZE = 256
-# Scoring a pair is as much work as joining this many rows.
-_SCORING_COST = 50
-
 
 def _with_letters(texts: DataFrame) -> DataFrame:
     """Add a bit for each character that occurs; the shift wraps around at 64."""
@@ -44,7 +42,7 @@ def _with_letters(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("*", "length(text) as length", f"{letters} as letters")
 
 
-def _views(texts: DataFrame, scorer: Scorer, threshold: int) -> DataFrame:
+def _views(texts: DataFrame, scorer: Comparisons, threshold: int) -> DataFrame:
     """Each text once per comparison that can reach the threshold, with that one's limits."""
     views = []
     for number, comparison in enumerate(scorer):
@@ -96,14 +94,8 @@ def _with_runs(views: DataFrame) -> DataFrame:
     return views.withColumn("runs", F.array_distinct(F.flatten(F.transform(sizes, keys))))
 
 
-def _best_of(scored: DataFrame) -> DataFrame:
-    return scored.groupBy("block", "text").agg(
-        F.expr("min_by(match, struct(-score, match)) as match"), F.max("score").alias("score")
-    )
-
-
 def _best_reaching(
-    wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
+    wanted: DataFrame, candidates: DataFrame, scorer: Comparisons, threshold: int
 ) -> DataFrame:
     """The best candidate of each wanted text that has one at ``threshold`` or above.
 
@@ -142,46 +134,11 @@ def _best_reaching(
     # Two texts meet once for each piece that they share, and are scored at the first.
     met_before = F.exists("earlier_pieces", lambda piece: F.contains("form", piece))
     score = F.when(~met_before, best_score(F.col("shorter"), F.col("longer"), scorer, threshold))
-    return _best_of(pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}"))
-
-
-def _best_by_scan(
-    wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
-) -> DataFrame:
-    """The result of :func:`_best_reaching`, from one row per wanted text and pack of candidates.
-
-    On its way through a pack, a text's best score so far is its floor. A candidate is passed over
-    if the letters that one text lacks rule it out, and edit distances stop at what could still win.
-    """
-    packs = math.ceil(size_of(candidates).rows / _PACK_SIZE)
-    packed = (
-        _with_letters(candidates)
-        .groupBy("block", F.expr(f"pmod(xxhash64(text), {packs}) as number"))
-        .agg(F.expr("sort_array(collect_list(struct(match, text, length, letters))) as pack"))
-    )
-
-    def better(best: Column, other: Column) -> Column:
-        own = F.col("letters")
-        of_shorter = F.when(F.col("length") <= other.length, own).otherwise(other.letters)
-        lacking = F.bit_count(of_shorter.bitwiseAND(own.bitwiseXOR(other.letters)))
-        score = best_score(*by_length(F.col("text"), other.text), scorer, best.score + 1, lacking)
-        rival = F.struct(score.alias("score"), other.match.alias("match"))
-        return let(rival, lambda new: F.when(new.score > best.score, new).otherwise(best))
-
-    nothing = F.expr(f"struct({threshold - 1} as score, pack[0].match as match)")
-    met = skew_safe_join(
-        _with_letters(wanted),
-        checkpoint(packed),
-        "block",
-        many_to_many=True,
-        row_cost=_PACK_SIZE * _SCORING_COST,
-    )
-    scored = met.select("block", "text", F.inline(F.array(F.aggregate("pack", nothing, better))))
-    return _best_of(scored.where(f"score >= {threshold}"))
+    return best_of(pairs.withColumn("score", evaluated_once(score)).where(f"score >= {threshold}"))
 
 
 def _best_matches(
-    wanted: DataFrame, candidates: DataFrame, scorer: Scorer, threshold: int
+    wanted: DataFrame, candidates: DataFrame, scorer: Comparisons, threshold: int
 ) -> DataFrame:
     """The best candidate of each wanted text that has one at ``threshold`` or above."""
     top_score, offered = max(comparison.weight for comparison in scorer), size_of(candidates).rows
@@ -197,7 +154,8 @@ def _best_matches(
             found.append(checkpoint(_best_reaching(wanted, candidates, scorer, floor)))
             wanted = checkpoint(wanted.join(found[-1], ["block", "text"], "left_anti"))
     if size_of(wanted).rows:
-        found.append(_best_by_scan(wanted, candidates, scorer, threshold))
+        scanned = scan_packs(wanted, candidates, scorer, threshold)
+        found.append(best_of(scanned.where("match is not null")))
     return union_by_name(found)
 
 
@@ -207,21 +165,26 @@ def fuzzy_left_join(
     name: str,
     match: Sequence[str],
     *,
-    threshold: int = 90,
+    threshold: float = 90,
     scorer: Scorer | str = "weighted",
+    prepare: Callable[[Column], Column] = comparable_words,
     block: str | None = None,
 ) -> DataFrame:
     """Give every left row the most similar right row as a struct ``match``, with its ``score``.
 
     Both are null where no score reaches ``threshold``. Each distinct name is matched once. Null
-    and empty names score 0, which only a threshold of 0 accepts.
+    and empty names score 0, which only a threshold of 0 accepts; under a function of the caller's
+    own they match nothing.
 
     Args:
         name: The column to compare, present on both sides.
         match: The right columns to return. Their order also settles ties: the least wins.
+        scorer: Comparisons, their name, or any function of the left and the right name, a UDF too.
+            Such a function is applied to all pairs of a block, and its score keeps its type.
+        prepare: What is done to every name before it is scored.
         block: A column, on both sides, that must be equal. Null matches nothing.
     """
-    keys = {"_block": F.col(block) if block else F.lit(0), "_text": comparable_words(name)}
+    keys = {"_block": F.col(block) if block else F.lit(0), "_text": prepare(F.col(name))}
     keyed_left = left.withColumns(keys)
 
     def comparable(rows: DataFrame, *more: str) -> DataFrame:
@@ -235,10 +198,13 @@ def fuzzy_left_join(
         lambda: checkpoint(comparable(keyed_left).distinct()),
         lambda: checkpoint(firsts),
     )
-    matches = _best_matches(wanted, candidates, as_scorer(scorer), max(threshold, 1))
+    if callable(scorer := as_scorer(scorer)):
+        matches = best_by_function(wanted, candidates, scorer, threshold)
+    else:
+        matches = _best_matches(wanted, candidates, scorer, max(math.ceil(threshold), 1))
     matches = checkpoint(matches.toDF(*keys, "match", "score"))
     joined = skew_safe_join(keyed_left, matches, list(keys), "left")
-    if threshold < 1:
+    if threshold <= 0 and not callable(scorer):
         least = offered.groupBy("_block").agg(F.min("match").alias("_least"))
         joined = skew_safe_join(joined, checkpoint(least), "_block", "left").withColumns(
             {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +97,9 @@ def closest_match(
 ) -> DataFrame:
     """Suggest the sheet's most similar name for each published name that the sheet lacks.
 
-    A suggestion must score above ``threshold``; the earliest of equals is taken.
+    A suggestion must score above ``threshold``; the earliest of equals is taken. The scorer is
+    ``partial``, ``ratio``, ``sorted_words``, ``weighted``, or a function of two columns, which the
+    command line takes as ``module:name``.
     """
     sheet = read_rank_sheet(spark, input_dir)
     names = checkpoint(read_entries(spark, input_dir).select("metro_name").dropna().distinct())
@@ -105,7 +109,7 @@ def closest_match(
         sheet,
         "metro_name",
         ["row_id", "metro_name"],
-        threshold=threshold + 1,
+        threshold=math.nextafter(threshold, math.inf),
         scorer=scorer,
     )
     return names.join(suggestions, "metro_name", "left").selectExpr(

@@ -48,7 +48,7 @@ def test_substring_links_match_brute_force(spark, minimum):
 def test_fuzzy_join_matches_brute_force(spark, monkeypatch, scorer, threshold, every_floor):
     if every_floor:
         monkeypatch.setattr("metrogauge.operators.fuzzy_join._SCORINGS_PER_CORE", 0)
-        monkeypatch.setattr("metrogauge.operators.fuzzy_join._PACK_SIZE", 8)
+        monkeypatch.setattr("metrogauge.operators.pack_scan._CRATE_SIZE", 8)
     names = [*brute_force.related_names(Random(threshold), 130), "zzzzzzzzzzzza", "z", "", None]
     candidates, wanted = list(enumerate(names[:30])), list(enumerate(names[30:]))
     expected = []
