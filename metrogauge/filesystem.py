@@ -58,3 +58,10 @@ def remove_on_exit(spark: SparkSession, folder: str) -> None:
     """Have a scratch folder that this run has made removed when the application ends."""
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Remove at once a folder that was given to :func:`remove_on_exit`, and no other."""
+    system, location = _locate(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

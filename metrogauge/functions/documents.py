@@ -66,7 +66,8 @@ def has_unclosed_quote(line: ColumnOrName) -> Column:
 
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of a CSV line, however many, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+    return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def csv_value(field: ColumnOrName) -> Column:

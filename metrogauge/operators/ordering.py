@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,7 @@ from metrogauge.operators.staging import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_PARTITION = f"cast(shiftright(_id, {_ROW_BITS}) as int)"
 
 
 def _one_per_key(
@@ -65,6 +66,16 @@ def top_per_group(
     return frame.withColumn("position", position).where(F.col("position") <= rows)
 
 
+def _laid_out(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    in_order = frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+    return checkpoint(in_order, measured=False)
+
+
+def _sum_of_earlier_partitions(sums: Mapping[int, int]) -> Column:
+    before = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{total}L' for total in before)})[{_PARTITION}]")
+
+
 def with_position(
     frame: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
@@ -73,24 +84,47 @@ def with_position(
     Rows are numbered within their range partition and shifted by the sizes of the partitions
     before it. The result stays sorted, within and across partitions.
     """
-    in_order = frame.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
-    laid_out = checkpoint(in_order, measured=False)
-    partition = f"cast(shiftright(_id, {_ROW_BITS}) as int)"
-    sizes = dict(laid_out.groupBy(F.expr(partition)).count().collect())
-    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{row}L' for row in starts)})[{partition}]"
-    position = F.expr(f"{start} + _id % {2**_ROW_BITS}")
+    laid_out = _laid_out(frame, order)
+    sizes = dict(laid_out.groupBy(F.expr(_PARTITION)).count().collect())
+    position = _sum_of_earlier_partitions(sizes) + F.expr(f"_id % {2**_ROW_BITS} + 1")
     return laid_out.select(position.alias(name), "*").drop("_id")
 
 
-def with_ranks(frame: DataFrame, value: Column, name: str, ties: str = "first") -> DataFrame:
-    """Rank all rows by ascending ``value``; rows where it is null get no rank.
+def with_running_totals(
+    frame: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each whole-number amount up to and including each row, nulls counting as 0.
+
+    As in :func:`with_position`, no task sees more than one range of the rows.
+    """
+    laid_out = _laid_out(frame.withColumns(amounts).fillna(0, list(amounts)), order)
+    sums = laid_out.groupBy(F.expr(_PARTITION)).sum(*amounts).collect()
+    so_far = Window.partitionBy(F.expr(_PARTITION)).orderBy("_id")
+    for place, name in enumerate(amounts, 1):
+        before = _sum_of_earlier_partitions({row[0]: row[place] for row in sums})
+        laid_out = laid_out.withColumn(name, before + F.sum(name).over(so_far))
+    return laid_out.drop("_id")
+
+
+def with_ranks(
+    frame: DataFrame, value: Column, name: str, ties: str = "first", within: Sequence[str] = ()
+) -> DataFrame:
+    """Rank rows by ascending ``value``; rows where it is null get no rank.
 
-    Equal values share their ``"first"`` position or the ``"mean"`` of their positions.
+    Equal values share their ``"first"`` position or the ``"mean"`` of their positions. Ranks start
+    anew in each group of ``within``; all are sorted together, so no group falls to one task.
     """
     shared = {"first": F.min, "mean": F.avg}[ties]
+    if within:
+        value = F.when(value.isNotNull(), F.struct(F.struct(*within).alias("group"), value))
     keyed = checkpoint(frame.withColumn("_ranked", value))
     positions = with_position(keyed.select("_ranked").where("_ranked is not null"), ["_ranked"])
+    if within:
+        positions = positions.withColumn("group", F.col("_ranked.group"))
+        starts = checkpoint(positions.groupBy("group").agg(F.expr("min(position) - 1 as before")))
+        positions = skew_safe_join(positions, starts, "group").selectExpr(
+            "_ranked", "position - before as position"
+        )
     ranks = positions.groupBy("_ranked").agg(shared("position").alias(name))
     return skew_safe_join(keyed, ranks, "_ranked", "left").drop("_ranked")
 

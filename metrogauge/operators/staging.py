@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of executors.
 
 They live in the shared folder that the cluster names in ``spark.checkpoint.dir``, and are removed
-when the application ends.
+when they are released or the application ends.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from metrogauge.operators.sizes import measure_while
 
 Result = TypeVar("Result")
 
+# The folder that this run made for each stored frame.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A local session that names none gets a temporary one."""
@@ -59,7 +63,9 @@ def _as_table(frame: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "stage")
     frame.write.parquet(path)
     filesystem.remove_on_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _FOLDERS[stored] = path
+    return stored
 
 
 def checkpoint(frame: DataFrame, measured: bool = True) -> DataFrame:
@@ -79,6 +85,12 @@ def staged(frame: DataFrame, measured: bool = True) -> DataFrame:
     return measure_while(_as_table, frame) if measured else _as_table(frame)
 
 
+def release(frame: DataFrame) -> None:
+    """Free a :func:`staged` frame that nothing will read again. Any other frame is left alone."""
+    if folder := _FOLDERS.pop(frame, None):
+        filesystem.remove_scratch(frame.sparkSession, folder)
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a compact scan or checkpoint before costly per-row work.
 

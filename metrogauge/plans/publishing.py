@@ -16,6 +16,7 @@ from metrogauge.plans.counties.reports import write_employment_report, write_wag
 from metrogauge.plans.workforce.indicators import INTENSITY, SHARE, area_indicators, read_extracts
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.responses import read_series
+from metrogauge.sources.tables import InputFolder
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +30,9 @@ def run_all_reports(
     The three sources are worked on side by side, and each is read once. A report that fails is
     logged and marked while the others finish. Row counts are taken from the written files.
     """
-    output = OutputFolder(spark, output_dir)
+    inputs, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
     responses = cache(lambda: checkpoint(read_series(spark, input_dir)))
-    areas = cache(lambda: checkpoint(area_indicators(read_extracts(spark, input_dir))))
+    areas = cache(lambda: checkpoint(area_indicators(read_extracts(inputs))))
     reports_by_source = [
         {"metro_gdp_report": lambda: metro_gdp_report(spark, input_dir, output.path)},
         {
@@ -41,9 +42,9 @@ def run_all_reports(
             "county_wage_report": lambda: write_wage_report(responses(), input_dir, output),
         },
         {
-            SHARE.report: lambda: SHARE.publish(areas(), input_dir, output),
+            SHARE.report: lambda: SHARE.publish(areas(), inputs, output),
             INTENSITY.report: lambda: INTENSITY.publish(
-                areas().where("has_levels"), input_dir, output
+                areas().where("has_levels"), inputs, output
             ),
         },
     ]

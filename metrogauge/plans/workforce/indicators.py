@@ -32,16 +32,14 @@ from metrogauge.plans.areas.population import metro_sizes
 from metrogauge.plans.workforce.cells import employment_by_age, with_young_share
 from metrogauge.plans.workforce.national import intensity_trend, share_trend
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import quarantine_lines, read_table, read_trend
+from metrogauge.sources.tables import InputFolder, read_table, read_trend
 
 INDEX_KEY = ("cbsa_code", "vintage", "metro_size")
 
 
-def read_extracts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What the indicators need of the panel, without the rows of working copies and backups."""
-    needed = ["geography", "year", "quarter", "firmage_label", "education_label", "emp"]
-    panel = read_table(spark, input_dir, "workforce_panel", ["file_name", *needed])
-    return panel.where(is_extract_file())
+def read_extracts(inputs: InputFolder) -> DataFrame:
+    """The panel without the rows of working copies and backups."""
+    return inputs.read("workforce_panel").where(is_extract_file())
 
 
 def _area_and_vintage() -> list[Column]:
@@ -124,15 +122,14 @@ class Index:
         return with_zscores(self.carry(metros, trend), {"zscore": self.value})
 
     def score_with_inputs(
-        self, areas: DataFrame, input_dir: str, trend_file: str | None = None
+        self, areas: DataFrame, inputs: InputFolder, trend_file: str | None = None
     ) -> DataFrame:
         """:meth:`score` with an input folder's population, and its national or a given trend."""
-        spark = areas.sparkSession
         if trend_file:
-            trend = read_trend(spark, trend_file)
+            trend = read_trend(inputs.spark, trend_file)
         else:
-            trend = self.trend_of(read_table(spark, input_dir, "national_panel"))
-        return self.score(areas, read_table(spark, input_dir, "area_population"), trend)
+            trend = self.trend_of(inputs.read("national_panel"))
+        return self.score(areas, inputs.read("area_population"), trend)
 
     def write(self, output: OutputFolder, scored: DataFrame, zscore: str = "zscore") -> None:
         """Write the report, ordered by area and vintage."""
@@ -141,12 +138,16 @@ class Index:
         output.write_csv(self.report, project(scored.orderBy(*INDEX_KEY), columns))
 
     def publish(
-        self, areas: DataFrame, input_dir: str, output: OutputFolder, trend_file: str | None = None
+        self,
+        areas: DataFrame,
+        inputs: InputFolder,
+        output: OutputFolder,
+        trend_file: str | None = None,
     ) -> DataFrame:
         """Score ``areas``, write the report and return the scores."""
-        scored = self.score_with_inputs(areas, input_dir, trend_file)
+        scored = self.score_with_inputs(areas, inputs, trend_file)
         self.write(output, scored)
-        quarantine_lines(output, self.report, input_dir, "workforce_panel", "national_panel")
+        inputs.report_rejected(output, self.report)
         return scored
 
 
@@ -167,8 +168,9 @@ def young_firm_share_index(
     States publish with different delays, so older shares are first brought up to date with the
     national trend, or with the ``year`` and ``trend`` columns of the CSV ``trend_file``.
     """
-    areas = area_shares(read_extracts(spark, input_dir))
-    return SHARE.publish(areas, input_dir, OutputFolder(spark, output_dir), trend_file)
+    inputs = InputFolder(spark, input_dir)
+    areas = area_shares(read_extracts(inputs))
+    return SHARE.publish(areas, inputs, OutputFolder(spark, output_dir), trend_file)
 
 
 @job
@@ -183,28 +185,30 @@ def knowledge_intensity_index(
 
     Older shares are brought up to date as in :func:`young_firm_share_index`.
     """
-    areas = area_intensities(read_extracts(spark, input_dir))
-    return INTENSITY.publish(areas, input_dir, OutputFolder(spark, output_dir), trend_file)
+    inputs = InputFolder(spark, input_dir)
+    areas = area_intensities(read_extracts(inputs))
+    return INTENSITY.publish(areas, inputs, OutputFolder(spark, output_dir), trend_file)
 
 
 @job
 def young_only_knowledge_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the graduate share of young firms alone, undiluted by the all-ages rows."""
-    areas = area_intensities(read_extracts(spark, input_dir), young_only=True)
-    return INTENSITY.score_with_inputs(areas, input_dir)
+    inputs = InputFolder(spark, input_dir)
+    areas = area_intensities(read_extracts(inputs), young_only=True)
+    return INTENSITY.score_with_inputs(areas, inputs)
 
 
 @job
 def young_firm_share(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every metro's young-firm share as observed in each year, before any adjustment."""
-    areas = area_shares(read_extracts(spark, input_dir))
+    areas = area_shares(read_extracts(InputFolder(spark, input_dir)))
     return of_metros(areas, read_table(spark, input_dir, "area_population"), SHARE.value)
 
 
 @job
 def knowledge_intensity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every metro's graduate share as observed in each year, before any adjustment."""
-    areas = area_intensities(read_extracts(spark, input_dir))
+    areas = area_intensities(read_extracts(InputFolder(spark, input_dir)))
     return of_metros(areas, read_table(spark, input_dir, "area_population"), INTENSITY.value)
 
 

@@ -23,7 +23,7 @@ from metrogauge.plans.workforce.indicators import INDEX_KEY, INTENSITY, SHARE, a
 from metrogauge.plans.workforce.revisions import merge_extracts, workforce_table
 from metrogauge.plans.workforce.vintages import latest_complete_years, reporting_calendar
 from metrogauge.sources.outputs import OutputFolder
-from metrogauge.sources.tables import quarantine_lines, read_table
+from metrogauge.sources.tables import InputFolder
 
 
 def vintage_extract(panel: DataFrame, vintages: DataFrame) -> DataFrame:
@@ -46,17 +46,16 @@ def carried_indicators(cells: DataFrame, metros: DataFrame, national: DataFrame)
 
 
 def publish_indicators(
-    cells: DataFrame, metros: DataFrame, input_dir: str, output: OutputFolder
+    cells: DataFrame, metros: DataFrame, inputs: InputFolder, output: OutputFolder
 ) -> DataFrame:
     """Score the :func:`carried_indicators` and write both reports."""
-    national = read_table(output.spark, input_dir, "national_panel")
-    indicators = carried_indicators(cells, metros, national)
+    indicators = carried_indicators(cells, metros, inputs.read("national_panel"))
     scored = with_zscores(indicators, {"share_z": "yf_emp_share", "intensity_z": "yf_k_int"})
     side_by_side(
         output.spark,
         lambda: SHARE.write(output, scored, "share_z"),
         lambda: INTENSITY.write(output, scored.where("has_levels"), "intensity_z"),
-        lambda: quarantine_lines(output, "panels", input_dir, "workforce_panel", "national_panel"),
+        lambda: inputs.report_rejected(output, "panels"),
     )
     return scored.select(*INDEX_KEY, "yf_emp_share", "share_z", "yf_k_int", "intensity_z")
 
@@ -69,15 +68,14 @@ def workforce_refresh(
 
     Writes the manifests that describe those years, the extracts cut for them and both reports.
     """
-    output = OutputFolder(spark, output_dir)
-    panel = read_table(spark, input_dir, "workforce_panel")
-    metros = metro_sizes(read_table(spark, input_dir, "area_population"))
+    inputs, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
+    panel, metros = inputs.read("workforce_panel"), metro_sizes(inputs.read("area_population"))
     calendar = reporting_calendar(panel)
     vintages = latest_complete_years(calendar)
     extract = checkpoint(vintage_extract(panel, vintages), measured=False)
     return side_by_side(
         spark,
-        lambda: publish_indicators(extract, metros, input_dir, output),
+        lambda: publish_indicators(extract, metros, inputs, output),
         lambda: output.write_documents("manifests", vintage_manifests(calendar, vintages)),
         lambda: write_yearly_extracts(output, "vintage_extracts", extract),
     )[0]
@@ -101,7 +99,7 @@ def delivery_to_indicators(
     )
     cells = workforce_table(output).read().where(has_state())
     metros = areas.where("is_metro").select("cbsa_code", "metro_size")
-    scored = publish_indicators(cells, metros, input_dir, output)
+    scored = publish_indicators(cells, metros, InputFolder(spark, input_dir), output)
     changed = (
         merge.since_panel.where(has_state())
         .groupBy(area_code().alias("cbsa_code"), F.col("year").alias("vintage"))

@@ -1,80 +1,201 @@
-"""Headed CSV files of any size, whose columns are taken by name."""
+"""Headed CSV files of any size and number, read in one scan, with their columns taken by name.
+
+Spark's CSV reader binds columns by position, and cannot say which line of which file it rejected.
+Here the files are scanned once as plain lines into a stored table. Headers are picked from those
+same lines, and stay in a table that is joined back, so there may be as many kinds as files. Fields
+may be quoted but must not span lines.
+"""
 
 from __future__ import annotations
 
-import csv
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metrogauge.functions import evaluated_once, let
+from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
+from metrogauge.operators.ordering import with_running_totals
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint
-from metrogauge.sources.outputs import CSV_DIALECT
+from metrogauge.operators.staging import checkpoint, release, staged
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-# More different first lines than this mean that the files have no headers.
-_MAX_HEADERS = 1000
+# For each wanted column, the headings under which a file may have it, the preferred one first.
+Spellings = Mapping[str, Sequence[str]]
+
+
+def decoded(raw: Column, encoding: str) -> Column:
+    """Bytes as text. A file cut in the middle of a character must cost one line, not the job."""
+    return F.make_valid_utf8(raw.cast("string")) if encoding == UTF_8 else F.decode(raw, encoding)
+
+
+def headings_of(header: Column) -> Column:
+    """The headings in a header line, without its byte-order mark. A blank one is null."""
+    return F.transform(csv_fields(F.regexp_replace(header, r"\A\uFEFF", "")), csv_value)
+
+
+def layout_of(headings: Column, wanted: Sequence[str]) -> Column:
+    """A header's ``width`` and the first ``places`` of the wanted headings, -1 if absent."""
+
+    def layout(own: Column) -> Column:
+        names = F.lit(list(wanted)).cast("array<string>")
+        places = F.transform(names, lambda name: (F.array_position(own, name) - 1).cast("int"))
+        return F.struct(F.size(own).alias("width"), places.alias("places"))
+
+    return let(headings, layout)
+
+
+def _in_lower_case(headings: str) -> Column:
+    return F.transform(headings, lambda heading: F.lower(heading))
+
+
+class CsvFiles:
+    """A file, or all under a folder, scanned once when this is made and never again.
 
+    Args:
+        wanted: A condition on ``file_name``. Other files are not opened.
+        strict: Whether only a line feed ends a line, and the header is line 1 even if it is blank.
 
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file_path`` with its ``header``, at the cost of one pass over the unparsed text."""
-    return checkpoint(
-        spark.read.text(path, recursiveFileLookup=True)
-        .select("value", "_metadata.*")
-        .where("file_block_start = 0 and trim(value) != ''")
-        .withColumn("line", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("value", "line").cast("binary").alias("header"))
-    )
+    Attributes:
+        headers: Each distinct header's ``kind``, its ``headings`` and its ``first_file``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        encoding: str = UTF_8,
+        wanted: Column | str = "true",
+        strict: bool = False,
+    ):
+        text = spark.read.text(path, lineSep="\n" if strict else None, recursiveFileLookup=True)
+        line = decoded(F.expr("binary(value)"), encoding)
+        chosen = text.select("value", "_metadata.*").where(wanted)
+        lines = chosen.select(
+            F.expr("xxhash64(file_path, file_block_start) as split"),
+            F.expr("file_path as path"),
+            F.expr("file_block_start as first_byte"),
+            F.expr("url_decode(replace(file_name, '+', '%2B')) as file_name"),
+            F.expr("file_modification_time as landed_at"),
+            (F.regexp_replace(line, r"\r\z", "") if strict else line).alias("line"),
+            F.monotonically_increasing_id().alias("id"),
+        )
+        blank = F.lit(False) if strict else F.expr("trim(line) = ''")
+        self._lines = staged(lines.withColumn("blank", blank), measured=False)
+
+        splits = checkpoint(
+            self._lines.groupBy("split", "path", "first_byte").agg(
+                F.expr("count(*) as lines"),
+                F.expr("min(id) as first_id"),
+                F.expr("min(id) filter (where first_byte = 0 and not blank) as header_id"),
+            )
+        )
+        files = self._files(splits)
+        in_file = Window.partitionBy("path").orderBy("first_byte")
+        shift = F.sum("lines").over(in_file) - F.expr("lines + first_id - 1")
+        placed = splits.select("split", "path", shift.alias("shift")).join(files, "path")
+        self._splits = checkpoint(
+            placed.select("split", "shift", "file_id", "rows_before", "header_id", "kind")
+        )
+        kinds = files.groupBy("kind", "header").agg(F.min("file_id").alias("first_file"))
+        self.headers = checkpoint(
+            kinds.select("kind", headings_of(F.col("header")).alias("headings"), "first_file")
+        )
+
+    def _files(self, splits: DataFrame) -> DataFrame:
+        """A row for each file that has a header, numbered in path order."""
+        sizes = splits.groupBy("path").agg(
+            F.expr("sum(lines) - 1 as `rows`"), F.min("header_id").alias("header_id")
+        )
+        first_splits = self._lines.where("first_byte = 0").selectExpr("id header_id", "line header")
+        wanted = checkpoint(splits.select("header_id").dropna())
+        headers = skew_safe_join(first_splits, wanted, "header_id", "left_semi")
+        totals = {"file_id": F.lit(1), "rows_through": F.col("rows")}
+        return with_running_totals(sizes.join(headers, "header_id"), ["path"], totals).withColumns(
+            {"rows_before": F.expr("rows_through - `rows`"), "kind": F.xxhash64("header")}
+        )
+
+    def headings(self, pattern: str = "") -> list[str]:
+        """The headings that match a regular expression, in order of appearance, case aside."""
+        listed = self.headers.selectExpr("first_file", "posexplode(headings) as (place, heading)")
+        firsts = (
+            listed.where(F.col("heading").rlike(pattern))
+            .groupBy(F.lower("heading"))
+            .agg(F.min(F.struct("first_file", "place", "heading")))
+        )
+        return [first.heading for first in sorted(row[1] for row in firsts.collect())]
+
+    def lacking(self, columns: Spellings) -> list[str]:
+        """Those of the columns that no file has."""
+        present = self.headers.select([F.bool_or(self._has(own)) for own in columns.values()])
+        return [name for name, found in zip(columns, present.first() or ()) if not found]
+
+    @staticmethod
+    def _has(spellings: Sequence[str]) -> Column:
+        wanted = F.lit([spelling.lower() for spelling in spellings])
+        return F.arrays_overlap(_in_lower_case("headings"), wanted).eqNullSafe(True)
 
+    def lines(self, layout: Column) -> DataFrame:
+        """Each ``line`` below a header, with a ``layout`` computed from its file's ``headings``.
 
-def _headings(header: bytes, encoding: str) -> list[str]:
-    """A header's column names. Blank and repeated headings are named after their place."""
-    line = header.removeprefix(_BYTE_ORDER_MARK).decode(encoding, "replace")
-    names, seen = [], {""}
-    for place, heading in enumerate(next(csv.reader([line]))):
-        names.append(f"_c{place}" if heading.lower() in seen else heading)
-        seen.add(heading.lower())
-    return names
+        A line also has its ``file_id``, ``file_name``, ``landed_at``, ``line_no`` and ``row_id``,
+        which counts on through all files. Both numbers come from the sizes of the splits before it,
+        so the lines are not sorted; nor shuffled, as long as a row per split can be broadcast.
+        """
+        layouts = checkpoint(self.headers.select("kind", layout.alias("layout")))
+        placed = skew_safe_join(self._lines.where("not blank"), self._splits, "split")
+        return skew_safe_join(placed.where("id != header_id"), layouts, "kind").selectExpr(
+            *("file_id", "file_name", "landed_at", "id + shift as line_no"),
+            *("rows_before + id + shift - 1 as row_id", "line", "layout"),
+        )
 
+    def rows(self, columns: Spellings, required: Sequence[str] = ()) -> DataFrame:
+        """The :meth:`lines` with the text of ``columns`` in a struct ``text``, case aside.
 
-def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
+        Absent columns, empty fields and those beyond the end of a short line are null. ``problem``
+        says if a line cannot be trusted: ``unclosed_quote``, ``too_many_fields``, or
+        ``missing_column`` if its file lacks one of the ``required``.
+        """
+        spellings = list(dict.fromkeys(each.lower() for own in columns.values() for each in own))
+        complete = reduce(operator.and_, (self._has(columns[n]) for n in required), F.lit(True))
+        layout = layout_of(_in_lower_case("headings"), spellings).withField("complete", complete)
+
+        def under(heading: str) -> Column:
+            place = spellings.index(heading.lower())
+            return csv_value(F.expr(f"get(fields, layout.places[{place}])"))
+
+        text = (F.coalesce(*map(under, own)).alias(name) for name, own in columns.items())
+        surplus = "array_join(slice(fields, layout.width + 1, size(fields)), '')"
+        problem = (
+            F.when(has_unclosed_quote("line"), "unclosed_quote")
+            .when(F.expr(f"size(fields) > layout.width and {surplus} != ''"), "too_many_fields")
+            .when(F.expr("not layout.complete"), "missing_column")
+        )
+        parsed = self.lines(layout).withColumn("fields", evaluated_once(csv_fields("line")))
+        results = {"text": F.struct(*text), "problem": problem}
+        return parsed.withColumns(results).drop("fields", "layout")
+
+    def release(self) -> None:
+        """Free the stored lines, once all that was made from them has itself been stored."""
+        release(self._lines)
+
+
+def read_csv(
+    spark: SparkSession, path: str, encoding: str = UTF_8, columns: Sequence[str] = ()
+) -> DataFrame:
     """Read a file, or all files under a folder, as one table of text columns.
 
-    Spark binds columns by position, so the files are read in one scan and each line's fields are
-    then named by its own file's header. Only the distinct headers are collected. The extra column
-    ``_source`` holds each row's ``file_name``, the file's ``modified_at`` and a sortable
-    ``reading_order``.
+    The extra struct ``_source`` holds what :meth:`CsvFiles.rows` says about each line.
+
+    Args:
+        columns: The headings to read, by default all that any file has.
     """
-    files = _first_lines(spark, path)
-    distinct = files.groupBy("header").agg(F.min("file_path").alias("first")).orderBy("first")
-    headers = [bytes(row.header) for row in distinct.take(_MAX_HEADERS + 1)]
-    if not 0 < len(headers) <= _MAX_HEADERS:
-        raise ValueError(f"no CSV file with a header at {path}, or over {_MAX_HEADERS} kinds")
-    layouts = [_headings(header, encoding) for header in headers]
-
-    source = """struct(
-        _metadata.file_name,
-        _metadata.file_modification_time as modified_at,
-        struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())
-            as reading_order
-    ) as _source"""
-    fields = ", ".join(f"field_{place} string" for place in range(max(map(len, layouts))))
-    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, recursiveFileLookup=True)
-    lines = reader.csv(path, fields).selectExpr("*", "_metadata.file_path", source)
-    if len(layouts) == 1:
-        lines = lines.withColumn("layout", F.lit(1))
-    else:
-        layout = F.array_position(F.lit(headers), F.col("header")).alias("layout")
-        lines = skew_safe_join(lines, files.select("file_path", layout), "file_path")
-
-    spellings, places = {}, {}
-    for number, names in enumerate(layouts, 1):
-        for place, name in enumerate(names):
-            column = spellings.setdefault(name.lower(), name)
-            places.setdefault(column, []).append(f"when {number} then field_{place}")
-    named = (F.expr(f"case layout {' '.join(own)} end").alias(name) for name, own in places.items())
-    return lines.select(*named, "_source")
+    files = CsvFiles(spark, path, encoding)
+    if not (columns := columns or files.headings()):
+        raise ValueError(f"there is no CSV file with a header at {path}")
+    rows = files.rows({name: [name] for name in columns})
+    return rows.select("text.*", F.struct(rows.drop("text").columns).alias("_source"))

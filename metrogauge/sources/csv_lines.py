@@ -1,7 +1,7 @@
-"""CSV files as numbered lines, each read by its own file's header.
+"""Delivered CSV files as numbered lines, whether they lie in a table or in a folder.
 
-Spark's CSV reader cannot say which line of which file it rejected. These readers can, which is
-what a quarantine needs. Fields may be quoted but must not span lines.
+Deliveries are read strictly: headings must match exactly, and a line must have just as many fields
+as its header.
 """
 
 from __future__ import annotations
@@ -9,18 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.functions import each_evaluated_once, evaluated_once
 from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
-from metrogauge.operators.ordering import with_position
-from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, staged
-from metrogauge.sources.csv_files import UTF_8
+from metrogauge.sources.csv_files import UTF_8, CsvFiles, decoded, headings_of, layout_of
 
 _FILE = ("file_id", "file_name", "landed_at")
-_BYTE_ORDER_MARK = r"\A\uFEFF"
 
 
 @dataclass(frozen=True)
@@ -36,7 +32,7 @@ class LineReader:
 
     def from_table(self, files: DataFrame) -> DataFrame:
         """Read files that are stored whole, as rows of ``landed_files``."""
-        lines = F.split(self._decoded(F.col("content")), "\r?\n")
+        lines = F.split(decoded(F.col("content"), self.encoding), "\r?\n")
         numbered = (
             files.select(*_FILE, evaluated_once(lines).alias("lines"))
             .withColumn("layout", evaluated_once(self._layout(F.get("lines", 0))))
@@ -48,58 +44,13 @@ class LineReader:
         return self._parsed(numbered.repartition(tasks, "file_id", "place"))
 
     def from_folder(self, spark: SparkSession, path: str, wanted: Column) -> DataFrame:
-        """Read the real files whose ``file_name`` is ``wanted``, numbered in path order.
+        """Read the real files whose ``file_name`` is ``wanted``, numbered in path order."""
+        files = CsvFiles(spark, path, self.encoding, wanted, strict=True)
+        lines = files.lines(layout_of(F.col("headings"), self.headings))
+        return self._parsed(lines.withColumn("place", F.expr("int(line_no - 1)")))
 
-        Files of any size are read in splits; counting each split's lines tells where in its file a
-        line stands. The lines are stored first, as a second scan might split the files otherwise.
-        """
-        text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        files = text.select("value", "_metadata.*").where(wanted)
-        lines = staged(
-            files.select(
-                F.expr("file_path as path"),
-                F.expr("file_block_start as split"),
-                F.expr("url_decode(replace(file_name, '+', '%2B')) as file_name"),
-                F.expr("file_modification_time as landed_at"),
-                F.regexp_replace(self._decoded(F.expr("binary(value)")), r"\r\z", "").alias("line"),
-                F.monotonically_increasing_id().alias("id"),
-            )
-        )
-        splits = checkpoint(
-            lines.groupBy("path", "split").agg(
-                F.count("*").alias("lines"),
-                F.min("id").alias("first_id"),
-                F.min_by("line", "id").alias("first_line"),
-            )
-        )
-        in_file = Window.partitionBy("path").orderBy("split")
-        numbers = with_position(splits.select("path").distinct(), ["path"], "file_id")
-        placed = splits.join(numbers, "path").select(
-            "path",
-            "split",
-            "file_id",
-            (F.sum("lines").over(in_file) - F.expr("lines + first_id")).alias("shift"),
-            F.first("first_line").over(in_file).alias("header"),
-        )
-        layouts = checkpoint(placed.withColumn("layout", self._layout(F.col("header"))))
-        located = skew_safe_join(lines, layouts.drop("header"), ["path", "split"])
-        return self._parsed(located.withColumn("place", F.expr("int(id + shift)")))
-
-    def _decoded(self, raw: Column) -> Column:
-        if self.encoding != UTF_8:
-            return F.decode(raw, self.encoding)
-        # A file cut in the middle of a character must cost one line, not the job.
-        return F.make_valid_utf8(raw.cast("string"))
-
-    def _layout(self, header_line: Column) -> Column:
-        """A header's ``width`` and the ``places`` of the wanted headings, -1 for an absent one."""
-        unmarked = F.regexp_replace(header_line, _BYTE_ORDER_MARK, "")
-        header = F.transform(csv_fields(unmarked), csv_value)
-        places = F.transform(
-            F.lit(list(self.headings)),
-            lambda heading: (F.array_position(header, heading) - 1).cast("int"),
-        )
-        return F.struct(F.size(header).alias("width"), places.alias("places"))
+    def _layout(self, header: Column) -> Column:
+        return layout_of(headings_of(header), self.headings)
 
     def _parsed(self, lines: DataFrame) -> DataFrame:
         values = F.transform("layout.places", lambda place: csv_value(F.get("fields", place)))

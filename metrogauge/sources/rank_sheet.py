@@ -6,8 +6,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrogauge.sources.csv_files import read_csv
-from metrogauge.sources.tables import NAME_HEADING, Table, conform, find_table, read_table
+from metrogauge.sources.csv_files import CsvFiles
+from metrogauge.sources.tables import (
+    NAME_HEADING,
+    Table,
+    accepted_rows,
+    find_table,
+    read_table,
+    screen_csv,
+)
 
 
 def rank_columns(sheet: DataFrame) -> list[str]:
@@ -26,11 +33,10 @@ def read_rank_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
     path = find_table(spark, input_dir, "rank_sheet")
     if path is None or not path.endswith(".csv"):
         return read_table(spark, input_dir, "rank_sheet")
-    text = read_csv(spark, path)
+    files = CsvFiles(spark, path)
     ranks = {
         heading: "rank_" + re.sub(r"rank|[^a-z0-9]", "", heading.lower())
-        for heading in text.columns
-        if "rank" in heading.lower()
+        for heading in files.headings("(?i)rank")
     }
     if not ranks:
         raise ValueError(f"{path} has no rank column")
@@ -40,4 +46,4 @@ def read_rank_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
         {NAME_HEADING: "metro_name", **ranks},
         required=("metro_name",),
     )
-    return conform(text, layout)
+    return accepted_rows(screen_csv(files, layout))

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrogauge import filesystem
-from metrogauge.functions import quoted
 from metrogauge.functions.codes import ALL_INDUSTRIES
-from metrogauge.operators.ordering import with_position
-from metrogauge.operators.reshape import union_by_name, with_defaults
-from metrogauge.sources.csv_files import LATIN_1, UTF_8, read_csv
+from metrogauge.operators.reshape import union_by_name
+from metrogauge.operators.staging import staged
+from metrogauge.sources.csv_files import LATIN_1, UTF_8, CsvFiles
 from metrogauge.sources.outputs import OutputFolder
 
 TREND_YEARS = range(2016, 2024)
@@ -47,8 +46,8 @@ class Table:
 
     Attributes:
         headings: Published headings that are accepted in place of column names.
-        required: Columns without which a CSV file is refused; other absent columns are null.
-            A table that names none cannot come as CSV.
+        required: Columns without which a CSV file's lines are rejected, and the input refused if no
+            file has them; other absent columns are null. A table that names none cannot be CSV.
         checks: What a CSV line's typed values must meet, by the problem that it has otherwise.
     """
 
@@ -125,86 +124,93 @@ def _path_and_format(spark: SparkSession, input_dir: str, name: str) -> tuple[st
     return path, path.rpartition(".")[2]
 
 
-def read_table(
-    spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] = ()
-) -> DataFrame:
-    """Read a table from a file or folder of Parquet, JSON lines or headed CSV.
+def screen_csv(files: CsvFiles, table: Table) -> DataFrame:
+    """Store the lines of CSV files under a table's names and types; bad numbers become null.
 
-    Args:
-        columns: The columns needed, by default all. Leaving out ``row_id`` spares CSV input the
-            sort that numbers its rows.
+    A line that is malformed or fails a check has a struct ``_rejected`` that says where and why.
+    What the files do not say themselves is taken from them: ``file_name``, ``released_at`` (when
+    the file was last changed) and ``row_id`` (the reading order). ``files`` is used up.
     """
-    table = TABLES[name]
-    path, file_format = _path_and_format(spark, input_dir, name)
-    if file_format == "csv":
-        return conform(read_csv(spark, path, table.encoding), table, columns)
-    rows = spark.read.load(path, file_format, table.schema, mode="FAILFAST")
-    return rows.select(*columns) if columns else rows
-
-
-def _checked(text: DataFrame, table: Table, numbered: bool) -> DataFrame:
-    """The typed columns, the ``_source``, the ``_line`` as JSON and its first ``_problem``."""
-    text = text.withColumn("_line", F.to_json(F.struct(*map(quoted, text.drop("_source").columns))))
-    for heading, name in table.headings.items():
-        if heading in text.columns and heading.lower() != name:
-            text = with_defaults(text, {name: F.col(quoted(heading))})
-    present = {name.lower() for name in text.columns}
-    if missing := [name for name in table.required if name not in present]:
-        raise ValueError(f"the CSV input has no column for {', '.join(missing)}")
-
     schema = T.StructType.fromDDL(table.schema)
-    if numbered and "row_id" not in present:
-        text = with_position(text, ["_source.reading_order"], "row_id")
-        present.add("row_id")
+    spellings = {
+        name: [name, *(heading for heading, meant in table.headings.items() if meant == name)]
+        for name in schema.names
+    }
+    if missing := files.lacking({name: spellings[name] for name in table.required}):
+        raise ValueError(f"the CSV input has no column for {', '.join(missing)}")
+    defaults = {
+        "row_id": F.col("row_id"),
+        "file_name": F.col("file_name"),
+        "released_at": F.col("landed_at"),
+        "industry": F.lit(ALL_INDUSTRIES),
+    }
 
     def typed(wanted: T.StructField) -> Column:
-        value = F.col(wanted.name) if wanted.name in present else F.lit(None)
+        value = F.col("text")[wanted.name]
         if isinstance(wanted.dataType, T.IntegralType):
             # Spreadsheets and data-frame tools write whole numbers as 12.0 once a column has gaps.
-            value = F.regexp_replace(value.cast("string"), r"\.0+\z", "")
-        return value.try_cast(wanted.dataType).alias(wanted.name)
+            whole = F.regexp_replace(value, r"\.0+\z", "")
+            value = F.when(value.contains("."), whole).otherwise(value)
+        default = defaults.get(wanted.name, F.lit(None))
+        return F.coalesce(value.try_cast(wanted.dataType), default).alias(wanted.name)
 
-    defaults = {
-        "file_name": F.col("_source.file_name"),
-        "released_at": F.col("_source.modified_at"),
-        "industry": F.lit(ALL_INDUSTRIES),
-    }
-    rows = text.select(*map(typed, schema), "_source", "_line")
-    wanted_defaults = {name: value for name, value in defaults.items() if name in rows.columns}
-    problems = (f"if({rule}, null, '{problem}')" for problem, rule in table.checks.items())
-    problem = F.coalesce(*map(F.expr, problems), F.lit(None))
-    return with_defaults(rows, wanted_defaults).withColumn("_problem", problem)
+    rows = files.rows(spellings, table.required).select(
+        *map(typed, schema), F.struct("file_name", "problem", "line", "line_no").alias("_rejected")
+    )
+    failures = (f"if({rule}, null, '{problem}')" for problem, rule in table.checks.items())
+    problem = F.coalesce("_rejected.problem", *map(F.expr, failures))
+    rejected = F.when(problem.isNotNull(), F.col("_rejected").withField("problem", problem))
+    screened = staged(rows.withColumn("_rejected", rejected), measured=False)
+    files.release()
+    return screened
 
 
-def conform(text: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
-    """Give the result of ``read_csv`` a table's names and types; bad numbers become null.
+def accepted_rows(screened: DataFrame) -> DataFrame:
+    """The result of :func:`screen_csv` without its rejected lines."""
+    return screened.where("_rejected.problem is null").drop("_rejected")
 
-    Lines that fail the table's checks are left out; :func:`quarantine_lines` lists them. What the
-    files do not say themselves is taken from them: ``file_name``, ``released_at`` (when the file
-    was last changed) and ``row_id`` (the reading order).
+
+class InputFolder:
+    """A folder of input tables, each a file or folder of Parquet, JSON lines or headed CSV.
+
+    A table that comes as CSV is scanned once, however often it is asked for, and its rows and its
+    rejected lines are both taken from that scan.
     """
-    columns = columns or T.StructType.fromDDL(table.schema).names
-    return _checked(text, table, "row_id" in columns).where("_problem is null").select(*columns)
 
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._screened: dict[str, DataFrame] = {}
+
+    def read(self, name: str) -> DataFrame:
+        """A table in its declared schema."""
+        table = TABLES[name]
+        path, file_format = _path_and_format(self.spark, self.path, name)
+        if file_format != "csv":
+            return self.spark.read.load(path, file_format, table.schema, mode="FAILFAST")
+        if name not in self._screened:
+            self._screened[name] = screen_csv(CsvFiles(self.spark, path, table.encoding), table)
+        return accepted_rows(self._screened[name])
 
-def quarantine_lines(output: OutputFolder, report: str, input_dir: str, *names: str) -> None:
-    """If any of these tables come as CSV, list their rejected lines among a report's problems."""
-    rejected = []
-    for name in names:
-        path, table = find_table(output.spark, input_dir, name), TABLES[name]
-        if path and path.endswith(".csv"):
-            lines = _checked(read_csv(output.spark, path, table.encoding), table, numbered=False)
-            listing = ["_source.file_name", "_problem as problem", "_line as line"]
-            rejected.append(lines.where("_problem is not null").selectExpr(*listing))
-    if rejected:
-        output.report_problems(report, union_by_name(rejected))
+    def report_rejected(self, output: OutputFolder, report: str) -> None:
+        """If any table read so far came as CSV, list its bad lines among a report's problems."""
+        if self._screened:
+            lines = union_by_name(rows.select("_rejected.*") for rows in self._screened.values())
+            output.report_problems(report, lines.where("problem is not null"))
+
+
+def read_table(
+    spark: SparkSession, input_dir: str, name: str, columns: Sequence[str] = ()
+) -> DataFrame:
+    """One table of an :class:`InputFolder`, or only its ``columns``."""
+    rows = InputFolder(spark, input_dir).read(name)
+    return rows.select(*columns) if columns else rows
 
 
 def read_trend(spark: SparkSession, path: str) -> DataFrame:
     """A trend file: headed CSV with a ``year`` and its growth, as a fraction, in ``trend``."""
     dated = {"bad_year": _DATED["bad_year"]}
     layout = Table("year int, trend double", required=("year", "trend"), checks=dated)
-    return conform(read_csv(spark, path), layout)
+    return accepted_rows(screen_csv(CsvFiles(spark, path), layout))
 
 
 def stream_files(

@@ -16,7 +16,7 @@ from metrogauge.plans.workforce.indicators import area_shares, read_extracts
 from metrogauge.plans.workforce.panel import metro_detail_panel, prior_observation, roll_forward
 from metrogauge.sources.manifests import parse_manifests, read_manifests
 from metrogauge.sources.responses import read_series, series_rows
-from metrogauge.sources.tables import read_table
+from metrogauge.sources.tables import InputFolder, read_table
 from tests.miniature import TABLES
 from tests.tables import plan_of, write_tables
 
@@ -30,7 +30,7 @@ def sorts(plan: str) -> int:
 
 
 def test_shares_read_five_columns_filter_in_the_scan_and_shuffle_once(spark, small_dir):
-    plan = plan_of(area_shares(read_extracts(spark, small_dir)))
+    plan = plan_of(area_shares(read_extracts(InputFolder(spark, small_dir))))
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
     assert scanned == ["file_name", "geography", "year", "firmage_label", "emp"]
     assert re.search(r"PushedFilters: .*StringEndsWith\(file_name", plan)
