@@ -24,17 +24,34 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return null_safe_join(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
+def _beside_stored(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The offered rows with the ``values`` that their key had ``_before``, if it is stored."""
+    # Narrowing the store first spares it a shuffle whenever little is offered.
+    touched = null_safe_join(stored, offered.select(*keys), keys, "left_semi")
+    before = touched.select(*keys, F.struct(*values).alias("_before"))
+    return null_safe_join(offered, before, keys, "left")
+
+
+def later_rows(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The offered rows whose key is new, or that differ from a stored row of no later ``order``."""
+    values = offered.drop(*keys).columns
+    no_older = F.struct(*order) >= F.struct(*(f"_before.{name}" for name in order))
+    is_news = F.isnull("_before") | (no_older & (F.struct(*values) != F.col("_before")))
+    return _beside_stored(stored, offered, keys, values).where(is_news).drop("_before")
+
+
 def changed_rows(
     stored: DataFrame, delivery: DataFrame, keys: Sequence[str], value: str
 ) -> DataFrame:
     """The delivered rows that would alter the store, with an ``action``: inserted or updated."""
-    # Narrowing the store first spares it a shuffle whenever the delivery is small.
-    touched = null_safe_join(stored, delivery.select(*keys), keys, "left_semi")
-    before = touched.select(*keys, F.struct(value).alias("_before"))
     action = F.when(F.isnull("_before"), "inserted").when(
         ~F.equal_null(f"_before.{value}", value), "updated"
     )
-    compared = null_safe_join(delivery, before, keys, "left").withColumn("action", action)
+    compared = _beside_stored(stored, delivery, keys, [value]).withColumn("action", action)
     return compared.where("action is not null").drop("_before")
 
 

@@ -9,9 +9,10 @@ from metrogauge.catalog import job
 from metrogauge.functions.codes import size_class
 from metrogauge.functions.names import clean_name
 from metrogauge.operators.ordering import last_per_key
-from metrogauge.sources.deliveries import DELIVERY_ORDER, read_population_lines
+from metrogauge.sources.deliveries import DELIVERY_ORDER, FILE_ORDER, read_population_lines
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
+from metrogauge.sources.versioned import VersionedTable
 
 # The kinds of row in the population table that matter here, as its lsad column spells them.
 METRO = "Metropolitan Statistical Area"
@@ -52,10 +53,9 @@ def area_counties(population: DataFrame) -> DataFrame:
     return counties.dropna().distinct()
 
 
-@job
-def population_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every metropolitan and micropolitan area once, with its kind, population and size class."""
-    areas = rows_of_kind(read_table(spark, input_dir, "area_population"), METRO, MICRO)
+def area_dimension(population: DataFrame) -> DataFrame:
+    """One row per area, with the greatest of its estimates; it is a metro if any row says so."""
+    areas = rows_of_kind(population, METRO, MICRO)
     return areas.groupBy("cbsa_code").agg(
         F.when(F.bool_or(F.col("lsad") == METRO), "metro").otherwise("micro").alias("area_type"),
         F.max("population").alias("population"),
@@ -63,7 +63,14 @@ def population_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _load_areas(input_dir: str, output: OutputFolder) -> DataFrame:
+@job
+def population_dimension(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every metropolitan and micropolitan area once, with its kind, population and size class."""
+    return area_dimension(read_table(spark, input_dir, "area_population"))
+
+
+def load_areas(input_dir: str, output: OutputFolder) -> DataFrame:
+    """Write the areas in the delivered files, with a quarantine, and return those accepted."""
     lines = read_population_lines(output.spark, input_dir)
     rejected = F.isnotnull("reason")
     is_area = F.col("lsad").isin(METRO, MICRO) & F.isnotnull("cbsa")
@@ -83,15 +90,25 @@ def _load_areas(input_dir: str, output: OutputFolder) -> DataFrame:
     return output.write_screened("delivered_areas", kept, rejected)[0]
 
 
-def merge_populations(input_dir: str, output: OutputFolder) -> DataFrame:
-    """Load a delivery and write the merged ``area_dimension``, with a flag ``is_metro``."""
-    stored = population_dimension(output.spark, input_dir).selectExpr(
+def delivered_estimates(output: OutputFolder) -> VersionedTable:
+    """The last estimate and kind that was ever delivered for each area."""
+    schema = "cbsa_code string, landed_at timestamp, file_id bigint, population bigint, lsad string"
+    return VersionedTable(output, "delivered_estimates", schema, ["cbsa_code"])
+
+
+def merge_populations(population: DataFrame, areas: DataFrame, output: OutputFolder) -> DataFrame:
+    """Merge delivered ``areas``, and write the ``area_dimension`` with a flag ``is_metro``.
+
+    As in the workforce store, all deliveries so far lie over the population table as it now is.
+    """
+    stored = area_dimension(population).selectExpr(
         "cbsa_code", "area_type", "population as stored", "metro_size as previous_size"
     )
-    estimates = _load_areas(input_dir, output).where("population is not null")
-    delivery = last_per_key(estimates, ["cbsa_code"], DELIVERY_ORDER, ["population", "lsad"])
+    estimates, table = areas.where("population is not null"), delivered_estimates(output)
+    latest = last_per_key(estimates, ["cbsa_code"], DELIVERY_ORDER, ["population", "lsad"])
+    table.merge(latest.drop("line_no"), FILE_ORDER)
     people = F.coalesce("population", "stored")
-    merged = stored.join(delivery, "cbsa_code", "full").select(
+    merged = stored.join(table.read(), "cbsa_code", "full").select(
         "cbsa_code",
         people.alias("population"),
         size_class(people).alias("metro_size"),
@@ -113,7 +130,7 @@ def population_file_load(
 
     Counties, divisions and footnotes are passed over; malformed lines go to a quarantine.
     """
-    areas = _load_areas(input_dir, OutputFolder(spark, output_dir))
+    areas = load_areas(input_dir, OutputFolder(spark, output_dir))
     return areas.drop("landed_at", "file_name", "reason", "line")
 
 
@@ -121,5 +138,10 @@ def population_file_load(
 def population_upsert(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge revised estimates into the area dimension, showing the size class before and after."""
-    return merge_populations(input_dir, OutputFolder(spark, output_dir)).drop("is_metro")
+    """Merge revised estimates into the area dimension, showing the size class before and after.
+
+    Earlier deliveries into the same output folder still count; "before" is the population table.
+    """
+    output = OutputFolder(spark, output_dir)
+    population = read_table(spark, input_dir, "area_population")
+    return merge_populations(population, load_areas(input_dir, output), output).drop("is_metro")

@@ -8,19 +8,22 @@ from pyspark.sql import functions as F
 from metrogauge.catalog import job
 from metrogauge.functions.codes import ALL_INDUSTRIES, area_code, has_state, state_code
 from metrogauge.functions.labels import has_known_labels
+from metrogauge.operators.changes import changed_rows
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side
 from metrogauge.operators.standardize import with_zscores
-from metrogauge.plans.areas.population import merge_populations, metro_sizes
+from metrogauge.plans.areas.population import load_areas, merge_populations, metro_sizes
 from metrogauge.plans.manifests.building import vintage_manifests
 from metrogauge.plans.workforce.cells import (
+    CELL,
     EXTRACT_COLUMNS,
     current_cells,
     narrowed,
     write_yearly_extracts,
 )
 from metrogauge.plans.workforce.indicators import INDEX_KEY, INTENSITY, SHARE, area_indicators
-from metrogauge.plans.workforce.revisions import merge_extracts, workforce_table
+from metrogauge.plans.workforce.revisions import load_extracts
+from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
 from metrogauge.plans.workforce.vintages import latest_complete_years, reporting_calendar
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import InputFolder
@@ -60,6 +63,31 @@ def publish_indicators(
     return scored.select(*INDEX_KEY, "yf_emp_share", "share_z", "yf_k_int", "intensity_z")
 
 
+def merge_and_publish(
+    panel: DataFrame, lines: DataFrame, areas: DataFrame, inputs: InputFolder, output: OutputFolder
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the panel and delivered ``lines`` and ``areas`` into the stores, and score those.
+
+    Returns the scores, and the cells in which the delivery differs from the panel.
+    """
+    store = WorkforceStore(output)
+
+    def merge_delivery() -> DataFrame:
+        cells = delivered_cells(lines)
+        store.take_delivery(cells)
+        return cells
+
+    _, delivery, dimension = side_by_side(
+        output.spark,
+        lambda: store.take_panel(panel),
+        merge_delivery,
+        lambda: merge_populations(inputs.read("area_population"), areas, output),
+    )
+    metros = dimension.where("is_metro").select("cbsa_code", "metro_size")
+    scored = publish_indicators(store.read().where(has_state()), metros, inputs, output)
+    return scored, changed_rows(store.released.read(), delivery, CELL, "emp")
+
+
 @job
 def workforce_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -89,19 +117,16 @@ def delivery_to_indicators(
 
     Rejected lines are quarantined and both reports are rewritten. Every stored cell of a full
     geography counts once, whatever its year and industry. ``changed_cells`` counts those in which
-    the delivery differs from the panel, so the same delivery again gives the same result.
+    the delivery differs from the panel, so the same delivery again gives the same result. In an
+    output folder that was used before, new panel rows enter and earlier deliveries still count.
     """
-    output = OutputFolder(spark, output_dir)
-    merge, areas = side_by_side(
-        spark,
-        lambda: merge_extracts(input_dir, output),
-        lambda: merge_populations(input_dir, output),
+    inputs, output = InputFolder(spark, input_dir), OutputFolder(spark, output_dir)
+    landed = side_by_side(
+        spark, lambda: load_extracts(input_dir, output), lambda: load_areas(input_dir, output)
     )
-    cells = workforce_table(output).read().where(has_state())
-    metros = areas.where("is_metro").select("cbsa_code", "metro_size")
-    scored = publish_indicators(cells, metros, InputFolder(spark, input_dir), output)
+    scored, differing = merge_and_publish(inputs.read("workforce_panel"), *landed, inputs, output)
     changed = (
-        merge.since_panel.where(has_state())
+        differing.where(has_state())
         .groupBy(area_code().alias("cbsa_code"), F.col("year").alias("vintage"))
         .agg(F.count("*").alias("changed_cells"))
     )

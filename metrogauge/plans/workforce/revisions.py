@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +16,14 @@ from metrogauge.operators.skew import per_key, skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side, staged
 from metrogauge.plans.workforce.cells import (
     CELL,
-    CELL_SCHEMA,
     EXTRACT_COLUMNS,
     RELEASE_ORDER,
-    current_cells,
     employment_by_age,
     narrowed,
     with_young_share,
 )
-from metrogauge.sources.deliveries import DELIVERY_ORDER, read_extract_lines
+from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells, row_checksum
+from metrogauge.sources.deliveries import read_extract_lines
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 from metrogauge.sources.versioned import VersionedTable
@@ -34,11 +31,6 @@ from metrogauge.sources.versioned import VersionedTable
 _AREA_YEAR = ("cbsa_code", "year")
 
 
-def workforce_table(output: OutputFolder) -> VersionedTable:
-    """The stored current figure of every cell, as :func:`panel_upsert` keeps it."""
-    return VersionedTable(output, "current_workforce", f"{CELL_SCHEMA}, emp bigint", CELL)
-
-
 def share_table(output: OutputFolder) -> VersionedTable:
     """The stored shares that :func:`share_incremental_refresh` keeps; a version is a run."""
     schema = (
@@ -48,42 +40,12 @@ def share_table(output: OutputFolder) -> VersionedTable:
     return VersionedTable(output, "area_shares", schema, _AREA_YEAR, snapshot_every=None)
 
 
-def _load_extracts(input_dir: str, output: OutputFolder) -> DataFrame:
+def load_extracts(input_dir: str, output: OutputFolder) -> DataFrame:
+    """Write the lines of the delivered extracts, with a quarantine, and return those accepted."""
     lines = read_extract_lines(output.spark, input_dir)
     return output.write_screened("extract_rows", lines, F.isnotnull("reason"))[0]
 
 
-class Merge(NamedTuple):
-    """The stored cells ``before`` a merge, its ``changes``, and those ``since_panel`` in all."""
-
-    before: DataFrame
-    changes: DataFrame
-    since_panel: DataFrame
-
-
-def merge_extracts(input_dir: str, output: OutputFolder) -> Merge:
-    """Load a delivery and merge it into the :func:`workforce_table`, first filled by the panel."""
-    spark, table = output.spark, workforce_table(output)
-
-    def stored_cells() -> DataFrame:
-        if table.last_version() is None:
-            panel = read_table(spark, input_dir, "workforce_panel")
-            table.commit(0, current_cells(panel).select(*CELL, "emp"))
-        return table.read()
-
-    def delivered_cells() -> DataFrame:
-        lines = _load_extracts(input_dir, output)
-        return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"]).select(*CELL, "emp"))
-
-    stored, delivery = side_by_side(spark, stored_cells, delivered_cells)
-    version = table.last_version() + 1
-    changes = table.commit(version, changed_rows(stored, delivery, CELL, "emp"))
-    if version == 1:
-        return Merge(stored, changes, changes)
-    panel = table.history().where("version = 0")
-    return Merge(stored, changes, changed_rows(panel, delivery, CELL, "emp"))
-
-
 @job
 def extract_folder_load(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -93,7 +55,7 @@ def extract_folder_load(
     Files may order their columns as they like. Working copies and backups are skipped, and bad
     lines go to a quarantine with their file, line number and reason.
     """
-    accepted = _load_extracts(input_dir, OutputFolder(spark, output_dir))
+    accepted = load_extracts(input_dir, OutputFolder(spark, output_dir))
     return accepted.select("file_id", "line_no", *EXTRACT_COLUMNS)
 
 
@@ -101,11 +63,20 @@ def extract_folder_load(
 def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered extracts into the stored workforce table, and say what became of each cell.
 
-    The first run fills the store from the panel. A merge writes only the cells that it changes,
-    so a stop loses nothing and merging a delivery again changes nothing.
+    The store first takes in what is new in the panel. A merge writes only what it changes, so a
+    stop loses nothing and merging a delivery again changes nothing. A delivered figure stays until
+    a file that landed no earlier replaces it.
     """
-    merge = merge_extracts(input_dir, OutputFolder(spark, output_dir))
-    return upsert(merge.before.withColumn("action", F.lit("unchanged")), merge.changes, CELL)
+    output = OutputFolder(spark, output_dir)
+    store = WorkforceStore(output)
+    _, delivery = side_by_side(
+        spark,
+        lambda: store.take_panel(read_table(spark, input_dir, "workforce_panel")),
+        lambda: delivered_cells(load_extracts(input_dir, output)),
+    )
+    before = store.read()
+    changes = staged(changed_rows(before, store.take_delivery(delivery), CELL, "emp"))
+    return upsert(before.withColumn("action", F.lit("unchanged")), changes, CELL)
 
 
 @job
@@ -171,7 +142,7 @@ def shares_by_run(rows: DataFrame) -> DataFrame:
 
 def _input_digests(rows: DataFrame) -> dict[int, str]:
     """For each run, the count and a checksum of all rows released up to its end."""
-    runs = rows.groupBy("run_year").agg(F.count("*"), F.bit_xor(F.xxhash64("row_id", "emp")))
+    runs = rows.groupBy("run_year").agg(F.count("*"), F.bit_xor(row_checksum()))
     digests, seen, checksum = {}, 0, 0
     for run_year, count, own in sorted(runs.collect()):
         seen, checksum = seen + count, checksum ^ own
@@ -190,9 +161,9 @@ def share_incremental_refresh(
     """Bring the stored young-firm shares up to date, one run per year of release.
 
     Runs are upserted oldest first, each with a digest of the rows that it rests on. A restart
-    passes over the finished runs whose digest still holds. From the first that is new, or that has
-    gained or lost a row, it recomputes the areas and years that those runs touch. Returns what
-    every run has written, which is always what a fresh start would give.
+    passes over the finished runs whose digest still holds. From the first that is new, or in which
+    a row was added, corrected or lost, it recomputes the areas and years that those runs touch.
+    Returns what every run has written, which is always what a fresh start would give.
 
     Args:
         through_year: The last run to make.

@@ -31,7 +31,8 @@ EXTRACTS = "extracts"
 POPULATION = "population"
 
 # Later files and lines replace earlier ones in this order.
-DELIVERY_ORDER = ("landed_at", "file_id", "line_no")
+FILE_ORDER = ("landed_at", "file_id")
+DELIVERY_ORDER = (*FILE_ORDER, "line_no")
 
 _READERS = {
     EXTRACTS: LineReader(EXTRACT_HEADINGS),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge import filesystem
-from metrogauge.operators.changes import upsert
+from metrogauge.operators.changes import later_rows, upsert
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.sources.outputs import OutputFolder
 
@@ -78,6 +78,21 @@ class VersionedTable:
             self._write("snapshot", version, self.read())
         return written
 
+    def replace(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table from this version on."""
+        self._write("snapshot", version, rows)
+
+    def merge(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Commit and return those of ``rows`` that are news, and no older by ``order``.
+
+        The table therefore ends the same whatever the sequence of merges, and however often one is
+        repeated.
+        """
+        last = self.last_version()
+        if last is None:
+            return self.commit(0, rows)
+        return self.commit(last + 1, later_rows(self.read(), rows, self.keys, order))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         parts = self._live_parts()

@@ -14,8 +14,8 @@ from metrogauge.plans.workforce.revisions import (
     panel_upsert,
     share_incremental_refresh,
     share_table,
-    workforce_table,
 )
+from metrogauge.plans.workforce.store import WorkforceStore
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
 from metrogauge.streaming.runner import session_for_state
@@ -78,7 +78,7 @@ def test_merge_survives_a_stop_and_changes_nothing_the_second_time(spark, awkwar
 
     again = panel_upsert(spark, awkward_dir, tmp_path)
     assert rows_of(again.select("action").distinct()) == [("unchanged",)]
-    stored = workforce_table(OutputFolder(spark, tmp_path)).read()
+    stored = WorkforceStore(OutputFolder(spark, tmp_path)).read()
     assert rows_of(stored) == rows_of(again.drop("action")) == rows_of(merged.drop("action"))
 
 
