@@ -19,7 +19,7 @@ from metrogauge.plans.workforce.refresh import carried_indicators, vintage_extra
 from metrogauge.plans.workforce.vintages import latest_complete_years, reporting_calendar
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.responses import read_series, series_rows
-from metrogauge.sources.tables import read_table
+from metrogauge.sources.tables import InputFolder
 
 _INDICATORS = {
     "share_z": "yf_emp_share",
@@ -49,35 +49,39 @@ def score_metros(indicators: DataFrame) -> DataFrame:
     return with_ranks(scored, -F.round("score", _RANK_DECIMALS), "overall_rank")
 
 
-@job
-def metro_scorecard(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Rank metros on young firms, graduates and the latest growth of jobs, pay and GDP.
-
-    The five weigh equally. The report is written best first.
-    """
-    year = CLOSED_YEARS[-1]
-    population = read_table(spark, input_dir, "area_population")
+def scorecard_of(inputs: InputFolder) -> DataFrame:
+    """:func:`score_metros` for the latest indicators, worked out from the three sources at once."""
+    spark, input_dir, year = inputs.spark, inputs.path, CLOSED_YEARS[-1]
+    population = inputs.read("area_population")
 
     def workforce() -> DataFrame:
-        panel = read_table(spark, input_dir, "workforce_panel")
+        panel = inputs.read("workforce_panel")
         extract = vintage_extract(panel, latest_complete_years(reporting_calendar(panel)))
-        national = read_table(spark, input_dir, "national_panel")
+        national = inputs.read("national_panel")
         return checkpoint(carried_indicators(extract, metro_sizes(population), national))
 
     def counties() -> DataFrame:
         rows = series_rows(read_series(spark, input_dir)).where(F.col("year").isin(year - 1, year))
         values = checkpoint(first_values(rows))
         jobs = employment_growth(values, population)
-        pay = average_pay(values, read_table(spark, input_dir, "county_list"), population)
+        pay = average_pay(values, inputs.read("county_list"), population)
         return checkpoint(union_by_name([jobs, pay]).where(F.col("year") == year))
 
     def gdp() -> DataFrame:
         return checkpoint(metro_gdp_growth(spark, input_dir, year=year))
 
-    indicators = union_by_name(side_by_side(spark, workforce, counties, gdp))
-    scorecard = checkpoint(score_metros(indicators))
+    return score_metros(union_by_name(side_by_side(spark, workforce, counties, gdp)))
+
+
+@job
+def metro_scorecard(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank metros on young firms, graduates and the latest growth of jobs, pay and GDP.
+
+    The five weigh equally. The report is written best first.
+    """
+    scorecard = checkpoint(scorecard_of(InputFolder(spark, input_dir)))
     best_first = scorecard.orderBy(F.asc_nulls_last("overall_rank"), "cbsa_code")
     OutputFolder(spark, output_dir).write_csv("metro_scorecard", best_first)
     return scorecard

@@ -1,23 +1,7 @@
-WITH entries AS (
-    SELECT * FROM {{edition_ranks}} WHERE overall_rank IS NOT NULL
-), pairs AS (
-    SELECT e.metro_name AS name_a, m.metro_name AS name_b, cbsa_code
-    FROM (SELECT DISTINCT metro_name FROM entries WHERE contains(metro_name, ',')) e
-    JOIN {{metro_names}} m
-      ON contains(m.metro_name, ',')
-     AND regexp_replace(split_part(e.metro_name, ',', -1), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
-       = regexp_replace(split_part(m.metro_name, ',', -1), '^[\s\pZ]+|[\s\pZ]+$', '', 'g')
-), best AS (
-    SELECT name_a AS metro_name, cbsa_code, score
-    FROM {{weighted_scores}}
-    WHERE score >= 90
-    QUALIFY row_number() OVER (PARTITION BY name_a ORDER BY score DESC, cbsa_code) = 1
-)
 SELECT cbsa_code,
        min(overall_rank) FILTER (edition = 2019) AS rank_2019,
        min(overall_rank) FILTER (edition = 2020) AS rank_2020,
        min(overall_rank) FILTER (edition = 2021) AS rank_2021,
        count(DISTINCT metro_name) AS spellings, min(score) AS lowest_score
-FROM entries
-JOIN best USING (metro_name)
+FROM {{linked_entries}}
 GROUP BY cbsa_code
