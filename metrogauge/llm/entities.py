@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions import let
 from metrogauge.llm import lookalikes
 from metrogauge.llm.lookalikes import (
+    ARABIC_FEMININE,
+    ARABIC_MASCULINE,
+    HAN_FEMININE,
+    HAN_MASCULINE,
+    HAN_SURNAMES,
     STREET_AFTER_NAME,
     STREET_AFTER_NUMBER,
     STREET_ENDING,
@@ -24,34 +28,39 @@ from metrogauge.llm.lookalikes import (
     first_match,
     interleaved,
 )
+from metrogauge.llm.names import NAME_WORD, Detector
 
-# Common given names in Latin, Cyrillic and Greek script that are not also everyday words.
-FEMININE_NAMES = tuple(
-    """Alice Amanda Anna Barbara Brigitte Camille Carmen Catherine Chloé Claire Claudia Elena
-    Elizabeth Emily Emma Fatima Giulia Hannah Helga Isabel Jane Jennifer Jessica Julia Karen Laura
-    Linda Lisa Lucía Margaret Maria María Marie Mary Monika Nancy Olivia Patricia Priya Sabine Sarah
-    Sofia Sophie Susan Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Αικατερίνη
-    Βασιλική Ελένη Μαρία Σοφία""".split()
-)
-MASCULINE_NAMES = tuple(
-    """Ahmed Andrew Antonio Brian Carlos Charles Christopher Daniel David Diego Edward François
-    George Giovanni Hans Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel
-    Matthew Michael Miguel Mohammed Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan
-    Steven Thomas William Wolfgang Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай
-    Сергей Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος""".split()
-)
-
-_FEMININE_TITLE = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Srta|[Гг]-жа)\.? "
-_MASCULINE_TITLE = r"(?:Mr|Sir|Herr|Monsieur|Señor|Sr|[Гг]-н)\.? "
-_TITLE = rf"(?:{_FEMININE_TITLE}|{_MASCULINE_TITLE}|(?:Dr|Prof|Mx)\.? )"
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}+"
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Chinese and Japanese put no spaces between words, so a mention may touch their characters.
+_SPACED = r"[\p{L}\p{N}&&[^\u3040-\u30FF\u4E00-\u9FFF]]"
+_END = rf"(?!{_SPACED}(?<={_SPACED}.))"
+# Most words are plain small letters, at which only an assigned secret can begin.
+_START = rf"""(?<!{_SPACED})(?:(?!\p{{Ll}}++[ ,\n])|(?<=[=:"']|[=:] ))"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"(?::\p{XDigit}{1,4})"
+_PASSWORD = "pass(?:word|wd|phrase)"
+_SECRET_NAME = rf"""(?i:{_PASSWORD}|secret|token|api[_-]?key)["']? ?"""
+# What follows these is a secret whatever it looks like.
+_SECRET_CUE = rf"""(?:{_SECRET_NAME}(?:= ?|[=:] ?["'])|(?i:{_PASSWORD}) ?: ?)"""
 _ASSIGNED_SECRET = (
-    r"""(?<=[=:"']|[=:] )(?<=(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?)"""
-    r"(?=[A-Za-z+/_-]{0,64}\d)[A-Za-z0-9][\w+/-]{7,}+"
+    rf"""(?<=[=:"']|[=:] )(?:(?<={_SECRET_CUE})"""
+    r"""(?:(?<=")(?:[^"\\\n]++|\\.)++|(?<=')[^'\n]++|(?<!["'])[^\s"'=]\S*+)"""
+    rf"""|(?<={_SECRET_NAME}: ?)(?=[^\s\d]*+\d)[^\s"']\S{{7,}}+)"""
+)
+_PRIVATE_KEY = (
+    r"(?<=-)(?<=PRIVATE KEY-----)(?<=BEGIN [A-Z ]{11,21}-----)"
+    r"(?:(?:[^-]++|-(?!----))++(?=-----END)|(?:\s++[\w+/=]{16,}+)++)"
+)
+_HAN_NAME = (
+    rf"[{HAN_SURNAMES}](?:\p{{IsHan}}{{0,2}}?(?=先生|女士|小姐|教授|博士)"
+    rf"|小?[{HAN_FEMININE}{HAN_MASCULINE}]++|(?<=(?:我叫|名叫|姓名[:：]).)\p{{IsHan}}{{1,2}})"
+)
+_ARABIC_GIVEN = "(?:" + "|".join([*ARABIC_FEMININE, *ARABIC_MASCULINE]) + rf"){_END}"
+_ARABIC_MORE = rf"(?: (?:{_ARABIC_GIVEN}|(?:(?:بن|بنت|عبد) |ال)\p{{IsArabic}}++))"
+_ARABIC_NAME = (
+    rf"(?=[\u0621-\u064A])(?:{_ARABIC_GIVEN}{_ARABIC_MORE}++"
+    rf"|(?<=(?:السيد|الدكتور)ة? )\p{{IsArabic}}++{_ARABIC_MORE}*+)"
 )
 _COUNTRY_CODE = r"\A(?:\+[17]|1(?=\D*(?:\d\D*){10}\z)|\+\d{2,3}(?!\d)|\+\d\d)"
 
@@ -120,11 +129,12 @@ class Kind:
     """A kind of entity.
 
     Attributes:
-        pattern: What a mention looks like. Names have none, as they are found by their context.
+        pattern: What a mention looks like. Capitalised names have none; a ``Detector`` finds them.
         invent: A lookalike of a value.
         identify: The value that all spellings of one entity have in common.
         render: A surrogate as written in the manner of a mention.
         cue: A look-behind for what must precede a mention.
+        shape: What a mention looks like by itself, if the pattern needs its context.
         permutes: Whether ``invent`` passes the values around, so that none can collide. That suits
             a kind of which a large corpus holds every value.
     """
@@ -134,12 +144,18 @@ class Kind:
     identify: Callable[[Column], Column] = lambda mention: mention
     render: Callable[[Column, Column], Column] = lambda mention, surrogate: surrogate
     cue: str = ""
+    shape: str | None = None
     permutes: bool = False
 
 
 KINDS = {
+    "secret": Kind(
+        rf"(?=[Agsx]){TOKEN_PREFIX}[\w-]{{16,}}+|{_ASSIGNED_SECRET}|{_PRIVATE_KEY}",
+        lookalikes.secret,
+    ),
     "email": Kind(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+        rf"{_SPACED}[{_SPACED}._%+-]{{0,63}}+@"
+        rf"(?:[{_SPACED}-]{{1,63}}+\.){{1,8}}[{_SPACED}&&\p{{L}}]{{2,24}}",
         lookalikes.email,
         F.lower,
         _in_case,
@@ -160,7 +176,8 @@ KINDS = {
     "social_security": Kind(r"\d{3}-\d{2}-\d{4}", lookalikes.digits, _compact, _in_layout),
     "phone": Kind(
         r"(?=[+(\d])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d(?:[ .()-]{0,2}\d){8,14}(?!\.\d))",
+        r"|\+\d(?:[ .()-]{0,2}\d){8,14}(?!\.\d)"
+        r"|(?<!\d[ .,])0[1-9](?:\d{0,3}[ /-]\d{3,4}[ -]?\d{3,4}|(?:[ .]\d\d){4}))",
         lookalikes.digits,
         lambda mention: _compact(_national(mention)),
         _in_phone_layout,
@@ -171,7 +188,6 @@ KINDS = {
         _compact,
         _in_layout,
     ),
-    "secret": Kind(rf"(?=[Agsx]){TOKEN_PREFIX}[\w-]{{16,}}+|{_ASSIGNED_SECRET}", lookalikes.secret),
     "street_address": Kind(_STREET_ADDRESS, lookalikes.street_address, F.lower, _in_case),
     "birth_date": Kind(
         rf"{_YEAR}-{_MONTH}-{_DAY}|{_MONTH_FIRST}|{_DAY}(?:/{_MONTH}/|\.{_MONTH}\.){_YEAR}",
@@ -181,6 +197,8 @@ KINDS = {
         cue=_BORN,
         permutes=True,
     ),
+    "han_name": Kind(_HAN_NAME, lookalikes.han_name, shape=r"\p{IsHan}+"),
+    "arabic_name": Kind(_ARABIC_NAME, lookalikes.arabic_name, shape=r"[\p{IsArabic} ]+"),
     "feminine_name": Kind(
         None, partial(lookalikes.given_name, feminine=True), F.lower, _in_name_case
     ),
@@ -197,70 +215,51 @@ def by_kind(kind_name: Column, expression: Callable[[Kind], Column]) -> Column:
     return first_match((kind_name == name, expression(kind)) for name, kind in KINDS.items())
 
 
-@dataclass(frozen=True)
-class Detector:
-    """Finds formatted identifiers, and people who are named with a title or a listed given name.
+def may_mention(text: Column, detector: Detector) -> Column:
+    """Whether a text holds a formatted entity or what may be a name. A null text does not."""
+    return text.isNotNull() & text.rlike(f"{_START}(?:{_FORMATTED}|{detector.run_pattern()}){_END}")
 
-    Once a text has named someone, each part of that name is a mention wherever it stands in the
-    text, also alone or in capitals.
-    """
 
-    feminine: Sequence[str] = FEMININE_NAMES
-    masculine: Sequence[str] = MASCULINE_NAMES
-
-    def __post_init__(self):
-        if not all(name.isalpha() for name in (*self.feminine, *self.masculine)):
-            raise ValueError("a listed name must be a single word of letters")
-
-    def _person(self) -> str:
-        given = "(?:" + "|".join([*self.feminine, *self.masculine, "(?!)"]) + ")"
-        titled = rf"{_TITLE}{{1,3}}+(?:{_NAME} )?"
-        listed = rf"{given} (?:{given} |\p{{Lu}}\. )?"
-        return rf"(?=[\p{{Lu}}г])(?:{titled}|{listed}){_NAME}(?:-{_NAME})?"
-
-    def finds_any(self, text: Column) -> Column:
-        """Whether a text has a mention. A null text has none."""
-        return text.isNotNull() & text.rlike(f"{_START}(?:{_FORMATTED}|{self._person()}){_END}")
-
-    def cast_of(self, text: Column) -> Column:
-        """A text's ``names``, and the given names that titles show ``feminine``, ``masculine``."""
-
-        def parts(people: Column) -> Column:
-            def after(title: str) -> Column:
-                return F.regexp_extract_all(people, F.lit(f"{title}{_TITLE}*+({_NAME}) "))
-
-            untitled = F.regexp_replace(people, f"(?m)^{_TITLE}+", "")
-            return F.struct(
-                F.array_distinct(F.regexp_extract_all(untitled, F.lit(_NAME), 0)).alias("names"),
-                F.array_distinct(after(_FEMININE_TITLE)).alias("feminine"),
-                F.array_distinct(after(_MASCULINE_TITLE)).alias("masculine"),
-            )
-
-        found = F.regexp_extract_all(text, F.lit(_START + self._person() + _END), 0)
-        return let(F.array_join(found, "\n"), parts)
-
-    def mention_pattern(self, cast: Column) -> Column:
-        """The regular expression for all mentions in a text with this cast."""
-        choices = F.concat_ws("|", F.lit(_FORMATTED), _spellings(cast.names))
-        return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
-
-    def kind_of(self, mention: Column, cast: Column) -> Column:
-        """The name of a mention's kind. A secret is what only its context gives away."""
-        value = F.lower(mention)
-        name_kinds = [
-            (value.isin([name.lower() for name in self.feminine]), "feminine_name"),
-            (value.isin([name.lower() for name in self.masculine]), "masculine_name"),
-            (F.array_contains(_spellings(cast.feminine), mention), "feminine_name"),
-            (F.array_contains(_spellings(cast.masculine), mention), "masculine_name"),
-            (F.array_contains(_spellings(cast.names), mention), "surname"),
-        ]
-        formatted = [
-            (mention.rlike(rf"\A(?:{kind.pattern})\z"), name)
-            for name, kind in KINDS.items()
-            if kind.pattern
-        ]
-        return F.coalesce(first_match(formatted + name_kinds), F.lit("secret"))
-
-
-def _spellings(names: Column) -> Column:
-    return F.concat(names, F.transform(names, lambda name: F.upper(name)))
+def cut_at_mentions(text: Column) -> dict[str, Column]:
+    """A text's formatted entities and capitalised words, and the ``gaps`` around those."""
+    pattern = f"{_START}(?:{_FORMATTED}|{NAME_WORD}){_END}"
+    return {"found": F.regexp_extract_all(text, F.lit(pattern), 0), "gaps": F.split(text, pattern)}
+
+
+def classified(cut: DataFrame, detector: Detector) -> DataFrame:
+    """A row for all that was found in each text, with its ``place``, ``kind`` and ``value``.
+
+    A capitalised word has its ``setting`` instead of a kind. A secret is what only its context
+    gives away.
+    """
+    sides = {
+        "mention": F.col("found"),
+        "previous": F.expr("concat(array(string(null)), found)"),
+        "following": F.expr("slice(found, 2, size(found))"),
+        "gap_before": F.col("gaps"),
+        "gap_after": F.expr("slice(gaps, 2, size(gaps))"),
+    }
+    rows = (
+        cut.select("number", *(column.alias(name) for name, column in sides.items()))
+        .select("number", F.posexplode(F.arrays_zip(*sides)).alias("place", "around"))
+        .select("number", "place", "around.*")
+        .where("mention is not null")
+    )
+    mention = F.col("mention")
+    lead_in = F.right(F.concat_ws("", "previous", "gap_before"), F.lit(24))
+    shapes = (
+        (mention.rlike(rf"\A(?:{kind.shape or kind.pattern})\z"), name)
+        for name, kind in KINDS.items()
+        if kind.pattern
+    )
+    kind_name = (
+        F.when(lead_in.rlike(rf"""(?<=[=:"' ])\z(?<={_SECRET_CUE})"""), "secret")
+        .when(mention.rlike(rf"\A{NAME_WORD}\z"), None)
+        .otherwise(F.coalesce(first_match(shapes), F.lit("secret")))
+    )
+    value = by_kind(F.col("kind"), lambda kind: kind.identify(mention))
+    return rows.withColumn("kind", kind_name).select(
+        *("number", "place", "mention", "kind"),
+        F.when(F.isnull("kind"), F.lower(mention)).otherwise(value).alias("value"),
+        F.when(F.isnull("kind"), detector.setting()).alias("setting"),
+    )

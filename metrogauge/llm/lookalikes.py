@@ -41,6 +41,14 @@ _SOUNDS = {
 _SURNAME_ENDING = r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|ο[υύ]|[ηή]ς?|sk[ia]|ov[aá]?|dóttir)\z"
 TOKEN_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[baprs]-)"
 
+# Frequent Chinese surnames, and characters that are frequent in given names of each gender.
+HAN_SURNAMES = "王李张刘陈杨赵吴徐孙胡朱郭罗郑梁谢宋唐韩冯邓曹彭萧蔡潘袁董蒋"
+HAN_FEMININE = "芳娜敏静丽艳娟霞秀英玲婷燕梅兰桂慧莉萍红"
+HAN_MASCULINE = "伟强磊军勇杰涛明超刚辉鹏华飞斌浩宇俊峰建"
+# Frequent Arabic given names.
+ARABIC_FEMININE = ("فاطمة", "عائشة", "مريم", "زينب", "خديجة", "ليلى", "سارة")
+ARABIC_MASCULINE = ("محمد", "أحمد", "علي", "حسن", "حسين", "خالد", "يوسف", "إبراهيم", "عبدالله")
+
 # Words for a street in English, French, Spanish and German, and those that link one to its name.
 STREET_AFTER_NAME = "(?:Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive)"
 STREET_AFTER_NUMBER = "(?:[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Ii]mpasse)"
@@ -265,3 +273,33 @@ def surname(value: Column, dice: Dice) -> Column:
     """A coined surname that keeps a gendered ending, so that a family's forms still match."""
     stem = F.regexp_replace(value, _SURNAME_ENDING, "")
     return F.concat(_coined(stem, dice, closed=True), F.regexp_extract(value, _SURNAME_ENDING, 0))
+
+
+def _family_seed(part: Column, value: Column, dice: Dice) -> Column:
+    """A seed that all names with this part share, until collisions force one to go its own way."""
+    return F.when(dice.attempt < _LOOSE_FROM, dice.steady_seed(part)).otherwise(dice.seed(value))
+
+
+def han_name(value: Column, dice: Dice) -> Column:
+    """Another Chinese name of the same length and gender. A family keeps a common surname."""
+    family = F.left(value, F.lit(1))
+    others = F.replace(F.lit(HAN_SURNAMES), family)
+    alphabets = {f"[{HAN_FEMININE}]": HAN_FEMININE, "小": "小晓子", ".": HAN_MASCULINE}
+    given = F.concat(F.substr(value, F.lit(2)), dice.padding())
+    return F.concat(
+        _pick(others, _family_seed(family, value, dice)),
+        _scrambled(given, dice.seed(value), alphabets),
+    )
+
+
+def arabic_name(value: Column, dice: Dice) -> Column:
+    """A coined Arabic name, word by word, that keeps the article, the links and the gender."""
+
+    def coined(word: Column) -> Column:
+        stem = _scrambled(F.regexp_replace(word, r"\Aال|ة\z", ""), _family_seed(word, value, dice))
+        ending = F.when(word.endswith("ة") | word.isin(*ARABIC_FEMININE), "ة")
+        new = F.concat_ws("", F.regexp_extract(word, r"\Aال", 0), stem, ending)
+        return F.when(word.isin("بن", "بنت"), word).otherwise(new)
+
+    longer = F.concat(value, F.translate(dice.padding(), "0", "م"))
+    return F.array_join(F.transform(F.split(longer, " "), coined), " ")

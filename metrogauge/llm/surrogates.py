@@ -10,14 +10,18 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.functions import let
 from metrogauge.llm.columns import boxed, unboxed
-from metrogauge.llm.entities import KINDS, Detector, by_kind
+from metrogauge.llm.entities import KINDS, by_kind, classified, cut_at_mentions, may_mention
 from metrogauge.llm.lookalikes import Dice, first_match, interleaved
+from metrogauge.llm.names import Detector
 from metrogauge.operators.ordering import first_per_key
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import staged
 
+KEY_SETTING = "spark.metrogauge.surrogateSecret"
+
 _ENTITY = ["kind", "value"]
 _RETRIES_AT_ONCE = 8
 
@@ -56,7 +60,8 @@ def assign_surrogates(entities: DataFrame, key: str, detector: Detector) -> Data
     """
     swaps = _name_swaps(detector, key)
     listed, partners = (F.lit(list(side)).cast("array<string>") for side in (swaps, swaps.values()))
-    swapped = F.try_element_at(F.map_from_arrays(listed, partners), F.col("value"))
+    partner = F.try_element_at(F.map_from_arrays(listed, partners), F.col("value"))
+    swapped = F.when(F.col("kind").isin("feminine_name", "masculine_name"), partner)
     permuted, invented = _lookalike(key, permutes=True), _lookalike(key, permutes=False)
     entities = staged(entities.withColumn("surrogate", F.coalesce(swapped, permuted)))
     assigned = entities.where("surrogate is not null")
@@ -79,12 +84,27 @@ def assign_surrogates(entities: DataFrame, key: str, detector: Detector) -> Data
         attempts = [attempts[-1] + retry for retry in range(1, _RETRIES_AT_ONCE + 1)]
 
 
-def _key_from(affected: DataFrame, text: Column) -> str:
+def _key_from(affected: DataFrame) -> str:
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "digest")) for half in (1, 2))
+    text = F.concat_ws("", "gaps", "found")
     digests = affected.select(F.sha2(text, 256).alias("digest")).distinct()
     return str(tuple(digests.agg(*halves).first()))
 
 
+def _edited(found: Column, edits: Column) -> Column:
+    """What was found in a text, with each edit in its place. Sorting spares a search for each."""
+
+    def entry(place: Column, is_edit: bool, written: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(is_edit).alias("edit"), written.alias("text"))
+
+    def last_of_each_place(entries: Column) -> Column:
+        return F.filter(entries, lambda own, n: ~F.get(entries, n + 1).place.eqNullSafe(own.place))
+
+    old = F.transform(found, lambda mention, place: entry(place, False, mention))
+    new = F.transform(edits, lambda edit: entry(edit.place, True, edit.written))
+    return F.coalesce(let(F.sort_array(F.concat(old, new)), last_of_each_place)["text"], found)
+
+
 def replace_personal_data(
     documents: DataFrame,
     key: str | None = None,
@@ -96,7 +116,7 @@ def replace_personal_data(
 
     An entity gets one surrogate throughout the corpus, however it is spaced or capitalised, and
     different entities get different ones. Surrogates keep gender, script, layout and check digits.
-    Only the texts that mention something are stored and shuffled; the others, null and empty ones
+    Only texts that may mention something are stored and shuffled; the others, null and empty ones
     among them, are read a second time and returned as they are.
 
     Every row is returned, repeated rows are rewritten alike, and an empty table stays empty. Other
@@ -105,30 +125,22 @@ def replace_personal_data(
     Args:
         key: The secret that decides the surrogates. Corpora that share it agree on them, except
             where one had to avoid a collision. Values derived from it appear in query plans, so
-            guard the event logs and the checkpoint folder like the corpus. By default it is a
-            digest of the original texts: reruns agree, and it cannot be had without them.
+            guard the event logs and the checkpoint folder like the corpus. By default it is the
+            setting ``spark.metrogauge.surrogateSecret``, or else a digest of the original texts,
+            which changes whenever one of those does.
     """
-    mentions_any = detector.finds_any(F.col(text_column))
-    affected = staged(
-        boxed(
-            documents.where(mentions_any),
-            number=F.monotonically_increasing_id(),
-            cast=detector.cast_of(F.col(text_column)),
-        )
-    )
-    text, cast, mention = F.col("row")[text_column], F.col("cast"), F.col("mention")
-    pattern, kind_name = detector.mention_pattern(cast), F.col("kind")
-    found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-    mentions = staged(
-        affected.select("number", "cast", found)
-        .withColumn("kind", detector.kind_of(mention, cast))
-        .withColumn("value", by_kind(kind_name, lambda kind: kind.identify(mention)))
-        .drop("cast")
-    )
-    entities = mentions.select(*_ENTITY).distinct()
-    surrogates = assign_surrogates(entities, key or _key_from(affected, text), detector)
-
-    written = by_kind(kind_name, lambda kind: kind.render(mention, F.col("surrogate")))
+    text = F.col(text_column)
+    mentions_any = may_mention(text, detector)
+    number = F.monotonically_increasing_id()
+    cut = boxed(documents.where(mentions_any), number=number, **cut_at_mentions(text))
+    affected = staged(cut.withColumn("row", F.col("row").withField(text_column, F.lit(""))))
+    found = staged(classified(affected, detector), measured=False)
+    names = detector.name_mentions(found.where("kind is null"), documents.select(text))
+    mentions = staged(found.where("kind is not null").drop("setting").unionByName(names))
+
+    key = key or documents.sparkSession.conf.get(KEY_SETTING, None) or _key_from(affected)
+    surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, detector)
+    written = by_kind(F.col("kind"), lambda kind: kind.render(F.col("mention"), F.col("surrogate")))
     edits = (
         skew_safe_join(mentions, surrogates, _ENTITY)
         .select("number", F.struct("place", "kind", written.alias("written")).alias("edit"))
@@ -136,9 +148,9 @@ def replace_personal_data(
         .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
     )
     rewritten = unboxed(
-        affected.join(edits.hint("shuffle_hash"), "number"),
-        **{text_column: interleaved(F.split(text, pattern), F.col("edits.written"))},
-        entity_kinds=F.col("edits.kind"),
+        affected.join(edits.hint("shuffle_hash"), "number", "left"),
+        **{text_column: interleaved(F.col("gaps"), _edited(F.col("found"), F.col("edits")))},
+        entity_kinds=F.coalesce("edits.kind", F.array()),
     )
     untouched = documents.where(~mentions_any).withColumn("entity_kinds", F.array())
     return rewritten.union(untouched)
