@@ -71,11 +71,6 @@ def _laid_out(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return checkpoint(in_order, measured=False)
 
 
-def _sum_of_earlier_partitions(sums: Mapping[int, int]) -> Column:
-    before = accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0)
-    return F.expr(f"array({', '.join(f'{total}L' for total in before)})[{_PARTITION}]")
-
-
 def with_position(
     frame: DataFrame, order: Sequence[ColumnOrName], name: str = "position"
 ) -> DataFrame:
@@ -86,24 +81,39 @@ def with_position(
     """
     laid_out = _laid_out(frame, order)
     sizes = dict(laid_out.groupBy(F.expr(_PARTITION)).count().collect())
-    position = _sum_of_earlier_partitions(sizes) + F.expr(f"_id % {2**_ROW_BITS} + 1")
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    start = f"array({', '.join(f'{row}L' for row in starts)})[{_PARTITION}]"
+    position = F.expr(f"{start} + _id % {2**_ROW_BITS}")
     return laid_out.select(position.alias(name), "*").drop("_id")
 
 
-def with_running_totals(
-    frame: DataFrame, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
+def with_running(
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    values: Mapping[str, Column],
+    aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add the sum of each whole-number amount up to and including each row, nulls counting as 0.
+    """Add the sum, maximum or minimum of each value over all rows up to and including each row.
 
-    As in :func:`with_position`, no task sees more than one range of the rows.
+    A task sees one range of the rows, headed by a row that stands for all ranges before it. Only
+    those rows, one for each partition, pass through a single task.
     """
-    laid_out = _laid_out(frame.withColumns(amounts).fillna(0, list(amounts)), order)
-    sums = laid_out.groupBy(F.expr(_PARTITION)).sum(*amounts).collect()
-    so_far = Window.partitionBy(F.expr(_PARTITION)).orderBy("_id")
-    for place, name in enumerate(amounts, 1):
-        before = _sum_of_earlier_partitions({row[0]: row[place] for row in sums})
-        laid_out = laid_out.withColumn(name, before + F.sum(name).over(so_far))
-    return laid_out.drop("_id")
+    laid_out = _laid_out(frame.withColumns(values), order)
+    rows = laid_out.withColumn("_part", F.expr(_PARTITION))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    heads = (
+        rows.groupBy("_part")
+        .agg(*(aggregate(name).alias(name) for name in values))
+        .withColumns({name: aggregate(name).over(earlier) for name in values})
+    )
+    so_far = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.unionByName(heads, allowMissingColumns=True)
+        .repartitionById(max(laid_out.rdd.getNumPartitions(), 1), "_part")
+        .withColumns({name: aggregate(name).over(so_far) for name in values})
+        .where("_id is not null")
+        .drop("_id", "_part")
+    )
 
 
 def with_ranks(

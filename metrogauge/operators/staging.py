@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -25,6 +27,7 @@ Result = TypeVar("Result")
 
 # The folder that this run made for each stored frame.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_IN_SCOPE: ContextVar[set[DataFrame]] = ContextVar("stored_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,22 +53,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.join(shared_folder(spark), f"metrogauge-{purpose}-{uuid.uuid4().hex}")
 
 
+def _noted(stored: DataFrame, folder: str) -> DataFrame:
+    filesystem.remove_on_exit(stored.sparkSession, folder)
+    _FOLDERS[stored] = folder
+    _IN_SCOPE.get(set()).add(stored)
+    return stored
+
+
 def _as_checkpoint(frame: DataFrame) -> DataFrame:
     shared_folder(frame.sparkSession)
     stored = frame.checkpoint()
-    files = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
-    filesystem.remove_on_exit(frame.sparkSession, files.get())
-    return stored
+    return _noted(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def _as_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
     frame.write.parquet(path)
-    filesystem.remove_on_exit(spark, path)
-    stored = spark.read.schema(frame.schema).parquet(path)
-    _FOLDERS[stored] = path
-    return stored
+    return _noted(spark.read.schema(frame.schema).parquet(path), path)
 
 
 def checkpoint(frame: DataFrame, measured: bool = True) -> DataFrame:
@@ -86,11 +91,30 @@ def staged(frame: DataFrame, measured: bool = True) -> DataFrame:
 
 
 def release(frame: DataFrame) -> None:
-    """Free a :func:`staged` frame that nothing will read again. Any other frame is left alone."""
+    """Free a frame stored here that nothing will read again. Any other frame is left alone."""
     if folder := _FOLDERS.pop(frame, None):
         filesystem.remove_scratch(frame.sparkSession, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all that this thread stores in a block, but for the frames passed to the function."""
+    stored, outer = set(), _IN_SCOPE.get(set())
+
+    def kept(frame: DataFrame) -> DataFrame:
+        stored.remove(frame)
+        outer.add(frame)
+        return frame
+
+    token = _IN_SCOPE.set(stored)
+    try:
+        yield kept
+    finally:
+        _IN_SCOPE.reset(token)
+        for frame in stored:
+            release(frame)
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Give every core a share of a compact scan or checkpoint before costly per-row work.
 

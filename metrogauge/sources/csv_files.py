@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions import evaluated_once, let
 from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
-from metrogauge.operators.ordering import with_running_totals
+from metrogauge.operators.ordering import with_running
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, release, staged
 
@@ -115,9 +115,8 @@ class CsvFiles:
         wanted = checkpoint(splits.select("header_id").dropna())
         headers = skew_safe_join(first_splits, wanted, "header_id", "left_semi")
         totals = {"file_id": F.lit(1), "rows_through": F.col("rows")}
-        return with_running_totals(sizes.join(headers, "header_id"), ["path"], totals).withColumns(
-            {"rows_before": F.expr("rows_through - `rows`"), "kind": F.xxhash64("header")}
-        )
+        files = with_running(sizes.join(headers, "header_id"), ["path"], totals)
+        return files.selectExpr("*", "rows_through - `rows` rows_before", "xxhash64(header) kind")
 
     def headings(self, pattern: str = "") -> list[str]:
         """The headings that match a regular expression, in order of appearance, case aside."""

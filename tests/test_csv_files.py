@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from metrogauge import filesystem
 from metrogauge.operators import staging
-from metrogauge.operators.ordering import with_running_totals
+from metrogauge.operators.ordering import with_running
 from metrogauge.plans.publishing import run_all_reports
 from metrogauge.plans.workforce.indicators import young_firm_share_index
 from metrogauge.plans.workforce.refresh import workforce_refresh
@@ -131,12 +132,20 @@ def test_running_totals_carry_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     amounts = {"rows": F.lit(1), "total": F.expr("nullif(id % 5, 0)")}
-    totals = with_running_totals(session.range(200), [F.desc("id")], amounts)
+    totals = with_running(session.range(200), [F.desc("id")], amounts)
     expected = accumulate(number % 5 for number in reversed(range(200)))
     assert rows_of(totals.select(*amounts)) == list(enumerate(expected, 1))
 
 
-def test_only_staged_frames_are_released(spark, tmp_path):
+def test_a_scope_frees_all_but_what_is_kept(spark):
+    with staging.scratch_scope() as kept:
+        step = staging.staged(staging.checkpoint(spark.range(3)))
+        result = kept(staging.staged(step))
+    assert not any(filesystem.exists(spark, file) for file in step.inputFiles())
+    assert result.count() == 3
+
+
+def test_only_stored_frames_are_released(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "own"))
     own = spark.read.parquet(str(tmp_path / "own"))
     stored = staging.staged(own)
@@ -144,4 +153,4 @@ def test_only_staged_frames_are_released(spark, tmp_path):
         staging.release(frame)
     assert own.count() == stored.count() == 3
     staging.release(stored)
-    assert not any(staging.filesystem.exists(spark, file) for file in stored.inputFiles())
+    assert not any(filesystem.exists(spark, file) for file in stored.inputFiles())
