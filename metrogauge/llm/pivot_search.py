@@ -4,6 +4,9 @@ After Jagadish, Ooi, Tan, Yu and Zhang, "iDistance" (2005). Sorted by that key,
 is an annulus around a pivot, and the triangle inequality says how near to a query it can come. A
 query first searches the shard in which its own key falls. It then visits only the shards that could
 beat its k-th score, and within each it opens annuli, the most promising first, until none can.
+
+Queries are routed before any shard moves. A shard is then copied once for each task's worth of its
+visitors, and not at all if it has none, so the shuffle follows the visits.
 """
 
 from __future__ import annotations
@@ -17,13 +20,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metrogauge.llm.batches import offsets_of, runs_of
 from metrogauge.llm.training import bounded_sample
 from metrogauge.operators.ordering import top_per_group, with_position
-from metrogauge.operators.sizes import size_of
+from metrogauge.operators.skew import shuffle_partitions
 from metrogauge.operators.staging import staged
 
 METRICS = ("inner_product", "euclidean")
@@ -31,13 +35,15 @@ METRICS = ("inner_product", "euclidean")
 # The directory has an entry per shard and per pivot, 40 bytes each, and travels with the tasks.
 _MAX_SHARDS = 2**16
 _MAX_TASKS = 2**17
+# Smaller shards would cost more in copied queries than they gain in busy tasks.
+_MIN_SHARD_SIZE = 512
 _ANNULUS_SIZE = 256
 _BOUNDS_AT_ONCE = 2**17
 _LLOYD_STEPS = 8
 # Bounds are loosened by this share of the squared lengths, far more than rounding can take away.
 _SLACK = 1e-6
 
-_VISIT = "shard long, id long, vector array<double>, floor double, floor_id long"
+_LONGS = np.iinfo(np.int64)
 
 
 class Annuli(NamedTuple):
@@ -59,11 +65,12 @@ class PivotIndex:
     annuli: Annuli
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = float) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
     filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    matrix = np.zeros(filled.shape)
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
+    components = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros(filled.shape, dtype)
+    matrix[filled] = components
     return matrix
 
 
@@ -73,19 +80,25 @@ def _products(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return (vectors * vectors).sum(1)
 
 
 def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return (_squares(rows)[:, None] + _squares(columns) - 2 * _products(rows, columns)).clip(min=0)
 
 
+def _is_whole(frame: DataFrame, vector_column: str = "vector") -> bool:
+    return isinstance(frame.schema[vector_column].dataType.elementType, T.IntegralType)
+
+
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    component = "long" if _is_whole(frame, vector_column) else "double"
     rows = frame.select(
         F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        F.col(vector_column).cast(f"array<{component}>").alias("vector"),
     )
-    return rows.where(F.isnotnull("id") & F.forall("vector", lambda x: F.abs(x) < math.inf))
+    finite = F.forall("vector", lambda x: F.abs(x.cast("double")) < math.inf)
+    return rows.where(F.isnotnull("id") & finite)
 
 
 def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -95,7 +108,16 @@ def _choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     for _ in range(_LLOYD_STEPS):
         nearest = _squared_distances(points, pivots).argmin(1)
         pivots = np.array([points[nearest == pivot].mean(0) for pivot in np.unique(nearest)])
-    return pivots
+    return _as_tour(pivots)
+
+
+def _as_tour(pivots: np.ndarray) -> np.ndarray:
+    """Follow each pivot by the nearest that is left, so that a shard holds neighbours."""
+    distances, tour = _squared_distances(pivots, pivots), [0]
+    while len(tour) < len(pivots):
+        distances[:, tour[-1]] = np.inf
+        tour.append(distances[tour[-1]].argmin())
+    return pivots[tour]
 
 
 def build_index(
@@ -103,7 +125,7 @@ def build_index(
     *,
     pivots: int = 64,
     sample_size: int = 4096,
-    shard_size: int = 8192,
+    shard_size: int = 2**15,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> PivotIndex:
@@ -114,10 +136,11 @@ def build_index(
 
     Args:
         sample_size: The most rows from which the ``pivots`` are chosen.
-        shard_size: The vectors in a shard, unless that makes over 65,536 shards.
+        shard_size: The most vectors in a shard, unless that makes over 65,536 shards. A small index
+            gets smaller shards, about one for each task.
     """
     rows = _usable(vectors, id_column, vector_column)
-    sample = bounded_sample(rows, sample_size, "id", "vector").toArrow()
+    sample = bounded_sample(rows, sample_size, ["id"], "vector").toArrow()
     centres = _choose_pivots(_matrix(sample["vector"]), pivots)
 
     @F.arrow_udf("pivot long, distance double, length double")
@@ -129,7 +152,9 @@ def build_index(
 
     keyed = rows.withColumn("key", key_of("vector")).select("id", "vector", "key.*")
     ordered = with_position(keyed, ["pivot", "distance", "id"])
-    shard_size = max(shard_size, math.ceil(ordered.count() / _MAX_SHARDS))
+    total = ordered.count()
+    busy_size = max(math.ceil(total / shuffle_partitions(vectors.sparkSession)), _MIN_SHARD_SIZE)
+    shard_size = max(min(shard_size, busy_size), math.ceil(total / _MAX_SHARDS))
     entries = ordered.withColumn("shard", F.expr(f"(position - 1) div {shard_size}"))
     extents = F.min("distance"), F.max("distance"), F.max("length")
     directory = entries.groupBy("shard", "pivot").agg(*extents).toArrow().sort_by("shard")
@@ -144,7 +169,7 @@ class _Leaderboard:
         self.scores, self.ids = (np.repeat(start[:, None], k, 1) for start in (floors, floor_ids))
 
     def offer(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Enter a matrix of scores of some queries against the vectors ``ids``; NaN is none."""
+        """Enter a matrix of scores of some queries against the vectors ``ids``."""
         last, last_id = self.scores[queries, -1:], self.ids[queries, -1:]
         rows, columns = np.nonzero((scores > last) | ((scores == last) & (ids < last_id)))
         changed, k = np.unique(queries[rows]), self.scores.shape[1]
@@ -164,11 +189,24 @@ class Search:
     k: int
     metric: str
     exclude_own: bool
-
-    def _scores(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        if self.metric == "euclidean":
-            return -_squared_distances(queries, vectors)
-        return _products(queries, vectors)
+    whole: bool = False
+
+    @property
+    def no_score(self) -> float:
+        """Less than any score."""
+        return -_LONGS.max if self.whole else -math.inf
+
+    def _scores(self, queries: np.ndarray, vectors: np.ndarray, same_id: np.ndarray) -> np.ndarray:
+        """Whole numbers are multiplied as doubles while that is exact, and else as Python's."""
+        largest = max(max(float(side.max()), -float(side.min())) for side in (queries, vectors))
+        width = max(queries.shape[1], vectors.shape[1])
+        is_wide = self.whole and 4 * width * largest**2 > 2**53
+        sides = (side.astype(object if is_wide else float) for side in (queries, vectors))
+        scores = -_squared_distances(*sides) if self.metric == "euclidean" else _products(*sides)
+        counted = ~(same_id & self.exclude_own)
+        if is_wide and abs(scores[counted]).max(initial=0) >= _LONGS.max:
+            raise OverflowError("a score exceeds 64 bits; search these vectors as doubles")
+        return np.where(counted, scores, self.no_score).astype(queries.dtype)
 
     def _gaps(self, queries: np.ndarray, annuli: Annuli) -> tuple[np.ndarray, np.ndarray]:
         """Each query's distance from each annulus's pivot, and from the annulus itself."""
@@ -189,7 +227,7 @@ class Search:
     def route(
         self, batches: Iterator[pa.RecordBatch], shards: np.ndarray, annuli: Annuli, home: bool
     ) -> Iterator[pa.RecordBatch]:
-        """Send each query ``home``, or from there to every shard that could beat its floor."""
+        """Add each query's ``hosts``: its ``home``, or else all shards that may beat its floor."""
         firsts, step = runs_of(shards)[:-1], max(_BOUNDS_AT_ONCE // len(shards), 1)
         lots = (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step))
         for lot in lots:
@@ -202,7 +240,8 @@ class Search:
                 unseen = shards[firsts] != lot["shard"].to_numpy()[:, None]
                 rows, places = np.nonzero(unseen & (bounds >= lot["floor"].to_numpy()[:, None]))
                 hosts = shards[firsts[places]]
-            yield lot.take(rows).set_column(0, "shard", pa.array(hosts))
+            offsets = np.searchsorted(rows, np.arange(len(lot) + 1)).astype(np.int32)
+            yield lot.append_column("hosts", pa.ListArray.from_arrays(offsets, hosts))
 
     def in_shard(self, visitors: pa.Table, members: pa.Table) -> pa.Table:
         """Raise each visitor's floor, and add the ``ids`` and ``scores`` that beat the old one."""
@@ -213,13 +252,14 @@ class Search:
         ids, pivot, distance, length = (
             members[key].to_numpy() for key in ("id", "pivot", "distance", "length")
         )
-        queries, vectors = _matrix(visitors["vector"]), _matrix(members["vector"])
+        queries, vectors = (_matrix(side["vector"], floors.dtype) for side in (visitors, members))
         edges = np.union1d(runs_of(pivot), np.arange(0, len(ids), _ANNULUS_SIZE))
         starts, stops = edges[:-1], edges[1:]
         longest = np.maximum.reduceat(length, starts)
         annuli = Annuli(pivot[starts], distance[starts], distance[stops - 1], longest)
 
-        bounds, board = self._bounds(queries, annuli), _Leaderboard(floors, floor_ids, self.k)
+        bounds = self._bounds(queries.astype(float), annuli)
+        board = _Leaderboard(floors, floor_ids, self.k)
         for upcoming in np.argsort(-bounds, axis=1).T:
             hopeful = bounds[np.arange(len(queries)), upcoming] >= board.scores[:, -1]
             if not hopeful.any():
@@ -227,9 +267,8 @@ class Search:
             for annulus in np.unique(upcoming[hopeful]):
                 asking = np.flatnonzero(hopeful & (upcoming == annulus))
                 held = slice(starts[annulus], stops[annulus])
-                scores = self._scores(queries[asking], vectors[held])
-                if self.exclude_own:
-                    scores[own_ids[asking, None] == ids[held]] = np.nan
+                same_id = own_ids[asking, None] == ids[held]
+                scores = self._scores(queries[asking], vectors[held], same_id)
                 board.offer(asking, scores, ids[held])
 
         found = (board.scores != floors[:, None]) | (board.ids != floor_ids[:, None])
@@ -245,6 +284,28 @@ class Search:
         )
 
 
+def tiles(routed: DataFrame, entries: DataFrame, queries_per_task: int) -> list[DataFrame]:
+    """The visits of routed queries, and the entries that they need, each dealt to its ``tile``."""
+    visits = routed.withColumn("shard", F.explode("hosts")).drop("hosts")
+    # A row for each visited shard, and so at most 65,536.
+    shards, visitors = visits.groupBy("shard").count().toArrow().sort_by("shard").columns
+    copies = -(-visitors.to_numpy() // queries_per_task)
+    columns = {"shard": shards.to_numpy(), "copies": copies, "first": offsets_of(copies)[:-1]}
+    plan = F.broadcast(routed.sparkSession.createDataFrame(pa.table(columns)))
+    tasks = int(copies.sum().clip(1, _MAX_TASKS))
+
+    def dealt(rows: DataFrame, copy: str) -> DataFrame:
+        placed = rows.join(plan, "shard").withColumn("copy", F.expr(copy))
+        # Adaptive execution sizes tasks by their bytes, which say little about a tile's work.
+        tiled = placed.selectExpr(*rows.columns, "int(first + copy) as tile")
+        return tiled.repartitionById(tasks, "tile")
+
+    return [
+        dealt(visits, "pmod(xxhash64(id), copies)"),
+        dealt(entries, "explode(sequence(0L, copies - 1))"),
+    ]
+
+
 def top_k(
     index: PivotIndex,
     queries: DataFrame,
@@ -252,17 +313,19 @@ def top_k(
     *,
     metric: str = "inner_product",
     exclude_own: bool = False,
-    queries_per_task: int = 4096,
+    queries_per_task: int = 2**14,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` best vectors, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    The result equals that of comparing all pairs; for whole numbers whose products stay below 2^53,
-    to the last digit. Ties go to the smaller id, a repeated row of the index is found each time,
-    and a query gets all vectors if there are fewer than ``k``. Queries are screened like the rows
-    of :func:`build_index`, and of those that share an id the least vector is used. An empty index
-    or no queries give no rows. A task holds one shard and one block of queries.
+    The result equals that of comparing all pairs. If both sides hold integers, scores are exact
+    integers, and one beyond 64 bits is an error.
+
+    Ties go to the smaller id, a repeated row of the index is found each time, and a query gets all
+    vectors if there are fewer than ``k``. Queries are screened like the rows of the index, and of
+    those that share an id the least vector is used. An empty index or no queries give no rows. A
+    task holds one shard and about ``queries_per_task`` of its visitors at most.
 
     Args:
         metric: ``"inner_product"``, or ``"euclidean"`` for minus the squared distance.
@@ -270,32 +333,35 @@ def top_k(
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be at least 1 and the metric one of {METRICS}")
-    asked = _usable(queries, id_column, vector_column).groupBy("id")
-    asked = staged(asked.agg(F.min("vector").alias("vector")))
-    blocks = math.ceil(size_of(asked).rows / queries_per_task)
-    tasks = min(blocks * len(set(index.shards)), _MAX_TASKS)
-    if not tasks:
-        return asked.limit(0).selectExpr("id query_id", "0 rank", "id vec_id", "0D score")
-
-    search = Search(index.pivots, k, metric, exclude_own)
-    route = partial(search.route, shards=index.shards, annuli=index.annuli)
-
-    def by_tile(rows: DataFrame, block: str) -> GroupedData:
-        # Adaptive execution sizes tasks by their bytes, which say little about a tile's work.
-        tiled = rows.withColumn("block", F.expr(block)).repartition(tasks, "shard", "block")
-        return tiled.groupBy("shard", "block")
+    asked = _usable(queries, id_column, vector_column)
+    asked = asked.groupBy("id").agg(F.min("vector").alias("vector"))
+    whole = _is_whole(asked) and _is_whole(index.entries)
+    search = Search(index.pivots, k, metric, exclude_own, whole)
+    number = "long" if whole else "double"
+    if not len(index.shards):
+        return asked.limit(0).selectExpr(
+            "id query_id", "0 rank", "id vec_id", f"cast(0 as {number}) score"
+        )
+    traveller = f"shard long, id long, vector array<{number}>, floor {number}, floor_id long"
 
     def visit(travellers: DataFrame, home: bool) -> DataFrame:
-        routed = travellers.mapInArrow(partial(route, home=home), _VISIT)
-        visitors = by_tile(routed, f"pmod(xxhash64(id), {blocks})")
-        members = by_tile(index.entries, f"explode(sequence(0L, {blocks - 1}))")
+        route = partial(search.route, shards=index.shards, annuli=index.annuli, home=home)
+        routed = staged(travellers.mapInArrow(route, f"{traveller}, hosts array<long>"), False)
+        sides = tiles(routed, index.entries, queries_per_task)
+        visitors, members = (side.groupBy("tile") for side in sides)
         return visitors.cogroup(members).applyInArrow(
             lambda left, right: search.in_shard(left, right),
-            f"{_VISIT}, ids array<long>, scores array<double>",
+            f"{traveller}, ids array<long>, scores array<{number}>",
         )
 
-    fresh = asked.selectExpr("0L shard", "id", "vector", "double('-inf') floor", "0L floor_id")
-    at_home = staged(visit(fresh, home=True))
+    fresh = asked.select(
+        F.expr("0L as shard"),
+        "id",
+        F.col("vector").cast(f"array<{number}>"),
+        F.lit(search.no_score).alias("floor"),
+        F.lit(_LONGS.min).alias("floor_id"),
+    )
+    at_home = staged(visit(fresh, home=True), measured=False)
     abroad = visit(at_home.drop("ids", "scores"), home=False)
     hits = at_home.union(abroad).select("id", F.inline(F.arrays_zip("ids", "scores")))
     hits = hits.toDF("query_id", "vec_id", "score")

@@ -118,13 +118,13 @@ def fit_quality(
     score 0.5; with one label only, the smoothed share of good examples.
 
     Args:
-        max_examples: The most rows to learn from. The id only decides which these are.
+        max_examples: The most rows to learn from, drawn by id and text; ids may be null or repeat.
         pairs: How many pairs of features get a table of their own.
     """
     label = F.col(label_column).try_cast("double")
     features = per_text(_feature_lists, F.col(text_column), "array<double>")
-    labelled = examples.where(label.isin(0, 1))
-    sample = bounded_sample(labelled, max_examples, id_column, F.array_append(features, label))
+    labelled, identity = examples.where(label.isin(0, 1)), [id_column, text_column]
+    sample = bounded_sample(labelled, max_examples, identity, F.array_append(features, label))
     rows = sorted_matrix(sample, len(FEATURES) + 1)
     return fit_additive_model(rows[:, :-1], rows[:, -1], pairs=pairs)
 

@@ -36,5 +36,5 @@ def training_labels(spark: SparkSession, input_dir: str, label: str) -> DataFram
 
 def with_texts(labels: DataFrame, documents: DataFrame, rows: int) -> DataFrame:
     """At most ``rows`` labels with their ``text``. That bound lets the texts stay in place."""
-    chosen = bounded_sample(labels, rows, "doc_id", *labels.columns)
+    chosen = bounded_sample(labels, rows, ["doc_id"], *labels.columns)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

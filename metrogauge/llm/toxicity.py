@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import string
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,26 @@ from metrogauge.llm.training import bounded_sample, sigmoid
 
 _SEPARATORS = spacing(WHITE_SPACE + string.punctuation.encode()).lower()
 _OTHER_PUNCTUATION = " \N{NO-BREAK SPACE}¡«»¿–—‘’‚“”„…"
-_STEM_CHARACTERS = 5
 _TERM_BITS = 40
+_STEPS, _LEARNING_RATE = 300, 0.1
 
-# Chance alone gives a term this excess in toxic texts about once in four hundred.
-_MIN_DEVIANCE = 8.0
-_STEPS, _LEARNING_RATE, _DROPOUT = 300, 0.1, 0.3
-# A unit of weight costs as much as this fraction of a missed toxic example.
-_WEIGHT_PENALTY = 0.03
+
+@dataclass(frozen=True)
+class Settings:
+    """How a model is trained. The defaults were chosen by cross-validation on training rows.
+
+    Attributes:
+        stems: The lengths of the word beginnings that count as terms, beside whole words.
+        min_deviance: How surprising a cue's excess in toxic texts must be. Chance alone reaches 8
+            about once in four hundred terms.
+        dropout: The share of hits hidden in each step, so that no cue relies on another.
+        penalty: A unit of weight costs as much as this fraction of a missed toxic example.
+    """
+
+    stems: tuple[int, ...] = (5,)
+    min_deviance: float = 8.0
+    dropout: float = 0.6
+    penalty: float = 0.03
 
 
 def _term_hashes(terms: pa.Array) -> np.ndarray:
@@ -40,13 +53,13 @@ def _term_hashes(terms: pa.Array) -> np.ndarray:
     return (hashes >> (64 - _TERM_BITS)).astype(np.int64)
 
 
-def terms_of(texts: pa.Array, among: np.ndarray | None = None) -> pa.ListArray:
+def terms_of(texts: pa.Array, stems: tuple[int, ...], among: np.ndarray | None = None) -> pa.Array:
     """The distinct hashes of each text's lower-cased words and word stems, or those ``among``."""
     words = Words(texts, _SEPARATORS)
     ids, vocabulary = words.encoded()
     spellings = pc.utf8_lower(pc.utf8_trim(vocabulary.cast(pa.large_string()), _OTHER_PUNCTUATION))
     owners, found = words.owners(), []
-    for terms in spellings, pc.utf8_slice_codeunits(spellings, 0, _STEM_CHARACTERS):
+    for terms in spellings, *(pc.utf8_slice_codeunits(spellings, 0, length) for length in stems):
         hashes = _term_hashes(terms)
         wanted = slice(None) if among is None else np.isin(hashes, among)[ids]
         found.append(owners[wanted] << _TERM_BITS | hashes[ids[wanted]])
@@ -70,9 +83,9 @@ class CueMatrix:
         places = np.searchsorted(cues, terms.flatten().to_numpy())
         return cls(len(terms), pc.list_parent_indices(terms).to_numpy(), places)
 
-    def thinned(self, random: np.random.Generator) -> CueMatrix:
-        """Drop hits at random, so that training cannot come to rely on cues appearing together."""
-        kept = random.random(len(self.cues)) >= _DROPOUT
+    def thinned(self, random: np.random.Generator, dropout: float) -> CueMatrix:
+        """Without a random share of the hits."""
+        kept = random.random(len(self.cues)) >= dropout
         return CueMatrix(self.size, self.texts[kept], self.cues[kept])
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
@@ -93,10 +106,12 @@ class ToxicityModel:
 
     cues: np.ndarray
     weights: np.ndarray
+    stems: tuple[int, ...] = ()
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each text."""
-        return pa.array(CueMatrix.of(terms_of(texts, self.cues), self.cues).scores(self.weights))
+        hits = terms_of(texts, self.stems, self.cues)
+        return pa.array(CueMatrix.of(hits, self.cues).scores(self.weights))
 
 
 def risk_gradient(
@@ -111,14 +126,17 @@ def risk_gradient(
     return clean_gradient - prior * toxic_gradient
 
 
-def _minimise_risk(toxic: CueMatrix, unlabelled: CueMatrix, cues: int, prior: float) -> np.ndarray:
+def _minimise_risk(
+    toxic: CueMatrix, unlabelled: CueMatrix, cues: int, prior: float, settings: Settings
+) -> np.ndarray:
     """Adam's method. No cue may count in a text's favour, so padding cannot hide an insult."""
     weights = np.append(np.zeros(cues), math.log(prior / (1 - prior)))
     mean, square = np.zeros((2, cues + 1))
     random = np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
-        gradient = risk_gradient(weights, toxic.thinned(random), unlabelled.thinned(random), prior)
-        gradient[:-1] += prior / toxic.size * _WEIGHT_PENALTY * np.sign(weights[:-1])
+        seen = (side.thinned(random, settings.dropout) for side in (toxic, unlabelled))
+        gradient = risk_gradient(weights, *seen, prior)
+        gradient[:-1] += prior / toxic.size * settings.penalty * np.sign(weights[:-1])
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
         spread = np.sqrt(square / (1 - 0.999**step)) + 1e-9
@@ -127,7 +145,7 @@ def _minimise_risk(toxic: CueMatrix, unlabelled: CueMatrix, cues: int, prior: fl
     return weights
 
 
-def _find_cues(sample: DataFrame, sizes: dict[bool, int], prior: float, most: int) -> DataFrame:
+def _find_cues(sample: DataFrame, sizes: dict[bool, int], prior: float, least: float) -> DataFrame:
     """The terms that are clearly commoner in toxic texts, and whose texts are mostly toxic."""
     counts = (
         sample.select("toxic", F.explode("terms").alias("term"))
@@ -137,8 +155,8 @@ def _find_cues(sample: DataFrame, sizes: dict[bool, int], prior: float, most: in
     seen = F.col("seen")
     expected = sizes[True] * (F.col("elsewhere") + 1) / (sizes[False] + 1)
     deviance = 2 * (seen * F.log(seen / expected) - seen + expected)
-    telling = (seen > expected) & (prior * seen >= 0.5 * expected) & (deviance >= _MIN_DEVIANCE)
-    return counts.where(telling).orderBy(deviance.desc(), "term").limit(most).select("term")
+    telling = (seen > expected) & (prior * seen >= 0.5 * expected) & (deviance >= least)
+    return counts.where(telling).select("term")
 
 
 def fit_toxicity(
@@ -148,41 +166,49 @@ def fit_toxicity(
     *,
     max_toxic: int = 10_000,
     max_unlabelled: int = 30_000,
-    max_cues: int = 5_000,
+    settings: Settings = Settings(),
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
     """Learn which words and stems mark a text as toxic, and how strongly.
 
-    Executors read the sampled texts whole and choose the cues; only the cues of each sampled text
-    are collected. Null texts are empty, and repeated rows count each time. If either table is
-    empty, the model gives every text the prior.
+    Executors read the sampled texts whole, and every term that passes the test becomes a cue; only
+    the cues of each sampled text are collected. Null texts are empty, and repeated rows count each
+    time. If either table is empty, the model gives every text the prior.
 
     Args:
         toxic: Texts confirmed to be toxic.
         unlabelled: Texts as they come, toxic ones included.
         prior: The share of toxic texts among the unlabelled ones.
-        max_toxic: The most toxic rows to learn from. The id only decides which these are.
+        max_toxic: The most toxic rows to learn from, drawn by id and text; ids may be null.
         max_unlabelled: Likewise for unlabelled rows.
-        max_cues: The size of the model. Ties go to the smaller hash.
     """
     if not 0 < prior < 1:
         raise ValueError("the prior must lie strictly between 0 and 1")
-    terms = per_text(terms_of, F.make_valid_utf8(text_column), "array<long>").alias("terms")
-    positives = bounded_sample(toxic, max_toxic, id_column, terms, F.lit(True).alias("toxic"))
-    rest = bounded_sample(unlabelled, max_unlabelled, id_column, terms, F.lit(False).alias("toxic"))
+    text, identity = F.make_valid_utf8(text_column), [id_column, text_column]
+    terms = per_text(partial(terms_of, stems=settings.stems), text, "array<long>").alias("terms")
+    positives = bounded_sample(toxic, max_toxic, identity, terms, F.lit(True).alias("toxic"))
+    rest = bounded_sample(unlabelled, max_unlabelled, identity, terms, F.lit(False).alias("toxic"))
     sample = positives.union(rest)
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.array([math.log(prior / (1 - prior))]))
 
-    cues = np.sort(_find_cues(sample, sizes, prior, max_cues).toArrow()["term"].to_numpy())
-    listed = ", ".join(f"{cue}L" for cue in [-1, *cues])
-    hits = sample.selectExpr("toxic", f"filter(terms, term -> term in ({listed})) as terms")
-    rows = sorted(hits.collect())
+    telling = _find_cues(sample, sizes, prior, settings.min_deviance)
+    cues = np.sort(telling.toArrow()["term"].to_numpy())
+
+    @F.arrow_udf("array<long>")
+    def cues_among(terms: pa.Array) -> pa.Array:
+        is_cue = np.isin(terms.flatten().to_numpy(), cues)
+        owners = pc.list_parent_indices(terms).to_numpy()[is_cue]
+        offsets = np.searchsorted(owners, np.arange(len(terms) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, terms.flatten().filter(is_cue))
+
+    rows = sorted(sample.select("toxic", cues_among("terms").alias("terms")).collect())
     sides = ([row.terms for row in rows if row.toxic == side] for side in (True, False))
     matrices = (CueMatrix.of(pa.array(side, pa.list_(pa.int64())), cues) for side in sides)
-    return ToxicityModel(cues, _minimise_risk(*matrices, len(cues), prior))
+    weights = _minimise_risk(*matrices, len(cues), prior, settings)
+    return ToxicityModel(cues, weights, settings.stems)
 
 
 def score_toxicity(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,20 +14,25 @@ from metrogauge.operators.sizes import size_of
 from metrogauge.operators.staging import checkpoint
 
 
-def bounded_sample(frame: DataFrame, rows: int, identity: str, *columns: Column | str) -> DataFrame:
+def bounded_sample(
+    frame: DataFrame, rows: int, identity: Sequence[str], *columns: Column | str
+) -> DataFrame:
     """``columns`` of the ``rows`` rows whose ``identity`` hashes lowest, or of all if fewer.
 
     The frame is first thinned to slightly more than is wanted, so ``columns`` may be costly. They
-    are computed once, and the sample stays spread over the tasks that found it.
+    are computed once, and the sample stays spread over the tasks that found it. Rows of one
+    identity, null included, draw alike; if that leaves too few, the frame is thinned less.
     """
     if rows < 1:
         raise ValueError("a sample needs at least one row")
-    draw = uniform(F.lit("sample"), identity)
+    draw = uniform(F.lit("sample"), *identity)
     share = (rows + 5 * math.sqrt(rows) + 10) / max(frame.count(), 1)
     ticket = F.struct(draw.alias("draw"), F.monotonically_increasing_id().alias("place"))
-    sample = checkpoint(
-        frame.where(draw <= share).select(ticket.alias("ticket"), F.struct(*columns).alias("row"))
-    )
+    drawn = ticket.alias("ticket"), F.struct(*columns).alias("row")
+    sample = checkpoint(frame.where(draw <= share).select(*drawn))
+    while size_of(sample).rows < rows and share < 1:
+        share *= 4
+        sample = checkpoint(frame.where(draw <= share).select(*drawn))
     if size_of(sample).rows > rows:
         last = sample.select("ticket").orderBy("ticket").limit(rows).agg(F.max("ticket")).first()[0]
         cutoff = F.struct(F.lit(last.draw).alias("draw"), F.lit(last.place).alias("place"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.llm.additive_model import fit_additive_model
 from metrogauge.llm.quality import FEATURES, fit_quality, score_quality, text_features
-from metrogauge.llm.toxicity import CueMatrix, fit_toxicity, risk_gradient, score_toxicity
+from metrogauge.llm.toxicity import CueMatrix, Settings, fit_toxicity, risk_gradient, score_toxicity
 from metrogauge.llm.training import bounded_sample
 from tests.llm.corpus import assert_passed_through, frame_of, prose
 
@@ -37,6 +39,51 @@ def test_a_feature_table_recovers_a_bump():
     assert found == pytest.approx([0.2, 0.8, 0.2], abs=0.04)
 
 
+def logistic(log_odds):
+    return 1 / (1 + math.exp(-log_odds))
+
+
+def boosted_row_by_row(rows, labels, cycles, rate):
+    """Trees on each of two features and then on both, with every leaf a list of rows."""
+    odds = [math.log((sum(labels) + 1) / (len(rows) - sum(labels) + 1))] * len(rows)
+    everyone = range(len(rows))
+
+    def pull(leaf):
+        return sum(labels[n] - logistic(odds[n]) for n in leaf)
+
+    def value(leaf):
+        return pull(leaf) / (1 + sum(logistic(odds[n]) * logistic(-odds[n]) for n in leaf))
+
+    def best(trees):
+        return max(trees, key=lambda leaves: sum(pull(leaf) * value(leaf) for leaf in leaves))
+
+    def cuts(leaf, feature):
+        for top in sorted({row[feature] for row in rows}):
+            yield [[n for n in leaf if (rows[n][feature] > top) == side] for side in (False, True)]
+
+    def deepened(halves, feature):
+        return [leaf for half in halves for leaf in best(cuts(half, feature))]
+
+    for feature in [0, 1] * cycles + [None] * cycles:
+        if feature is None:
+            tree = best(deepened(halves, 1 - on) for on in (0, 1) for halves in cuts(everyone, on))
+        else:
+            tree = deepened(best(cuts(everyone, feature)), feature)
+        for leaf, step in [(leaf, rate * value(leaf)) for leaf in tree]:
+            for n in leaf:
+                odds[n] += step
+    return list(map(logistic, odds))
+
+
+def test_lookup_tables_equal_plain_trees_scored_row_by_row():
+    rng = np.random.default_rng(4)
+    rows = 1.0 * rng.integers(0, 5, (300, 2))
+    labels = 1.0 * (rng.random(300) < (1 + rows[:, 0] * rows[:, 1]) / 18)
+    model = fit_additive_model(rows, labels, pairs=1, cycles=3, learning_rate=0.3)
+    expected = boosted_row_by_row(rows.tolist(), labels.tolist(), 3, 0.3)
+    assert model.probabilities(rows) == pytest.approx(expected)
+
+
 def test_features_of_a_small_text():
     rows = text_features(pa.array([None, "Go go go!\n\nGo go go!\n#1 #1", ""]))
     found = dict(zip(FEATURES, rows[1]))
@@ -93,6 +140,61 @@ def test_training_steps_back_from_a_negative_clean_risk():
         assert found == pytest.approx([slope[overfitted] for slope in slopes], abs=1e-6)
 
 
+def learnt_term_by_term(toxic, unlabelled, prior):
+    """The scores of the unlabelled texts, from sets of spelt-out terms and Adam's method."""
+    sides = [
+        [{term for word in text.split() for term in (word, word[:5])} for text in side]
+        for side in (toxic, unlabelled)
+    ]
+    seen, elsewhere = (Counter(term for terms in side for term in terms) for side in sides)
+    weights = {None: math.log(prior / (1 - prior))}
+    for term, hits in seen.items():
+        due = len(toxic) * (elsewhere[term] + 1) / (len(unlabelled) + 1)
+        if prior * hits >= due / 2 and hits * math.log(hits / due) - hits + due >= 4:
+            weights[term] = 0
+    sides = [[[None, *terms & set(weights)] for terms in side] for side in sides]
+
+    def score(cues):
+        return logistic(sum(map(weights.get, cues)))
+
+    def mean_slopes(side):
+        slopes = Counter()
+        for cues in side:
+            slopes.update(dict.fromkeys(cues, score(cues) * (1 - score(cues)) / len(side)))
+        return slopes
+
+    mean, square = Counter(), Counter()
+    for step in range(1, 301):
+        on_toxic, on_rest = (sum(map(score, side)) / len(side) for side in sides)
+        of_toxic, of_rest = map(mean_slopes, sides)
+        for cue, weight in weights.items():
+            clean = of_rest[cue] - prior * of_toxic[cue]
+            slope = -clean if on_rest < prior * on_toxic else clean - prior * of_toxic[cue]
+            slope += 0.03 * prior / len(toxic) * (cue is not None and weight > 0)
+            mean[cue] += 0.1 * (slope - mean[cue])
+            square[cue] += 0.001 * (slope**2 - square[cue])
+            spread = math.sqrt(square[cue] / (1 - 0.999**step)) + 1e-9
+            weight -= 0.1 * mean[cue] / (1 - 0.9**step) / spread
+            weights[cue] = weight if cue is None else max(weight, 0)
+    return list(map(score, sides[1])), len(weights) - 1
+
+
+def test_toxicity_equals_learning_term_by_term(spark):
+    rng = random.Random(6)
+    texts = [f"{prose(rng, 8)} {rng.choice(INSULTS) * (n < 100)}" for n in range(260)]
+    toxic, unlabelled = (frame_of(spark, list(enumerate(own))) for own in (texts[:60], texts[60:]))
+    model = fit_toxicity(toxic, unlabelled, 0.19, settings=Settings(dropout=0))
+    expected, cues = learnt_term_by_term(texts[:60], texts[60:], 0.19)
+    assert len(model.cues) == cues >= len(INSULTS)
+    assert [r.score for r in score_toxicity(unlabelled, model).collect()] == pytest.approx(expected)
+
+
+def test_every_term_that_passes_the_test_is_a_cue(spark):
+    tirade = " ".join(f"{number:04}" for number in range(6000))
+    texts = [frame_of(spark, [(n, text) for n in range(20)]) for text in (tirade, "calm")]
+    assert len(fit_toxicity(*texts, 0.1).cues) == 6000
+
+
 def test_toxicity_is_learnt_without_clean_examples(spark):
     rng = random.Random(3)
 
@@ -120,6 +222,17 @@ def test_toxicity_without_evidence_flags_nothing(spark, confirmed):
 
 
 def test_a_sample_is_bounded_and_repeatable(spark):
-    one, other = (bounded_sample(spark.range(0, 5000, 1, n), 50, "id", "id") for n in (1, 7))
+    one, other = (bounded_sample(spark.range(0, 5000, 1, n), 50, ["id"], "id") for n in (1, 7))
     assert one.count() == 50 and sorted(one.collect()) == sorted(other.collect())
-    assert bounded_sample(spark.range(12).selectExpr("1 as id"), 5, "id", "id").count() == 5
+    assert bounded_sample(spark.range(12).selectExpr("1 as id"), 5, ["id"], "id").count() == 5
+    for same in "null", "1", "id % 3":
+        rows = spark.range(2000).selectExpr(f"bigint({same}) as id")
+        assert bounded_sample(rows, 20, ["id"], "id").count() == 20
+
+
+def test_rows_without_ids_still_train_a_model(spark):
+    rng = random.Random(5)
+    rows = [(None, prose(rng, 30).replace(" ", " " if n % 2 else "#"), n % 2) for n in range(2000)]
+    model = fit_quality(frame_of(spark, rows, LABELLED), max_examples=200)
+    scored = score_quality(frame_of(spark, rows[:50], LABELLED), model).collect()
+    assert all((row.score >= 0.5) == row.quality for row in scored)

@@ -39,15 +39,20 @@ def test_job_matches_its_statement(spark, medium_dir, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "least"),
-    [(jobs.quality_scores, "quality", 0.99), (jobs.toxicity_scores, "toxic", 0.97)],
+    ("job", "label", "accuracy", "recall", "precision"),
+    [
+        (jobs.quality_scores, "quality", 0.99, 0.99, 0.99),
+        (jobs.toxicity_scores, "toxic", 0.97, 0.88, 0.9),
+    ],
 )
-def test_held_out_accuracy(spark, data_dir, job, label, least):
+def test_held_out_figures(spark, data_dir, job, label, accuracy, recall, precision):
     rows = {row.doc_id: row for row in job(spark, str(data_dir / "sf0.1")).collect()}
     assert all(row.held_out == (zlib.crc32(b"%d" % n) % 3 == 1) for n, row in rows.items())
     labels = pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pydict()
     pairs = ((rows[n], truth) for n, truth in zip(labels["doc_id"], labels[label]))
-    assert np.mean([row.predicted == truth for row, truth in pairs if row.held_out]) >= least
+    found, true = np.array([(row.predicted, truth) for row, truth in pairs if row.held_out]).T
+    assert np.mean(found == true) >= accuracy
+    assert found[true == 1].mean() >= recall and true[found == 1].mean() >= precision
 
 
 def test_source_mix(spark, medium_dir, texts):

@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PythonException
 
+from metrogauge.llm import pivot_search
 from metrogauge.llm.pivot_search import METRICS, Search, build_index, top_k
 from tests.llm.corpus import frame_of
 
@@ -52,7 +54,42 @@ def test_shards_are_even_and_far_ones_are_not_visited(points, index):
     queries = pa.record_batch({"shard": [-1], "vector": [points[1].tolist()], "floor": [-9.0]})
     search = Search(index.pivots, 7, "euclidean", False)
     (visits,) = search.route([queries], index.shards, index.annuli, home=False)
-    assert 1 <= len(visits) <= 2
+    assert 1 <= len(visits["hosts"][0]) <= 2
+
+
+def test_four_times_the_vectors_shuffle_about_four_times_the_rows(spark, monkeypatch):
+    dealt, tiles = [], pivot_search.tiles
+
+    def recorded(*arguments):
+        dealt.extend(tiles(*arguments))
+        return dealt[-2:]
+
+    def shuffled_rows(clusters):
+        rng = np.random.default_rng(clusters)
+        centres = rng.integers(-1000, 1000, (clusters, 16)).repeat(500, axis=0)
+        points = centres + rng.integers(-9, 9, centres.shape)
+        table = pa.table({"vec_id": range(len(points)), "embedding": list(points)})
+        vectors = spark.createDataFrame(table)
+        index = build_index(vectors, pivots=8 * clusters, shard_size=250)
+        dealt.clear()
+        top_k(index, vectors.where("vec_id % 20 = 0"), 5, metric="euclidean", queries_per_task=50)
+        return sum(side.count() for side in dealt)
+
+    monkeypatch.setattr(pivot_search, "tiles", recorded)
+    assert shuffled_rows(32) < 5 * shuffled_rows(8)
+
+
+def test_integer_scores_are_exact_beyond_doubles_and_refuse_to_overflow(spark):
+    def best(rows, metric="inner_product"):
+        vectors = frame_of(spark, list(enumerate(rows)), "vec_id long, embedding array<long>")
+        query = vectors.where("vec_id = 0")
+        found = top_k(build_index(vectors), query, 2, metric=metric, exclude_own=True)
+        return [(row.vec_id, row.score) for row in sorted(found.collect())]
+
+    assert best([[2**40, 1], [2**14, 0], [2**14, 1]]) == [(2, 2**54 + 1), (1, 2**54)]
+    assert best([[0], [2**27, 1], [2**27]], "euclidean") == [(2, -(2**54)), (1, -(2**54) - 1)]
+    with pytest.raises(PythonException, match="exceeds 64 bits"):
+        best([[2**40], [2**40]])
 
 
 def test_odd_rows(spark):
