@@ -7,12 +7,12 @@ that response's headers as updated by the 304 (RFC 9111, sections 3.2 and 4.3.4)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.functions import let
 from metrogauge.llm.urls import canonical_url
-from metrogauge.operators.ordering import top_per_group
+from metrogauge.operators.ordering import top_per_group, with_running
 from metrogauge.operators.skew import HotKeys, shuffle_partitions, skew_safe_join
 from metrogauge.operators.staging import staged
 
@@ -96,27 +96,20 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """For each URL and time of a revisit, the ``original_at`` of the last full response before.
 
-    One window runs over the distinct moments of an hour and another over a URL's hours, so both are
-    bounded by the calendar however often a URL was fetched.
+    All moments are sorted by URL and time into ranges, and the last full response is carried from
+    range to range. So a URL is spread over as many tasks as it needs, however dense its captures.
     """
     moments = (
         captures.dropna(subset=["canonical_url", "fetched_at"])
-        .groupBy("canonical_url", "fetched_at")
-        .agg(F.expr("max(if(is_full, fetched_at, null)) full_at"), F.expr("any(!is_full) asked"))
-        .withColumn("hour", F.expr("floor(unix_seconds(fetched_at) / 3600)"))
+        .select("canonical_url", "fetched_at", "is_full")
+        .distinct()
     )
-
-    def before(order: str, *keys: str) -> Column:
-        in_turn = Window.partitionBy(*keys).orderBy(order)
-        return F.max("full_at").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
-
-    hour = ["canonical_url", "hour"]
-    hours = moments.groupBy(*hour).agg(F.max("full_at").alias("full_at"))
+    # At one moment the revisit sorts first, so that only strictly earlier responses reach it.
+    response = F.when(F.col("is_full"), F.struct("canonical_url", "fetched_at"))
     return (
-        moments.withColumn("this_hour", before("fetched_at", *hour))
-        .where("asked")
-        .join(hours.select(*hour, before("hour", "canonical_url").alias("carried")), hour)
-        .selectExpr("canonical_url", "fetched_at", "coalesce(this_hour, carried) as original_at")
+        with_running(moments, moments.columns, {"latest": response}, F.max)
+        .where("not is_full and latest.canonical_url = canonical_url")
+        .selectExpr("canonical_url", "fetched_at", "latest.fetched_at as original_at")
     )
 
 

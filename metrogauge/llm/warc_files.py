@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,67 +24,148 @@ _FIELDS = {
     "warc-truncated": "truncated",
     "warc-payload-digest": "payload_digest",
 }
-_GZIP_START = b"\x1f\x8b"
+_GZIP_START = b"\x1f\x8b\x08"
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,2}\r?\n")
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+_NOT_BLANK = re.compile(rb"\S")
+_RECORD_END = re.compile(rb"\r?\n(?:\r?\n|WARC/)|\s*\Z")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
-_BATCH_BYTES = 2**24
-
-
-def _read_headers(stream: BinaryIO, encoding: str) -> list[tuple[str, str]]:
-    """The names and values up to the next empty line. A folded line continues the one before."""
-    headers = []
-    while line := stream.readline().decode(encoding, "replace").rstrip("\r\n"):
-        if line[0] in " \t" and headers:
-            line = "{}: {} {}".format(*headers.pop(), line.strip())
-        name, _, value = line.partition(":")
-        headers.append((name.strip(), value.strip()))
-    return headers
-
-
-def _read_record(stream: BinaryIO) -> dict:
-    fields = {name.lower(): value for name, value in _read_headers(stream, "utf-8")}
-    length = fields.get("content-length", "")
-    if not re.fullmatch(r"\d{1,9}", length) or len(block := stream.read(int(length))) < int(length):
-        raise ValueError("the record is not as long as it says")
-    record, body = {column: fields.get(name) for name, column in _FIELDS.items()}, io.BytesIO(block)
-    if status := _STATUS_LINE.match(block):
-        body.readline()
-        record |= {"status": int(status[1]), "headers": _read_headers(body, "latin-1")}
-    return record | {"payload": body.read()}
-
-
-def _records(path: str, content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_START) else stream
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _read_record(stream)
-            elif line.strip():
-                raise ValueError("no record starts here")
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as fault:
-        yield {"record_type": "unreadable", "url": path, "payload": str(fault).encode()}
-
-
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``RECORD_SCHEMA`` for each record of the plain or gzipped files at ``path``.
+_FOLD = re.compile(r"\r?\n[ \t]+")
+# No match of the patterns that are searched for is longer than this.
+_MATCH_BYTES = 16
 
-    A task holds one file, of at most 2 GB as stored, and unpacks it record by record. Payloads stay
-    as they were transferred. A damaged file gives its records up to the damage, and then one of the
-    type ``unreadable`` with the file's path as ``url`` and the reason as ``payload``.
+_STEP_BYTES = 2**14
+_BATCH_BYTES = 2**24
+# Spark cannot hold a larger value.
+_MAX_BLOCK_BYTES = 2**31 - 2**20
+
+
+def _unpacked(content: bytes) -> Iterator[bytes]:
+    """A plain or gzipped file in pieces. A zero byte stands for each damaged gzip member."""
+    is_gzip = content.startswith(_GZIP_START) or not _VERSION_LINE.search(content, 0, _STEP_BYTES)
+    if not (is_gzip and _GZIP_START in content):
+        yield from (content[at : at + _STEP_BYTES] for at in range(0, len(content), _STEP_BYTES))
+        return
+    start = 0
+    while 0 <= start < len(content):
+        member, at = zlib.decompressobj(wbits=31), start
+        try:
+            while not member.eof:
+                if not (step := content[at : at + _STEP_BYTES]):
+                    raise zlib.error("the member is cut short")
+                yield member.decompress(step)
+                at += len(step)
+            start = at - len(member.unused_data)
+        except zlib.error:
+            yield b"\0"
+            start = content.find(_GZIP_START, start + 1)
+
+
+class _Archive:
+    """The part of a file that is not yet read, unpacked only as far as the next record needs."""
+
+    def __init__(self, content: bytes):
+        self._pieces, self._data = _unpacked(content), bytearray()
+
+    def _extend(self) -> bool:
+        piece = next(self._pieces, None)
+        self._data += piece or b""
+        return piece is not None
+
+    def skip_to(self, pattern: re.Pattern, start: int = 0) -> bool:
+        """Drop all before the next match from ``start`` on, and say whether there is one."""
+        del self._data[:start]
+        while not (found := pattern.search(self._data)):
+            del self._data[:-_MATCH_BYTES]
+            if not self._extend():
+                return False
+        del self._data[: found.start()]
+        return True
+
+    def take_record(self) -> tuple[dict[str, str], bytes]:
+        """The fields and the block of the record that starts here. If it is unsound, it stays."""
+        while len(self._data) < _MATCH_BYTES and self._extend():
+            pass
+        if not _VERSION_LINE.match(self._data):
+            raise ValueError("no record starts here")
+        searched = 0
+        while not (blank := _BLANK_LINE.search(self._data, searched)):
+            searched = len(self._data) - _MATCH_BYTES
+            if not self._extend():
+                raise ValueError("the record's header has no end")
+        start = blank.end()
+        fields = {name.lower(): value for name, value in _headers(self._data[:start], "utf-8")}
+        length = fields.get("content-length", "")
+        if not length.isdecimal() or int(length) > _MAX_BLOCK_BYTES:
+            raise ValueError(f"the record's length cannot be {length!r}")
+        stop = start + int(length)
+        while len(self._data) < stop + _MATCH_BYTES and self._extend():
+            pass
+        if len(self._data) < stop or not _RECORD_END.match(self._data, stop):
+            raise ValueError("the record is not as long as it says")
+        block = bytes(self._data[start:stop])
+        del self._data[:stop]
+        return fields, block
+
+
+def _headers(head: bytes, encoding: str) -> list[tuple[str, str]]:
+    """The names and values below a first line. A folded line continues the one before."""
+    lines = _FOLD.sub(" ", head.decode(encoding, "replace").rstrip()).split("\n")[1:]
+    return [(name.strip(), value.strip()) for name, _, value in (x.partition(":") for x in lines)]
+
+
+def _as_row(fields: dict[str, str], block: bytes) -> dict:
+    row = {column: fields.get(name) for name, column in _FIELDS.items()}
+    if not (status := _STATUS_LINE.match(block)):
+        return row | {"payload": block}
+    blank = _BLANK_LINE.search(block)
+    body = blank.end() if blank else len(block)
+    headers = _headers(block[:body], "latin-1")
+    return row | {"status": int(status[1]), "headers": headers, "payload": block[body:]}
+
+
+def records_of(path: str | None, content: bytes) -> Iterator[dict]:
+    """The rows of one file. After an unsound record, reading resumes at the next version line."""
+    archive = _Archive(content)
+    while archive.skip_to(_NOT_BLANK):
+        try:
+            yield _as_row(*archive.take_record())
+        except ValueError as fault:
+            yield {"record_type": "unreadable", "url": path, "payload": str(fault).encode()}
+            if not archive.skip_to(_VERSION_LINE, 1):
+                return
+
+
+def parse_warc(files: DataFrame) -> DataFrame:
+    """One row of ``RECORD_SCHEMA`` for each record in rows of ``path`` and binary ``content``.
+
+    A file may be plain or gzipped, and is unpacked record by record. Payloads stay as they were
+    transferred. Each damaged stretch gives one row of the type ``unreadable``, with the file's path
+    as ``url`` and the reason as ``payload``; all sound records before and after it are returned.
+
+    A null or empty file has no records, and neither has an empty table. A repeated file gives its
+    records each time, and other columns are ignored.
     """
     schema = T.StructType.fromDDL(RECORD_SCHEMA.replace("timestamp", "string"))
     arrow_schema = to_arrow_schema(schema)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, size = [], 0
         for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            lot, size = [], 0
-            for record in _records(name.as_py(), content.as_py()):
+            for record in records_of(name.as_py(), content.as_py() or b""):
                 lot.append(record)
                 if (size := size + len(record["payload"]) + 1024) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(lot, arrow_schema)
                     lot, size = [], 0
-            yield pa.RecordBatch.from_pylist(lot, arrow_schema)
+        yield pa.RecordBatch.from_pylist(lot, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    records = files.mapInArrow(unpack, schema)
+    records = files.select("path", "content").mapInArrow(unpack, schema)
     return records.withColumn("fetched_at", F.try_to_timestamp("fetched_at"))
+
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`parse_warc` for the files at ``path``, each of at most 2 GB as stored.
+
+    An empty folder gives no rows.
+    """
+    return parse_warc(spark.read.format("binaryFile").load(path))

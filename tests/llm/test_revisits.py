@@ -9,9 +9,9 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from metrogauge.llm.revisits import RECORD_SCHEMA, resolve_revisits
+from metrogauge.llm.revisits import RECORD_SCHEMA, _latest_earlier, resolve_revisits
 from metrogauge.llm.urls import canonical_url
-from metrogauge.llm.warc_files import read_warc
+from metrogauge.llm.warc_files import parse_warc, read_warc, records_of
 from tests.llm.corpus import bag, frame_of
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -126,6 +126,19 @@ def test_hot_urls_equal_a_scan_of_all_responses(strained_spark):
     assert bag(resolved(strained_spark, full + asked), "record_id", "payload") == expected
 
 
+def test_captures_microseconds_apart_are_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    captures = session.range(200_000).selectExpr(
+        "'one' canonical_url", "timestamp_micros(id) fetched_at", "id % 120000 = 5 is_full"
+    )
+    links = _latest_earlier(captures).groupBy(F.spark_partition_id())
+    expected = "if(unix_micros(fetched_at) < 120005, 5, 120005)"
+    tasks = links.agg(F.count("*"), F.expr(f"every(unix_micros(original_at) = {expected})"))
+    _, sizes, right = zip(*tasks.collect())
+    assert all(right) and sum(sizes) == 200_000 - 7 and max(sizes) < 80_000
+
+
 def test_empty_table(spark):
     assert resolved(spark, []) == []
 
@@ -152,3 +165,47 @@ def test_a_revisit_resolves_across_files(spark, tmp_path):
     (row,) = resolve_revisits(records).collect()
     assert (row.original_id, row.payload) == ("<urn:test:1>", page)
     assert row.headers == [("Vary", "a, b"), ("ETag", '"1"')]
+
+
+# Ways to damage a record or its gzip member on purpose.
+DAMAGE = {
+    "too short": lambda record: record.replace(b"Length: 40", b"Length: 37"),
+    "too long": lambda record: record.replace(b"Length: 40", b"Length: 977"),
+    "ten digits": lambda record: record.replace(b"Length: 40", b"Length: 1000000040"),
+    "no length": lambda record: record.replace(b"Length: 40", b"Length: -1"),
+    "cut off": lambda record: record[:-30],
+    "no start": lambda record: record[1:],
+    "flipped": lambda member: member[:40] + bytes([member[40] ^ 255]) + member[41:],
+}
+
+
+@pytest.mark.parametrize("place", [0, 2, 99])
+@pytest.mark.parametrize("damage", DAMAGE)
+def test_one_bad_record_costs_no_other(monkeypatch, damage, place):
+    monkeypatch.setattr("metrogauge.llm.warc_files._STEP_BYTES", 1000)
+    blocks = [b"%40d" % number for number in range(100)]
+    records, spoil = [archived("resource", 1, block) for block in blocks], DAMAGE[damage]
+    spoilt = [spoil(own) if n == place else own for n, own in enumerate(records)]
+    members = [gzip.compress(record, mtime=0) for record in records]
+    plain = b"".join(spoilt)
+    files = [plain, gzip.compress(plain), b"".join(map(gzip.compress, spoilt))]
+    if damage in ("flipped", "cut off", "no start"):
+        members[place] = spoil(members[place])
+        files = [b"".join(members), *(files if damage != "flipped" else [])]
+    for content in files:
+        rows = list(records_of("file", content))
+        sound = [row["payload"] for row in rows if row["record_type"] != "unreadable"]
+        assert sound == blocks[:place] + blocks[place + 1 :] and len(rows) == 100
+
+
+def test_long_records_and_long_lengths_are_read_whole():
+    block = random.Random(0).randbytes(300_000)
+    record = archived("resource", 1, block).replace(b"Length: ", b"Length: 000000")
+    for content in record * 2, gzip.compress(record) * 2:
+        assert [row["payload"] for row in records_of("file", content)] == [block] * 2
+
+
+def test_empty_files_and_folders_have_no_records(spark, tmp_path):
+    assert read_warc(spark, str(tmp_path)).isEmpty()
+    files = [("a", None), (None, b""), ("b", b"\r\n"), ("c", gzip.compress(b""))]
+    assert parse_warc(frame_of(spark, files, "path string, content binary")).isEmpty()
