@@ -14,7 +14,7 @@ from metrogauge.llm.filter_audit import audit_filters
 from metrogauge.llm.importance import fit_importance, resample, weigh_documents
 from metrogauge.llm.line_dedup import delete_repeated_runs
 from metrogauge.llm.mixing import mix_sources, prose_share
-from metrogauge.llm.packing import pack_pieces
+from metrogauge.llm.packing import assemble_sequences, pack_pieces
 from metrogauge.llm.pivot_search import build_index, top_k
 from metrogauge.llm.profiles import profile_documents
 from metrogauge.llm.quality import fit_quality, score_quality
@@ -28,6 +28,7 @@ from metrogauge.llm.vector_packing import Limits, pack_examples, pack_texts
 from metrogauge.operators.ordering import with_position
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import staged
+from metrogauge.sources.outputs import OutputFolder
 
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.7
@@ -117,6 +118,19 @@ def packing_plan(documents: DataFrame, tokenizer_file: str | None = None) -> Dat
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 
 
+def write_training_set(
+    documents: DataFrame, output: OutputFolder, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write the ``documents``, their :func:`packing_plan` as ``pieces``, and the ``sequences``.
+
+    Returns the pieces. Each text is tokenized once, and its ids then travel to their sequence.
+    """
+    pieces = token_pieces(output.write_table("documents", documents), tokenizer_file)
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    output.write_table("sequences", assemble_sequences(packed))
+    return output.write_table("pieces", packed.drop("ids"))
+
+
 def packed_pieces(
     spark: SparkSession, input_dir: str, *, tokenizer_file: str | None = None
 ) -> DataFrame:
@@ -157,8 +171,7 @@ def best_inner_products(spark: SparkSession, input_dir: str) -> DataFrame:
         "embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(64 * x.cast("double")))
     )
     vectors = read_corpus(spark, input_dir, "embeddings").withColumn("embedding", quantised)
-    best = top_k(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20, exclude_own=True)
-    return best.withColumn("score", F.col("score").try_cast("long"))
+    return top_k(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20, exclude_own=True)
 
 
 def pseudonymised_documents(

@@ -162,6 +162,11 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """One row for each copy that :func:`mix_sources` takes, with its ``epoch`` from 0."""
+    """One row for each copy that :func:`mix_sources` takes, with its ``epoch`` from 0.
+
+    A row whose ``copies`` is null or not positive gives none, and repeated rows are each repeated.
+    Texts of any length and all other columns, null or not, pass through, except for an earlier
+    ``epoch``. An empty table stays empty.
+    """
     copies = F.posexplode(F.array_repeat(F.lit(0), F.col("row.copies").cast("int")))
     return unboxed(boxed(mixed).select("row", copies), epoch=F.col("pos"))

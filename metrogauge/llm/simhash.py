@@ -25,7 +25,7 @@ from metrogauge.llm.gray_index import GrayIndex
 from metrogauge.operators.graph import connected_components
 from metrogauge.operators.ordering import top_per_group, with_position
 from metrogauge.operators.sizes import size_of
-from metrogauge.operators.skew import shuffle_partitions, skew_safe_join
+from metrogauge.operators.skew import fits_in_broadcast, shuffle_partitions, skew_safe_join
 from metrogauge.operators.staging import staged
 
 _SEED = 42
@@ -232,13 +232,29 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     It is the row of smallest id. Null ids come last, ties go by a digest of the text, and of rows
-    that are equal in id and text any one stays.
+    that are equal in id and text any one stays. Only the keys of the rows to go are joined back, so
+    the texts stay in place while those can be broadcast, and are shuffled once otherwise.
     """
     key = document_key(id_column, text_column)
     fingerprint = simhash(F.col(text_column), shingle_words).alias("fingerprint")
-    leaders = _leaders(documents.select(key.alias("key"), fingerprint), max_distance, shard_size)
-    keepers = leaders.select(F.col("leader").alias("key")).distinct()
+    keyed = staged(documents.select(key.alias("key"), fingerprint))
+    leaders = _leaders(keyed, max_distance, shard_size).selectExpr("leader as key", "true as leads")
+    keys = (
+        leaders.union(keyed.selectExpr("key", "false"))
+        .groupBy("key")
+        .agg(F.expr("any(leads) as leads"), F.expr("count_if(not leads) as copies"))
+    )
+    surplus = staged(keys.where("not leads or copies > 1").drop("copies"))
     # A stored key's fields are nullable. Cast by the join, it would send the texts round again.
-    keyed = boxed(documents, key=key.cast(keepers.schema["key"].dataType))
-    rows = top_per_group(keyed, ["key"], ["key"], 1)
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    rows = boxed(documents, key=key.cast(surplus.schema["key"].dataType))
+
+    def one_per_key(copies: DataFrame) -> DataFrame:
+        return top_per_group(copies, ["key"], ["key"], 1).drop("position")
+
+    if not fits_in_broadcast(surplus):
+        losers = surplus.where("not leads").hint("merge")
+        return one_per_key(rows).join(losers, "key", "left_anti").select("row.*")
+    kept, repeated = rows.join(F.broadcast(surplus), "key", "left_anti"), surplus.where("leads")
+    if not repeated.isEmpty():
+        kept = kept.union(one_per_key(rows.join(F.broadcast(repeated), "key", "left_semi")))
+    return kept.select("row.*")

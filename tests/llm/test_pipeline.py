@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from metrogauge.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
+from metrogauge.operators.staging import shared_folder
 from tests.llm.corpus import frame_of
 
 
@@ -71,6 +75,24 @@ def test_empty_table(apply, stage):
     assert apply(stage, []) == []
 
 
+def test_the_written_training_set_holds_the_planned_pieces(spark, small_dir, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, small_dir, str(tmp_path)).collect()
+    assert set(shared.iterdir()) <= before
+    final = spark.read.parquet(str(tmp_path / "documents"))
+    plan = corpus_pipeline.pack_sequences(spark, final, small_dir)
+    assert sorted(pieces) == sorted(plan.collect())
+
+    # From here on, only the files are read, without Spark.
+    written = pq.read_table(tmp_path / "sequences").to_pydict()
+    sequences = dict(zip(written["sequence_id"], written["ids"]))
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        ids = sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_a_whole_run_packs_no_junk_and_no_copies(spark, medium_dir, labelled):
     packed = ids_of(corpus_pipeline.run(spark, medium_dir).where("piece = 0").collect())
     kept = [row for row in labelled if row["doc_id"] in packed]

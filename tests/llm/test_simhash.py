@@ -95,6 +95,11 @@ def test_dropping_shuffles_the_texts_once(strained_spark, rows):
     assert shuffles_of(kept, "row") == 1
 
 
+def test_dropping_a_few_shuffles_no_text(spark):
+    kept = drop_near_duplicates(frame_of(spark, [(1, "a b c"), (2, "A B C"), (3, "x y z")]))
+    assert shuffles_of(kept, "row") == 0 and sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(frame_of(spark, [])).isEmpty()
     assert drop_near_duplicates(frame_of(spark, [])).isEmpty()
