@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge.llm.columns import WORD, word_count
-from metrogauge.llm.jobs import QUALITY_THRESHOLD, cyclic_weights, packing_plan, quality_model
+from metrogauge.llm.jobs import (
+    QUALITY_THRESHOLD,
+    cyclic_weights,
+    packing_plan,
+    quality_model,
+    write_training_set,
+)
 from metrogauge.llm.line_dedup import delete_repeated_runs
 from metrogauge.llm.mixing import mix_sources, prose_share, repeat_copies
 from metrogauge.llm.quality import score_quality
 from metrogauge.llm.simhash import drop_near_duplicates
 from metrogauge.llm.tables import DOCUMENT_COLUMNS, read_corpus
-from metrogauge.operators.staging import staged
+from metrogauge.operators.staging import release, scratch_scope, staged
+from metrogauge.sources.outputs import OutputFolder
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +65,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts without words are not taken, a null source is weighed last, and rows equal in id and text
     are taken together.
     """
-    docs, text = docs.select(*DOCUMENT_COLUMNS), F.col("text")
-    mixed = mix_sources(docs, cyclic_weights(docs), word_count(text), prose_share(text))
+    measures = {"size": word_count(F.col("text")), "quality": prose_share(F.col("text"))}
+    docs = staged(docs.select(*DOCUMENT_COLUMNS).withColumns(measures), measured=False)
+    mixed = mix_sources(docs, cyclic_weights(docs), F.col("size"), F.col("quality"))
     return repeat_copies(mixed).select(*DOCUMENT_COLUMNS)
 
 
@@ -80,9 +88,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to the shared folder as Parquet.
+
+    Whatever a stage stored, and its input, is freed as soon as its result is written.
+
+    Args:
+        output_dir: Where the last stage is to leave the training set: the final ``documents``, the
+            ``pieces`` that are returned, and the ``sequences`` of token ids that they make up.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+        with scratch_scope() as kept:
+            if output_dir and stage is pack_sequences:
+                result = write_training_set(docs, OutputFolder(spark, output_dir))
+            else:
+                result = kept(staged(stage(spark, docs, sf_dir), measured=False))
+        release(docs)
+        docs = result
     return docs
