@@ -32,8 +32,8 @@ from metrogauge.operators.staging import checkpoint, side_by_side, spread
 # pays. A name that has a match at a floor has its best, and leaves the search.
 _FLOORS = (88, 72)
 
-# Floors are skipped while the work stays below about what starting another search would cost.
-_SCORINGS_PER_CORE = 16_000
+# Floors are skipped while a scan of the pairs left costs less than starting another search would.
+_SCORINGS_PER_CORE = 100_000
 
 
 def _with_letters(texts: DataFrame) -> DataFrame:
