@@ -35,8 +35,8 @@ _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{L}++"
 # Chinese and Japanese put no spaces between words, so a mention may touch their characters.
 _SPACED = r"[\p{L}\p{N}&&[^\u3040-\u30FF\u4E00-\u9FFF]]"
 _END = rf"(?!{_SPACED}(?<={_SPACED}.))"
-# Most words are plain small letters, at which only an assigned secret can begin.
-_START = rf"""(?<!{_SPACED})(?:(?!\p{{Ll}}++[ ,\n])|(?<=[=:"']|[=:] ))"""
+# The cheap tests come first. Only an assigned secret can begin at a word of plain small letters.
+_START = rf"""(?<![a-z])(?! )(?<!{_SPACED})(?:(?!\p{{Ll}}++[ ,\n])|(?<=[=:"']|[=:] ))"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"(?::\p{XDigit}{1,4})"
 _PASSWORD = "pass(?:word|wd|phrase)"
