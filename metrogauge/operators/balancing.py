@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, staged
+from metrogauge.operators.staging import checkpoint, release, scratch_scope, staged
 
 
 def _one_pass(cells: DataFrame) -> DataFrame:
@@ -73,6 +73,8 @@ def balance(cells: DataFrame) -> DataFrame:
     """
     cells = staged(cells.selectExpr("*", "0L as lower_bound", "estimate aim", "estimate value"))
     while True:
-        cells = staged(_one_pass(cells))
+        with scratch_scope() as kept:
+            superseded, cells = cells, kept(staged(_one_pass(cells)))
+        release(superseded)
         if cells.where("moved").isEmpty():
             return cells.select("cell", "estimate", "lower_bound", "value", "consistent")
