@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -66,10 +67,10 @@ def _as_checkpoint(frame: DataFrame) -> DataFrame:
     return _noted(stored, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
-def _as_table(frame: DataFrame) -> DataFrame:
+def _as_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return _noted(spark.read.schema(frame.schema).parquet(path), path)
 
 
@@ -81,13 +82,15 @@ def checkpoint(frame: DataFrame, measured: bool = True) -> DataFrame:
     return measure_while(_as_checkpoint, frame) if measured else _as_checkpoint(frame)
 
 
-def staged(frame: DataFrame, measured: bool = True) -> DataFrame:
+def staged(frame: DataFrame, measured: bool = True, compact: bool = False) -> DataFrame:
     """Compute a frame once into a Parquet table.
 
     Prefer this to :func:`checkpoint` for large frames, because readers prune columns, and in
     loops, because Spark's size estimates start afresh instead of multiplying with every join.
+    ``compact`` spends a little time on stronger compression, which suits bulky text.
     """
-    return measure_while(_as_table, frame) if measured else _as_table(frame)
+    store = partial(_as_table, compression="zstd") if compact else _as_table
+    return measure_while(store, frame) if measured else store(frame)
 
 
 def release(frame: DataFrame) -> None:
