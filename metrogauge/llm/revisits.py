@@ -134,9 +134,10 @@ def _with_originals(links: DataFrame, responses: DataFrame) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified record, with the full response that it amounts to.
 
-    ``records`` has the columns of ``RECORD_SCHEMA``; others are ignored. A record is *not modified*
-    if it is a revisit of the server-not-modified profile, or a revisit or response of status 304.
-    A *full* response has status 200 or 203 and a payload, of any length or empty, not truncated.
+    ``records`` is read once. It has the columns of ``RECORD_SCHEMA``; others are ignored. A record
+    is *not modified* if it is a revisit of the server-not-modified profile, or a revisit or
+    response of status 304. A *full* response has status 200 or 203 and a payload, of any length or
+    empty, that is not truncated.
 
     Returns the record's ``record_id``, ``url``, ``canonical_url`` and ``fetched_at``; the
     ``original_id`` and ``original_at`` of the latest strictly earlier full response; an
@@ -156,27 +157,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "lower(record_type) = 'revisit' and endswith(profile, '/server-not-modified')"
         " or lower(record_type) in ('revisit', 'response') and status = 304"
     )
-    address = canonical_url(F.col("url")).alias("canonical_url")
     revisit = F.when(is_not_modified, F.struct("record_id", "url", "headers", "payload_digest"))
-    captures = staged(
-        records.where(is_full | is_not_modified).select(
-            address,
-            "fetched_at",
-            revisit.isNull().alias("is_full"),
-            revisit.alias("revisit"),
-            F.monotonically_increasing_id().alias("number"),
-        )
+    original = F.struct("record_id", "status", "headers", "payload_digest", "payload")
+    captures = records.where(is_full | is_not_modified).select(
+        canonical_url(F.col("url")).alias("canonical_url"),
+        "fetched_at",
+        revisit.isNull().alias("is_full"),
+        revisit.alias("revisit"),
+        F.when(is_full, original).alias("original"),
+        F.monotonically_increasing_id().alias("number"),
     )
+    captures = staged(captures, measured=False, compact=True)
     links = skew_safe_join(
-        captures.where("not is_full"),
+        captures.where("not is_full").drop("original"),
         staged(_latest_earlier(captures)),
         ["canonical_url", "fetched_at"],
         "left",
     )
-    responses = records.where(is_full).select(
-        address,
-        F.col("fetched_at").alias("original_at"),
-        F.struct("record_id", "status", "headers", "payload_digest", "payload").alias("original"),
+    responses = captures.where("is_full").selectExpr(
+        "canonical_url", "fetched_at as original_at", "original"
     )
 
     revisit, original = F.col("revisit"), F.col("original")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +111,8 @@ class _Archive:
 
 def _headers(head: bytes, encoding: str) -> list[tuple[str, str]]:
     """The names and values below a first line. A folded line continues the one before."""
-    lines = _FOLD.sub(" ", head.decode(encoding, "replace").rstrip()).split("\n")[1:]
+    text = head.decode(encoding, "replace").rstrip()
+    lines = (_FOLD.sub(" ", text) if "\n " in text or "\n\t" in text else text).split("\n")[1:]
     return [(name.strip(), value.strip()) for name, _, value in (x.partition(":") for x in lines)]
 
 
@@ -136,6 +138,20 @@ def records_of(path: str | None, content: bytes) -> Iterator[dict]:
                 return
 
 
+def _as_batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    """Headers are handed over as flat lists, which Arrow takes ten times faster than pairs."""
+    headers = [row.pop("headers", None) for row in rows]
+    pairs = [pair for own in headers for pair in own or ()]
+    sides = [pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1)]
+    lists = pa.ListArray.from_arrays(
+        list(accumulate((len(own or ()) for own in headers), initial=0)),
+        pa.StructArray.from_arrays(sides, ["name", "value"]),
+        mask=pa.array([own is None for own in headers], pa.bool_()),
+    )
+    batch = pa.RecordBatch.from_pylist(rows, schema)
+    return batch.set_column(schema.get_field_index("headers"), "headers", lists)
+
+
 def parse_warc(files: DataFrame) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` for each record in rows of ``path`` and binary ``content``.
 
@@ -155,9 +171,9 @@ def parse_warc(files: DataFrame) -> DataFrame:
             for record in records_of(name.as_py(), content.as_py() or b""):
                 lot.append(record)
                 if (size := size + len(record["payload"]) + 1024) >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(lot, arrow_schema)
+                    yield _as_batch(lot, arrow_schema)
                     lot, size = [], 0
-        yield pa.RecordBatch.from_pylist(lot, arrow_schema)
+        yield _as_batch(lot, arrow_schema)
 
     records = files.select("path", "content").mapInArrow(unpack, schema)
     return records.withColumn("fetched_at", F.try_to_timestamp("fetched_at"))
