@@ -267,6 +267,8 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for names, texts in (batch.columns for batch in batches):
             for stretch, ids in encode(texts, end_id):
+                # Arrow would otherwise keep the encoder's working memory while the rows are cut.
+                pa.default_memory_pool().release_unused()
                 yield pa.record_batch(_cut(names[stretch], ids, max_tokens), schema.names)
 
     return rows.mapInArrow(tokenize, schema)
