@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.functions import evaluated_once
 from metrogauge.llm import lookalikes
 from metrogauge.llm.lookalikes import (
     ARABIC_FEMININE,
@@ -230,7 +231,7 @@ def classified(cut: DataFrame, detector: Detector) -> DataFrame:
     """A row for all that was found in each text, with its ``place``, ``kind`` and ``value``.
 
     A capitalised word has its ``setting`` instead of a kind. A secret is what only its context
-    gives away.
+    gives away. A bare run of digits that fails the card check is some other number, and left out.
     """
     sides = {
         "mention": F.col("found"),
@@ -258,7 +259,9 @@ def classified(cut: DataFrame, detector: Detector) -> DataFrame:
         .otherwise(F.coalesce(first_match(shapes), F.lit("secret")))
     )
     value = by_kind(F.col("kind"), lambda kind: kind.identify(mention))
-    return rows.withColumn("kind", kind_name).select(
+    is_bare_card = (F.col("kind") == "card") & mention.rlike(r"\A\d+\z")
+    rows = rows.withColumn("kind", evaluated_once(kind_name))
+    return rows.where(F.when(is_bare_card, lookalikes.passes_luhn(mention)).otherwise(True)).select(
         *("number", "place", "mention", "kind"),
         F.when(F.isnull("kind"), F.lower(mention)).otherwise(value).alias("value"),
         F.when(F.isnull("kind"), detector.setting()).alias("setting"),

@@ -142,6 +142,11 @@ def _luhn_sum(number: Column) -> Column:
     return F.aggregate(worths, F.lit(0), lambda total, more: total + more)
 
 
+def passes_luhn(number: Column) -> Column:
+    """Whether the last of these digits is the check digit that a card number has."""
+    return _luhn_sum(number) % 10 == 0
+
+
 def card_number(value: Column, dice: Dice) -> Column:
     """A number with the same first digit that passes the Luhn check just if the original does."""
     middle = F.concat(F.substr(value, F.lit(3)), dice.padding())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -105,11 +106,20 @@ def test_simhash_components(spark, medium_dir, texts):
     assert sorted(jobs.simhash_components(spark, medium_dir).collect()) == sorted(expected)
 
 
+def is_no_card(word):
+    """Whether a word holds sixteen digits that fail the check which every card number passes."""
+    number = re.fullmatch(r"(\d{16})\W*", word)
+    weighted = [int(digit) * (2 - at % 2) for at, digit in enumerate(number[1] if number else "")]
+    return sum(sum(divmod(value, 10)) for value in weighted) % 10 != 0
+
+
 def test_pseudonymised_documents(spark, medium_dir, texts):
     rows = jobs.pseudonymised_documents(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.n_entities for row in rows)
     for row in rows:
         words = words_of(texts[row.doc_id])
         private = {w for w in words if "@" in w or "AKIA" in w or sum(map(str.isdigit, w)) > 4}
-        assert not private & set(words_of(row.text))
+        harmless = set(filter(is_no_card, private))
+        assert private & set(words_of(row.text)) == harmless
+        private -= harmless
         assert (row.text != texts[row.doc_id]) == bool(row.n_entities) == bool(private)
