@@ -346,8 +346,8 @@ def top_k(
 
     def visit(travellers: DataFrame, home: bool) -> DataFrame:
         route = partial(search.route, shards=index.shards, annuli=index.annuli, home=home)
-        routed = staged(travellers.mapInArrow(route, f"{traveller}, hosts array<long>"), False)
-        sides = tiles(routed, index.entries, queries_per_task)
+        routed = travellers.mapInArrow(route, f"{traveller}, hosts array<long>")
+        sides = tiles(staged(routed, measured=False), index.entries, queries_per_task)
         visitors, members = (side.groupBy("tile") for side in sides)
         return visitors.cogroup(members).applyInArrow(
             lambda left, right: search.in_shard(left, right),
