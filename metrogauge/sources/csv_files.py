@@ -72,6 +72,7 @@ class CsvFiles:
         wanted: Column | str = "true",
         strict: bool = False,
     ):
+        self.path = path
         text = spark.read.text(path, lineSep="\n" if strict else None, recursiveFileLookup=True)
         line = decoded(F.expr("binary(value)"), encoding)
         chosen = text.select("value", "_metadata.*").where(wanted)

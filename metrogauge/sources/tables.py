@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,8 @@ from metrogauge.operators.staging import staged
 from metrogauge.sources.csv_files import LATIN_1, UTF_8, CsvFiles
 from metrogauge.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
 TREND_YEARS = range(2016, 2024)
 EDITIONS = (2019, 2020, 2021)
 
@@ -160,8 +163,12 @@ def screen_csv(files: CsvFiles, table: Table) -> DataFrame:
     failures = (f"if({rule}, null, '{problem}')" for problem, rule in table.checks.items())
     problem = F.coalesce("_rejected.problem", *map(F.expr, failures))
     rejected = F.when(problem.isNotNull(), F.col("_rejected").withField("problem", problem))
-    screened = staged(rows.withColumn("_rejected", rejected), measured=False)
+    seen = Observation()
+    rows = rows.withColumn("_rejected", rejected).observe(seen, F.expr("count(_rejected) as lines"))
+    screened = staged(rows, measured=False)
     files.release()
+    if lines := seen.get["lines"]:
+        log.warning("left out %d bad lines of %s", lines, files.path)
     return screened
 
 

@@ -74,7 +74,7 @@ def test_headings_are_found_in_any_case_below_blank_lines_and_in_archives(spark,
     ]
 
 
-def test_lines_that_cannot_be_trusted_are_listed_with_their_place(spark, tmp_path):
+def test_lines_that_cannot_be_trusted_are_listed_with_their_place(spark, tmp_path, caplog):
     folder = tmp_path / "area_population.csv"
     folder.mkdir()
     lines = ["CBSA,LSAD,POPESTIMATE2022", "1,a,10", "2,b,1,000", '3,"c,30', "4,d,40,,", "5,e"]
@@ -83,6 +83,7 @@ def test_lines_that_cannot_be_trusted_are_listed_with_their_place(spark, tmp_pat
     inputs = InputFolder(spark, str(tmp_path))
     areas = inputs.read("area_population").select("cbsa", "popestimate2022")
     assert rows_of(areas) == [("1", 10), ("4", 40), ("5", None)]
+    assert f"left out 3 bad lines of {folder}" in caplog.text
     inputs.report_rejected(OutputFolder(spark, tmp_path), "areas")
     assert sorted(read_report(tmp_path / "areas_problems")[1]) == [
         ["a.csv", "too_many_fields", lines[2], "3"],
