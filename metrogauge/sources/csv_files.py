@@ -3,7 +3,7 @@
 Spark's CSV reader binds columns by position, and cannot say which line of which file it rejected.
 Here the files are scanned once as plain lines into a stored table. Headers are picked from those
 same lines, and stay in a table that is joined back, so there may be as many kinds as files. Fields
-may be quoted but must not span lines.
+may be quoted, and may then span lines, in the header too.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrogauge.functions import evaluated_once, let
@@ -20,6 +20,7 @@ from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_q
 from metrogauge.operators.ordering import with_running
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, release, staged
+from metrogauge.sources.csv_records import join_records, record_edge
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -58,7 +59,8 @@ class CsvFiles:
 
     Args:
         wanted: A condition on ``file_name``. Other files are not opened.
-        strict: Whether only a line feed ends a line, and the header is line 1 even if it is blank.
+        strict: Whether every line feed ends a record and nothing else does, and the header is line
+            1 even if it is blank.
 
     Attributes:
         headers: Each distinct header's ``kind``, its ``headings`` and its ``first_file``.
@@ -86,7 +88,10 @@ class CsvFiles:
             F.monotonically_increasing_id().alias("id"),
         )
         blank = F.lit(False) if strict else F.expr("trim(line) = ''")
-        self._lines = staged(lines.withColumn("blank", blank), measured=False)
+        edge, seen = F.when(F.lit(not strict), record_edge(F.col("line"))), Observation()
+        marked = lines.withColumns({"blank": blank, "edge": edge})
+        marked = marked.observe(seen, F.expr("any(edge.opens) and any(edge.closes) as multiline"))
+        self._lines = self._scanned = staged(marked, measured=False)
 
         splits = checkpoint(
             self._lines.groupBy("split", "path", "first_byte").agg(
@@ -95,10 +100,15 @@ class CsvFiles:
                 F.expr("min(id) filter (where first_byte = 0 and not blank) as header_id"),
             )
         )
-        files = self._files(splits)
         in_file = Window.partitionBy("path").orderBy("first_byte")
         shift = F.sum("lines").over(in_file) - F.expr("lines + first_id - 1")
-        placed = splits.select("split", "path", shift.alias("shift")).join(files, "path")
+        shifts = splits.select("split", "path", shift.alias("shift"))
+        if seen.get["multiline"]:
+            shifted = skew_safe_join(self._scanned, checkpoint(shifts.drop("path")), "split")
+            numbered = shifted.withColumn("line_no", F.expr("id + shift"))
+            self._lines = join_records(numbered).select(self._scanned.columns)
+        files = self._files(splits)
+        placed = shifts.join(files, "path")
         self._splits = checkpoint(
             placed.select("split", "shift", "file_id", "rows_before", "header_id", "kind")
         )
@@ -144,7 +154,8 @@ class CsvFiles:
 
         A line also has its ``file_id``, ``file_name``, ``landed_at``, ``line_no`` and ``row_id``,
         which counts on through all files. Both numbers come from the sizes of the splits before it,
-        so the lines are not sorted; nor shuffled, as long as a row per split can be broadcast.
+        so the lines are not sorted; nor shuffled, as long as a row per split and per multi-line
+        record can be broadcast. Such a record is one ``line`` here, under the numbers of its first.
         """
         layouts = checkpoint(self.headers.select("kind", layout.alias("layout")))
         placed = skew_safe_join(self._lines.where("not blank"), self._splits, "split")
@@ -181,7 +192,7 @@ class CsvFiles:
 
     def release(self) -> None:
         """Free the stored lines, once all that was made from them has itself been stored."""
-        release(self._lines)
+        release(self._scanned)
 
 
 def read_csv(
