@@ -4,6 +4,9 @@ The *outline* of equally long texts allows, at each place, any character that on
 Each of the texts fits the outline, so none can be nearer to another text than the outline is. That
 distance takes one step per character, with a whole column of the usual table held in the bits of
 two numbers (Myers, "A fast bit-vector algorithm for approximate string matching", JACM 1999).
+
+An outline too long for those bits is cut into *bands*. Any alignment of the whole aligns each band
+with some stretch, so the bands' distances add up to a lower bound too.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from metrogauge.functions import let
 # Characters are told apart by their last five bits. Confusing two can only lower the bound.
 _SYMBOLS = 32
 # A column must leave room for a carry within a signed 64-bit number.
-_MAX_PLACES = 62
+_BAND_PLACES = 62
 
 
 def _any_bits(numbers: Column) -> Column:
@@ -28,7 +31,7 @@ def _bit(place: Column) -> Column:
 
 
 def outline(texts: Column) -> Column:
-    """The ``symbols`` at each place of equally long texts, and each symbol's ``places`` as bits."""
+    """The ``symbols`` at each place of equally long texts, and ``bands`` of their places as bits."""
 
     def symbols_at(spelt: Column, place: Column) -> Column:
         return F.array_distinct(F.transform(spelt, lambda own: F.ascii(own[place]) % _SYMBOLS))
@@ -37,12 +40,17 @@ def outline(texts: Column) -> Column:
         def as_bit(allowed: Column, place: Column) -> Column:
             return F.when(F.array_contains(allowed, symbol), _bit(place)).otherwise(0)
 
-        return _any_bits(F.transform(F.slice(symbols, 1, _MAX_PLACES), as_bit))
+        return _any_bits(F.transform(symbols, as_bit))
 
-    def both(symbols: Column) -> Column:
+    def band(symbols: Column) -> Column:
         alphabet = F.sequence(F.lit(0), F.lit(_SYMBOLS - 1))
         places = F.transform(alphabet, lambda symbol: places_of(symbol, symbols))
-        return F.struct(symbols.alias("symbols"), places.alias("places"))
+        return F.struct(F.size(symbols).alias("length"), places.alias("places"))
+
+    def both(symbols: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(symbols), F.lit(_BAND_PLACES))
+        bands = F.transform(starts, lambda start: let(F.slice(symbols, start, _BAND_PLACES), band))
+        return F.struct(symbols.alias("symbols"), bands.alias("bands"))
 
     spelt = F.transform(texts, lambda text: F.split(text, ""))
     return let(let(spelt, lambda own: F.transform(own[0], lambda _, at: symbols_at(own, at))), both)
@@ -51,9 +59,8 @@ def outline(texts: Column) -> Column:
 def fewest_edits(shorter: Column, longer: Column) -> Column:
     """The edits that turn any text of one outline into some stretch of any text of another.
 
-    It is 0, and so still a bound, if the shorter has more than 62 places.
+    Beyond 62 places it is a lower bound on them, as each band may then choose its own stretch.
     """
-    length = F.size(shorter.symbols)
 
     def lowest(column: Column) -> Column:
         return F.least(column.lowest, F.bit_count(column.rises) - F.bit_count(column.falls))
@@ -61,7 +68,7 @@ def fewest_edits(shorter: Column, longer: Column) -> Column:
     def state(rises: Column, falls: Column, so_far: Column) -> Column:
         return F.struct(rises.alias("rises"), falls.alias("falls"), so_far.alias("lowest"))
 
-    def distance(places: Column, everywhere: Column) -> Column:
+    def distance(places: Column, length: Column, everywhere: Column) -> Column:
         def advance(column: Column, equal: Column) -> Column:
             rises, falls = column.rises, column.falls
 
@@ -83,5 +90,10 @@ def fewest_edits(shorter: Column, longer: Column) -> Column:
         first = state(everywhere, F.lit(0).cast("long"), length)
         return F.aggregate(F.transform(longer.symbols, matching), first, advance, lowest)
 
-    bound = let(shorter.places, lambda own: let(_bit(length) - 1, lambda full: distance(own, full)))
-    return F.when(length <= _MAX_PLACES, bound).otherwise(0)
+    def with_band(edits: Column, band: Column) -> Column:
+        def of_places(places: Column) -> Column:
+            return let(_bit(band.length) - 1, lambda full: distance(places, band.length, full))
+
+        return edits + let(band.places, of_places)
+
+    return F.aggregate(shorter.bands, F.lit(0), with_band)

@@ -15,6 +15,7 @@ from pkgutil import resolve_name
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from metrogauge.functions import let
 from metrogauge.functions.names import sorted_words
 
 # What levenshtein() gives for texts further apart than its limit.
@@ -65,12 +66,21 @@ class Comparison:
         slack = 2 * (self.weight - threshold) + 1
         allowed = whole_quotient(length * slack, F.lit(2 * self.weight))
 
-        shorter, longer = self.form(shorter), self.form(longer)
-        distances = F.transform(
-            F.sequence(F.lit(1), long_length - length + 1),
-            lambda at: F.call_function("levenshtein", shorter, longer.substr(at, length), allowed),
+        def distances(own: Column) -> Column:
+            def distance(at: Column) -> Column:
+                stretch = own.longer.substr(at, own.length)
+                return F.call_function("levenshtein", own.shorter, stretch, own.allowed)
+
+            return F.transform(F.sequence(F.lit(1), long_length - own.length + 1), distance)
+
+        # Unbound, these would be worked out again for every stretch, each time from whole texts.
+        operands = F.struct(
+            self.form(shorter).alias("shorter"),
+            self.form(longer).alias("longer"),
+            length.alias("length"),
+            allowed.alias("allowed"),
         )
-        edits = F.array_min(F.array_remove(distances, _TOO_FAR))
+        edits = F.array_min(F.array_remove(let(operands, distances), _TOO_FAR))
         return F.when(F.lit(slack > 0), self.score_at(edits, short_length, long_length))
 
     def highest(self, stretch_edits: Column, short_length: Column, long_length: Column) -> Column:

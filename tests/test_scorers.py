@@ -90,7 +90,12 @@ def edits_into_a_stretch(shorter, longer):
             differ = not set(ours) & set(theirs)
             column.append(min(left[row] + 1, column[-1] + 1, left[row - 1] + differ))
         lowest = min(lowest, column, key=lambda own: own[-1])
-    return lowest[-1] if len(shorter[0]) <= 62 else 0
+    return lowest[-1]
+
+
+def edits_by_bands(shorter, longer):
+    bands = ([text[at : at + 62] for text in shorter] for at in range(0, len(shorter[0]), 62))
+    return sum(edits_into_a_stretch(band, longer) for band in bands)
 
 
 def test_the_bound_equals_the_table_of_distances_between_outlines(spark):
@@ -100,12 +105,23 @@ def test_the_bound_equals_the_table_of_distances_between_outlines(spark):
         count = random.choice([1, 1, 4])
         return ["".join(random.choices("abcdefghklmn ", k=length)) for _ in range(count)]
 
-    lengths = [*random.choices(range(1, 20), k=300), 61, 62, 62, 63]
+    lengths = [*random.choices(range(1, 20), k=300), 61, 62, 62, 63, 124, 125, 300]
     rows = [(n, pack(own), pack(own + random.randint(0, 70))) for n, own in enumerate(lengths)]
     rows.append((len(rows), ["a" * 62], ["a" * 62]))
     packs = frame_of(spark, "n int, shorter array<string>, longer array<string>", rows)
     bounds = packs.select("n", fewest_edits(outline(packs.shorter), outline(packs.longer)))
-    assert rows_of(bounds) == [(n, edits_into_a_stretch(*both)) for n, *both in rows]
+    assert rows_of(bounds) == [(n, edits_by_bands(*both)) for n, *both in rows]
+    assert all(edits_by_bands(*both) <= edits_into_a_stretch(*both) for _, *both in rows)
+
+
+def test_a_very_long_name_opens_only_the_pack_of_its_match(spark):
+    random = Random(2)
+    names = ["".join(random.choices("abcdefghijklmnopqrstu ", k=500 + 9 * n)) for n in range(12)]
+    misread = "".join("z" if at % 10 == 5 else own for at, own in enumerate(names[7][50:450]))
+    candidates = frame_of(spark, "match int, text string", list(enumerate(names)))
+    wanted = frame_of(spark, "block int, text string", [(0, misread)])
+    scanned = scan_packs(wanted, candidates.withColumn("block", F.lit(0)), SCORERS["partial"], 1)
+    assert rows_of(scanned.select("match", "score", "pairs")) == [(7, 90, 1)]
 
 
 def test_names_without_a_good_match_skip_most_packs(spark, data_dir):
