@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.operators.reshape import union_by_name
+from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
-from metrogauge.operators.staging import checkpoint, release, scratch_scope, staged
+from metrogauge.operators.staging import checkpoint, scratch_scope, staged
+
+_RESULTS = ("cell", "estimate", "lower_bound", "value", "consistent")
 
 
 def _one_pass(cells: DataFrame) -> DataFrame:
@@ -16,6 +20,7 @@ def _one_pass(cells: DataFrame) -> DataFrame:
     """
     roles = cells.selectExpr(
         "cell",
+        "block",
         "estimate",
         "lower_bound",
         "aim",
@@ -33,7 +38,7 @@ def _one_pass(cells: DataFrame) -> DataFrame:
                       else cast(wish as decimal(19, 0)) * (total - needed) div wishes end"""
     updated = (
         skew_safe_join(roles, checkpoint(margins), "margin")
-        .groupBy("cell", "estimate", "lower_bound", "aim", "value")
+        .groupBy("cell", "block", "estimate", "lower_bound", "aim", "value")
         .agg(
             F.expr("greatest(estimate, max(if(role.is_total, needed + wishes, 0))) as new_aim"),
             F.expr("max(if(role.is_total, needed, 0)) as new_bound"),
@@ -44,6 +49,7 @@ def _one_pass(cells: DataFrame) -> DataFrame:
     )
     return updated.selectExpr(
         "cell",
+        "block",
         "estimate",
         "roles",
         "consistent",
@@ -55,7 +61,7 @@ def _one_pass(cells: DataFrame) -> DataFrame:
     )
 
 
-def balance(cells: DataFrame) -> DataFrame:
+def balance(cells: DataFrame, block: Column | None = None) -> DataFrame:
     """Adjust whole, non-negative estimates until no total is less than the sum of its parts.
 
     A *margin* is one total with its parts. ``cells`` holds one row per unknown ``cell`` with its
@@ -67,14 +73,25 @@ def balance(cells: DataFrame) -> DataFrame:
     left under each total travels down, shared in proportion. Totals must nest without cycles, which
     ends the loop after about twice their depth. Estimates that already fit are kept.
 
+    Args:
+        block: A value that all cells of a margin have in common. A block in which nothing moves is
+            finished, and later passes leave its cells where they are. By default all are one block.
+
     Returns:
         ``cell``, ``estimate``, ``lower_bound``, the balanced ``value``, and ``consistent``, which
         is false where known figures contradict one another so that no value can fit.
     """
-    cells = staged(cells.selectExpr("*", "0L as lower_bound", "estimate aim", "estimate value"))
-    while True:
-        with scratch_scope() as kept:
-            superseded, cells = cells, kept(staged(_one_pass(cells)))
-        release(superseded)
-        if cells.where("moved").isEmpty():
-            return cells.select("cell", "estimate", "lower_bound", "value", "consistent")
+    # Blocks whose hashes collide merely wait for each other.
+    cells = cells.withColumn("block", F.lit(0) if block is None else F.xxhash64(block))
+    with scratch_scope() as kept:
+        cells = staged(cells.selectExpr("*", "0L as lower_bound", "estimate aim", "estimate value"))
+        finished = []
+        while True:
+            with scratch_scope() as passed_on:
+                cells = passed_on(staged(_one_pass(cells), measured=False))
+            moving = checkpoint(cells.where("moved").select("block").distinct())
+            if not size_of(moving).rows:
+                return kept(staged(union_by_name([*finished, cells]).select(*_RESULTS)))
+            results = cells.select("block", *_RESULTS)
+            finished.append(skew_safe_join(results, moving, "block", "left_anti"))
+            cells = skew_safe_join(cells, moving, "block", "left_semi")

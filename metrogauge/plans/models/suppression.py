@@ -182,7 +182,9 @@ def balance_suppressed_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     keys = [*_QUARTER, "age", "education"]
     cells = estimate_hidden(_known_rows(spark, input_dir), F.lit(False), keys)
     suppressed = checkpoint(cells.where("wanted"))
-    balanced = balance(_unknowns(suppressed, cells.where("emp >= 0")))
+    margin = F.expr("roles[0].margin")
+    place_and_time = F.struct(margin.geography, margin.year, margin.quarter)
+    balanced = balance(_unknowns(suppressed, cells.where("emp >= 0")), place_and_time)
     labelled = suppressed.select(
         "row_id",
         *_QUARTER,
