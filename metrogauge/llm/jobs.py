@@ -24,6 +24,7 @@ from metrogauge.llm.surrogates import replace_personal_data
 from metrogauge.llm.tables import is_held_out, read_corpus, training_labels, with_texts
 from metrogauge.llm.tokens import token_pieces, tokenizer_path
 from metrogauge.llm.toxicity import fit_toxicity, score_toxicity
+from metrogauge.llm.training_rows import write_training_rows
 from metrogauge.llm.vector_packing import Limits, pack_examples, pack_texts
 from metrogauge.operators.ordering import with_position
 from metrogauge.operators.skew import skew_safe_join
@@ -229,14 +230,21 @@ def filled_sequences(
 def packed_conversations(
     spark: SparkSession,
     input_dir: str,
+    output_dir: str | None = None,
     *,
     limits: Limits = Limits(tokens=4096, segments=32, loss_tokens=3328),
     tokenizer_file: str | None = None,
 ) -> DataFrame:
-    """Pack whole conversations for instruction tuning, with loss on the assistant's words only."""
+    """Pack whole conversations for instruction tuning, with loss on the assistant's words only.
+
+    Returns the pieces. Given an output folder, it also writes the padded rows for a trainer there.
+    """
     examples = conversation_examples(
         read_corpus(spark, input_dir, "conversations"),
         tokenizer_file or tokenizer_path(_WORD_TOKENIZER),
         end_id=_WORD_END_ID,
     )
-    return pack_examples(examples, limits)
+    pieces = pack_examples(examples, limits)
+    if output_dir:
+        write_training_rows(pieces, OutputFolder(spark, output_dir), limits.tokens)
+    return pieces
