@@ -31,7 +31,7 @@ def _bit(place: Column) -> Column:
 
 
 def outline(texts: Column) -> Column:
-    """The ``symbols`` at each place of equally long texts, and ``bands`` of their places as bits."""
+    """The ``symbols`` at each place of equally long texts, and ``bands`` of places as bits."""
 
     def symbols_at(spelt: Column, place: Column) -> Column:
         return F.array_distinct(F.transform(spelt, lambda own: F.ascii(own[place]) % _SYMBOLS))
