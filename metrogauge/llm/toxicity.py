@@ -26,7 +26,7 @@ from metrogauge.llm.training import bounded_sample, sigmoid
 _SEPARATORS = spacing(WHITE_SPACE + string.punctuation.encode()).lower()
 _OTHER_PUNCTUATION = " \N{NO-BREAK SPACE}¡«»¿–—‘’‚“”„…"
 _TERM_BITS = 40
-_STEPS, _LEARNING_RATE = 300, 0.1
+_LEARNING_RATE = 0.1
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,14 @@ class Settings:
             about once in four hundred terms.
         dropout: The share of hits hidden in each step, so that no cue relies on another.
         penalty: A unit of weight costs as much as this fraction of a missed toxic example.
+        steps: How many gradient steps are taken.
     """
 
     stems: tuple[int, ...] = (5,)
     min_deviance: float = 8.0
     dropout: float = 0.6
     penalty: float = 0.03
+    steps: int = 300
 
 
 def _term_hashes(terms: pa.Array) -> np.ndarray:
@@ -133,7 +135,7 @@ def _minimise_risk(
     weights = np.append(np.zeros(cues), math.log(prior / (1 - prior)))
     mean, square = np.zeros((2, cues + 1))
     random = np.random.default_rng(0)
-    for step in range(1, _STEPS + 1):
+    for step in range(1, settings.steps + 1):
         seen = (side.thinned(random, settings.dropout) for side in (toxic, unlabelled))
         gradient = risk_gradient(weights, *seen, prior)
         gradient[:-1] += prior / toxic.size * settings.penalty * np.sign(weights[:-1])
