@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from metrogauge.functions import ColumnOrName, as_column, let
 
-# A field and its closing comma. Possessive repeats keep very long lines off the regex stack.
-_CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
+# A field in which every quote opens or closes a quoted stretch, and one in which quotes do so only
+# if it begins with one. Possessive repeats keep very long lines off the regex stack.
+_STRICT_FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+_LENIENT_FIELD = rf'(?:(?!")[^,]*+|{_STRICT_FIELD})'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -58,15 +60,21 @@ def json_struct(body: ColumnOrName, struct_type: str) -> Column:
     return let(F.from_json(enveloped, schema, _STRICT_JSON), opened)
 
 
-def has_unclosed_quote(line: ColumnOrName) -> Column:
-    """Whether a CSV line ends inside a quoted field."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
+def has_unclosed_quote(line: ColumnOrName, strict: bool = True) -> Column:
+    """Whether a CSV line ends inside a quoted field, as :func:`csv_fields` reads it."""
+    line = as_column(line)
+    if strict:
+        return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    return line.contains('"') & ~line.rlike(rf"\A(?:{_LENIENT_FIELD},)*+{_LENIENT_FIELD}\z")
 
 
-def csv_fields(line: ColumnOrName) -> Column:
-    """The fields of a CSV line, however many, still in their quotes."""
-    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
+def csv_fields(line: ColumnOrName, strict: bool = True) -> Column:
+    """The fields of a CSV line, however many, still in their quotes.
+
+    Unless ``strict``, a quote in a field that does not begin with one is plain text, as in ``12"``.
+    """
+    field = F.lit(f"({_STRICT_FIELD if strict else _LENIENT_FIELD}),")
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), field, 1)
     return F.when(as_column(line).contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 

@@ -3,7 +3,7 @@
 Spark's CSV reader binds columns by position, and cannot say which line of which file it rejected.
 Here the files are scanned once as plain lines into a stored table. Headers are picked from those
 same lines, and stay in a table that is joined back, so there may be as many kinds as files. Fields
-may be quoted, and may then span lines, in the header too.
+may be quoted, and may then span lines, in the header too. In other fields a quote is plain text.
 """
 
 from __future__ import annotations
@@ -34,9 +34,9 @@ def decoded(raw: Column, encoding: str) -> Column:
     return F.make_valid_utf8(raw.cast("string")) if encoding == UTF_8 else F.decode(raw, encoding)
 
 
-def headings_of(header: Column) -> Column:
+def headings_of(header: Column, strict: bool = True) -> Column:
     """The headings in a header line, without its byte-order mark. A blank one is null."""
-    return F.transform(csv_fields(F.regexp_replace(header, r"\A\uFEFF", "")), csv_value)
+    return F.transform(csv_fields(F.regexp_replace(header, r"\A\uFEFF", ""), strict), csv_value)
 
 
 def layout_of(headings: Column, wanted: Sequence[str]) -> Column:
@@ -59,8 +59,8 @@ class CsvFiles:
 
     Args:
         wanted: A condition on ``file_name``. Other files are not opened.
-        strict: Whether every line feed ends a record and nothing else does, and the header is line
-            1 even if it is blank.
+        strict: Whether every line feed ends a record and nothing else does, every quote needs a
+            partner, and the header is line 1 even if it is blank.
 
     Attributes:
         headers: Each distinct header's ``kind``, its ``headings`` and its ``first_file``.
@@ -74,7 +74,7 @@ class CsvFiles:
         wanted: Column | str = "true",
         strict: bool = False,
     ):
-        self.path = path
+        self.path, self._strict = path, strict
         text = spark.read.text(path, lineSep="\n" if strict else None, recursiveFileLookup=True)
         line = decoded(F.expr("binary(value)"), encoding)
         chosen = text.select("value", "_metadata.*").where(wanted)
@@ -113,9 +113,8 @@ class CsvFiles:
             placed.select("split", "shift", "file_id", "rows_before", "header_id", "kind")
         )
         kinds = files.groupBy("kind", "header").agg(F.min("file_id").alias("first_file"))
-        self.headers = checkpoint(
-            kinds.select("kind", headings_of(F.col("header")).alias("headings"), "first_file")
-        )
+        headings = headings_of(F.col("header"), strict).alias("headings")
+        self.headers = checkpoint(kinds.select("kind", headings, "first_file"))
 
     def _files(self, splits: DataFrame) -> DataFrame:
         """A row for each file that has a header, numbered in path order."""
@@ -182,11 +181,12 @@ class CsvFiles:
         text = (F.coalesce(*map(under, own)).alias(name) for name, own in columns.items())
         surplus = "array_join(slice(fields, layout.width + 1, size(fields)), '')"
         problem = (
-            F.when(has_unclosed_quote("line"), "unclosed_quote")
+            F.when(has_unclosed_quote("line", self._strict), "unclosed_quote")
             .when(F.expr(f"size(fields) > layout.width and {surplus} != ''"), "too_many_fields")
             .when(F.expr("not layout.complete"), "missing_column")
         )
-        parsed = self.lines(layout).withColumn("fields", evaluated_once(csv_fields("line")))
+        fields = evaluated_once(csv_fields("line", self._strict))
+        parsed = self.lines(layout).withColumn("fields", fields)
         results = {"text": F.struct(*text), "problem": problem}
         return parsed.withColumns(results).drop("fields", "layout")
 

@@ -1,8 +1,8 @@
 """Joining the lines of CSV records whose quoted fields hold line breaks.
 
 Spark's own multi-line reader gives each file to one task, and lets one stray quote swallow the rest
-of it. Here files stay split. Only a line with an odd number of quotes can begin or end such a
-record, so those lines alone are sorted and paired, and only the lines of a record are gathered.
+of it. Here files stay split. Few lines are *edges*, which could begin or end such a record, so
+those alone are sorted and paired, and only the lines of a record are gathered.
 Lines that make no well-formed record together stay as they are.
 """
 
@@ -11,16 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrogauge.functions.documents import has_unclosed_quote
-from metrogauge.operators.ordering import with_position
+from metrogauge.operators.ordering import with_position, with_running
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint
 
 # The grammar of RFC 4180, for the first, the last and any other line of a record.
 _QUOTED = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"|[^,"]*+)'
+_FIELD = rf'(?:"{_QUOTED}"|(?!")[^,]*+)'
 _OPENING = rf'(?:{_FIELD},)*+"{_QUOTED}'
-_FIRST_LINE = rf"\A\uFEFF?{_OPENING}\z"
+_FIRST_LINE = rf"\A\uFEFF?+{_OPENING}\z"
 _LAST_LINE = rf'\A{_QUOTED}"(?:,{_FIELD})*+\z'
 _INNER_LINE = rf'\A{_QUOTED}(?:",{_OPENING})?\z'
 
@@ -29,25 +28,40 @@ _BLOCK_LINES = 32
 
 
 def record_edge(line: Column) -> Column:
-    """Whether a line ``opens`` or ``closes`` a longer record; null if its quotes are even.
+    """Whether a line ``opens`` or ``closes`` a longer record; null if it can do neither.
 
-    It can look like both, as ``",x`` does.
+    It can look like both, as ``",x`` does. One such as ``x","y`` opens a record, unless it
+    ``continues`` one that is open already.
     """
-    looks = line.rlike(_FIRST_LINE).alias("opens"), line.rlike(_LAST_LINE).alias("closes")
-    return F.when(has_unclosed_quote(line), F.struct(*looks))
+    shapes = {"opens": _FIRST_LINE, "closes": _LAST_LINE, "continues": _INNER_LINE}
+    looks = F.struct(*(line.rlike(shape).alias(name) for name, shape in shapes.items()))
+    return F.when(line.contains('"') & line.rlike(f"{_FIRST_LINE}|{_LAST_LINE}"), looks)
+
+
+def _with_states(edges: DataFrame) -> DataFrame:
+    """Add each edge's ``position``, and whether a reader is ``inside`` a record after it.
+
+    An edge that looks like both ends flips that state. Any other settles it, and so does the start
+    of a file, so the state follows from the latest of those and the distance to it.
+    """
+    starts = edges.selectExpr("path", "0L", "false", "false", "false").distinct()
+    placed = with_position(checkpoint(edges.union(starts), measured=False), ["path", "line_no"])
+    settling = F.expr("if(opens and closes, null, struct(position, opens))")
+    settled = with_running(placed, ["position"], {"settled": settling}, F.max)
+    inside = F.expr("(position - settled.position + int(settled.opens)) % 2 = 1")
+    return settled.withColumn("inside", inside)
 
 
 def _spans(lines: DataFrame) -> DataFrame:
-    """The ``span`` from each line that opens a record to the next edge, if that one closes it."""
-    edges = lines.where("edge is not null").select("path", "line_no", "edge.*")
-    edges = with_position(checkpoint(edges, measured=False), ["path", "line_no"])
-    ends = edges.where("closes").selectExpr("path", "position - 1 as position", "line_no as stop")
-    links = edges.where("opens").join(ends.hint("merge"), ["path", "position"])
-    # Lines that look like both make chains of links, of which the first, third and so on are true.
-    chained = with_position(links, ["position"], "turn").selectExpr("*", "position - turn as chain")
-    heads = checkpoint(chained.groupBy("chain").agg(F.min("turn").alias("head")))
-    records = skew_safe_join(chained, heads, "chain").where("(turn - head) % 2 = 0")
-    return records.selectExpr("path", "struct(line_no as start, stop) as span")
+    """The ``span`` of each record that is closed before another is opened."""
+    edges = _with_states(lines.where("edge is not null").select("path", "line_no", "edge.*"))
+    counted = with_running(edges, ["position"], {"ends": F.expr("int(not (inside and continues))")})
+    # An edge that leaves a record is counted as an end, but still belongs to that record.
+    records = counted.groupBy("path", F.expr("ends - int(not inside)")).agg(
+        F.expr("struct(min(line_no) as start, max(line_no) as stop) as span"),
+        F.expr("any(not inside) as closed"),
+    )
+    return records.where("closed and span.start < span.stop").select("path", "span")
 
 
 def _with_spans(lines: DataFrame) -> DataFrame:

@@ -14,8 +14,21 @@ from metrogauge.sources.rank_sheet import read_rank_sheet, sheet_headings
 from tests.tables import frame_of, plan_of, rows_of
 
 
+def write_quoting_all_quotes(file, records):
+    csv.writer(file).writerows(records)
+
+
+def write_leaving_quotes_bare(file, records):
+    def spelt(text):
+        needs_quotes = text.startswith('"') or "," in text or "\n" in text
+        return '"' + text.replace('"', '""') + '"' if needs_quotes else text
+
+    file.writelines(",".join(map(spelt, record)) + "\n" for record in records)
+
+
+@pytest.mark.parametrize("write", [write_quoting_all_quotes, write_leaving_quotes_bare])
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_records_across_splits_equal_a_plain_csv_reader(spark, tmp_path, broadcast_limit):
+def test_records_across_splits_equal_a_plain_csv_reader(spark, tmp_path, broadcast_limit, write):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
@@ -28,8 +41,9 @@ def test_records_across_splits_equal_a_plain_csv_reader(spark, tmp_path, broadca
             for _ in range(length)
         ]
         records[length // 2][1] = "a long note\n" * 200
+        records += [['x"', "y\nx", "y\n"], ["\nx", "y\n", 'z"'], [",\n", "x", ""]]
         with path.open("w", encoding="utf-8", newline="") as file:
-            csv.writer(file).writerows([random.sample("abc", 3), *records])
+            write(file, [random.sample("abc", 3), *records])
         with path.open(encoding="utf-8", newline="") as file:
             reader, line_no = csv.DictReader(file), 2
             for row in reader:
@@ -62,10 +76,22 @@ def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path):
         ("2", "plain"),
         ("3", "two\nlines"),
         ("5", "Elm, BA"),
+        ("6", 'end"'),
+        ("8", 'end"'),
         ("9", "plain"),
     ]
     unclosed = rows.where("problem = 'unclosed_quote'").select("file_id", "line_no")
-    assert rows_of(unclosed) == [(1, 2), (1, 6), (1, 8), (1, 9), (2, 2)]
+    assert rows_of(unclosed) == [(1, 2), (1, 6), (1, 9)]
+
+
+def test_a_quote_is_plain_text_unless_it_begins_its_field(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('width",depth",name\n12",3",Elm\n4",,"Oak, ""Old"""\n')
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.columns == ['width"', 'depth"', "name", "_source"]
+    assert rows_of(rows.withColumn("_source", rows["_source.problem"])) == [
+        ('12"', '3"', "Elm", None),
+        ('4"', None, 'Oak, "Old"', None),
+    ]
 
 
 def test_strict_reading_keeps_every_line_apart(spark, tmp_path):
