@@ -8,6 +8,7 @@ may be quoted, and may then span lines, in the header too. In other fields a quo
 
 from __future__ import annotations
 
+import codecs
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from metrogauge.functions import evaluated_once, let
+from metrogauge.functions import ColumnOrName, evaluated_once, let
 from metrogauge.functions.documents import csv_fields, csv_value, has_unclosed_quote
 from metrogauge.operators.ordering import with_running
 from metrogauge.operators.skew import skew_safe_join
@@ -29,9 +30,26 @@ LATIN_1 = "ISO-8859-1"
 Spellings = Mapping[str, Sequence[str]]
 
 
+def _differences_from_latin_1(encoding: str) -> dict[str, str]:
+    """What each byte spells in a single-byte encoding, where Latin-1 has something else."""
+    decoder = codecs.getincrementaldecoder(encoding)
+    spelt = {chr(byte): decoder("replace").decode(bytes([byte])) for byte in range(256)}
+    differences = {latin: own for latin, own in spelt.items() if own != latin}
+    if any(latin.isascii() or len(own) != 1 for latin, own in differences.items()):
+        raise ValueError(f"{encoding} is neither UTF-8 nor a single-byte extension of ASCII")
+    return differences
+
+
 def decoded(raw: Column, encoding: str) -> Column:
-    """Bytes as text. A file cut in the middle of a character must cost one line, not the job."""
-    return F.make_valid_utf8(raw.cast("string")) if encoding == UTF_8 else F.decode(raw, encoding)
+    """Bytes as text, in UTF-8 or any single-byte encoding that Python knows by this name.
+
+    Bytes that spell nothing become replacement characters, so that a file cut in the middle of a
+    character costs one line, not the job.
+    """
+    if codecs.lookup(encoding).name.startswith("utf-8"):
+        return F.make_valid_utf8(raw.cast("string"))
+    text, others = F.decode(raw, LATIN_1), _differences_from_latin_1(encoding)
+    return F.translate(text, "".join(others), "".join(others.values())) if others else text
 
 
 def headings_of(header: Column, strict: bool = True) -> Column:
@@ -39,6 +57,24 @@ def headings_of(header: Column, strict: bool = True) -> Column:
     return F.transform(csv_fields(F.regexp_replace(header, r"\A\uFEFF", ""), strict), csv_value)
 
 
+def _told_apart(headings: Column) -> Column:
+    """Add its place to each blank or repeated heading, case aside: ``_c0``, ``Emp_c7``."""
+
+    def renamed(lowered: Column) -> Column:
+        def avoiding(name: Column, taken: Column) -> Column:
+            return F.when(F.lower(name) == taken, F.concat(name, F.lit("_"))).otherwise(name)
+
+        def own_name(heading: Column, place: Column) -> Column:
+            placed = F.concat_ws("", heading, F.lit("_c"), place.cast("string"))
+            is_first = F.array_position(lowered, F.lower(heading)) == place + 1
+            free = F.aggregate(F.sort_array(lowered), placed, avoiding)
+            return F.when(is_first, heading).otherwise(free)
+
+        return F.transform(headings, own_name)
+
+    return let(_in_lower_case(headings), renamed)
+
+
 def layout_of(headings: Column, wanted: Sequence[str]) -> Column:
     """A header's ``width`` and the first ``places`` of the wanted headings, -1 if absent."""
 
@@ -50,7 +86,7 @@ def layout_of(headings: Column, wanted: Sequence[str]) -> Column:
     return let(headings, layout)
 
 
-def _in_lower_case(headings: str) -> Column:
+def _in_lower_case(headings: ColumnOrName) -> Column:
     return F.transform(headings, lambda heading: F.lower(heading))
 
 
@@ -113,7 +149,7 @@ class CsvFiles:
             placed.select("split", "shift", "file_id", "rows_before", "header_id", "kind")
         )
         kinds = files.groupBy("kind", "header").agg(F.min("file_id").alias("first_file"))
-        headings = headings_of(F.col("header"), strict).alias("headings")
+        headings = _told_apart(headings_of(F.col("header"), strict)).alias("headings")
         self.headers = checkpoint(kinds.select("kind", headings, "first_file"))
 
     def _files(self, splits: DataFrame) -> DataFrame:
@@ -200,9 +236,11 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or all files under a folder, as one table of text columns.
 
-    The extra struct ``_source`` holds what :meth:`CsvFiles.rows` says about each line.
+    The extra struct ``_source`` holds what :meth:`CsvFiles.rows` says about each line. A column
+    whose heading is blank or repeated gets its place in the name, as in ``_c0`` or ``Emp_c7``.
 
     Args:
+        encoding: UTF-8 or a single-byte encoding, such as ``latin-1`` or ``cp1252``.
         columns: The headings to read, by default all that any file has.
     """
     files = CsvFiles(spark, path, encoding)

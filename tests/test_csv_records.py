@@ -1,4 +1,4 @@
-"""Quoted CSV fields may span lines. All files are made up, the damaged ones too."""
+"""Line breaks, quotes, headings and encodings in CSV. All files are made up, the damaged ones too."""
 
 from __future__ import annotations
 
@@ -106,3 +106,31 @@ def test_a_written_sheet_with_broken_names_reads_back(spark, tmp_path):
     headed = sheet.withColumnsRenamed(sheet_headings(sheet))
     OutputFolder(spark, tmp_path).write_csv("rank_sheet.csv", headed)
     assert rows_of(read_rank_sheet(spark, str(tmp_path)).drop("row_id")) == sorted(entries)
+
+
+def test_blank_and_repeated_headings_lose_no_column(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(',Emp,emp,Emp_c2,emp_c2_,Emp,""\n0,1,2,3,4,5,6\n')
+    (tmp_path / "b.csv").write_text("EMP,\n7,8\n")
+    rows = read_csv(spark, str(tmp_path)).drop("_source")
+    assert rows.columns == ["_c0", "Emp", "emp_c2__", "Emp_c2", "emp_c2_", "Emp_c5", "_c6", "_c1"]
+    assert [tuple(row) for row in rows.orderBy("Emp").collect()] == [
+        (*"0123456", None),
+        (None, "7", *[None] * 5, "8"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("encoding", "name"),
+    [("utf-8-sig", "Cañon–Łąka"), ("latin-1", "Cañon"), ("cp1252", "O’Œil–€"), ("cp852", "Łąka")],
+)
+def test_any_single_byte_encoding_reads_back(spark, tmp_path, encoding, name):
+    (tmp_path / "a.csv").write_text(f'{name},n\n"{name}, BA",1\n', encoding)
+    rows = read_csv(spark, str(tmp_path), encoding).drop("_source")
+    assert [row.asDict() for row in rows.collect()] == [{name: f"{name}, BA", "n": "1"}]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift_jis", "cp037"])
+def test_encodings_that_would_be_misread_are_refused(spark, tmp_path, encoding):
+    (tmp_path / "a.csv").write_text("n\n1\n", encoding)
+    with pytest.raises(ValueError, match="single-byte"):
+        read_csv(spark, str(tmp_path), encoding)
