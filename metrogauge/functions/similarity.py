@@ -2,7 +2,8 @@
 
 A scorer is a tuple of comparisons and gives the best of their scores. Describing it as data lets
 the fuzzy join work out which pairs cannot reach a threshold and never form them. Any function from
-two text columns to a number is a scorer too, at the price of scoring every pair.
+two text columns to a number is a scorer too, at the price of scoring every pair, or with
+:class:`KeyedScorer` every pair that shares a key.
 """
 
 from __future__ import annotations
@@ -93,6 +94,24 @@ Comparisons = tuple[Comparison, ...]
 ScoreFunction = Callable[[Column, Column], Column]
 Scorer = Comparisons | ScoreFunction
 
+
+@dataclass(frozen=True)
+class KeyedScorer:
+    """A score function that applies only to texts with a key in common; others do not match.
+
+    The fuzzy join meets such texts by an equi-join on their keys, and forms no other pair.
+
+    Attributes:
+        keys: An array for each text, such as its words or their sounds. Null equals no key.
+    """
+
+    score: ScoreFunction
+    keys: Callable[[Column], Column]
+
+    def __call__(self, left: Column, right: Column) -> Column:
+        return F.when(F.arrays_overlap(self.keys(left), self.keys(right)), self.score(left, right))
+
+
 SCORERS: dict[str, Comparisons] = {
     "ratio": (Comparison(),),
     "partial": (Comparison(partial=True),),

@@ -7,7 +7,7 @@ those pairs are scored.
 
 At low thresholds the pieces are a character or two and filter nothing. Names without a good match
 are then scanned against packs of candidates instead, and so are all names if the scorer is a
-function of the caller's own.
+function of the caller's own. If that comes with keys, only names that share one meet.
 """
 
 from __future__ import annotations
@@ -21,8 +21,15 @@ from pyspark.sql import functions as F
 from metrogauge.functions import evaluated_once
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.runs import round_down_to_run_length, run_lengths
-from metrogauge.functions.similarity import Comparisons, Scorer, as_scorer, best_score, by_length
-from metrogauge.operators.pack_scan import best_by_function, best_of, scan_packs
+from metrogauge.functions.similarity import (
+    Comparisons,
+    KeyedScorer,
+    Scorer,
+    as_scorer,
+    best_score,
+    by_length,
+)
+from metrogauge.operators.pack_scan import best_by_function, best_by_keys, best_of, scan_packs
 from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
@@ -180,7 +187,8 @@ def fuzzy_left_join(
         name: The column to compare, present on both sides.
         match: The right columns to return. Their order also settles ties: the least wins.
         scorer: Comparisons, their name, or any function of the left and the right name, a UDF too.
-            Such a function is applied to all pairs of a block, and its score keeps its type.
+            Such a function is applied to all pairs of a block, or as a :class:`KeyedScorer` to
+            those that share a key, and its score keeps its type.
         prepare: What is done to every name before it is scored.
         block: A column, on both sides, that must be equal. Null matches nothing.
     """
@@ -199,7 +207,8 @@ def fuzzy_left_join(
         lambda: checkpoint(firsts),
     )
     if callable(scorer := as_scorer(scorer)):
-        matches = best_by_function(wanted, candidates, scorer, threshold)
+        search = best_by_keys if isinstance(scorer, KeyedScorer) else best_by_function
+        matches = search(wanted, candidates, scorer, threshold)
     else:
         matches = _best_matches(wanted, candidates, scorer, max(math.ceil(threshold), 1))
     matches = checkpoint(matches.toDF(*keys, "match", "score"))

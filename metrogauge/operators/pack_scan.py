@@ -7,15 +7,19 @@ returned. Both sides have a ``block`` and a ``text``; a candidate's ``match`` se
 
 from __future__ import annotations
 
-import math
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrogauge.functions import each_evaluated_once, let
+from metrogauge.functions import each_evaluated_once, evaluated_once, let
 from metrogauge.functions.outlines import fewest_edits, outline
-from metrogauge.functions.similarity import Comparisons, ScoreFunction, best_score, by_length
+from metrogauge.functions.similarity import (
+    Comparisons,
+    KeyedScorer,
+    ScoreFunction,
+    best_score,
+    by_length,
+)
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint
@@ -34,9 +38,14 @@ def best_of(scored: DataFrame) -> DataFrame:
     )
 
 
-def _crate_number(candidates: DataFrame) -> Column:
-    crates = max(math.ceil(size_of(candidates).rows / _CRATE_SIZE), 1)
-    return F.expr(f"pmod(xxhash64(text), {crates})")
+def with_crate_numbers(candidates: DataFrame) -> DataFrame:
+    """Add the ``number`` of each candidate's crate. A block gets only as many as it can fill."""
+    if size_of(candidates).rows <= _CRATE_SIZE:
+        return candidates.withColumn("number", F.lit(0))
+    crowded = candidates.groupBy("block").count().where(f"count > {_CRATE_SIZE}")
+    counted = skew_safe_join(candidates, checkpoint(crowded), "block", "left")
+    number = F.expr(f"pmod(xxhash64(text), coalesce(ceil(count / {_CRATE_SIZE}), 1))")
+    return counted.withColumn("number", number).drop("count")
 
 
 def _meet(wanted: DataFrame, crates: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def best_by_function(
 
     Every pair of a block has to be scored. A null or NaN score is no match.
     """
-    crates = candidates.groupBy("block", _crate_number(candidates).alias("number")).agg(
+    crates = with_crate_numbers(candidates).groupBy("block", "number").agg(
         F.expr("collect_list(struct(match, text as other)) as crate")
     )
     met = _meet(wanted, crates)
@@ -66,11 +75,29 @@ def best_by_function(
     except AnalysisException:
         # Python UDFs cannot be called for the elements of an array, so they get a row for each.
         pairs = met.select("block", "text", F.explode("crate").alias("candidate"))
-        scored = pairs.withColumn("entry", entry(F.col("candidate")))
+        scored = pairs.withColumn("entry", evaluated_once(entry(F.col("candidate"))))
     rows = scored.selectExpr("block", "text", "entry.match", "-entry.deficit as score")
     return best_of(rows.where((F.col("score") >= threshold) & ~F.isnan("score")))
 
 
+def best_by_keys(
+    wanted: DataFrame, candidates: DataFrame, scorer: KeyedScorer, threshold: float
+) -> DataFrame:
+    """:func:`best_by_function` with a smaller block for each key that the scorer gives a text.
+
+    A pair is scored once for each key that it shares. A frequent key is spread like a large block.
+    """
+
+    def by_key(texts: DataFrame) -> DataFrame:
+        keys = F.array_compact(F.array_distinct("keys"))
+        keyed = texts.withColumn("keys", scorer.keys(F.col("text")))
+        filed = keyed.withColumn("key", F.explode(keys))
+        return checkpoint(filed.withColumn("block", F.struct("block", "key")).select(texts.columns))
+
+    found = best_by_function(by_key(wanted), by_key(candidates), scorer.score, threshold)
+    return best_of(found.withColumn("block", F.col("block.block")))
+
+
 def _outlines(texts: Column, scorer: Comparisons) -> Column:
     """An outline for each form in which the comparisons see a text."""
     forms = {f"sorted_{each.sort_words}": each.form for each in scorer}
@@ -80,9 +107,8 @@ def _outlines(texts: Column, scorer: Comparisons) -> Column:
 def _packed(candidates: DataFrame, scorer: Comparisons) -> DataFrame:
     """Crates of *packs*: a few candidates of one length that are neighbours in the alphabet."""
     shelf = ["block", "number", "length"]
-    shelved = candidates.withColumns(
-        {"number": _crate_number(candidates), "length": F.length("text")}
-    ).repartition("block", "number")
+    crated = with_crate_numbers(candidates).repartition("block", "number")
+    shelved = crated.withColumn("length", F.length("text"))
     turn = F.row_number().over(Window.partitionBy(*shelf).orderBy("text")) - 1
     packs = (
         shelved.withColumn("pack", F.floor(turn / _PACK_SIZE))

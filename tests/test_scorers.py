@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from metrogauge.catalog import sql_for
 from metrogauge.functions.names import comparable_words
 from metrogauge.functions.outlines import fewest_edits, outline
-from metrogauge.functions.similarity import SCORERS, jaccard
+from metrogauge.functions.similarity import SCORERS, KeyedScorer, jaccard
 from metrogauge.operators.fuzzy_join import fuzzy_left_join
-from metrogauge.operators.pack_scan import best_by_function, best_of, scan_packs
+from metrogauge.operators.pack_scan import best_by_function, best_of, scan_packs, with_crate_numbers
 from metrogauge.plans.rankings.matching import closest_match, rank_history_fuzzy
 from metrogauge.sources.tables import read_table
 from tests import brute_force
@@ -67,6 +67,54 @@ def test_a_callers_function_equals_brute_force(strained_spark, monkeypatch, scor
     assert rows_of(joined.select("n", "match.n", "score")) == expected
 
 
+def both_ends(name):
+    return F.array(name.substr(1, 2), name.substr(-2, 2), F.lit(None))
+
+
+@pytest.mark.parametrize("score", [shared_letters, sequence_likeness])
+def test_a_keyed_function_equals_brute_force(strained_spark, monkeypatch, score):
+    monkeypatch.setattr("metrogauge.operators.pack_scan._CRATE_SIZE", 2)
+    rows = list(enumerate([None, "", *brute_force.related_names(Random(8), 150), "", None, "?"]))
+    candidates, wanted = rows[:60], rows[60:]
+    expected = []
+    for number, name in wanted:
+        scores = [
+            (BY_HAND[score](name, other), -n)
+            for n, other in candidates
+            if name and other and {name[:2], name[-2:]} & {other[:2], other[-2:]}
+        ]
+        best = max(scores, default=None)
+        expected.append((number, -best[1], best[0]) if best else (number, None, None))
+
+    left, right = (frame_of(strained_spark, "n int, name string", s) for s in (wanted, candidates))
+    keyed, options = KeyedScorer(score, both_ends), {"threshold": 0, "prepare": lambda name: name}
+    for scorer in keyed, lambda one, other: keyed(one, other):
+        joined = fuzzy_left_join(left, right, "name", ["n"], scorer=scorer, **options)
+        assert rows_of(joined.select("n", "match.n", "score")) == expected
+
+
+def test_a_keyed_function_sees_only_pairs_that_share_a_key(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(left, right):
+        calls.add(1)
+        return 100 * (left == right)
+
+    names = spark.range(3000).selectExpr("id", "concat(id div 3, ' mill ', id % 3) as name")
+    scorer = KeyedScorer(counted, lambda name: F.slice(F.split(name, " "), 1, 1))
+    joined = fuzzy_left_join(names, names, "name", ["id"], scorer=scorer)
+    assert joined.where("match.id = id").count() == 3000
+    assert calls.value == 3 * 3000
+
+
+def test_small_blocks_keep_one_crate_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr("metrogauge.operators.pack_scan._CRATE_SIZE", 50)
+    texts = spark.range(3000).selectExpr("if(id < 1000, -1, id div 50) block", "hex(id) text")
+    crates = with_crate_numbers(texts).groupBy("block").agg(F.count_distinct("number"))
+    assert dict(crates.collect()) == {-1: 20} | dict.fromkeys(range(20, 60), 1)
+
+
 def test_a_function_is_applied_without_forming_a_row_per_pair(strained_spark):
     texts = strained_spark.range(50).selectExpr("id % 2 block", "hex(id) text", "struct(id) match")
     plan = plan_of(best_by_function(texts.drop("match"), texts, shared_letters, 0))
