@@ -29,13 +29,16 @@ def sheet_headings(sheet: DataFrame) -> dict[str, str]:
 
 
 def read_rank_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The table ``rank_sheet``, or a CSV of it with any editions, headed such as ``2019Rank``."""
+    """The table ``rank_sheet``, or a CSV of it with any editions, headed such as ``2019Rank``.
+
+    If a file has several columns for one edition, the first that holds a value counts.
+    """
     path = find_table(spark, input_dir, "rank_sheet")
     if path is None or not path.endswith(".csv"):
         return read_table(spark, input_dir, "rank_sheet")
     files = CsvFiles(spark, path)
     ranks = {
-        heading: "rank_" + re.sub(r"rank|[^a-z0-9]", "", heading.lower())
+        heading: "rank_" + re.sub(r"rank|_c\d+_*$|[^a-z0-9]", "", heading.lower())
         for heading in files.headings("(?i)rank")
     }
     if not ranks:

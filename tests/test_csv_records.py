@@ -1,4 +1,4 @@
-"""Line breaks, quotes, headings and encodings in CSV. All files are made up, the damaged ones too."""
+"""Line breaks, quotes, headings and encodings in CSV. All files are made up, damaged ones too."""
 
 from __future__ import annotations
 
@@ -119,6 +119,13 @@ def test_blank_and_repeated_headings_lose_no_column(spark, tmp_path):
     ]
 
 
+def test_an_edition_headed_twice_is_one_edition(spark, tmp_path):
+    (tmp_path / "rank_sheet.csv").write_text(",metro_name,2019Rank,2019Rank\n0,Ash,1,7\n1,Elm,,2")
+    sheet = read_rank_sheet(spark, str(tmp_path))
+    assert sheet.columns == ["row_id", "metro_name", "rank_2019"]
+    assert rows_of(sheet.drop("row_id")) == [("Ash", 1), ("Elm", 2)]
+
+
 @pytest.mark.parametrize(
     ("encoding", "name"),
     [("utf-8-sig", "Cañon–Łąka"), ("latin-1", "Cañon"), ("cp1252", "O’Œil–€"), ("cp852", "Łąka")],
