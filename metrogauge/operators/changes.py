@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrogauge.operators.blocks import split_touched
 from metrogauge.operators.ordering import last_per_key, with_position
 from metrogauge.operators.skew import per_key, skew_safe_join
 from metrogauge.operators.staging import checkpoint
@@ -19,29 +20,58 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with ``changes`` put in. Both hold one row per key."""
+def upsert(
+    stored: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    block: Sequence[str] = (),
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """The stored rows with ``changes`` put in. Both hold one row per key.
+
+    Args:
+        block: Some of the keys. Stored rows in blocks without a change are then not shuffled.
+        order: Further columns of ``changes``, which may then repeat a key: the last row counts.
+    """
+    values = stored.drop(*keys).columns
+    if block:
+        touched, untouched = split_touched(stored, changes, block)
+        rivals = touched.withColumn("_is_change", F.lit(False)).unionByName(
+            changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True
+        )
+        merged = last_per_key(rivals, keys, ["_is_change", *order], values, block)
+        return untouched.unionByName(merged.drop("_is_change", *order))
+    if order:
+        changes = last_per_key(changes, keys, order, values).drop(*order)
     return null_safe_join(stored, changes.select(*keys), keys, "left_anti").unionByName(changes)
 
 
 def _beside_stored(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], values: Sequence[str]
+    stored: DataFrame,
+    offered: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    block: Sequence[str] = (),
 ) -> DataFrame:
     """The offered rows with the ``values`` that their key had ``_before``, if it is stored."""
-    # Narrowing the store first spares it a shuffle whenever little is offered.
-    touched = null_safe_join(stored, offered.select(*keys), keys, "left_semi")
+    touched, _ = split_touched(stored, offered, block or keys)
     before = touched.select(*keys, F.struct(*values).alias("_before"))
-    return null_safe_join(offered, before, keys, "left")
+    # Judged by its compressed files, a store can look small enough to broadcast when it is not.
+    return null_safe_join(offered, before.hint("merge"), keys, "left")
 
 
 def later_rows(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    offered: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Sequence[str] = (),
 ) -> DataFrame:
     """The offered rows whose key is new, or that differ from a stored row of no later ``order``."""
     values = offered.drop(*keys).columns
     no_older = F.struct(*order) >= F.struct(*(f"_before.{name}" for name in order))
     is_news = F.isnull("_before") | (no_older & (F.struct(*values) != F.col("_before")))
-    return _beside_stored(stored, offered, keys, values).where(is_news).drop("_before")
+    return _beside_stored(stored, offered, keys, values, block).where(is_news).drop("_before")
 
 
 def changed_rows(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrogauge.functions import ColumnOrName
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint
 
@@ -23,9 +24,13 @@ def _one_per_key(
     order: Sequence[str],
     values: Sequence[str],
     choose: Callable[[Column], Column],
+    block: Sequence[str] = (),
 ) -> DataFrame:
-    chosen = frame.groupBy(*keys).agg(choose(F.struct(*order, *values)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*")
+    def reduced(rows: DataFrame) -> DataFrame:
+        chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *values)).alias("_chosen"))
+        return chosen.select(*keys, "_chosen.*")
+
+    return in_blocks(frame, block, reduced) if block else reduced(frame)
 
 
 def first_per_key(
@@ -40,10 +45,17 @@ def first_per_key(
 
 
 def last_per_key(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    block: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`first_per_key`, for each key's last row."""
-    return _one_per_key(frame, keys, order, values, F.max)
+    """Like :func:`first_per_key`, for each key's last row.
+
+    If most keys have a single row, name some of ``keys`` as a ``block``; see :func:`in_blocks`.
+    """
+    return _one_per_key(frame, keys, order, values, F.max, block)
 
 
 def head(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:

@@ -39,7 +39,7 @@ def fits_in_broadcast(frame: DataFrame) -> bool:
     return limit >= 0 and size_of(frame).bytes <= limit
 
 
-def _hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
+def hash_of(frame: DataFrame, keys: Sequence[str]) -> Column:
     """The keys' hash. It depends on their types, so another frame's keys are cast to these."""
     return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in frame.select(*keys).dtypes))
 
@@ -56,13 +56,20 @@ def _sizing(spark: SparkSession, row_cost: int) -> tuple[int, int]:
     return 2 * shuffle_partitions(spark), max(int(least) // row_cost, 1)
 
 
+def fit_one_task(spark: SparkSession, rows: int, row_cost: int = 1) -> bool:
+    """Whether these rows are so few that a key would not be hot even if it had them all."""
+    return rows <= _sizing(spark, row_cost)[1]
+
+
 class HotKeys:
-    """Which keys are hot, and into how many pieces each is cut."""
+    """Which keys are hot, into how many pieces each is cut, and all ``rows`` if counted."""
 
-    def __init__(self, spark: SparkSession, bucket: Column, pieces: pa.Table):
+    def __init__(
+        self, spark: SparkSession, bucket: Column, pieces: pa.Table, rows: int | None = None
+    ):
         hot = pieces.rename_columns(["_bucket", "_pieces"]).filter(pc.field("_pieces") > 1)
         self.found, self.any_rows = hot.num_rows > 0, pieces.num_rows > 0
-        self._bucket = bucket
+        self._bucket, self.rows = bucket, rows
         # Spark stops reading an Arrow table at its first empty chunk.
         self._hot = spark.createDataFrame(hot.combine_chunks()) if self.found else None
 
@@ -75,13 +82,14 @@ class HotKeys:
         """
         most_pieces, least_rows = _sizing(frame.sparkSession, row_cost)
         if (size := recorded_size(frame)) and size.rows <= least_rows:
-            return cls(frame.sparkSession, F.lit(0), pa.table({"bucket": [0], "pieces": [1]}))
-        bucket = F.pmod(_hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
+            uncut = pa.table({"bucket": [0], "pieces": [1]})
+            return cls(frame.sparkSession, F.lit(0), uncut, size.rows)
+        bucket = F.pmod(hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
         counts = frame.groupBy(bucket.alias("bucket")).count().toArrow()
         rows = counts["count"].to_numpy()
         piece_rows = max(rows.sum() // most_pieces + 1, least_rows)
         pieces = {"bucket": counts["bucket"], "pieces": (rows + piece_rows - 1) // piece_rows}
-        return cls(frame.sparkSession, bucket, pa.table(pieces))
+        return cls(frame.sparkSession, bucket, pa.table(pieces), int(rows.sum()))
 
     def with_pieces(self, frame: DataFrame) -> DataFrame:
         """Add ``_pieces`` to a frame that has the key columns: 1 unless the row's key is hot."""
@@ -105,6 +113,15 @@ class HotKeys:
         pieces = F.expr("explode(sequence(0L, _pieces - 1))")
         return self.with_pieces(frame).withColumn(salt, pieces).drop("_pieces")
 
+    def route(self, frame: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Pass the rows of hot keys through ``hot`` and all others through ``ordinary``."""
+        if not self.found:
+            return ordinary(frame)
+        marked = self.with_pieces(frame)
+        return ordinary(marked.where("_pieces = 1").drop("_pieces")).unionByName(
+            hot(marked.where("_pieces > 1").drop("_pieces"))
+        )
+
 
 class _Tiling(NamedTuple):
     """How to cut the left and right rows of the keys that join into many pairs."""
@@ -116,7 +133,7 @@ class _Tiling(NamedTuple):
 
 def _tiling(left: DataFrame, right: DataFrame, keys: Sequence[str], row_cost: int) -> _Tiling:
     """Count pairs and measure ``right`` in one pass. Square tiles copy the fewest rows."""
-    spark, bucket, totals = left.sparkSession, _hash_of(left, keys), Observation()
+    spark, bucket, totals = left.sparkSession, hash_of(left, keys), Observation()
     most_pieces, least_pairs = _sizing(spark, row_cost)
     heaviest = (
         left.select(bucket.alias("bucket"), F.expr("bigint(null) as bytes"))
@@ -193,10 +210,4 @@ def per_key(frame: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) ->
     ``ordinary`` may gather a key in one task, typically with a window and a single shuffle.
     ``hot`` gets the keys that are too large for that and must give the same columns.
     """
-    hot_keys = HotKeys.by_rows(frame, keys)
-    if not hot_keys.found:
-        return ordinary(frame)
-    marked = hot_keys.with_pieces(frame)
-    return ordinary(marked.where("_pieces = 1").drop("_pieces")).unionByName(
-        hot(marked.where("_pieces > 1").drop("_pieces"))
-    )
+    return HotKeys.by_rows(frame, keys).route(frame, ordinary, hot)

@@ -19,6 +19,8 @@ CELL_SCHEMA = (
     "geography string, industry string, year int, quarter int, firmage_label string,"
     " education_label string"
 )
+# Cells are released, revised and delivered in these blocks.
+CELL_BLOCK = ("geography", "industry", "year")
 RELEASE_ORDER = ("released_at", "row_id")
 EXTRACT_COLUMNS = tuple(EXTRACT_HEADINGS.values())
 
@@ -27,7 +29,7 @@ _MAX_NAMED = 100_000
 
 def current_cells(panel: DataFrame, values: Sequence[str] = ("emp",)) -> DataFrame:
     """Each cell's latest row: revisions replace and repeats count once."""
-    return last_per_key(panel, CELL, RELEASE_ORDER, values)
+    return last_per_key(panel, CELL, RELEASE_ORDER, values, CELL_BLOCK)
 
 
 def narrowed(panel: DataFrame, wanted: DataFrame) -> DataFrame:

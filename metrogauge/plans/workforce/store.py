@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from metrogauge.operators.changes import upsert
 from metrogauge.operators.ordering import last_per_key
+from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.staging import staged
-from metrogauge.plans.workforce.cells import CELL, CELL_SCHEMA, RELEASE_ORDER, current_cells
+from metrogauge.plans.workforce.cells import (
+    CELL,
+    CELL_BLOCK,
+    CELL_SCHEMA,
+    RELEASE_ORDER,
+    current_cells,
+)
 from metrogauge.sources.deliveries import DELIVERY_ORDER, FILE_ORDER
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.versioned import VersionedTable
@@ -21,7 +28,7 @@ def row_checksum() -> Column:
 
 def delivered_cells(lines: DataFrame) -> DataFrame:
     """The last figure for each cell among a delivery's accepted lines, with its file; stored."""
-    return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"]).drop("line_no"))
+    return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"], CELL_BLOCK).drop("line_no"))
 
 
 class WorkforceStore:
@@ -35,18 +42,29 @@ class WorkforceStore:
     def __init__(self, output: OutputFolder):
         self._output = output
         self.released = VersionedTable(
-            output, "current_workforce/released", f"{CELL_SCHEMA}, emp bigint", CELL
+            output,
+            "current_workforce/released",
+            f"{CELL_SCHEMA}, emp bigint",
+            CELL,
+            block=CELL_BLOCK,
         )
         self.delivered = VersionedTable(
             output,
             "current_workforce/delivered",
             f"{CELL_SCHEMA}, landed_at timestamp, file_id bigint, emp bigint",
             CELL,
+            block=CELL_BLOCK,
         )
 
     def read(self) -> DataFrame:
         """The current ``emp`` of every cell. Later merges do not change the frame."""
-        return upsert(self.released.read(), self.delivered.read().select(*CELL, "emp"), CELL)
+        oldest, revised = self.released.layers()
+        delivered = union_by_name(self.delivered.layers()).drop(*FILE_ORDER)
+        changes = union_by_name(
+            rows.withColumn("layer", F.lit(layer))
+            for layer, rows in enumerate([revised, delivered])
+        )
+        return upsert(oldest.drop("version"), changes, CELL, CELL_BLOCK, ["layer", "version"])
 
     def take_delivery(self, cells: DataFrame) -> DataFrame:
         """Merge :func:`delivered_cells`, and return those that the store did not yet hold."""

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from metrogauge import filesystem
 from metrogauge.operators.changes import later_rows, upsert
-from metrogauge.operators.ordering import last_per_key
 from metrogauge.sources.outputs import OutputFolder
 
 
@@ -29,6 +28,8 @@ class VersionedTable:
     Attributes:
         combine: Reduces a key's rows from several versions to one. By default the newest wins.
         snapshot_every: None for a table of few versions, any of which may be written again.
+        block: Keys by which changes come in clusters. Reading and merging then shuffle only the
+            blocks that have changes.
     """
 
     folder: OutputFolder
@@ -37,6 +38,7 @@ class VersionedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int | None = 16
+    block: Sequence[str] = ()
 
     def _finished(self, kind: str) -> list[int]:
         pattern = filesystem.join(self.folder.path_of(self.name), f"{kind}-*/_SUCCESS")
@@ -91,7 +93,12 @@ class VersionedTable:
         last = self.last_version()
         if last is None:
             return self.commit(0, rows)
-        return self.commit(last + 1, later_rows(self.read(), rows, self.keys, order))
+        return self.commit(last + 1, later_rows(self.read(), rows, self.keys, order, self.block))
+
+    def layers(self) -> tuple[DataFrame, DataFrame]:
+        """The oldest part that still counts and all changes since, each with its ``version``."""
+        parts = self._live_parts()
+        return self._scan(parts[:1]), self._scan(parts[1:])
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -103,9 +110,8 @@ class VersionedTable:
             return self.combine(self._scan(parts)).select(oldest.columns)
         changes = self._scan(parts[1:])
         if len(parts) > 2:
-            values = [column for column in oldest.columns if column not in self.keys]
-            changes = last_per_key(changes, self.keys, ["version"], values)
-        return upsert(oldest, changes.drop("version"), self.keys)
+            return upsert(oldest, changes, self.keys, self.block, ["version"])
+        return upsert(oldest, changes.drop("version"), self.keys, self.block)
 
     def history(self) -> DataFrame:
         """Every upserted row, with its ``version``."""
