@@ -51,7 +51,7 @@ def _beside_stored(
     offered: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    block: Sequence[str] = (),
+    block: Sequence[str],
 ) -> DataFrame:
     """The offered rows with the ``values`` that their key had ``_before``, if it is stored."""
     touched, _ = split_touched(stored, offered, block or keys)
@@ -75,13 +75,21 @@ def later_rows(
 
 
 def changed_rows(
-    stored: DataFrame, delivery: DataFrame, keys: Sequence[str], value: str
+    stored: DataFrame,
+    delivery: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    block: Sequence[str] = (),
 ) -> DataFrame:
-    """The delivered rows that would alter the store, with an ``action``: inserted or updated."""
+    """The delivered rows that would alter the store, with an ``action``: inserted or updated.
+
+    Naming the keys by which a large delivery clusters as its ``block`` keeps the rest of the store
+    out of the shuffle.
+    """
     action = F.when(F.isnull("_before"), "inserted").when(
         ~F.equal_null(f"_before.{value}", value), "updated"
     )
-    compared = _beside_stored(stored, delivery, keys, [value]).withColumn("action", action)
+    compared = _beside_stored(stored, delivery, keys, [value], block).withColumn("action", action)
     return compared.where("action is not null").drop("_before")
 
 

@@ -16,6 +16,7 @@ from metrogauge.plans.areas.population import load_areas, merge_populations, met
 from metrogauge.plans.manifests.building import vintage_manifests
 from metrogauge.plans.workforce.cells import (
     CELL,
+    CELL_BLOCK,
     EXTRACT_COLUMNS,
     current_cells,
     narrowed,
@@ -85,7 +86,7 @@ def merge_and_publish(
     )
     metros = dimension.where("is_metro").select("cbsa_code", "metro_size")
     scored = publish_indicators(store.read().where(has_state()), metros, inputs, output)
-    return scored, changed_rows(store.released.read(), delivery, CELL, "emp")
+    return scored, changed_rows(store.released.read(), delivery, CELL, "emp", CELL_BLOCK)
 
 
 @job

@@ -10,11 +10,12 @@ import pytest
 
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIRM_AGES
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
-from metrogauge.plans.workforce import revisions
+from metrogauge.plans.workforce import refresh, revisions
 from metrogauge.plans.workforce.cells import CELL, current_cells
 from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
+from tests.comparing import assert_matches_sql
 from tests.miniature import TABLES
 from tests.tables import in_order, plan_of, rows_of, write_tables
 
@@ -113,3 +114,9 @@ def test_reading_the_store_shuffles_only_the_changed_blocks(session, input_dir,
     assert 0 < shuffled_rows(cells) < len(CELLS) / 10
     expected = dict(FIRST + REVISED) | DELIVERED
     assert rows_of(cells) == in_order((*cell, emp) for cell, emp in expected.items())
+
+
+def test_changed_cells_are_counted_without_shuffling_the_store(session, input_dir, tmp_path):
+    scores = refresh.delivery_to_indicators(session, input_dir, tmp_path)
+    assert 0 < shuffled_rows(scores) < len(CELLS) / 10
+    assert_matches_sql(scores, "delivery_to_indicators", input_dir)
