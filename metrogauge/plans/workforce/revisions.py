@@ -16,6 +16,7 @@ from metrogauge.operators.skew import per_key, skew_safe_join
 from metrogauge.operators.staging import checkpoint, side_by_side, staged
 from metrogauge.plans.workforce.cells import (
     CELL,
+    CELL_BLOCK,
     EXTRACT_COLUMNS,
     RELEASE_ORDER,
     employment_by_age,
@@ -75,8 +76,8 @@ def panel_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = N
         lambda: delivered_cells(load_extracts(input_dir, output)),
     )
     before = store.read()
-    changes = staged(changed_rows(before, store.take_delivery(delivery), CELL, "emp"))
-    return upsert(before.withColumn("action", F.lit("unchanged")), changes, CELL)
+    changes = staged(changed_rows(before, store.take_delivery(delivery), CELL, "emp", CELL_BLOCK))
+    return upsert(before.withColumn("action", F.lit("unchanged")), changes, CELL, CELL_BLOCK)
 
 
 @job

@@ -120,3 +120,9 @@ def test_changed_cells_are_counted_without_shuffling_the_store(session, input_di
     scores = refresh.delivery_to_indicators(session, input_dir, tmp_path)
     assert 0 < shuffled_rows(scores) < len(CELLS) / 10
     assert_matches_sql(scores, "delivery_to_indicators", input_dir)
+
+
+def test_a_merge_leaves_undelivered_blocks_unshuffled(session, input_dir, tmp_path):
+    merged = revisions.panel_upsert(session, input_dir, tmp_path)
+    assert 0 < shuffled_rows(merged) < len(CELLS) / 10
+    assert_matches_sql(merged, "panel_upsert", input_dir)
