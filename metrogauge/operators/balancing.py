@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
@@ -12,13 +13,12 @@ from metrogauge.operators.staging import checkpoint, scratch_scope, staged
 
 _RESULTS = ("cell", "estimate", "lower_bound", "value", "consistent")
 
+# A cell with its roles is about as much to sort as this many plain rows.
+_CELL_COST = 6
 
-def _one_pass(cells: DataFrame) -> DataFrame:
-    """Raise each unknown total to what its parts need, and trim parts to what their totals hold.
 
-    A cell's ``aim`` is its estimate or, for a total, the sum of its parts' aims if that is more.
-    """
-    roles = cells.selectExpr(
+def _each_role(cells: DataFrame) -> DataFrame:
+    return cells.selectExpr(
         "cell",
         "block",
         "estimate",
@@ -28,24 +28,45 @@ def _one_pass(cells: DataFrame) -> DataFrame:
         "aim - lower_bound as wish",
         "explode(roles) as role",
     ).withColumn("margin", F.col("role.margin"))
-    margins = roles.groupBy("margin").agg(
-        F.expr("coalesce(max(role.known_total), max(value) filter (where role.is_total)) as total"),
-        F.expr("max(role.known_parts) + sum(if(role.is_total, 0, lower_bound)) as needed"),
-        F.expr("sum(if(role.is_total, 0, wish)) as wishes"),
-    )
+
+
+def _margin_sums(over: str = "") -> list[Column]:
+    """What a margin holds and what its parts ask for, as aggregates or ``over`` a window."""
+    total = f"coalesce(max(role.known_total) {over}, max(if(role.is_total, value, null)) {over})"
+    needed = f"max(role.known_parts) {over} + sum(if(role.is_total, 0, lower_bound)) {over}"
+    wishes = f"sum(if(role.is_total, 0, wish)) {over}"
+    return [F.expr(f"{total} total"), F.expr(f"{needed} needed"), F.expr(f"{wishes} wishes")]
+
+
+def _one_pass(cells: DataFrame) -> DataFrame:
+    """Raise each unknown total to what its parts need, and trim parts to what their totals hold.
+
+    A cell's ``aim`` is its estimate or, for a total, the sum of its parts' aims if that is more.
+    """
+
+    def windowed(rows: DataFrame) -> DataFrame:
+        roles = _each_role(rows).where("margin is not null")
+        return _adjusted(roles.select("*", *_margin_sums("over (partition by block, margin)")))
+
+    def by_lookup(rows: DataFrame) -> DataFrame:
+        roles = _each_role(rows)
+        margins = checkpoint(roles.groupBy("margin").agg(*_margin_sums()))
+        return _adjusted(skew_safe_join(roles, margins, "margin"))
+
+    return in_blocks(cells, ["block"], windowed, by_lookup, _CELL_COST)
+
+
+def _adjusted(roles: DataFrame) -> DataFrame:
+    """Every cell's next figures, from its roles with their :func:`_margin_sums`."""
     granted = """case when role.is_total or total is null or total - needed >= wishes then wish
                       when total <= needed then 0
                       else cast(wish as decimal(19, 0)) * (total - needed) div wishes end"""
-    updated = (
-        skew_safe_join(roles, checkpoint(margins), "margin")
-        .groupBy("cell", "block", "estimate", "lower_bound", "aim", "value")
-        .agg(
-            F.expr("greatest(estimate, max(if(role.is_total, needed + wishes, 0))) as new_aim"),
-            F.expr("max(if(role.is_total, needed, 0)) as new_bound"),
-            F.expr(f"lower_bound + min({granted}) as allowed"),
-            F.expr("every(role.known_total is null or needed <= role.known_total) as consistent"),
-            F.expr("collect_list(role) as roles"),
-        )
+    updated = roles.groupBy("cell", "block", "estimate", "lower_bound", "aim", "value").agg(
+        F.expr("greatest(estimate, max(if(role.is_total, needed + wishes, 0))) as new_aim"),
+        F.expr("max(if(role.is_total, needed, 0)) as new_bound"),
+        F.expr(f"lower_bound + min({granted}) as allowed"),
+        F.expr("every(role.known_total is null or needed <= role.known_total) as consistent"),
+        F.expr("collect_list(role) as roles"),
     )
     return updated.selectExpr(
         "cell",

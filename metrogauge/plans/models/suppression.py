@@ -22,6 +22,7 @@ from metrogauge.functions.labels import (
 )
 from metrogauge.functions.numbers import or_zero
 from metrogauge.operators.balancing import balance
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.regression import cross_products, linear
 from metrogauge.operators.skew import skew_safe_join
@@ -32,6 +33,9 @@ from metrogauge.sources.tables import read_table
 _FEATURES = ("habit", "lately", "to_table")
 _PENALTY = 1.0
 
+# In a chain of windows, a task holds its rows in this many sorts at a time.
+_SORTS = 2
+
 # A cell's three margins. Each is named by the cell that is its total: the same cell with the
 # education, the age or the industry set to "all".
 _TOTALS = (
@@ -39,6 +43,8 @@ _TOTALS = (
     ("age = 0", "industry, 0 as age, education"),
     (f"industry = '{ALL_INDUSTRIES}'", f"'{ALL_INDUSTRIES}' as industry, age, education"),
 )
+# What the cells of each of those margins have in common, besides their place and time.
+_SHARED = ("industry, age", "industry, education", "age, education")
 
 _QUARTER = ("geography", "industry", "year", "quarter")
 
@@ -138,22 +144,40 @@ def suppressed_emp_estimates(spark: SparkSession, input_dir: str) -> DataFrame:
     return cells.where("wanted").selectExpr("row_id", "emp as actual", "estimate")
 
 
+def _margin(dimension: int) -> str:
+    """SQL for a cell's ``margin`` in one dimension, and whether it ``is_total`` there."""
+    is_total, total = _TOTALS[dimension]
+    return (
+        f"struct({dimension} as dimension, geography, year, quarter, {total}) as margin,"
+        f" {is_total} as is_total"
+    )
+
+
 def _roles(cells: DataFrame) -> DataFrame:
     """Each cell three times: in every dimension it is either the total of a margin or a part."""
-    roles = ", ".join(
-        f"struct(struct({number} as dimension, geography, year, quarter, {total}) as margin,"
-        f" {is_total} as is_total)"
-        for number, (is_total, total) in enumerate(_TOTALS)
-    )
+    roles = ", ".join(f"struct({_margin(dimension)})" for dimension in range(len(_TOTALS)))
     return cells.selectExpr("row_id", "emp", "estimate", f"inline(array({roles}))")
 
 
-def _unknowns(suppressed: DataFrame, published: DataFrame) -> DataFrame:
-    """Each suppressed cell with its three ``roles`` and what is published in those margins."""
-    open_roles = _roles(suppressed)
+def _roles_by_window(cells: DataFrame) -> DataFrame:
+    """The ``roles`` of the suppressed cells, for places that fit in a task."""
+    sums, roles = [], []
+    for number, ((is_total, _), shared) in enumerate(zip(_TOTALS, _SHARED)):
+        margin = f"over (partition by geography, year, quarter, {shared})"
+        sums.append(f"max(if({is_total}, emp, null)) {margin} as total_{number}")
+        sums.append(f"sum(if({is_total}, 0, emp)) {margin} as parts_{number}")
+        known = f"total_{number} as known_total, coalesce(parts_{number}, 0) as known_parts"
+        roles.append(f"struct({_margin(number)}, {known})")
+    suppressed = cells.selectExpr("*", *sums).where("wanted")
+    return suppressed.selectExpr("row_id", "estimate", f"array({', '.join(roles)}) as roles")
+
+
+def _roles_by_lookup(cells: DataFrame) -> DataFrame:
+    """The same as :func:`_roles_by_window`, for places of any size."""
+    open_roles = _roles(cells.where("wanted"))
     open_margins = checkpoint(open_roles.select("margin").distinct())
     known = (
-        skew_safe_join(_roles(published), open_margins, "margin", "left_semi")
+        skew_safe_join(_roles(cells.where("not wanted")), open_margins, "margin", "left_semi")
         .groupBy("margin")
         .agg(
             F.expr("max(if(is_total, emp, null)) as known_total"),
@@ -165,10 +189,16 @@ def _unknowns(suppressed: DataFrame, published: DataFrame) -> DataFrame:
         skew_safe_join(open_roles, checkpoint(known), "margin", "left")
         .groupBy("row_id", "estimate")
         .agg(F.expr(f"collect_list({role}) as roles"))
-        .selectExpr("row_id as cell", "bigint(round(estimate)) as estimate", "roles")
     )
 
 
+def _unknowns(suppressed: DataFrame, published: DataFrame) -> DataFrame:
+    """Each suppressed cell with its three ``roles`` and what is published in those margins."""
+    cells = suppressed.unionByName(published.drop("row_id"), allowMissingColumns=True)
+    unknowns = in_blocks(cells, ["geography", "year"], _roles_by_window, _roles_by_lookup, _SORTS)
+    return unknowns.selectExpr("row_id as cell", "bigint(round(estimate)) as estimate", "roles")
+
+
 @job
 def balance_suppressed_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fill suppressed figures with whole numbers that respect all published totals together.

@@ -9,7 +9,9 @@ from itertools import product
 import pytest
 
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIRM_AGES
+from metrogauge.operators import balancing
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
+from metrogauge.plans.models import suppression
 from metrogauge.plans.workforce import refresh, revisions
 from metrogauge.plans.workforce.cells import CELL, current_cells
 from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
@@ -82,6 +84,19 @@ def shuffled_rows(frame) -> int:
     return beneath(frame._jdf.queryExecution().executedPlan())
 
 
+def plans_returned_by(monkeypatch, module, name: str) -> list[str]:
+    """A list that gets the plan of each frame that a function returns from now on."""
+    function, plans = getattr(module, name), []
+
+    def noting(*arguments):
+        frame = function(*arguments)
+        plans.append(plan_of(frame))
+        return frame
+
+    monkeypatch.setattr(module, name, noting)
+    return plans
+
+
 def assert_sorted_in_bounded_tasks(plan: str) -> None:
     """The scan is not sorted, and is dealt to as many tasks as the panel's rows need."""
     first_shuffle = plan.rpartition("Exchange hashpartitioning")[2]
@@ -126,3 +141,12 @@ def test_a_merge_leaves_undelivered_blocks_unshuffled(session, input_dir, tmp_pa
     merged = revisions.panel_upsert(session, input_dir, tmp_path)
     assert 0 < shuffled_rows(merged) < len(CELLS) / 10
     assert_matches_sql(merged, "panel_upsert", input_dir)
+
+
+def test_one_shuffle_serves_all_three_margins(spark, session, input_dir, monkeypatch):
+    by_lookup = rows_of(suppression.balance_suppressed_cells(spark, input_dir))
+    margins = plans_returned_by(monkeypatch, suppression, "_unknowns")
+    passes = plans_returned_by(monkeypatch, balancing, "_one_pass")
+    assert rows_of(suppression.balance_suppressed_cells(session, input_dir)) == by_lookup != []
+    for plan in margins[0], passes[0]:
+        assert plan.count("Exchange") == 1 and "Join" not in plan
