@@ -9,10 +9,12 @@ from metrogauge.catalog import job
 from metrogauge.functions.codes import area_code, has_state, is_extract_file, state_code
 from metrogauge.functions.labels import FIRM_AGES, firm_age_is
 from metrogauge.functions.periods import QUARTERS
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.staging import checkpoint
 from metrogauge.plans.areas.population import metro_sizes
 from metrogauge.plans.workforce.cells import (
     CELL,
+    CELL_BLOCK,
     CELL_SCHEMA,
     RELEASE_ORDER,
     employment_by_age,
@@ -31,11 +33,14 @@ from metrogauge.streaming.runner import (
 
 def _latest_with_count(rows: DataFrame) -> DataFrame:
     """Reduce a cell's rows to one. Reducing reduced rows again gives the same as all at once."""
-    cells = rows.groupBy(*CELL).agg(
-        F.max(F.struct(*RELEASE_ORDER, "emp")).alias("latest"),
-        F.sum("deliveries").alias("deliveries"),
-    )
-    return cells.select(*CELL, "latest.*", "deliveries")
+
+    def reduced(releases: DataFrame) -> DataFrame:
+        return releases.groupBy(*CELL).agg(
+            F.max(F.struct(*RELEASE_ORDER, "emp")).alias("latest"),
+            F.sum("deliveries").alias("deliveries"),
+        )
+
+    return in_blocks(rows, CELL_BLOCK, reduced).select(*CELL, "latest.*", "deliveries")
 
 
 @job

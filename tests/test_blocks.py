@@ -17,6 +17,7 @@ from metrogauge.plans.workforce.cells import CELL, current_cells
 from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
+from metrogauge.streaming import workforce
 from tests.comparing import assert_matches_sql
 from tests.miniature import TABLES
 from tests.tables import in_order, plan_of, rows_of, write_tables
@@ -150,3 +151,12 @@ def test_one_shuffle_serves_all_three_margins(spark, session, input_dir, monkeyp
     assert rows_of(suppression.balance_suppressed_cells(session, input_dir)) == by_lookup != []
     for plan in margins[0], passes[0]:
         assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_a_large_batch_is_reduced_in_bounded_tasks(session, input_dir, tmp_path, monkeypatch):
+    batches = plans_returned_by(monkeypatch, workforce, "_latest_with_count")
+    at_once = workforce.stream_panel_upsert(session, input_dir, tmp_path / "at_once")
+    assert_sorted_in_bounded_tasks(batches[0])
+    assert_matches_sql(at_once, "stream_panel_upsert", input_dir)
+    in_two = workforce.stream_panel_upsert(session, input_dir, tmp_path / "two", files_per_batch=2)
+    assert_matches_sql(in_two, "stream_panel_upsert", input_dir)
