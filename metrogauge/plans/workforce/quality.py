@@ -18,8 +18,9 @@ from metrogauge.functions.labels import (
 )
 from metrogauge.functions.numbers import matches, percent, total
 from metrogauge.functions.periods import QUARTERS
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.changes import with_repeat_flag
-from metrogauge.plans.workforce.cells import CELL, RELEASE_ORDER
+from metrogauge.plans.workforce.cells import CELL, CELL_BLOCK, RELEASE_ORDER
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 
@@ -77,10 +78,14 @@ def education_total_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         label: F.max_by("emp", F.when(education_is(label), release)) for label in EDUCATIONS
     }
     gap = current[ALL_EDUCATION] - sum(current[label] for label in EDUCATION_LEVELS)
-    groups = panel.groupBy("geography", "industry", "year", "quarter", "firmage_label").agg(
-        current[ALL_EDUCATION].alias("published"), gap.alias("gap")
-    )
-    return groups.groupBy("geography", "year").agg(
+
+    def groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("geography", "industry", "year", "quarter", "firmage_label").agg(
+            current[ALL_EDUCATION].alias("published"), gap.alias("gap")
+        )
+
+    years = in_blocks(panel, CELL_BLOCK, groups).groupBy("geography", "year")
+    return years.agg(
         F.expr("count(*) as all_groups"),
         F.expr("count(gap) as complete_groups"),
         F.expr("count_if(gap < 0) as groups_over_total"),

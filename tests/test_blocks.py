@@ -12,7 +12,7 @@ from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIR
 from metrogauge.operators import balancing
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.plans.models import suppression
-from metrogauge.plans.workforce import refresh, revisions
+from metrogauge.plans.workforce import quality, refresh, revisions
 from metrogauge.plans.workforce.cells import CELL, current_cells
 from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
 from metrogauge.sources.outputs import OutputFolder
@@ -160,3 +160,9 @@ def test_a_large_batch_is_reduced_in_bounded_tasks(session, input_dir, tmp_path,
     assert_matches_sql(at_once, "stream_panel_upsert", input_dir)
     in_two = workforce.stream_panel_upsert(session, input_dir, tmp_path / "two", files_per_batch=2)
     assert_matches_sql(in_two, "stream_panel_upsert", input_dir)
+
+
+def test_education_totals_are_audited_in_bounded_tasks(session, input_dir):
+    audit = quality.education_total_audit(session, input_dir)
+    assert_sorted_in_bounded_tasks(plan_of(audit))
+    assert_matches_sql(audit, "education_total_audit", input_dir)
