@@ -10,6 +10,7 @@ from metrogauge.functions.codes import area_code, has_state, state_code
 from metrogauge.functions.labels import FIRM_AGES, firm_age_is
 from metrogauge.functions.numbers import or_zero, percent, total
 from metrogauge.functions.periods import QUARTERS, after_utc_year, utc_year
+from metrogauge.operators.blocks import in_blocks
 from metrogauge.operators.changes import changed_rows, upsert, version_history
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.skew import per_key, skew_safe_join
@@ -99,12 +100,10 @@ def first_release_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
     of the first figures, over the cells that have a figure at both ends.
     """
     release = F.struct(*RELEASE_ORDER, "emp")
-    cells = (
-        read_table(spark, input_dir, "workforce_panel")
-        .where(has_state() & F.col("quarter").isin(*QUARTERS))
-        .groupBy(*CELL)
-        .agg(F.min(release).alias("earliest"), F.max(release).alias("latest"))
-    )
+    ends = F.min(release).alias("earliest"), F.max(release).alias("latest")
+    panel = read_table(spark, input_dir, "workforce_panel")
+    dated = panel.where(has_state() & F.col("quarter").isin(*QUARTERS))
+    cells = in_blocks(dated, CELL_BLOCK, lambda rows: rows.groupBy(*CELL).agg(*ends))
     quarter_end = "unix_date(add_months(make_date(year, 1, 1), 3 * quarter))"
     change = F.expr("abs(latest.emp - earliest.emp)")
     return cells.groupBy(state_code().alias("state"), "year").agg(

@@ -166,3 +166,9 @@ def test_education_totals_are_audited_in_bounded_tasks(session, input_dir):
     audit = quality.education_total_audit(session, input_dir)
     assert_sorted_in_bounded_tasks(plan_of(audit))
     assert_matches_sql(audit, "education_total_audit", input_dir)
+
+
+def test_first_and_latest_releases_are_found_in_bounded_tasks(session, input_dir):
+    accuracy = revisions.first_release_accuracy(session, input_dir)
+    assert_sorted_in_bounded_tasks(plan_of(accuracy))
+    assert_matches_sql(accuracy, "first_release_accuracy", input_dir)
