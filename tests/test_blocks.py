@@ -14,13 +14,14 @@ from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.plans.models import suppression
 from metrogauge.plans.workforce import quality, refresh, revisions
 from metrogauge.plans.workforce.cells import CELL, current_cells
+from metrogauge.plans.workforce.panel import sorted_panel_export
 from metrogauge.plans.workforce.store import WorkforceStore, delivered_cells
 from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import read_table
 from metrogauge.streaming import workforce
 from tests.comparing import assert_matches_sql
 from tests.miniature import TABLES
-from tests.tables import in_order, plan_of, rows_of, write_tables
+from tests.tables import in_order, plan_of, read_report, rows_of, write_tables
 
 ROWS_PER_TASK = 200
 
@@ -172,3 +173,12 @@ def test_first_and_latest_releases_are_found_in_bounded_tasks(session, input_dir
     accuracy = revisions.first_release_accuracy(session, input_dir)
     assert_sorted_in_bounded_tasks(plan_of(accuracy))
     assert_matches_sql(accuracy, "first_release_accuracy", input_dir)
+
+
+def test_the_export_is_sorted_in_bounded_tasks(session, input_dir, tmp_path):
+    exported = sorted_panel_export(session, input_dir, tmp_path)
+    parts = (tmp_path / "sorted_panel_export").glob("part-*")
+    assert max(len(part.read_text().splitlines()) for part in parts) < 2 * ROWS_PER_TASK
+    _, lines = read_report(tmp_path / "sorted_panel_export")
+    assert [int(line[0]) for line in lines] == list(range(1, len(PANEL) + 1))
+    assert_matches_sql(exported, "sorted_panel_export", input_dir)
