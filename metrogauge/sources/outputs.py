@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from metrogauge import filesystem
-from metrogauge.operators.staging import fresh_folder
+from metrogauge.operators.staging import fresh_folder, release, staged
 
 log = logging.getLogger(__name__)
 
@@ -51,15 +51,19 @@ class OutputFolder:
             holds(f"{path}/*") or filesystem.is_file(self.spark, path)
         )
 
-    def _save(self, name: str, writer: DataFrameWriter, file_format: str) -> str:
+    def _save(
+        self, name: str, writer: DataFrameWriter, file_format: str, *more: DataFrameWriter
+    ) -> str:
+        """Replace an output and append ``more`` to it. Only the last write marks it finished."""
         path = self.path_of(name)
         if filesystem.exists(self.spark, path) and not self._is_replaceable(path):
             raise FileExistsError(f"{path} is in the way and is not an earlier output")
-        settings = {
-            "partitionOverwriteMode": "static",
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        }
-        writer.save(path, file_format, mode="overwrite", **settings)
+        for number, part in enumerate([writer, *more]):
+            settings = {
+                "partitionOverwriteMode": "static",
+                "mapreduce.fileoutputcommitter.marksuccessfuljobs": number == len(more),
+            }
+            part.save(path, file_format, mode="append" if number else "overwrite", **settings)
         log.info("wrote %s", path)
         return path
 
@@ -81,10 +85,20 @@ class OutputFolder:
     ) -> tuple[DataFrame, DataFrame]:
         """Write a table and its quarantine in one pass over the input, and return both.
 
-        They are the subfolders ``outcome=accepted`` and ``outcome=quarantined``.
+        They are the subfolders ``outcome=accepted`` and ``outcome=quarantined``. Writing both at
+        once would make each task sort all its rows, so each is copied from a scratch table.
         """
         outcome = F.when(faulty, "quarantined").otherwise("accepted")
-        table = self.write_table(name, frame.withColumn("outcome", outcome), ["outcome"])
+        screened = staged(frame.withColumn("outcome", outcome), measured=False)
+
+        def writer(kind: str) -> DataFrameWriter:
+            # Only a literal tells Spark that there is nothing to sort.
+            rows = screened.where(F.col("outcome") == kind).withColumn("outcome", F.lit(kind))
+            return rows.write.partitionBy("outcome")
+
+        path = self._save(name, writer("accepted"), "parquet", writer("quarantined"))
+        release(screened)
+        table = self.spark.read.schema(screened.schema).parquet(path)
         return (
             table.where("outcome = 'accepted'").drop("outcome"),
             table.where("outcome = 'quarantined'").drop("outcome"),

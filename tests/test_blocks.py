@@ -7,10 +7,12 @@ from datetime import datetime, timezone
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIRM_AGES
 from metrogauge.operators import balancing
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
+from metrogauge.plans.counties.observations import series_observations
 from metrogauge.plans.models import suppression
 from metrogauge.plans.workforce import quality, refresh, revisions
 from metrogauge.plans.workforce.cells import CELL, current_cells
@@ -182,3 +184,25 @@ def test_the_export_is_sorted_in_bounded_tasks(session, input_dir, tmp_path):
     _, lines = read_report(tmp_path / "sorted_panel_export")
     assert [int(line[0]) for line in lines] == list(range(1, len(PANEL) + 1))
     assert_matches_sql(exported, "sorted_panel_export", input_dir)
+
+
+def test_observations_and_quarantine_are_written_unsorted(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    save, marker, writes = DataFrameWriter.save, tmp_path / "series_observations/_SUCCESS", []
+
+    def noting(writer, *arguments, **options):
+        plan = spark.sql(
+            "explain insert overwrite table screened select response_id, outcome from {rows}",
+            rows=writer._df,
+        ).first()[0]
+        save(writer, *arguments, **options)
+        writes.append(("WriteFiles" in plan and "Sort" not in plan, marker.exists()))
+
+    spark.sql("create table screened (id long, outcome string) partitioned by (outcome)")
+    monkeypatch.setattr(DataFrameWriter, "save", noting)
+    for _ in range(2):
+        observations = series_observations(spark, awkward_dir, tmp_path)
+    spark.sql("drop table screened")
+    assert writes == [(True, False), (True, True)] * 2
+    assert_matches_sql(observations, "series_observations", awkward_dir)
