@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from metrogauge.operators.staging import staged
+
 # Coefficients are rounded, so that the order in which sums were added leaves no trace in them.
 _DIGITS = 6
 _COLLINEAR = 1e-10
@@ -22,6 +24,7 @@ class CrossProducts:
     features: Sequence[str]
     rows: int
     sums: np.ndarray
+    kept: DataFrame | None = None
 
     def ridge(self, penalty: float) -> dict[str, float]:
         """Coefficients shrunk toward 0, which is what they are when there is nothing to learn."""
@@ -42,36 +45,63 @@ class CrossProducts:
         return dict(zip(self.features, solution.tolist())), float(solution @ with_label)
 
 
+def _summed(
+    frame: DataFrame, factors: Sequence[tuple[str, str]], centre_by: Sequence[str] | None
+) -> Sequence[float | None]:
+    """The number of rows, and the summed product of each pair of factors."""
+    product = "sum({} * {})" if centre_by is None else "covar_pop({}, {}) * count(*)"
+    per_group = frame.groupBy(*centre_by or ()).agg(
+        F.count("*").alias("rows"),
+        *(F.expr(f"{product.format(*pair)} as sum_{n}") for n, pair in enumerate(factors)),
+    )
+    totals = (f"sum(sum_{n})" for n in range(len(factors)))
+    return per_group.selectExpr("sum(rows)", *totals).first()
+
+
+def _summed_while_keeping(
+    frame: DataFrame, names: Sequence[str], factors: Sequence[tuple[str, str]], keep: Column
+) -> tuple[DataFrame, Sequence[float | None]]:
+    """The rows to ``keep``, stored, and :func:`_summed` of every row that has all ``names``."""
+    complete = " and ".join(f"{name} is not null and not isnan({name})" for name in names)
+    sums = {"rows": f"count_if({complete})"} | {
+        f"sum_{n}": f"sum(if({complete}, {left} * {right}, null))"
+        for n, (left, right) in enumerate(factors)
+    }
+    seen = Observation()
+    observed = frame.observe(seen, *(F.expr(total).alias(name) for name, total in sums.items()))
+    kept = staged(observed.where(keep), measured=False)
+    totals = seen.get
+    return kept, [totals[name] for name in sums]
+
+
 def cross_products(
     frame: DataFrame,
     features: Sequence[str],
     label: str,
     centre_by: Sequence[str] | None = None,
+    keep: Column | None = None,
 ) -> CrossProducts:
     """Summarize the rows that have all features and the label.
 
     Args:
         centre_by: Measure from the means of these groups, which is to give each its own
             intercept. An empty list means one intercept, and None means none.
+        keep: Store the rows that meet this, as ``kept``, in the same pass. A costly frame then need
+            not be stored whole to apply the fit to a few of its rows. Not with ``centre_by``.
     """
+    if keep is not None and centre_by is not None:
+        raise ValueError("rows can be kept only in a fit without intercepts")
     names = [*features, label]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
-    product = "sum({} * {})" if centre_by is None else "covar_pop({}, {}) * count(*)"
-    per_group = (
-        frame.dropna(subset=names)
-        .groupBy(*centre_by or ())
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"{product.format(names[i], names[j])} as sum_{i}_{j}") for i, j in pairs),
-        )
-    )
-    rows, *totals = per_group.selectExpr(
-        "sum(rows)", *(f"sum(sum_{i}_{j})" for i, j in pairs)
-    ).first()
+    factors = [(names[i], names[j]) for i, j in pairs]
+    if keep is None:
+        kept, (rows, *totals) = None, _summed(frame.dropna(subset=names), factors, centre_by)
+    else:
+        kept, (rows, *totals) = _summed_while_keeping(frame, names, factors, keep)
     sums = np.zeros((len(names), len(names)))
     for (i, j), value in zip(pairs, totals):
         sums[i, j] = sums[j, i] = value or 0.0
-    return CrossProducts(features, rows or 0, sums)
+    return CrossProducts(features, rows or 0, sums, kept)
 
 
 def linear(coefficients: Mapping[str, float]) -> Column:

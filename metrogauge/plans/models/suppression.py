@@ -22,12 +22,13 @@ from metrogauge.functions.labels import (
 )
 from metrogauge.functions.numbers import or_zero
 from metrogauge.operators.balancing import balance
-from metrogauge.operators.blocks import in_blocks
+from metrogauge.operators.blocks import in_blocks, tasks_for
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.regression import cross_products, linear
+from metrogauge.operators.sizes import size_of
 from metrogauge.operators.skew import skew_safe_join
 from metrogauge.operators.staging import checkpoint, staged
-from metrogauge.plans.workforce.cells import RELEASE_ORDER
+from metrogauge.plans.workforce.cells import CELL_BLOCK, RELEASE_ORDER
 from metrogauge.sources.tables import read_table
 
 _FEATURES = ("habit", "lately", "to_table")
@@ -47,6 +48,7 @@ _TOTALS = (
 _SHARED = ("industry, age", "industry, education", "age, education")
 
 _QUARTER = ("geography", "industry", "year", "quarter")
+_LABEL_CODES = (f"int(slot / {len(EDUCATIONS)}) as age", f"slot % {len(EDUCATIONS)} as education")
 
 
 def _known_rows(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -62,23 +64,31 @@ def _mean_of_others(value: str, *group: str) -> Column:
     )
 
 
-def _levels(rows: DataFrame, hidden: Column) -> DataFrame:
-    """Each current figure as a ``level``: its logarithm less the ``usual`` for its labels."""
-    wanted = hidden | F.isnull("emp")
-    log_emp = F.when(~wanted & (F.col("emp") >= 0), F.log1p("emp"))
-    logged = rows.withColumns({"slot": slot(), "wanted": wanted, "log_emp": log_emp})
-    latest = last_per_key(logged, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted", "log_emp"])
-    cells = staged(latest.drop("released_at"), measured=False)
-    usual = dict(cells.groupBy("slot").agg(F.round(F.avg("log_emp"), 6)).collect())
+def _current(rows: DataFrame, hidden: Column) -> DataFrame:
+    """Each cell's latest figure, with its labels as a ``slot`` and whether it is ``wanted``."""
+    marked = rows.withColumns({"slot": slot(), "wanted": hidden | F.isnull("emp")})
+    latest = last_per_key(marked, [*_QUARTER, "slot"], RELEASE_ORDER, ["emp", "wanted"], CELL_BLOCK)
+    return latest.drop("released_at")
+
+
+def _levels(cells: DataFrame) -> DataFrame:
+    """Each figure as a ``level``: its logarithm less the ``usual`` for its labels.
+
+    The cells are dealt by ``series`` first, as logarithms would not compress in the shuffle.
+    """
+    log_emp = F.when(~F.col("wanted") & (F.col("emp") >= 0), F.log1p("emp"))
+    usual = dict(cells.groupBy("slot").agg(F.round(F.avg(log_emp), 6)).collect())
     typical = ", ".join(f"{usual.get(place) or 0.0!r}D" for place in range(SLOTS))
-    return cells.selectExpr(
+    tasks = tasks_for(cells.sparkSession, size_of(cells).rows * _SORTS)
+    in_series = cells.withColumn("series", F.xxhash64("geography", "industry"))
+    logged = in_series.repartition(tasks, "series").withColumn("log_emp", log_emp)
+    return logged.selectExpr(
         "row_id",
         *_QUARTER,
         "emp",
         "wanted",
-        f"int(slot / {len(EDUCATIONS)}) as age",
-        f"slot % {len(EDUCATIONS)} as education",
-        "xxhash64(geography, industry) as series",
+        *_LABEL_CODES,
+        "series",
         f"array({typical})[slot] as usual",
         "double(ceil(exp(usual))) as weight",
         "log_emp - usual as level",
@@ -94,10 +104,9 @@ def _with_evidence(levels: DataFrame) -> DataFrame:
     """
     table = _mean_of_others("level", "year", "quarter")
     around = [_mean_of_others("level", "year", "quarter", "age"), table, _mean_of_others("level")]
-    # One shuffle and two sorts serve all windows; a series has at most 20 cells per quarter.
+    # Two sorts serve all windows; a series has at most 20 cells per quarter.
     guessed = (
-        levels.repartition("series")
-        .sortWithinPartitions("series", "year", "quarter", "age")
+        levels.sortWithinPartitions("series", "year", "quarter", "age")
         .withColumns({"guess": F.coalesce(*around, F.lit(0.0)), "table_level": table})
         .withColumn("miss", F.expr("level - guess"))
         .sortWithinPartitions("series", "age", "education", "year", "quarter")
@@ -125,11 +134,14 @@ def estimate_hidden(rows: DataFrame, hidden: Column, keep: Sequence[str] = ()) -
         keep: More of a cell's keys to return; its labels are the codes ``age`` and ``education``.
     """
     kept = ["row_id", *keep, "emp", "wanted"]
-    evidence = _with_evidence(_levels(rows, hidden))
-    evidence = checkpoint(evidence.select(*kept, "guess", "miss", *_FEATURES), measured=False)
-    correction = linear(cross_products(evidence, _FEATURES, "miss").ridge(_PENALTY))
+    cells = staged(_current(rows, hidden))
+    evidence = _with_evidence(_levels(cells)).select(*kept, "guess", "miss", *_FEATURES)
+    fit = cross_products(evidence, _FEATURES, "miss", keep=F.col("wanted"))
+    correction = linear(fit.ridge(_PENALTY))
     estimate = F.round(F.greatest(F.expm1(F.col("guess") + correction), F.lit(0.0)), 2)
-    return evidence.select(*kept, F.when(F.col("wanted"), estimate).alias("estimate"))
+    estimated = fit.kept.select(*kept, estimate.alias("estimate"))
+    others = cells.where("wanted is not true").selectExpr("*", *_LABEL_CODES).select(*kept)
+    return estimated.unionByName(others, allowMissingColumns=True)
 
 
 @job

@@ -8,9 +8,11 @@ from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIRM_AGES
-from metrogauge.operators import balancing
+from metrogauge.operators import balancing, staging
+from metrogauge.operators.regression import cross_products
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.plans.counties.observations import series_observations
 from metrogauge.plans.models import suppression
@@ -23,7 +25,7 @@ from metrogauge.sources.tables import read_table
 from metrogauge.streaming import workforce
 from tests.comparing import assert_matches_sql
 from tests.miniature import TABLES
-from tests.tables import in_order, plan_of, read_report, rows_of, write_tables
+from tests.tables import frame_of, in_order, plan_of, read_report, rows_of, write_tables
 
 ROWS_PER_TASK = 200
 
@@ -206,3 +208,29 @@ def test_observations_and_quarantine_are_written_unsorted(
     spark.sql("drop table screened")
     assert writes == [(True, False), (True, True)] * 2
     assert_matches_sql(observations, "series_observations", awkward_dir)
+
+
+def test_evidence_is_stored_only_for_the_cells_to_estimate(spark, session, input_dir, monkeypatch):
+    expected = rows_of(suppression.suppressed_emp_estimates(spark, input_dir))
+    noted, evidence_rows = staging._noted, []
+
+    def counting(stored, folder):
+        if "guess" in stored.columns:
+            evidence_rows.append(stored.count())
+        return noted(stored, folder)
+
+    monkeypatch.setattr(staging, "_noted", counting)
+    windows = plans_returned_by(monkeypatch, suppression, "_with_evidence")
+    assert rows_of(suppression.suppressed_emp_estimates(session, input_dir)) == expected != []
+    assert evidence_rows == [len(expected)]
+    assert windows[0].count("Exchange") == 1
+    assert_sorted_in_bounded_tasks(windows[0])
+
+
+def test_a_fit_learns_from_all_rows_whichever_are_kept(spark):
+    examples = [(1.0, 2.0), (3.0, 5.0), (None, 7.0), (4.0, None), (float("nan"), 1.0)]
+    rows = frame_of(spark, "x double, y double", examples)
+    fit = cross_products(rows, ["x"], "y", keep=F.isnull("y"))
+    assert (fit.rows, fit.sums.tolist()) == (2, [[10, 17], [17, 29]])
+    assert fit.sums.tolist() == cross_products(rows, ["x"], "y").sums.tolist()
+    assert rows_of(fit.kept) == [(4.0, None)]
