@@ -34,7 +34,12 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
 
 def in_blocks(
-    frame: DataFrame, block: Sequence[str], step: Step, hot: Step | None = None, row_cost: int = 1
+    frame: DataFrame,
+    block: Sequence[str],
+    step: Step,
+    hot: Step | None = None,
+    row_cost: int = 1,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """``step(frame)``, for a step whose groups and windows all include the ``block`` columns.
 
@@ -46,8 +51,10 @@ def in_blocks(
         hot: Takes hot blocks, and a small frame, without that shuffle. By default ``step`` does,
             so that an aggregate still shrinks a hot key before any task has to gather it.
         row_cost: For how many ordinary rows one row counts in the step.
+        tallies: Counts by block that spare the counting pass; see :meth:`HotKeys.by_rows`.
     """
-    spark, blocks, hot = frame.sparkSession, HotKeys.by_rows(frame, block, row_cost), hot or step
+    spark, hot = frame.sparkSession, hot or step
+    blocks = HotKeys.by_rows(frame, block, row_cost, tallies)
     if fit_one_task(spark, blocks.rows, row_cost):
         return hot(frame)
     tasks = tasks_for(spark, blocks.rows * row_cost)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metrogauge.operators.blocks import split_touched
 from metrogauge.operators.ordering import last_per_key, with_position
-from metrogauge.operators.skew import per_key, skew_safe_join
+from metrogauge.operators.skew import bucket_of, per_key, skew_safe_join
 from metrogauge.operators.staging import checkpoint
 
 
@@ -26,12 +26,15 @@ def upsert(
     keys: Sequence[str],
     block: Sequence[str] = (),
     order: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows with ``changes`` put in. Both hold one row per key.
 
     Args:
         block: Some of the keys. Stored rows in blocks without a change are then not shuffled.
         order: Further columns of ``changes``, which may then repeat a key: the last row counts.
+        tallies: At most how many ``rows`` are stored per :func:`bucket_of` the blocks. Only the
+            changes then have to be counted.
     """
     values = stored.drop(*keys).columns
     if block:
@@ -39,7 +42,10 @@ def upsert(
         rivals = touched.withColumn("_is_change", F.lit(False)).unionByName(
             changes.withColumn("_is_change", F.lit(True)), allowMissingColumns=True
         )
-        merged = last_per_key(rivals, keys, ["_is_change", *order], values, block)
+        if tallies is not None:
+            changed = changes.select(bucket_of(rivals, block), F.lit(1))
+            tallies = tallies.select("bucket", "rows").union(changed)
+        merged = last_per_key(rivals, keys, ["_is_change", *order], values, block, tallies)
         return untouched.unionByName(merged.drop("_is_change", *order))
     if order:
         changes = last_per_key(changes, keys, order, values).drop(*order)

@@ -25,12 +25,13 @@ def _one_per_key(
     values: Sequence[str],
     choose: Callable[[Column], Column],
     block: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     def reduced(rows: DataFrame) -> DataFrame:
         chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *values)).alias("_chosen"))
         return chosen.select(*keys, "_chosen.*")
 
-    return in_blocks(frame, block, reduced) if block else reduced(frame)
+    return in_blocks(frame, block, reduced, tallies=tallies) if block else reduced(frame)
 
 
 def first_per_key(
@@ -50,12 +51,14 @@ def last_per_key(
     order: Sequence[str],
     values: Sequence[str],
     block: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`first_per_key`, for each key's last row.
 
-    If most keys have a single row, name some of ``keys`` as a ``block``; see :func:`in_blocks`.
+    If most keys have a single row, name some of ``keys`` as a ``block``; see :func:`in_blocks`,
+    also for ``tallies``.
     """
-    return _one_per_key(frame, keys, order, values, F.max, block)
+    return _one_per_key(frame, keys, order, values, F.max, block, tallies)
 
 
 def head(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:

@@ -56,6 +56,12 @@ def _sizing(spark: SparkSession, row_cost: int) -> tuple[int, int]:
     return 2 * shuffle_partitions(spark), max(int(least) // row_cost, 1)
 
 
+def bucket_of(frame: DataFrame, keys: Sequence[str]) -> Column:
+    """The hash ``bucket`` in which :meth:`HotKeys.by_rows` counts a row."""
+    buckets = _sizing(frame.sparkSession, 1)[0] * _BUCKETS_PER_PIECE
+    return F.pmod(hash_of(frame, keys), F.lit(buckets))
+
+
 def fit_one_task(spark: SparkSession, rows: int, row_cost: int = 1) -> bool:
     """Whether these rows are so few that a key would not be hot even if it had them all."""
     return rows <= _sizing(spark, row_cost)[1]
@@ -74,18 +80,31 @@ class HotKeys:
         self._hot = spark.createDataFrame(hot.combine_chunks()) if self.found else None
 
     @classmethod
-    def by_rows(cls, frame: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys:
+    def by_rows(
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        row_cost: int = 1,
+        tallies: DataFrame | None = None,
+    ) -> HotKeys:
         """Find the keys with many rows, each as much work as ``row_cost`` ordinary rows.
 
         Rows are counted in a fixed number of hash buckets, however many keys there are. No hot key
         can escape that, and cutting up the few others in its bucket changes no result.
+
+        Args:
+            tallies: Counts that are at hand, as ``rows`` per :func:`bucket_of`; the frame is then
+                not read. They may be too high, and a bucket may have several.
         """
         most_pieces, least_rows = _sizing(frame.sparkSession, row_cost)
         if (size := recorded_size(frame)) and size.rows <= least_rows:
             uncut = pa.table({"bucket": [0], "pieces": [1]})
             return cls(frame.sparkSession, F.lit(0), uncut, size.rows)
-        bucket = F.pmod(hash_of(frame, keys), F.lit(most_pieces * _BUCKETS_PER_PIECE))
-        counts = frame.groupBy(bucket.alias("bucket")).count().toArrow()
+        bucket = bucket_of(frame, keys)
+        if tallies is None:
+            counts = frame.groupBy(bucket.alias("bucket")).count().toArrow()
+        else:
+            counts = tallies.groupBy("bucket").agg(F.sum("rows").alias("count")).toArrow()
         rows = counts["count"].to_numpy()
         piece_rows = max(rows.sum() // most_pieces + 1, least_rows)
         pieces = {"bucket": counts["bucket"], "pieces": (rows + piece_rows - 1) // piece_rows}

@@ -27,9 +27,11 @@ EXTRACT_COLUMNS = tuple(EXTRACT_HEADINGS.values())
 _MAX_NAMED = 100_000
 
 
-def current_cells(panel: DataFrame, values: Sequence[str] = ("emp",)) -> DataFrame:
+def current_cells(
+    panel: DataFrame, values: Sequence[str] = ("emp",), tallies: DataFrame | None = None
+) -> DataFrame:
     """Each cell's latest row: revisions replace and repeats count once."""
-    return last_per_key(panel, CELL, RELEASE_ORDER, values, CELL_BLOCK)
+    return last_per_key(panel, CELL, RELEASE_ORDER, values, CELL_BLOCK, tallies)
 
 
 def narrowed(panel: DataFrame, wanted: DataFrame) -> DataFrame:

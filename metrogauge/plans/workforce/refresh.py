@@ -65,13 +65,23 @@ def publish_indicators(
 
 
 def merge_and_publish(
-    panel: DataFrame, lines: DataFrame, areas: DataFrame, inputs: InputFolder, output: OutputFolder
+    panel: DataFrame,
+    lines: DataFrame,
+    areas: DataFrame,
+    inputs: InputFolder,
+    output: OutputFolder,
+    tallies: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge the panel and delivered ``lines`` and ``areas`` into the stores, and score those.
 
-    Returns the scores, and the cells in which the delivery differs from the panel.
+    Returns the scores and the delivered cells.
+
+    Args:
+        tallies: The panel's :meth:`WorkforceStore.tally`, if it has been taken already.
     """
     store = WorkforceStore(output)
+    if tallies is None:
+        tallies = store.tally(panel)
 
     def merge_delivery() -> DataFrame:
         cells = delivered_cells(lines)
@@ -80,13 +90,13 @@ def merge_and_publish(
 
     _, delivery, dimension = side_by_side(
         output.spark,
-        lambda: store.take_panel(panel),
+        lambda: store.take_panel(panel, tallies),
         merge_delivery,
         lambda: merge_populations(inputs.read("area_population"), areas, output),
     )
     metros = dimension.where("is_metro").select("cbsa_code", "metro_size")
-    scored = publish_indicators(store.read().where(has_state()), metros, inputs, output)
-    return scored, changed_rows(store.released.read(), delivery, CELL, "emp", CELL_BLOCK)
+    scored = publish_indicators(store.read(tallies).where(has_state()), metros, inputs, output)
+    return scored, delivery
 
 
 @job
@@ -125,7 +135,9 @@ def delivery_to_indicators(
     landed = side_by_side(
         spark, lambda: load_extracts(input_dir, output), lambda: load_areas(input_dir, output)
     )
-    scored, differing = merge_and_publish(inputs.read("workforce_panel"), *landed, inputs, output)
+    scored, delivery = merge_and_publish(inputs.read("workforce_panel"), *landed, inputs, output)
+    released = WorkforceStore(output).released.read()
+    differing = changed_rows(released, delivery, CELL, "emp", CELL_BLOCK)
     changed = (
         differing.where(has_state())
         .groupBy(area_code().alias("cbsa_code"), F.col("year").alias("vintage"))

@@ -109,10 +109,13 @@ def indicator_restatements(
         lines, areas = side_by_side(
             spark, lambda: load_extracts(input_dir, output), lambda: load_areas(input_dir, output)
         )
+        ever_seen = _before(inputs.read("workforce_panel"), "released_at", due[max(due)])
+        tallies = WorkforceStore(output).tally(ever_seen, due.values())
         for run_no, cut_off in due.items():
             panel = _before(inputs.read("workforce_panel"), "released_at", cut_off)
             landed = (_before(rows, "landed_at", cut_off) for rows in (lines, areas))
-            scores, _ = merge_and_publish(panel, *landed, inputs, output)
+            counted = _before(tallies, "released_at", cut_off)
+            scores, _ = merge_and_publish(panel, *landed, inputs, output, counted)
             previous = history.history().where(f"run_no = {run_no - 1} and action != 'removed'")
             noted = F.lit(cut_off and cut_off.isoformat()).cast("string")
             stamps = {"run_no": F.lit(run_no), "cut_off": noted}

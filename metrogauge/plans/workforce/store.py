@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metrogauge.operators.changes import upsert
 from metrogauge.operators.ordering import last_per_key
 from metrogauge.operators.reshape import union_by_name
-from metrogauge.operators.staging import staged
+from metrogauge.operators.skew import bucket_of
+from metrogauge.operators.staging import checkpoint, staged
 from metrogauge.plans.workforce.cells import (
     CELL,
     CELL_BLOCK,
@@ -31,6 +35,10 @@ def delivered_cells(lines: DataFrame) -> DataFrame:
     return staged(last_per_key(lines, CELL, DELIVERY_ORDER, ["emp"], CELL_BLOCK).drop("line_no"))
 
 
+def _released_since(basis: Row) -> Column:
+    return F.col("released_at") > F.timestamp_micros(F.lit(basis.newest).cast("bigint"))
+
+
 class WorkforceStore:
     """Every cell's figure: the last that was ever delivered, or else the panel's latest.
 
@@ -56,51 +64,87 @@ class WorkforceStore:
             block=CELL_BLOCK,
         )
 
-    def read(self) -> DataFrame:
-        """The current ``emp`` of every cell. Later merges do not change the frame."""
+    def read(self, tallies: DataFrame | None = None) -> DataFrame:
+        """The current ``emp`` of every cell. Later merges do not change the frame.
+
+        The :meth:`tally` of the panel that was last taken spares a pass to count the stored cells.
+        """
         oldest, revised = self.released.layers()
         delivered = union_by_name(self.delivered.layers()).drop(*FILE_ORDER)
         changes = union_by_name(
             rows.withColumn("layer", F.lit(layer))
             for layer, rows in enumerate([revised, delivered])
         )
-        return upsert(oldest.drop("version"), changes, CELL, CELL_BLOCK, ["layer", "version"])
+        order = ["layer", "version"]
+        return upsert(oldest.drop("version"), changes, CELL, CELL_BLOCK, order, tallies)
 
     def take_delivery(self, cells: DataFrame) -> DataFrame:
         """Merge :func:`delivered_cells`, and return those that the store did not yet hold."""
         return self.delivered.merge(cells, FILE_ORDER).select(*CELL, "emp")
 
-    def take_panel(self, panel: DataFrame) -> None:
+    def tally(self, panel: DataFrame, cut_offs: Iterable[datetime | None] = ()) -> DataFrame:
+        """Count and digest the panel in one pass, per bucket of blocks and span of releases.
+
+        Spans end at the newest stored release and at the ``cut_offs``, and ``released_at`` is the
+        newest in a tally. Cutting the tallies off at one of those times therefore gives the tallies
+        of the panel cut off there. Their number does not depend on the panel's.
+        """
+        is_new = _released_since(self._read_basis(self.released.last_version()))
+        passed = ((F.col("released_at") >= each).cast("int") for each in cut_offs if each)
+        tallies = panel.groupBy(
+            bucket_of(panel, CELL_BLOCK).alias("bucket"),
+            is_new.alias("is_new"),
+            sum(passed, F.lit(0)).alias("span"),
+        ).agg(
+            F.max("released_at").alias("released_at"),
+            F.count("*").alias("rows"),
+            F.bit_xor(row_checksum()).alias("checksum"),
+        )
+        return checkpoint(tallies.drop("is_new", "span"), measured=False)
+
+    def take_panel(self, panel: DataFrame, tallies: DataFrame | None = None) -> None:
         """Bring the released layer in line with the panel.
 
         Each version notes the newest release and a digest of the rows that it rests on. While those
         rows are as they were, only later releases are shuffled and written. If one was corrected,
         withdrawn or slipped in late, the layer is built anew.
+
+        Args:
+            tallies: The panel's :meth:`tally`, if it has been taken already.
         """
+        if tallies is None:
+            tallies = self.tally(panel)
         last = self.released.last_version()
         version = 0 if last is None else last + 1
-        basis = Row(newest=None) if last is None else self._read_basis(last)
-        is_new = F.col("released_at") > F.timestamp_micros(F.lit(basis.newest).cast("bigint"))
+        basis = self._read_basis(last)
+        is_new = _released_since(basis)
+
+        def digest(without: Column) -> Column:
+            rows = F.when(without, None).otherwise(F.col("rows"))
+            checksum = F.when(without, None).otherwise(F.col("checksum"))
+            return F.concat_ws(":", F.coalesce(F.sum(rows), F.lit(0)), F.bit_xor(checksum))
 
-        def digest(checksum: Column) -> Column:
-            return F.concat_ws(":", F.count(checksum), F.bit_xor(checksum))
+        def cells(rows: DataFrame, counted: DataFrame) -> DataFrame:
+            return current_cells(rows, tallies=counted).select(*CELL, "emp")
 
-        summary = panel.select(
+        summary = tallies.select(
             F.max(F.unix_micros("released_at")).alias("newest"),
-            digest(row_checksum()).alias("digest"),
-            digest(F.when(is_new, None).otherwise(row_checksum())).alias("digest_of_old"),
+            digest(without=F.lit(False)).alias("digest"),
+            digest(without=is_new).alias("digest_of_old"),
         )
         now = self._output.write_table(self._basis_name(version), summary).first()
         if last is None:
-            self.released.commit(version, current_cells(panel).select(*CELL, "emp"))
+            self.released.commit(version, cells(panel, tallies))
         elif now.digest_of_old != basis.digest:
-            self.released.replace(version, current_cells(panel).select(*CELL, "emp"))
+            self.released.replace(version, cells(panel, tallies))
         elif now.digest != basis.digest:
-            self.released.commit(version, current_cells(panel.where(is_new)).select(*CELL, "emp"))
+            self.released.commit(version, cells(panel.where(is_new), tallies.where(is_new)))
 
     def _basis_name(self, version: int) -> str:
         return f"{self.released.name}/basis-{version}"
 
-    def _read_basis(self, version: int) -> Row:
+    def _read_basis(self, version: int | None) -> Row:
+        if version is None:
+            return Row(newest=None)
         path = self._output.path_of(self._basis_name(version))
         return self._output.spark.read.schema("newest bigint, digest string").parquet(path).first()

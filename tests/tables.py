@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,3 +79,18 @@ def frame_of(spark, schema: str, rows: list[tuple]) -> DataFrame:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_run(spark) -> Iterator[list[str]]:
+    """A list that, when the block ends, holds the physical plan of every action within it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(place) for place in range(listed.size())]
+
+    last = max((each.executionId() for each in executions()), default=-1)
+    yield plans
+    plans += [each.physicalPlanDescription() for each in executions() if each.executionId() > last]

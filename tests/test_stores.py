@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from metrogauge.catalog import sql_for
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, YOUNG_AGES
@@ -12,10 +14,13 @@ from metrogauge.plans.areas.population import METRO, MICRO
 from metrogauge.plans.workforce.refresh import delivery_to_indicators
 from metrogauge.plans.workforce.restatements import indicator_restatements, restated
 from metrogauge.plans.workforce.revisions import panel_upsert, share_incremental_refresh
+from metrogauge.plans.workforce.store import WorkforceStore, row_checksum
+from metrogauge.sources.outputs import OutputFolder
+from metrogauge.sources.tables import read_table
 from tests.awkward import moment
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 from tests.miniature import TABLES, panel_of, year_of
-from tests.tables import frame_of, read_report, rows_of, write_tables
+from tests.tables import frame_of, plans_run, read_report, rows_of, write_tables
 
 
 def release(number, when, emp, quarter=1, geography="0110100", age=ALL_AGES):
@@ -120,6 +125,47 @@ def test_restatements_survive_a_stop_and_a_repeat(spark, inputs, tmp_path):
         history(None, first)
 
 
+def test_restatements_tally_the_panel_once_and_never_count_the_store(spark, inputs, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    later = release(5000, moment(2024), 7) + release(5001, moment(2025), 8)
+    input_dir = inputs(workforce_panel=TABLES["workforce_panel"] + later)
+    cut_offs = "2023-12-01", "2024-12-01", None
+    with plans_run(session) as plans:
+        indicator_restatements(session, input_dir, tmp_path, cut_offs=cut_offs)
+
+    def reading(path):
+        return sum(bool(re.search(f"Location: .*{path}", plan)) for plan in plans)
+
+    # Each run takes its new releases from the panel, and scores the store.
+    assert reading("workforce_panel.parquet") == 1 + len(cut_offs)
+    assert reading("released/changes-0") == len(cut_offs)
+
+
+def test_tallies_stand_for_undated_repeated_and_absent_rows(strained_spark, inputs, tmp_path):
+    undated = release(1, None, 10) + release(2, None, 20, quarter=2)
+    repeated = release(3, moment(2022), 11) * 2 + release(3, moment(2022), 5, age=None)
+    rows = undated + repeated + release(4, moment(2024), None, geography=None)
+    panel = read_table(strained_spark, inputs(workforce_panel=rows), "workforce_panel")
+    store = WorkforceStore(OutputFolder(strained_spark, tmp_path))
+    figures = {
+        moment(2020): [],
+        moment(2023): [(5,), (11,)],
+        moment(2025): [(5,), (11,), (None,)],
+        None: [(5,), (11,), (20,), (None,)],
+    }
+    tallies = store.tally(panel, figures)
+    for version, (cut_off, expected) in enumerate(figures.items()):
+        is_seen = F.col("released_at") < cut_off if cut_off else F.lit(True)
+        store.take_panel(panel.where(is_seen), tallies.where(is_seen))
+        assert rows_of(store.read(tallies.where(is_seen)).select("emp")) == expected
+        digest = F.concat_ws(":", F.count("*"), F.bit_xor(row_checksum()))
+        basis = strained_spark.read.parquet(f"{tmp_path}/{store.released.name}/basis-{version}")
+        assert rows_of(basis.select("digest")) == rows_of(panel.where(is_seen).select(digest))
+    parts = sorted(part.name for part in (tmp_path / store.released.name).glob("[cs]*"))
+    assert parts == ["changes-0", "changes-2", "snapshot-1", "snapshot-3"]
+
+
 def test_restatements_refuse_a_store_that_has_seen_later_deliveries(spark, inputs, tmp_path):
     panel_upsert(spark, input_dir := inputs(), tmp_path)
     with pytest.raises(ValueError, match="already holds deliveries"):
