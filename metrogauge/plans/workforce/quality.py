Write the clean rows and quarantine of panel_validation in one go

Symptom: panel_validation read four rows for every row of the panel and wrote the panel twice.
Evidence: On a panel of 9.7 million rows, the checked rows went to a scratch table that was then scanned in full once for the clean rows and once for the quarantine, which made half of all rows read.
Fix: Each task keeps a file open for either outcome and writes both folders directly, without a sort and with row groups of half the size, so that its buffers do not grow; the pass that finds hot keys stays.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1768 -> 1149 s, shuffle 6.28 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 0.71 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7693 -> 5269 s, shuffle 37.81 -> 37.81 GB, spill 0.00 -> 0.00 GB, read 35.95 -> 4.29 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1676 -> 1398 s, shuffle 6.30 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 0.92 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -61,7 +61,8 @@ def panel_validation(
     """Split the panel into a clean table and a quarantine; return the faulty rows' reasons."""
     checked = with_faults(read_table(spark, input_dir, "workforce_panel"))
     output = OutputFolder(spark, output_dir)
-    _, faulty = output.write_screened("validated_panel", checked, F.size("reasons") > 0)
+    is_faulty = F.size("reasons") > 0
+    _, faulty = output.write_screened("validated_panel", checked, is_faulty, direct=True)
     return faulty.select("row_id", "file_name", "reasons")
 
 

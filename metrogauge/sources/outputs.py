@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -26,6 +28,24 @@ CSV_DIALECT = {
 
 _OUTPUT_NAME = re.compile(r"\w[\w=.-]*(/\w[\w=.-]*)*")
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES_LOCK = Lock()
+# Two open files with row groups of this size buffer no more than one with Parquet's default.
+_HALF_ROW_GROUP_BYTES = 64 * 2**20
+
+
+@contextmanager
+def _two_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task write two partition folders at a time, so that it need not sort by them."""
+    with _OPEN_FILES_LOCK:
+        usual = spark.conf.get(_OPEN_FILES_SETTING)
+        # Spark falls back on sorting as soon as the limit is reached, so it must lie above two.
+        spark.conf.set(_OPEN_FILES_SETTING, max(int(usual), 3))
+        try:
+            yield
+        finally:
+            spark.conf.set(_OPEN_FILES_SETTING, usual)
+
 
 class OutputFolder:
     """A folder of named outputs, each written in parallel as a folder of part files.
@@ -81,23 +101,34 @@ class OutputFolder:
         return self.spark.read.schema(frame.schema).parquet(path)
 
     def write_screened(
-        self, name: str, frame: DataFrame, faulty: Column
+        self, name: str, frame: DataFrame, faulty: Column, direct: bool = False
     ) -> tuple[DataFrame, DataFrame]:
         """Write a table and its quarantine in one pass over the input, and return both.
 
         They are the subfolders ``outcome=accepted`` and ``outcome=quarantined``. Writing both at
         once would make each task sort all its rows, so each is copied from a scratch table.
+
+        Args:
+            direct: Do without the sort and the scratch table, by keeping a file open for each
+                outcome. That changes a session setting for the duration of the write, so no other
+                thread of the session should write a partitioned table meanwhile.
         """
         outcome = F.when(faulty, "quarantined").otherwise("accepted")
-        screened = staged(frame.withColumn("outcome", outcome), measured=False)
-
-        def writer(kind: str) -> DataFrameWriter:
-            # Only a literal tells Spark that there is nothing to sort.
-            rows = screened.where(F.col("outcome") == kind).withColumn("outcome", F.lit(kind))
-            return rows.write.partitionBy("outcome")
-
-        path = self._save(name, writer("accepted"), "parquet", writer("quarantined"))
-        release(screened)
+        screened = frame.withColumn("outcome", outcome)
+        if direct:
+            both = screened.write.option("parquet.block.size", _HALF_ROW_GROUP_BYTES)
+            with _two_open_files(self.spark):
+                path = self._save(name, both.partitionBy("outcome"), "parquet")
+        else:
+            screened = staged(screened, measured=False)
+
+            def writer(kind: str) -> DataFrameWriter:
+                # Only a literal tells Spark that there is nothing to sort.
+                rows = screened.where(F.col("outcome") == kind).withColumn("outcome", F.lit(kind))
+                return rows.write.partitionBy("outcome")
+
+            path = self._save(name, writer("accepted"), "parquet", writer("quarantined"))
+            release(screened)
         table = self.spark.read.schema(screened.schema).parquet(path)
         return (
             table.where("outcome = 'accepted'").drop("outcome"),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
 
 from metrogauge.catalog import jobs, sql_for
 from metrogauge.cli import build_parser, main
+from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION
 from metrogauge.plans.areas.gdp import gdp_observations, metro_gdp_report, parameter_catalog
 from metrogauge.plans.areas.scorecard import metro_scorecard
 from metrogauge.plans.counties.observations import series_observations
@@ -25,7 +27,7 @@ from metrogauge.sources.outputs import OutputFolder
 from metrogauge.sources.tables import EXTRACT_HEADINGS, read_table, read_trend
 from tests import awkward
 from tests.comparing import query
-from tests.tables import frame_of, read_report, rows_of, write_tables
+from tests.tables import frame_of, plans_run, read_report, rows_of, write_tables
 
 
 def problem_counts(folder) -> Counter:
@@ -155,6 +157,31 @@ def test_every_panel_row_is_either_clean_or_quarantined_whole(spark, awkward_dir
     assert rows_of(quarantine.select(faulty.columns)) == rows_of(faulty)
 
 
+def test_the_validated_panel_is_written_once_and_not_sorted_again(spark, awkward_dir, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(setting)
+    with plans_run(spark) as plans:
+        panel_validation(spark, awkward_dir, tmp_path)
+    (write,) = (plan for plan in plans if "WriteFiles" in plan)
+    assert "validated_panel" in write and not re.search(r"outcome#\d+\)? ASC", write)
+    assert spark.conf.get(setting) == usual
+
+
+def test_validation_keeps_null_and_repeated_rows_and_replaces_its_output(spark, tmp_path):
+    # The rows are made up for this test.
+    sound = ("QWI_1.csv", None, "0110100", "A", "00", 2021, 1, ALL_AGES, ALL_EDUCATION, None)
+    blank = (None,) * len(sound)
+    unknown = ["bad_geography", "bad_quarter", "unknown_firm_age", "unknown_education"]
+    mixed = [(1, *sound), (1, *sound), (2, *blank), (3, *blank)]
+    faults = [(1, "QWI_1.csv", ["repeat"]), (2, None, unknown), (3, None, [*unknown, "repeat"])]
+    for number, (rows, expected) in enumerate([(mixed, faults), (mixed[:1], []), ([], [])]):
+        input_dir = write_tables(tmp_path / f"in{number}", workforce_panel=rows)
+        assert rows_of(panel_validation(spark, input_dir, tmp_path)) == expected
+        written = spark.read.schema("row_id bigint").parquet(str(tmp_path / "validated_panel"))
+        assert rows_of(written.select("row_id")) == [row[:1] for row in rows]
+        assert (tmp_path / "validated_panel" / "_SUCCESS").exists()
+
+
 def test_scorecard_is_written_best_first(spark, small_dir, tmp_path):
     scorecard = metro_scorecard(spark, small_dir, tmp_path)
     header, lines = read_report(tmp_path / "metro_scorecard")
