@@ -29,6 +29,7 @@ from metrogauge.functions.similarity import (
     best_score,
     by_length,
 )
+from metrogauge.operators.blocks import split_touched
 from metrogauge.operators.pack_scan import best_by_function, best_by_keys, best_of, scan_packs
 from metrogauge.operators.reshape import union_by_name
 from metrogauge.operators.sizes import size_of
@@ -120,6 +121,8 @@ def _best_reaching(
         F.expr("struct(text, match, length, letters, edits, partial, min_ratio) as cut"),
         F.expr("slice(pieces, 1, place) as earlier_pieces"),
     )
+    # Most runs are nobody's piece, and need not be shuffled to find that out.
+    runs, _ = split_touched(runs, pieces, ["block", "run"])
     met = skew_safe_join(runs, pieces, ["block", "run"], many_to_many=True)
     # Every letter that the other text lacks altogether costs an edit.
     plausible = met.where(

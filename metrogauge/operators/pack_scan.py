@@ -49,8 +49,14 @@ def with_crate_numbers(candidates: DataFrame) -> DataFrame:
 
 
 def _meet(wanted: DataFrame, crates: DataFrame) -> DataFrame:
-    cost = _CRATE_SIZE * _CANDIDATE_COST
-    return skew_safe_join(wanted, checkpoint(crates), "block", many_to_many=True, row_cost=cost)
+    return skew_safe_join(
+        wanted,
+        checkpoint(crates),
+        "block",
+        many_to_many=True,
+        row_cost=_CRATE_SIZE * _CANDIDATE_COST,
+        right_width=_CRATE_SIZE,
+    )
 
 
 def best_by_function(

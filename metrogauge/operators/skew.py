@@ -150,8 +150,10 @@ class _Tiling(NamedTuple):
     can_broadcast: bool
 
 
-def _tiling(left: DataFrame, right: DataFrame, keys: Sequence[str], row_cost: int) -> _Tiling:
-    """Count pairs and measure ``right`` in one pass. Square tiles copy the fewest rows."""
+def _tiling(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], row_cost: int, right_width: int
+) -> _Tiling:
+    """Count pairs and measure ``right`` in one pass. Tiles with equally heavy sides copy least."""
     spark, bucket, totals = left.sparkSession, hash_of(left, keys), Observation()
     most_pieces, least_pairs = _sizing(spark, row_cost)
     heaviest = (
@@ -172,7 +174,9 @@ def _tiling(left: DataFrame, right: DataFrame, keys: Sequence[str], row_cost: in
     )
     lefts, rights = heaviest["lefts"].to_numpy(), heaviest["rights"].to_numpy()
     tiles = np.ceil(lefts * rights / max(totals.get["pairs"] / most_pieces, least_pairs))
-    across = np.minimum(np.ceil(np.sqrt(tiles * lefts / rights)), tiles)
+    balanced = np.sqrt(tiles * lefts / (rights * right_width))
+    # The right side cannot be cut into more pieces than it has rows.
+    across = np.ceil(np.clip(balanced, tiles / rights, tiles))
     cuts = (
         HotKeys(spark, bucket, pa.table({"bucket": heaviest["bucket"], "cuts": cuts.astype(int)}))
         for cuts in (across, np.ceil(tiles / across))
@@ -187,13 +191,15 @@ def skew_safe_join(
     how: str = "inner",
     many_to_many: bool = False,
     row_cost: int = 1,
+    right_width: int = 1,
 ) -> DataFrame:
     """An equi-join in which no key has to pass through a single task.
 
     ``right`` is measured and broadcast if it fits. Otherwise the hot keys of ``left`` are salted.
     Say ``many_to_many`` (inner joins only) if ``right`` can have many rows per key too; keys are
     then judged by their pairs and salted on both sides, however small ``right`` is. If a joined row
-    is much work for what follows, ``row_cost`` says for how many ordinary rows it counts.
+    is much work for what follows, ``row_cost`` says for how many ordinary rows it counts. If a
+    right row is as large as ``right_width`` left rows, the left ones are copied in preference.
 
     Both sides may be read more than once, so store one that is costly to compute; passed as it was
     stored, it need not be measured again. Rows are told apart by their content: give them an id if
@@ -202,7 +208,7 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (many_to_many and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
     keys = [on] if isinstance(on, str) else list(on)
-    tiling = _tiling(left, right, keys, row_cost) if many_to_many else None
+    tiling = _tiling(left, right, keys, row_cost, right_width) if many_to_many else None
     if tiling.can_broadcast if tiling else fits_in_broadcast(right):
         return left.join(F.broadcast(right), keys, how)
 

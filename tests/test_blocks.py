@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 from datetime import datetime, timezone
 from itertools import product
+from random import Random
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from metrogauge.functions.labels import ALL_AGES, ALL_EDUCATION, EDUCATIONS, FIRM_AGES
-from metrogauge.operators import balancing, staging
+from metrogauge.functions.similarity import SCORERS
+from metrogauge.operators import balancing, fuzzy_join, pack_scan, staging
 from metrogauge.operators.regression import cross_products
 from metrogauge.operators.skew import MIN_HOT_ROWS_SETTING
 from metrogauge.plans.counties.observations import series_observations
@@ -149,6 +152,27 @@ def test_a_merge_leaves_undelivered_blocks_unshuffled(session, input_dir, tmp_pa
     assert_matches_sql(merged, "panel_upsert", input_dir)
 
 
+def test_runs_that_are_no_piece_of_any_name_are_not_shuffled(session):
+    random = Random(3)
+    names = ["".join(random.choices(ascii_lowercase, k=20)) for _ in range(200)]
+    # The misreadings are made up for this test.
+    misread = [f"{name[:9]}0{name[10:]}" for name in names[:20]]
+    offered = [(0, name, number) for number, name in enumerate(names)]
+    candidates = frame_of(session, "block int, text string, match int", offered)
+    wanted = frame_of(session, "block int, text string", [(0, name) for name in misread])
+    found = fuzzy_join._best_reaching(wanted, candidates, SCORERS["partial"], 88)
+    assert shuffled_rows(found) < 10 * len(names)
+    assert rows_of(found) == in_order((0, name, number, 95) for number, name in enumerate(misread))
+
+
+def test_names_are_copied_to_crates_and_not_crates_to_names(session):
+    wanted = session.range(400).selectExpr("0 as block", "hex(id) as text")
+    met = pack_scan._meet(wanted, session.range(16).selectExpr("0 as block", "id as number"))
+    plan = plan_of(met)
+    assert "_right_salt" in plan and "_left_salt" not in plan
+    assert met.count() == met.distinct().count() == 400 * 16
+
+
 def test_one_shuffle_serves_all_three_margins(spark, session, input_dir, monkeypatch):
     by_lookup = rows_of(suppression.balance_suppressed_cells(spark, input_dir))
     margins = plans_returned_by(monkeypatch, suppression, "_unknowns")

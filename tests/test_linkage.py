@@ -13,6 +13,7 @@ from metrogauge.operators.substring_join import substring_links
 from metrogauge.plans.rankings.matching import approx_similar_names, closest_match
 from metrogauge.plans.rankings.reconcile import fill_ranks, reconcile_ranks_until_stable
 from tests import brute_force
+from tests.miniature import grids_of
 from tests.tables import frame_of, in_order, read_input, rows_of, write_tables
 
 
@@ -72,6 +73,26 @@ def test_closest_match_needs_a_score_above_its_threshold(spark, tmp_path):
     ]
 
 
+def test_closest_match_copes_with_null_empty_and_repeated_rows(
+    strained_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("metrogauge.operators.fuzzy_join._SCORINGS_PER_CORE", 0)
+    monkeypatch.setattr("metrogauge.operators.pack_scan._CRATE_SIZE", 2)
+    # The names and their misreadings are made up for this test.
+    published = ["Alderfielt", "Alderfielt", "Birchwxyd", "Cezzz", "Cedar", "000", "", None]
+    grids = grids_of([(name, 1) for name in published])
+    sheet = [(1, None), (2, ""), (3, "Alderfield"), (3, "Birchwood"), (4, "ALDERFIELD")]
+    input_dir = write_tables(tmp_path, report_grids=grids, rank_sheet=[*sheet, (5, "Cedar")] * 2)
+    assert rows_of(closest_match(strained_spark, input_dir)) == [
+        ("", None, None),
+        ("000", None, None),
+        ("Alderfielt", "Alderfield", 90),
+        ("Birchwxyd", "Birchwood", 78),
+        ("Cedar", None, None),
+        ("Cezzz", "Cedar", 40),
+    ]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = Random(2).sample(range(1000, 1200), 200)
     edges = [*pairwise(chain), *((50, leaf) for leaf in range(1, 100)), (500, 500)]
